@@ -7,10 +7,28 @@ from pyspark.sql import functions as F
 
 from slotcast import defaults
 from slotcast.functions.clock import HOUR, floor_to, seconds, shifted, utc_day
-from slotcast.functions.levels import known_level
-from slotcast.operators.joins import broadcast_if_small, repeated_keys
-from slotcast.operators.slots import SLOT_KEY, along_line, between, level_after, with_ticks
-from slotcast.operators.statuses import dated
+from slotcast.functions.levels import LabelRule, known_level
+from slotcast.operators.joins import broadcast_if_small
+from slotcast.operators.slots import (
+    LINE_DETAILS,
+    SLOT_KEY,
+    along_line,
+    between,
+    level_after,
+    slot_levels,
+    with_ticks,
+)
+from slotcast.operators.timelines import (
+    BLOCK_KEY,
+    by_line,
+    combine,
+    is_set,
+    level_in,
+    pack,
+    polled_ahead,
+    unpack,
+    with_level_at,
+)
 from slotcast.scratch import checkpointed
 
 
@@ -35,11 +53,12 @@ def grain_conflicts(statuses: DataFrame) -> DataFrame:
     Counting distinct polls defeats aggregation before the shuffle, so it is left to a second scan
     that keeps only the conflicting slots.
     """
-    sightings = dated(statuses).select(*SLOT_KEY, "line_name", "mode", "poll_id")
-    conflicts = repeated_keys(sightings.drop("poll_id").distinct(), SLOT_KEY).select(SLOT_KEY)
-    counted = {"variants": ["line_name", "mode"], "names": ["line_name"], "modes": ["mode"]}
+    contested = F.col("masks.polled").bitwiseAND(polled_ahead(*LINE_DETAILS))
+    blocks = pack(statuses, LINE_DETAILS).withColumn("contested", contested)
+    conflicts = unpack(blocks.where(F.col("contested") != 0), F.col("contested")).select(SLOT_KEY)
+    counted = {"variants": list(LINE_DETAILS), "names": ["line_name"], "modes": ["mode"]}
     return (
-        sightings.join(broadcast_if_small(conflicts), SLOT_KEY, "left_semi")
+        statuses.join(broadcast_if_small(conflicts), SLOT_KEY, "left_semi")
         .groupBy(SLOT_KEY)
         .agg(
             # Inside a struct, null counts as a value.
@@ -75,10 +94,11 @@ def severity_codes(statuses: DataFrame) -> DataFrame:
     ).join(descriptions, "status_severity", "left")
 
 
-def label_coverage(slots: DataFrame, horizon: timedelta = defaults.HORIZON) -> DataFrame:
+def label_coverage(timeline: DataFrame, horizon: timedelta = defaults.HORIZON) -> DataFrame:
     """Per line and UTC day, the slots that have a target and the reasons why the others don't."""
-    slots = checkpointed(slots)
-    newest = slots.select(F.max("time_bucket")).scalar()
+    timeline = checkpointed(timeline)
+    all_lines = unpack(combine(timeline.drop("line_id")), F.col("masks.polled"))
+    newest = all_lines.select(F.max("time_bucket")).scalar()
     fate = (
         F.when(level_after(horizon).isNotNull(), "labelled")
         .when(F.count("*").over(between(horizon, horizon)) > 0, "no_level")
@@ -87,7 +107,7 @@ def label_coverage(slots: DataFrame, horizon: timedelta = defaults.HORIZON) -> D
     )
     fates = ("labelled", "no_level", "pending", "not_polled")
     return (
-        with_ticks(slots)
+        with_ticks(slot_levels(timeline))
         .withColumn("fate", fate)
         .groupBy("line_id", utc_day("time_bucket").alias("day"))
         .agg(
@@ -97,24 +117,23 @@ def label_coverage(slots: DataFrame, horizon: timedelta = defaults.HORIZON) -> D
     )
 
 
-def forecast_coverage(forecasts: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per UTC hour, how observed slots and stored forecasts match up."""
-    issued = forecasts.select(
-        *SLOT_KEY,
-        known_level("current_delay_level").alias("level_seen"),
-        F.lit(True).alias("issued"),
-    )
+def forecast_coverage(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Per UTC hour, how observed slots and stored forecasts match up.
+
+    The levels that the scorer saw form a timeline too, so the sides are joined block by block.
+    """
+    seen = pack(forecasts.withColumn("delay_level", known_level("current_delay_level")))
     live_since = forecasts.groupBy("line_id").agg(F.min("time_bucket").alias("live_since"))
-    paired = (
-        slots.withColumn("observed", F.lit(True))
-        .join(issued, SLOT_KEY, "full")
-        .join(live_since, "line_id", "left")
-    )
-    unscored, orphaned = F.isnull("issued"), F.isnull("observed")
+    blocks = timeline.join(seen.withColumnRenamed("masks", "seen"), BLOCK_KEY, "full")
+    blocks = by_line(blocks).join(live_since, "line_id", "left")
+
+    observed, issued = (F.coalesce(f"{side}.polled", F.lit(0)) for side in ("masks", "seen"))
+    unscored, orphaned = ~is_set(issued), ~is_set(observed)
     scored = ~unscored & ~orphaned
     live = (F.col("live_since") < F.col("time_bucket")).eqNullSafe(True)
-    same_level = F.col("delay_level").eqNullSafe(F.col("level_seen"))
-    return paired.groupBy(floor_to("time_bucket", HOUR).alias("hour_start")).agg(
+    same_level = level_in(F.col("masks")).eqNullSafe(level_in(F.col("seen")))
+    slots = unpack(blocks, observed.bitwiseOR(issued))
+    return slots.groupBy(floor_to("time_bucket", HOUR).alias("hour_start")).agg(
         F.count_if(scored).alias("scored"),
         F.count_if(unscored & live).alias("missed"),
         F.count_if(unscored & ~live).alias("not_live"),
@@ -123,22 +142,18 @@ def forecast_coverage(forecasts: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
-def relabelled_slots(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The slots whose level differs between two builds of the same statuses.
+def relabelled_slots(old: DataFrame, new: DataFrame, rule: LabelRule) -> DataFrame:
+    """The slots whose level differs between ``old`` statuses and their ``new`` build under ``rule``.
 
-    Statuses have no key to pair them by. A label rule sees only severity and planned work, though,
-    so the statuses of a slot that agree in those two share their level in each build.
+    Only a slot in which the rule relabels some status can differ, so only those are looked up.
     """
-    alike = [*SLOT_KEY, "status_severity", "is_planned"]
-    before = dated(old).select(*alike, F.col("delay_level").alias("old_level"), F.lit(1).alias("n"))
-    after = dated(new).select(*alike, F.col("delay_level").alias("new_level"))
-    levels = [F.max(name).alias(name) for name in ("old_level", "new_level")]
-    differs = ~F.col("old_level").eqNullSafe(F.col("new_level"))
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy(alike)
-        .agg(*levels, F.count("n").alias("statuses"))
+    new_level = rule.level(F.col("status_severity"), F.col("is_planned"))
+    touched = (
+        old.where(~new_level.eqNullSafe(F.col("delay_level")))
         .groupBy(SLOT_KEY)
-        .agg(*levels, F.sum(F.when(differs, F.col("statuses"))).alias("relabelled"))
-        .where(differs)
+        .agg(F.count("*").alias("relabelled"))
     )
+    for name, build in (("old_level", old), ("new_level", new)):
+        touched = with_level_at(touched, pack(build), "time_bucket", name)
+    differs = ~F.col("old_level").eqNullSafe(F.col("new_level"))
+    return touched.where(differs).select(*SLOT_KEY, "old_level", "new_level", "relabelled")

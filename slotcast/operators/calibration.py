@@ -1,19 +1,16 @@
 """Whether forecast probabilities are honest, and the correction that makes them so."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.levels import band
-from slotcast.operators.evaluation import score_counts
-from slotcast.operators.joins import broadcast_if_small
-from slotcast.scratch import checkpointed
 
 # Probabilities are limited to this range before their log-odds are taken.
 PROBABILITY_RANGE = (0.001, 0.999)
-
-_FIT = ("slope", "intercept", "slope_step", "intercept_step", "objective", "loss_before")
+# The width of the cells into which log-odds are summarised; the range above spans 13,814 of them.
+CELL_WIDTH = 0.001
 
 
 def calibration_bins(judged: DataFrame, bins: int = 20) -> DataFrame:
@@ -30,86 +27,62 @@ def calibration_bins(judged: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def recalibrate(judged: DataFrame, tolerance: float = 1e-9, max_passes: int = 200) -> DataFrame:
+def recalibrate(judged: DataFrame) -> DataFrame:
     """Fit ``slope`` and ``intercept`` on the log-odds of each model version (Platt scaling).
 
     The fit minimises the log loss plus half the squared distance from the identity, which has one
-    minimum even for a version that saw one outcome. All versions take their Newton steps together,
-    one aggregation per step, so the number of passes does not grow with the number of versions.
+    minimum even for a version that saw one outcome.
+
+    The rows are read once, into the count, mean and spread of each narrow cell of log-odds. Two
+    points with the same three moments stand in for a cell's rows, which leaves an error of about
+    the cube of its width. Newton's method then runs on at most 13,814 cells per version.
     """
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        x = np.concatenate([cells.centre - cells.spread, cells.centre + cells.spread])
+        design, weights = np.column_stack([x, np.ones_like(x)]), np.tile(cells.judged / 2, 2)
+        observed = np.array([cells.positive_x.sum(), cells.positives.sum()])
+        identity = np.array([1.0, 0.0])
+
+        def loss(line: np.ndarray) -> float:
+            return weights @ np.logaddexp(0, design @ line) - observed @ line
+
+        def gradient(line: np.ndarray) -> np.ndarray:
+            chance = (1 + np.tanh(design @ line / 2)) / 2
+            return (weights * chance) @ design - observed + line - identity
+
+        def hessian(line: np.ndarray) -> np.ndarray:
+            variance = (1 - np.tanh(design @ line / 2) ** 2) / 4
+            return (design.T * weights * variance) @ design + np.eye(2)
+
+        line, step, norm = identity, np.ones(2), np.linalg.norm
+        while norm(step) > 1e-12:
+            slope = gradient(line)
+            step = np.linalg.solve(hessian(line), slope)
+            while norm(step) > 1e-12 and norm(gradient(line - step)) >= norm(slope):
+                step /= 2
+            line = line - step
+
+        rows = cells.judged.sum()
+        version = cells.model_version.iloc[0]
+        return pd.DataFrame([(version, rows, *line, loss(identity) / rows, loss(line) / rows)])
+
     low, high = PROBABILITY_RANGE
     limited = F.greatest(F.least("disruption_prob", F.lit(high)), F.lit(low))
-    points = checkpointed(
-        score_counts(judged, ["model_version"], "actual_disrupted").select(
-            "model_version", F.log(limited / (1 - limited)).alias("x"), "ones", "zeros"
-        )
-    )
-    start = dict(zip(_FIT, (1.0, 0.0, 0.0, 0.0, math.inf, None)))
-    fits = points.select("model_version").distinct()
-    fits = fits.withColumns({name: F.lit(value).cast("double") for name, value in start.items()})
-    fits = broadcast_if_small(fits)
-
-    moving = F.greatest(F.abs("slope_step"), F.abs("intercept_step")) > tolerance
-    for _ in range(max_passes):
-        fits = broadcast_if_small(_next_step(_try_step(points, fits)))
-        if fits.where(moving).isEmpty():
-            return fits.select(
-                "model_version", "judged", "slope", "intercept", "loss_before", "loss_after"
-            )
-    raise RuntimeError(f"Recalibration did not converge in {max_passes} passes.")
-
-
-def _try_step(points: DataFrame, fits: DataFrame) -> DataFrame:
-    """Loss, gradient ``g`` and Hessian ``h`` at the point ``(a, b)`` that each step leads to."""
-    trials = fits.withColumns(
-        {
-            "a": F.col("slope") + F.col("slope_step"),
-            "b": F.col("intercept") + F.col("intercept_step"),
-        }
-    )
-    a, b, x, ones, zeros = map(F.col, ("a", "b", "x", "ones", "zeros"))
-    log_odds = a * x + b
-    chance = 1 / (1 + F.exp(-log_odds))
-    residual = (ones + zeros) * chance - ones
-    curvature = (ones + zeros) * chance * (1 - chance)
-    return (
-        points.join(trials, "model_version")
-        .groupBy("model_version", *_FIT, "a", "b")
+    x, outcome = F.col("x"), F.col("actual_disrupted")
+    cells = (
+        judged.withColumn("x", F.log(limited / (1 - limited)))
+        .groupBy("model_version", F.floor(x / CELL_WIDTH).alias("cell"))
         .agg(
-            F.sum(ones + zeros).alias("judged"),
-            F.sum(ones * _softplus(-log_odds) + zeros * _softplus(log_odds)).alias("loss"),
-            (F.sum(residual * x) + a - 1).alias("g_a"),
-            (F.sum(residual) + b).alias("g_b"),
-            (F.sum(curvature * x * x) + 1).alias("h_aa"),
-            F.sum(curvature * x).alias("h_ab"),
-            (F.sum(curvature) + 1).alias("h_bb"),
+            F.count("*").alias("judged"),
+            F.avg(x).alias("centre"),
+            F.stddev_pop(x).alias("spread"),
+            F.sum(outcome).alias("positives"),
+            F.sum(outcome * x).alias("positive_x"),
         )
     )
-
-
-def _next_step(tried: DataFrame) -> DataFrame:
-    """Accept a step that did not raise the objective and solve for the next; else halve it."""
-    a, b, g_a, g_b, h_aa, h_ab, h_bb = map(F.col, ("a", "b", "g_a", "g_b", "h_aa", "h_ab", "h_bb"))
-    objective = F.col("loss") + ((a - 1) ** 2 + b**2) / 2
-    # The slack keeps floating-point noise near the minimum from counting as a rise.
-    accepted = objective <= F.col("objective") * (1 + 1e-12)
-    determinant = h_aa * h_bb - h_ab**2
-    mean_loss = F.col("loss") / F.col("judged")
-    choices = {
-        "slope": (a, F.col("slope")),
-        "intercept": (b, F.col("intercept")),
-        "objective": (objective, F.col("objective")),
-        "slope_step": ((h_ab * g_b - h_bb * g_a) / determinant, F.col("slope_step") / 2),
-        "intercept_step": ((h_ab * g_a - h_aa * g_b) / determinant, F.col("intercept_step") / 2),
-    }
-    return tried.select(
-        "model_version",
-        "judged",
-        *[F.when(accepted, new).otherwise(old).alias(name) for name, (new, old) in choices.items()],
-        F.coalesce("loss_before", mean_loss).alias("loss_before"),
-        mean_loss.alias("loss_after"),
+    return cells.groupBy("model_version").applyInPandas(
+        fit,
+        "model_version bigint, judged bigint, slope double, intercept double,"
+        " loss_before double, loss_after double",
     )
-
-
-def _softplus(value: Column) -> Column:
-    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from slotcast.scratch import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+TILE_ROWS = 256
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -26,6 +27,26 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join for keys with many rows on both sides.
+
+    Adaptive execution splits a join by the size of its input, and so misses a key that is small
+    there but huge in the output. Here the left rows of such a key are hashed into tiles of about
+    ``tile_rows``, and each tile meets its own copy of the right rows.
+    """
+    keys = list(keys)
+    counts = left.groupBy(keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tile"))
+    crowded = broadcast_if_small(counts.where(F.col("_tile") > 1))
+    tiles = F.coalesce("_tile", F.lit(1))
+    own_tile = F.pmod(F.xxhash64(*left.columns), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    left = left.join(crowded, keys, "left").withColumn("_tile", own_tile)
+    right = right.join(crowded, keys, "left").withColumn("_tile", every_tile)
+    return left.join(right, [*keys, "_tile"]).drop("_tile")
+
+
 def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows``, plus the stored rows whose key they lack. Null is a key value like any other."""
     incoming = rows.select([F.col(key).alias(f"_{key}") for key in keys])

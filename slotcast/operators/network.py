@@ -1,68 +1,41 @@
-"""Lines that are disrupted together: overlap between neighbours, and the clusters it links."""
+"""Lines that are disrupted together: overlap between neighbours, and the clusters it links.
+
+Both functions take a timeline by ``feed``.
+"""
 
-from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast import defaults
-from slotcast.functions.clock import seconds
 from slotcast.operators.components import smallest_connected
-from slotcast.operators.statuses import dated
+from slotcast.operators.joins import TILE_ROWS, broadcast_if_small, tiled_join
 from slotcast.scratch import checkpointed
 
 LINK_OVERLAP = Fraction(2, 5)
-LINES_PER_TILE = 256
-
-_SLOTS_PER_BLOCK = 64
-
 
-def disruption_masks(statuses: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
-    """Reduce statuses to one row per ``feed``, line and block of 64 slots, in a single scan.
 
-    ``mask`` has a bit for each slot of the block in which that feed showed the line disrupted.
-    """
-    number = F.floor(F.unix_seconds("time_bucket") / seconds(slot))
-    place = F.pmod(number, _SLOTS_PER_BLOCK).cast("int")
-    is_disrupted = (F.col("delay_level") > 0).eqNullSafe(True).cast("bigint")
-    return checkpointed(
-        dated(statuses)
-        .groupBy("feed", "line_id", F.floor(number / _SLOTS_PER_BLOCK).alias("block"))
-        .agg(F.bit_or(F.call_function("shiftleft", is_disrupted, place)).alias("mask"))
-    )
-
-
-def co_disruption(masks: DataFrame, lines_per_tile: int = LINES_PER_TILE) -> DataFrame:
+def co_disruption(timeline: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The pairs of lines that share a feed and a disrupted slot, with the overlap of such slots.
 
     Lines meet only within a feed and a block in which both were disrupted, and only pairs with a
-    common slot leave the join. A feed with many lines is split into tiles for separate tasks.
+    common slot leave the join. Both joins are tiled, for a line that very many feeds list and for
+    a feed that lists very many lines.
     """
-    blocks = (
-        masks.where(F.col("mask") != 0)
+    disrupted = (
+        timeline.where(F.col("masks.level_1") != 0)
         .groupBy("line_id", "block")
-        .agg(F.bit_or("mask").alias("mask"))
+        .agg(F.bit_or("masks.level_1").alias("slots"))
     )
-    listed = masks.select("feed", "line_id").distinct()
-    tiles = listed.groupBy("feed").agg(F.ceil(F.count("*") / lines_per_tile).alias("tiles"))
-    members = listed.join(tiles, "feed").join(blocks, "line_id")
-
-    own_tile = F.pmod(F.xxhash64("line_id"), F.col("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    listings = timeline.select("feed", "line_id").distinct()
+    members = checkpointed(tiled_join(listings, disrupted, ["line_id"], tile_rows))
     first, second = (
-        members.select(
-            "feed",
-            "block",
-            tile.alias("tile"),
-            F.col("line_id").alias(f"line_{side}"),
-            F.col("mask").alias(f"mask_{side}"),
-        )
-        for side, tile in (("a", own_tile), ("b", every_tile))
+        members.withColumnsRenamed({"line_id": f"line_{side}", "slots": f"slots_{side}"})
+        for side in "ab"
     )
-    common = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    common = F.bit_count(F.col("slots_a").bitwiseAND(F.col("slots_b")))
     pairs = (
-        first.join(second, ["feed", "block", "tile"])
+        tiled_join(first, second, ["feed", "block"], tile_rows)
         .where((F.col("line_a") < F.col("line_b")) & (common > 0))
         .select("line_a", "line_b", "block", common.alias("common"))
         .distinct()
@@ -70,11 +43,11 @@ def co_disruption(masks: DataFrame, lines_per_tile: int = LINES_PER_TILE) -> Dat
         .agg(F.sum("common").alias("both_slots"))
     )
 
-    totals = blocks.groupBy("line_id").agg(F.sum(F.bit_count("mask")))
-    either = F.col("slots_a") + F.col("slots_b") - F.col("both_slots")
+    totals = disrupted.groupBy("line_id").agg(F.sum(F.bit_count("slots")))
+    either = F.col("total_a") + F.col("total_b") - F.col("both_slots")
     return (
-        pairs.join(totals.toDF("line_a", "slots_a"), "line_a")
-        .join(totals.toDF("line_b", "slots_b"), "line_b")
+        pairs.join(totals.toDF("line_a", "total_a"), "line_a")
+        .join(totals.toDF("line_b", "total_b"), "line_b")
         .select(
             *pairs.columns,
             either.alias("either_slots"),
@@ -83,18 +56,18 @@ def co_disruption(masks: DataFrame, lines_per_tile: int = LINES_PER_TILE) -> Dat
     )
 
 
-def clusters(masks: DataFrame, min_overlap: Fraction = LINK_OVERLAP) -> DataFrame:
+def clusters(timeline: DataFrame, min_overlap: Fraction = LINK_OVERLAP) -> DataFrame:
     """Each line's cluster: all lines reachable over pairs that overlap by ``min_overlap``."""
     both, either = F.col("both_slots"), F.col("either_slots")
     linked = both * min_overlap.denominator >= either * min_overlap.numerator
-    links = co_disruption(masks).where(linked).select("line_a", "line_b")
+    links = co_disruption(timeline).where(linked).select("line_a", "line_b")
     followers = smallest_connected(links).toDF("line_id", "leader")
     sizes = followers.groupBy(F.col("leader").alias("cluster_id")).count()
     return (
-        masks.select("line_id")
+        timeline.select("line_id")
         .distinct()
         .join(followers, "line_id", "left")
         .withColumn("cluster_id", F.coalesce("leader", "line_id"))
-        .join(sizes, "cluster_id", "left")
+        .join(broadcast_if_small(sizes), "cluster_id", "left")
         .select("line_id", "cluster_id", (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size"))
     )

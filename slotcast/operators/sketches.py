@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import utc_day
-from slotcast.operators.statuses import dated
 
 # 2**14 registers give a standard error of 0.8 percent.
 DISTINCT_BITS = 14
@@ -17,7 +16,7 @@ TRACKED_ITEMS = 2_000
 
 
 def daily_coverage(statuses: DataFrame) -> DataFrame:
-    """Statuses, and about how many distinct lines, line slots and reasons, per UTC day.
+    """Timed statuses, and about how many distinct lines, line slots and reasons, per UTC day.
 
     The row with a null day is the union of the daily sketches.
     """
@@ -27,13 +26,9 @@ def daily_coverage(statuses: DataFrame) -> DataFrame:
         "line_slots": F.xxhash64("line_id", "time_bucket"),
         "reasons": F.when(F.col("reason").isNotNull(), F.xxhash64("reason")),
     }
-    daily = (
-        dated(statuses)
-        .groupBy(utc_day("ingested_at").alias("day"))
-        .agg(
-            F.count("*").alias("statuses"),
-            *[F.hll_sketch_agg(of, DISTINCT_BITS).alias(name) for name, of in counted.items()],
-        )
+    daily = statuses.groupBy(utc_day("ingested_at").alias("day")).agg(
+        F.count("*").alias("statuses"),
+        *[F.hll_sketch_agg(of, DISTINCT_BITS).alias(name) for name, of in counted.items()],
     )
     return daily.rollup("day").agg(
         F.sum("statuses").alias("statuses"),
@@ -46,8 +41,7 @@ def arrival_lag(polls: DataFrame) -> DataFrame:
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     lag = (F.unix_micros("landed_at") - F.unix_micros("ingested_at")) / 1e6
     return (
-        dated(polls)
-        .groupBy("source", utc_day("ingested_at").alias("day"))
+        polls.groupBy("source", utc_day("ingested_at").alias("day"))
         .agg(
             F.count("*").alias("polls"),
             F.max(lag).alias("max_lag"),

@@ -1,48 +1,76 @@
 """One state per line and slot, and windows over a line's slots.
 
-Rolling up is what removes skew. However many polls list a line, tasks reduce them before the
-shuffle, and afterwards the line has at most 96 rows a day. Windows over one line's slots are
-therefore bounded by the calendar (35,040 rows a year), not by the volume of polls.
+However many polls list a line, it has at most 96 slots a day. A window over one line's slots is
+therefore bounded by the calendar (35,040 rows a year), and not by the volume of polls.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from slotcast import defaults
 from slotcast.functions.clock import seconds
 from slotcast.functions.levels import disrupted
-from slotcast.operators.statuses import dated
+from slotcast.operators.timelines import (
+    BLOCK_KEY,
+    by_line,
+    combined_masks,
+    is_set,
+    level_in,
+    polled_ahead,
+    unpack,
+)
 
 SLOT_KEY = ["line_id", "time_bucket"]
 
+# What a status says about its line. It can change from poll to poll.
+LINE_DETAILS = ("line_name", "mode")
 
-def slot_levels(statuses: DataFrame) -> DataFrame:
-    """The worst ``delay_level`` of each line and slot; null if no status has a level."""
-    return dated(statuses).groupBy(SLOT_KEY).agg(*_greatest(["delay_level"]))
 
+def slot_levels(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """The worst ``delay_level`` of each polled line and slot; null if no status has a level."""
+    slots = unpack(by_line(timeline), F.col("masks.polled"), slot)
+    return slots.select(*SLOT_KEY, level_in(F.col("masks")).alias("delay_level"))
 
-def slot_states(statuses: DataFrame) -> DataFrame:
-    """Name, mode, worst level, planned work and time of the last poll of each line and slot.
 
-    A line that is renamed within a slot stays one row, under the greatest of its names.
+def slot_states(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """Name, mode, worst level and planned work per line and slot, from a timeline by line details.
+
+    A line that is renamed within a slot stays one row, under the greatest of its names. Each slot
+    is claimed by one name and one mode, so a block's lists of claims have 48 elements at most.
     """
-    parts = dated(statuses).withColumns(
-        {"has_planned_work": F.col("is_planned").cast("int"), "last_polled": F.col("ingested_at")}
+    name, mode, masks = map(F.col, (*LINE_DETAILS, "masks"))
+    blocks = (
+        by_line(timeline)
+        .withColumns({detail: _claim(detail) for detail in LINE_DETAILS})
+        .groupBy(BLOCK_KEY)
+        .agg(combined_masks(), *[F.collect_list(detail).alias(detail) for detail in LINE_DETAILS])
+        .withColumn("line_name", F.explode(name))
+        .withColumn("mode", F.explode(mode))
     )
-    state = ["line_name", "mode", "delay_level", "has_planned_work"]
-    return (
-        parts.groupBy(SLOT_KEY)
-        .agg(*_greatest([*state, "last_polled"]))
-        .select(*SLOT_KEY, *state, disrupted("delay_level").alias("is_disrupted"), "last_polled")
+    states = unpack(blocks, name["slots"].bitwiseAND(mode["slots"]), slot).select(
+        *SLOT_KEY,
+        name["value"].alias("line_name"),
+        mode["value"].alias("mode"),
+        level_in(masks).alias("delay_level"),
+        is_set(masks["planned"]).cast("int").alias("has_planned_work"),
     )
+    return states.withColumn("is_disrupted", disrupted("delay_level"))
+
 
+def slot_activity(*parts: DataFrame) -> DataFrame:
+    """Worst level, planned work and last poll per line and slot, over rows with those columns.
 
-def combine_slots(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Merge two rollups. Every column is a maximum, so order and repeats don't matter."""
-    values = [name for name in left.columns if name not in SLOT_KEY]
-    return left.unionByName(right).groupBy(SLOT_KEY).agg(*_greatest(values))
+    Every column is a maximum, so a stored result can be merged with new statuses in any order.
+    """
+    level, planned, polled = (
+        F.max(name).alias(name) for name in ("delay_level", "has_planned_work", "last_polled")
+    )
+    is_disrupted = F.max(disrupted("delay_level")).alias("is_disrupted")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy(SLOT_KEY).agg(level, planned, is_disrupted, polled)
 
 
 def with_ticks(slots: DataFrame) -> DataFrame:
@@ -65,5 +93,7 @@ def level_after(offset: timedelta) -> Column:
     return F.max("delay_level").over(between(offset, offset))
 
 
-def _greatest(names: Sequence[str]) -> list[Column]:
-    return [F.max(name).alias(name) for name in names]
+def _claim(detail: str) -> Column:
+    """A detail's ``value`` with the ``slots`` in which it is the greatest; null if it never is."""
+    slots = F.col("masks.polled").bitwiseAND(F.bitwise_not(polled_ahead(F.desc(detail))))
+    return F.when(slots != 0, F.struct(F.col(detail).alias("value"), slots.alias("slots")))

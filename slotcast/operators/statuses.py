@@ -1,13 +1,13 @@
 """From nested status polls to one typed and labelled row per status."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast import defaults
-from slotcast.functions.clock import floor_to, parse_instant
+from slotcast.functions.clock import DAY, floor_to, parse_instant
 from slotcast.functions.levels import PLANNED_CATEGORY, STANDARD_RULE, LabelRule
 from slotcast.operators.quality import STATUS_RULES, enforce
 
@@ -28,6 +28,17 @@ def with_poll_time(polls: DataFrame) -> DataFrame:
     return polls.withColumn("ingested_at", parse_instant(F.col("ingested_at")))
 
 
+def timed_polls(polls: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The raw polls with a readable time, from ``since`` on, with ``ingested_at`` as an instant."""
+    time = F.col("ingested_at")
+    if since is not None:
+        # No offset reaches a day, so the scan can reject older polls by their text alone.
+        polls = polls.where(time >= (since.astimezone(UTC) - DAY).date().isoformat())
+    # Filters are not pushed below a generator, which keeps each of them from parsing anew.
+    parsed = polls.withColumn("ingested_at", F.explode(F.array(parse_instant(time))))
+    return parsed.where(time.isNotNull() if since is None else time >= since)
+
+
 def flatten(
     polls: DataFrame,
     carry: Sequence[str] = (),
@@ -63,28 +74,23 @@ def valid_statuses(polls: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return enforce(flatten(polls, carry), STATUS_RULES)
 
 
-def dated(statuses: DataFrame) -> DataFrame:
-    """The statuses whose poll has a readable time, and so a slot."""
-    return statuses.where(F.col("ingested_at").isNotNull())
-
-
 def headline_statuses(polls: DataFrame) -> DataFrame:
-    """Each line's first listed status in the latest poll that gives it one.
+    """Each line's first listed status in the latest of the timed polls that gives it one.
 
     Ties go to the greatest ``poll_id`` and then to the earliest place in the payload. Each task
     passes on one candidate per line, however often the line is listed.
     """
-    entries = polls.where(F.col("ingested_at").isNotNull()).select(
-        "ingested_at", "poll_id", F.posexplode("payload").alias("place", "line")
-    )
+    entries = polls.select("ingested_at", "poll_id", F.posexplode("payload").alias("place", "line"))
     shown = ["line_name", "status_severity", "status_description", "reason"]
     candidates = entries.withColumn("status", F.get("line.lineStatuses", 0)).withColumns(
         {name: F.col(FEED_FIELDS[name]) for name in ["line_id", *shown]}
     )
-    recency = F.struct("ingested_at", "poll_id", -F.col("place"))
+    latest_first = Window.partitionBy("line_id").orderBy(
+        F.desc("ingested_at"), F.desc("poll_id"), "place"
+    )
     return (
         enforce(candidates, STATUS_RULES)
-        .groupBy("line_id")
-        .agg(F.max_by(F.struct("ingested_at", *shown), recency).alias("latest"))
-        .select("line_id", "latest.*")
+        .withColumn("recency", F.row_number().over(latest_first))
+        .where(F.col("recency") == 1)
+        .select("line_id", "ingested_at", *shown)
     )

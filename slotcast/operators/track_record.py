@@ -9,33 +9,30 @@ from slotcast import defaults
 from slotcast.functions.clock import DAY, HOUR, ceil_to, floor_to, local_day, seconds, wall_clock
 from slotcast.functions.levels import band, disrupted
 from slotcast.operators.slots import between, with_ticks
+from slotcast.operators.timelines import with_level_at
 from slotcast.scratch import checkpointed
 
 TALLIES = ("caught", "total", "false_alarms", "checked")
 
 
-def with_outcomes(forecasts: DataFrame, slots: DataFrame) -> DataFrame:
+def with_outcomes(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
     """Add ``actual_disrupted``, null while the forecast slot is missing or has no level.
 
-    Both sides hold a line and time once, so the join has no hot key.
+    A line has one forecast per slot, so the join has no hot key.
     """
-    outcomes = slots.select(
-        "line_id",
-        F.col("time_bucket").alias("predicted_for"),
-        disrupted("delay_level").alias("actual_disrupted"),
-    )
-    return forecasts.join(outcomes, ["line_id", "predicted_for"], "left")
+    levelled = with_level_at(forecasts, timeline, "predicted_for", "actual_level")
+    return levelled.withColumn("actual_disrupted", disrupted("actual_level"))
 
 
-def judged(forecasts: DataFrame, slots: DataFrame) -> DataFrame:
+def judged(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
     """The forecasts whose outcome is known, with ``actual_disrupted``."""
-    return with_outcomes(forecasts, slots).where(F.col("actual_disrupted").isNotNull())
+    return with_outcomes(forecasts, timeline).where(F.col("actual_disrupted").isNotNull())
 
 
 def recent(
     forecasts: DataFrame, as_of: datetime, window: timedelta = defaults.TRACK_WINDOW
 ) -> DataFrame:
-    """The forecasts for ``window`` before ``as_of`` or later. Spark carries this over a join."""
+    """The forecasts for ``window`` before ``as_of`` or later."""
     return forecasts.where(F.col("predicted_for") >= F.lit(as_of - window))
 
 
@@ -87,12 +84,15 @@ def rolling_track_record(judged_rows: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def forecast_history(
-    forecasts: DataFrame, slots: DataFrame, line_name: str | None = None, zone: str = defaults.ZONE
+    forecasts: DataFrame,
+    timeline: DataFrame,
+    line_name: str | None = None,
+    zone: str = defaults.ZONE,
 ) -> DataFrame:
     """Forecasts in local time with marks for real disruptions, for all lines or one name."""
     if line_name is not None:
         forecasts = forecasts.where(F.col("line_name") == line_name)
-    return with_outcomes(forecasts, slots).select(
+    return with_outcomes(forecasts, timeline).select(
         "line_id",
         "line_name",
         "predicted_for",

@@ -36,10 +36,9 @@ def deduplicated(readings: DataFrame) -> DataFrame:
 
     Polls without a time of their own come last, and ties go to the smallest ``poll_key``.
     """
-    values = F.struct(*MEASURES, "ingested_at", "poll_key")
-    precedence = F.struct(F.isnull("ingested_at"), "ingested_at", "poll_key", *MEASURES)
-    firsts = readings.groupBy("observed_at").agg(F.min_by(values, precedence).alias("first"))
-    return firsts.select("observed_at", "first.*")
+    ranked = F.struct(F.isnull("ingested_at").alias("undated"), "ingested_at", "poll_key", *MEASURES)
+    firsts = readings.groupBy("observed_at").agg(F.min(ranked).alias("first"))
+    return firsts.select("observed_at", "first.*").select(readings.columns)
 
 
 def first_readings(readings: DataFrame, tally: Observation | None = None) -> DataFrame:
