@@ -14,6 +14,7 @@ from slotcast.ml.classifier import STANDARD_PARAMS, BoostingParams
 from slotcast.ml.dataset import split_by_time
 from slotcast.operators.forecasts import latest_forecast
 from slotcast.operators.serving import snapshot_header, snapshot_lines
+from slotcast.operators.timelines import pack
 from slotcast.operators.track_record import judged, recent, track_record
 from slotcast.scratch import checkpointed
 from slotcast.sources.snapshot import write_snapshot
@@ -52,18 +53,18 @@ def publish(lake: Lakehouse, as_of: datetime) -> None:
     export_snapshot(
         latest=latest_forecast(lake.history.table.read_last(days=1)),
         forecasts=lake.history.table.read_since(since - defaults.HORIZON),
-        slots=lake.features.read_since(since),
+        timeline=pack(lake.features.read_since(since)),
         folder=lake.snapshot_folder,
         as_of=as_of,
     )
 
 
 def export_snapshot(
-    latest: DataFrame, forecasts: DataFrame, slots: DataFrame, folder: str, as_of: datetime
+    latest: DataFrame, forecasts: DataFrame, timeline: DataFrame, folder: str, as_of: datetime
 ) -> None:
     """Write the ``latest`` forecast, with the last day's record of ``forecasts``, as a document."""
     latest = checkpointed(latest)
-    record = track_record(judged(recent(forecasts, as_of), slots))
+    record = track_record(judged(recent(forecasts, as_of), timeline))
     write_snapshot(snapshot_header(latest, record, as_of), snapshot_lines(latest), folder)
 
 

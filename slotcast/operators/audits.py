@@ -8,43 +8,49 @@ from pyspark.sql import functions as F
 from slotcast import defaults
 from slotcast.functions.clock import HOUR, floor_to, seconds, shifted, utc_day
 from slotcast.functions.levels import LabelRule, known_level
+from slotcast.functions.slot_sets import SlotSet, slots_in
 from slotcast.operators.joins import broadcast_if_small
-from slotcast.operators.slots import (
-    LINE_DETAILS,
-    SLOT_KEY,
-    along_line,
-    between,
-    level_after,
-    slot_levels,
-    with_ticks,
-)
+from slotcast.operators.slots import LINE_DETAILS, SLOT_KEY, along_line
 from slotcast.operators.timelines import (
     BLOCK_KEY,
+    OWN,
+    Masks,
+    ahead,
     by_line,
     combine,
-    is_set,
-    level_in,
     pack,
-    polled_ahead,
+    polled_before,
     unpack,
     with_level_at,
 )
 from slotcast.scratch import checkpointed
 
 
-def polling_gaps(slots: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
-    """Each run of missing slots between two slots of a line, with the levels on either side."""
-    next_tick = F.lead("tick").over(along_line())
-    steps = ((next_tick - F.col("tick")) / seconds(slot)).cast("bigint")
-    gaps = with_ticks(slots).select(
-        "line_id",
-        shifted("time_bucket", slot).alias("gap_start"),
-        F.timestamp_seconds(next_tick).alias("gap_end"),
-        (steps - 1).alias("missing_slots"),
-        F.col("delay_level").alias("level_before"),
-        F.lead("delay_level").over(along_line()).alias("level_after"),
+def polling_gaps(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """Each run of missing slots between two slots of a line, with the levels on either side.
+
+    Only the slots that border on a missing one are unpacked.
+    """
+    blocks = by_line(timeline).withColumns(
+        {
+            "before_gap": (OWN.polled - ahead(OWN.polled, 1)).column(),
+            "after_gap": (OWN.polled - ahead(OWN.polled, -1)).column(),
+        }
+    )
+    borders = unpack(blocks, SlotSet("before_gap") | SlotSet("after_gap"), slot)
+    gaps = borders.withColumn("level_before", OWN.level()).withColumns(
+        {
+            "gap_start": shifted("time_bucket", slot),
+            "gap_end": F.lead("time_bucket").over(along_line()),
+            "level_after": F.lead("level_before").over(along_line()),
+        }
+    )
+    missing = F.floor((F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / seconds(slot))
+    return (
+        gaps.where(SlotSet("before_gap").holds() & F.isnotnull("gap_end"))
+        .withColumn("missing_slots", missing)
+        .select("line_id", "gap_start", "gap_end", "missing_slots", "level_before", "level_after")
     )
-    return gaps.where(F.col("missing_slots") > 0)
 
 
 def grain_conflicts(statuses: DataFrame) -> DataFrame:
@@ -53,9 +59,9 @@ def grain_conflicts(statuses: DataFrame) -> DataFrame:
     Counting distinct polls defeats aggregation before the shuffle, so it is left to a second scan
     that keeps only the conflicting slots.
     """
-    contested = F.col("masks.polled").bitwiseAND(polled_ahead(*LINE_DETAILS))
-    blocks = pack(statuses, LINE_DETAILS).withColumn("contested", contested)
-    conflicts = unpack(blocks.where(F.col("contested") != 0), F.col("contested")).select(SLOT_KEY)
+    contested = OWN.polled & polled_before(", ".join(LINE_DETAILS))
+    blocks = pack(statuses, LINE_DETAILS).withColumn("contested", contested.column())
+    conflicts = unpack(blocks, SlotSet("contested")).select(SLOT_KEY)
     counted = {"variants": list(LINE_DETAILS), "names": ["line_name"], "modes": ["mode"]}
     return (
         statuses.join(broadcast_if_small(conflicts), SLOT_KEY, "left_semi")
@@ -97,17 +103,19 @@ def severity_codes(statuses: DataFrame) -> DataFrame:
 def label_coverage(timeline: DataFrame, horizon: timedelta = defaults.HORIZON) -> DataFrame:
     """Per line and UTC day, the slots that have a target and the reasons why the others don't."""
     timeline = checkpointed(timeline)
-    all_lines = unpack(combine(timeline.drop("line_id")), F.col("masks.polled"))
+    all_lines = unpack(combine(timeline.drop("line_id")), OWN.polled)
     newest = all_lines.select(F.max("time_bucket")).scalar()
+    blocks = by_line(timeline).withColumns(OWN.ahead(slots_in(horizon)).columns("later_"))
+    later = Masks.named("later_")
     fate = (
-        F.when(level_after(horizon).isNotNull(), "labelled")
-        .when(F.count("*").over(between(horizon, horizon)) > 0, "no_level")
+        F.when(later.levelled.holds(), "labelled")
+        .when(later.polled.holds(), "no_level")
         .when(shifted("time_bucket", horizon) > newest, "pending")
         .otherwise("not_polled")
     )
     fates = ("labelled", "no_level", "pending", "not_polled")
     return (
-        with_ticks(slot_levels(timeline))
+        unpack(blocks, OWN.polled)
         .withColumn("fate", fate)
         .groupBy("line_id", utc_day("time_bucket").alias("day"))
         .agg(
@@ -124,26 +132,26 @@ def forecast_coverage(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
     """
     seen = pack(forecasts.withColumn("delay_level", known_level("current_delay_level")))
     live_since = forecasts.groupBy("line_id").agg(F.min("time_bucket").alias("live_since"))
-    blocks = timeline.join(seen.withColumnRenamed("masks", "seen"), BLOCK_KEY, "full")
-    blocks = by_line(blocks).join(live_since, "line_id", "left")
+    renamed = seen.withColumnsRenamed({name: f"seen_{name}" for name in Masks._fields})
+    blocks = by_line(timeline.join(renamed, BLOCK_KEY, "full")).join(live_since, "line_id", "left")
 
-    observed, issued = (F.coalesce(f"{side}.polled", F.lit(0)) for side in ("masks", "seen"))
-    unscored, orphaned = ~is_set(issued), ~is_set(observed)
-    scored = ~unscored & ~orphaned
+    as_scored = Masks.named("seen_")
+    observed, issued = OWN.polled.or_empty(), as_scored.polled.or_empty()
+    scored, unscored = (observed & issued).holds(), (observed - issued).holds()
     live = (F.col("live_since") < F.col("time_bucket")).eqNullSafe(True)
-    same_level = level_in(F.col("masks")).eqNullSafe(level_in(F.col("seen")))
-    slots = unpack(blocks, observed.bitwiseOR(issued))
+    same_level = OWN.level().eqNullSafe(as_scored.level())
+    slots = unpack(blocks, observed | issued)
     return slots.groupBy(floor_to("time_bucket", HOUR).alias("hour_start")).agg(
         F.count_if(scored).alias("scored"),
         F.count_if(unscored & live).alias("missed"),
         F.count_if(unscored & ~live).alias("not_live"),
-        F.count_if(orphaned).alias("orphaned"),
+        F.count_if((issued - observed).holds()).alias("orphaned"),
         F.count_if(scored & ~same_level).alias("level_changed"),
     )
 
 
 def relabelled_slots(old: DataFrame, new: DataFrame, rule: LabelRule) -> DataFrame:
-    """The slots whose level differs between ``old`` statuses and their ``new`` build under ``rule``.
+    """The slots whose level differs between ``old`` statuses and their ``new`` build by ``rule``.
 
     Only a slot in which the rule relabels some status can differ, so only those are looked up.
     """

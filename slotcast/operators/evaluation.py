@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from slotcast import defaults
 from slotcast.functions.levels import seen_disrupted
 from slotcast.functions.scores import Confusion
+from slotcast.functions.slot_sets import SlotSet, slots_in
 from slotcast.operators.ordering import running_totals
-from slotcast.operators.slots import level_after, with_ticks
+from slotcast.operators.timelines import OWN
 
 HORIZON_MINUTES = (15, 30, 60, 120, 1440)
 
@@ -107,20 +108,25 @@ def threshold_sweep(judged: DataFrame) -> DataFrame:
     )
 
 
-def persistence_by_horizon(slots: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES) -> DataFrame:
-    """How well "it stays as it is" forecasts each horizon, all in one pass over the slots."""
-    paired = with_ticks(slots).withColumns(
-        {f"after_{span}": level_after(timedelta(minutes=span)) > 0 for span in minutes}
-    )
-    horizons = [
-        F.struct(
-            F.lit(span).alias("horizon_minutes"),
-            F.count(f"after_{span}").alias("pairs"),
-            *Confusion.tally(seen_disrupted("delay_level"), F.col(f"after_{span}")).scores(),
+def persistence_by_horizon(
+    timeline: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES, slot: timedelta = defaults.SLOT
+) -> DataFrame:
+    """How well "it stays as it is" forecasts each horizon, counted on blocks without unpacking."""
+    outcomes, horizons = {}, []
+    for span in minutes:
+        later = OWN.ahead(slots_in(timedelta(minutes=span), slot))
+        calm, disrupted = SlotSet(f"calm_after_{span}"), SlotSet(f"disrupted_after_{span}")
+        outcomes[calm.sql] = (OWN.polled & later.exactly(0)).column()
+        outcomes[disrupted.sql] = (OWN.polled & later.disrupted).column()
+        confusion = Confusion(
+            tp=(OWN.disrupted & disrupted).total(),
+            fp=(OWN.disrupted & calm).total(),
+            fn=(disrupted - OWN.disrupted).total(),
         )
-        for span in minutes
-    ]
-    return paired.agg(F.array(horizons).alias("horizons")).select(F.inline("horizons"))
+        pairs = (calm | disrupted).total().alias("pairs")
+        horizons.append(F.struct(F.lit(span).alias("horizon_minutes"), pairs, *confusion.scores()))
+    totals = timeline.withColumns(outcomes).agg(F.array(horizons).alias("horizons"))
+    return totals.select(F.inline("horizons"))
 
 
 def _sum_if(condition: Column, amount: Column) -> Column:

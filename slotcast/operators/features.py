@@ -1,15 +1,28 @@
-"""The feature table: state, history, local time, weather and target per line and slot."""
+"""The feature table: state, history, local time, weather and target per line and slot.
+
+One window over a line's blocks gives each block what it needs of its neighbours. History and target
+then follow from a row's own columns, so slots are never shuffled, sorted or joined to each other.
+Column names keep their ``2h`` and ``1h`` suffixes whatever the spans are.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from slotcast import defaults
 from slotcast.functions.clock import local_day, local_hour, shifted
-from slotcast.functions.levels import disrupted
-from slotcast.operators.slots import along_line, between, level_after, with_ticks
+from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet, slots_in
+from slotcast.operators.slots import SLOT_KEY, settle_details, unpack_states
+from slotcast.operators.timelines import (
+    OWN,
+    Arrangement,
+    Masks,
+    along_blocks,
+    as_they_are,
+    by_line,
+    unpack,
+)
 from slotcast.operators.weather import with_weather
 from slotcast.sources import schemas
 
@@ -19,30 +32,46 @@ PEAK_HOURS = (7, 8, 9, 16, 17, 18, 19)
 
 
 def line_features(
-    states: DataFrame,
+    timeline: DataFrame,
     readings: DataFrame,
+    arrange: Arrangement = as_they_are,
     look_back: timedelta = defaults.LOOK_BACK,
     horizon: timedelta = defaults.HORIZON,
     zone: str = defaults.ZONE,
+    slot: timedelta = defaults.SLOT,
 ) -> DataFrame:
-    """One feature row per slot state. Rows whose target is not known yet stay, for scoring.
+    """One feature row per slot of a timeline by line details.
 
-    History and target come from one pass over each line's slots. Column names keep their ``2h``
-    and ``1h`` suffixes whatever the spans are.
+    Rows whose target is not known yet stay, for scoring. ``look_back`` must be under a block.
     """
-    windowed = with_ticks(states).withColumns(_history(look_back) | _target(horizon))
-    features = with_weather(with_calendar(windowed, zone), readings)
-    return features.select(StructType.fromDDL(schemas.FEATURES).names)
+    blocks = settle_details(timeline).withColumns(_past() | _future(horizon, slot))
+    states = unpack_states(arrange(blocks), slot)
+    rows = with_calendar(states.withColumns(_history(look_back, slot) | _target()), zone)
+    return with_weather(rows, readings).select(schemas.names(schemas.FEATURES))
 
 
-def with_history(slots: DataFrame, look_back: timedelta = defaults.LOOK_BACK) -> DataFrame:
-    """Add the previous row's level, however old, and the disruption seen within ``look_back``."""
-    return with_ticks(slots).withColumns(_history(look_back)).drop("tick")
+def slot_targets(
+    timeline: DataFrame,
+    arrange: Arrangement = as_they_are,
+    horizon: timedelta = defaults.HORIZON,
+    slot: timedelta = defaults.SLOT,
+) -> DataFrame:
+    """Each slot's level, its line's level exactly ``horizon`` later, and whether that disrupts."""
+    target = _target()
+    blocks = by_line(timeline).withColumns(_future(horizon, slot))
+    slots = unpack(arrange(blocks), OWN.polled, slot).withColumns(target)
+    return slots.select(*SLOT_KEY, OWN.level().alias("delay_level"), *target)
 
 
-def with_target(slots: DataFrame, horizon: timedelta = defaults.HORIZON) -> DataFrame:
-    """Add the line's level exactly ``horizon`` later, and whether that is a disruption."""
-    return with_ticks(slots).withColumns(_target(horizon)).drop("tick")
+def newest_history(
+    timeline: DataFrame, look_back: timedelta = defaults.LOOK_BACK, slot: timedelta = defaults.SLOT
+) -> DataFrame:
+    """Each line's newest slot, with its level and the history that its feature row has."""
+    history = _history(look_back, slot)
+    blocks = timeline.withColumns(_past() | {"next_block": F.lead("block").over(along_blocks())})
+    slots = unpack(blocks.where(F.isnull("next_block")), OWN.polled, slot)
+    newest = slots.where(~(OWN.polled - SlotSet.first("place + 1")).any())
+    return newest.withColumns(history).select(*SLOT_KEY, OWN.level().alias("delay_level"), *history)
 
 
 def with_calendar(slots: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
@@ -63,15 +92,32 @@ def latest_rows(features: DataFrame, span: timedelta = defaults.HORIZON) -> Data
     return features.where(F.col("time_bucket") > start.scalar())
 
 
-def _history(look_back: timedelta) -> dict[str, Column]:
-    recent = between(-look_back, timedelta(0))
+def _past() -> dict[str, Column]:
+    """For a block: the masks of the block just before, and the line's last level, however old."""
+    carried = F.lag(OWN.last_level(OWN.polled)).over(along_blocks())
+    return OWN.ahead(-SLOTS_PER_BLOCK).columns("earlier_") | {"carried_level": carried}
+
+
+def _future(horizon: timedelta, slot: timedelta) -> dict[str, Column]:
+    """For a block: the line's masks one horizon later."""
+    return OWN.ahead(slots_in(horizon, slot)).columns("later_")
+
+
+def _history(look_back: timedelta, slot: timedelta) -> dict[str, Column]:
+    """For a slot with its block's ``_past``. The look-back includes both of its ends."""
+    pairs = zip(Masks.named("earlier_"), OWN, strict=True)
+    ending_here = Masks._make(earlier.run_into(own, "place + 1") for earlier, own in pairs)
+    recent = SlotSet.last(slots_in(look_back, slot) + 1) & ending_here.levelled
+    previous = OWN.polled & SlotSet.first("place")
+    previous_level = F.when(previous.any(), OWN.last_level(previous))
     return {
-        "prev_delay_level": F.lag("delay_level").over(along_line()),
-        "disrupted_buckets_2h": F.sum(disrupted("delay_level")).over(recent),
-        "max_delay_level_2h": F.max("delay_level").over(recent),
+        "prev_delay_level": previous_level.otherwise(F.col("carried_level")),
+        "disrupted_buckets_2h": F.when(recent.any(), (recent & ending_here.disrupted).size()),
+        "max_delay_level_2h": ending_here.worst_level(recent),
     }
 
 
-def _target(horizon: timedelta) -> dict[str, Column]:
-    later = level_after(horizon)
-    return {"delay_level_next_1h": later, "is_disrupted_next_1h": (later > 0).cast("int")}
+def _target() -> dict[str, Column]:
+    """For a slot with its block's ``_future``."""
+    level = Masks.named("later_").level()
+    return {"delay_level_next_1h": level, "is_disrupted_next_1h": (level > 0).cast("int")}

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from slotcast.scratch import checkpointed
+from slotcast.scratch import measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 TILE_ROWS = 256
@@ -18,12 +17,9 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Spark sizes an aggregate by its input, so it would shuffle the large side of a join before
     finding out that the other is tiny. A side over the limit takes a sort-merge join.
     """
-    rows = checkpointed(rows)
-    width = F.lit(8 * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    size = rows.agg(F.sum(width)).first()[0] or 0
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    fixed_bytes = 8 * (len(rows.columns) + 1)
+    rows, size = measured(rows, F.expr(" + ".join([f"{fixed_bytes}L", *texts])))
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 

@@ -8,8 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.slot_sets import SlotSet
 from slotcast.operators.components import smallest_connected
 from slotcast.operators.joins import TILE_ROWS, broadcast_if_small, tiled_join
+from slotcast.operators.timelines import BLOCK_KEY, OWN
 from slotcast.scratch import checkpointed
 
 LINK_OVERLAP = Fraction(2, 5)
@@ -23,9 +25,9 @@ def co_disruption(timeline: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     a feed that lists very many lines.
     """
     disrupted = (
-        timeline.where(F.col("masks.level_1") != 0)
-        .groupBy("line_id", "block")
-        .agg(F.bit_or("masks.level_1").alias("slots"))
+        timeline.where(OWN.disrupted.any())
+        .groupBy(BLOCK_KEY)
+        .agg(F.bit_or("disrupted").alias("slots"))
     )
     listings = timeline.select("feed", "line_id").distinct()
     members = checkpointed(tiled_join(listings, disrupted, ["line_id"], tile_rows))
@@ -33,7 +35,7 @@ def co_disruption(timeline: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
         members.withColumnsRenamed({"line_id": f"line_{side}", "slots": f"slots_{side}"})
         for side in "ab"
     )
-    common = F.bit_count(F.col("slots_a").bitwiseAND(F.col("slots_b")))
+    common = (SlotSet("slots_a") & SlotSet("slots_b")).size()
     pairs = (
         tiled_join(first, second, ["feed", "block"], tile_rows)
         .where((F.col("line_a") < F.col("line_b")) & (common > 0))
@@ -43,7 +45,7 @@ def co_disruption(timeline: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
         .agg(F.sum("common").alias("both_slots"))
     )
 
-    totals = disrupted.groupBy("line_id").agg(F.sum(F.bit_count("slots")))
+    totals = disrupted.groupBy("line_id").agg(SlotSet("slots").total())
     either = F.col("total_a") + F.col("total_b") - F.col("both_slots")
     return (
         pairs.join(totals.toDF("line_a", "total_a"), "line_a")

@@ -1,19 +1,23 @@
 """Running totals, positions and ranks over groups too large for one task.
 
-A window over a whole table, or over a group that holds much of it, runs in a single task. Here the
-rows are range-partitioned instead. Each range is accumulated on its own and then offset by the
-ranges before it, which takes a window over only one summary row per range.
+A window over a whole table, or over a group that holds much of it, runs in a single task. Here that
+is allowed only once the rows have been counted and found few. Otherwise they are range-partitioned,
+each range is accumulated on its own, and one summary row per range gives the offsets between them.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotcast.scratch import checkpointed
+from slotcast.scratch import checkpointed, measured
 
 Order = Sequence[Column | str]
 
+# About as many rows as one task sorts in a fraction of a second.
+ROWS_PER_RANGE = 250_000
+
 
 def running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], within: Sequence[str] = ()
@@ -38,15 +42,17 @@ def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) ->
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name``: 1 plus the number of rows with a greater ``value``, null for a null value.
+    """Add ``name``: 1 plus the number of rows with a greater ``value``, which must not be null.
 
-    Ties are counted first, since no range could split a value that many rows share.
+    Among many rows ties are counted first, since no range could split a value that most share.
     """
-    rows = checkpointed(rows)
+    rows, count = measured(rows)
+    if count <= ROWS_PER_RANGE:
+        return rows.withColumn(name, F.rank().over(Window.orderBy(F.desc(value))).cast("bigint"))
     ties = rows.groupBy(value).agg(F.count("*").alias("tied"))
     counted = running_totals(ties, [F.desc(value)], {"reached": F.col("tied")})
     ranks = counted.select(value, (F.col("reached") - F.col("tied") + 1).alias(name))
-    return rows.join(ranks, value, "left").select(*rows.columns, name)
+    return rows.join(ranks, value).select(*rows.columns, name)
 
 
 def _accumulate(
@@ -57,9 +63,17 @@ def _accumulate(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    rows, count = measured(rows)
+    if count <= ROWS_PER_RANGE:
+        group = Window.partitionBy(*within)
+        return rows.withColumns(
+            {name: aggregate(value).over(_so_far(group, order)) for name, value in values.items()}
+            | {f"{name}_overall": aggregate(value).over(group) for name, value in values.items()}
+        )
+
     # Range bounds are sampled, so the ranges are pinned before they are read twice.
     ranged = checkpointed(
-        rows.repartitionByRange(*within, *order).withColumns(
+        rows.repartitionByRange(math.ceil(count / ROWS_PER_RANGE), *within, *order).withColumns(
             {"_group": F.struct(F.lit(0), *within), "_range": F.spark_partition_id()}
         )
     )
@@ -75,11 +89,7 @@ def _accumulate(
             *[aggregate(name).over(group).alias(f"{name}_overall") for name in values],
         )
     )
-    own_range = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    own_range = _so_far(Window.partitionBy("_group", "_range"), order)
     return ranged.join(offsets, ["_group", "_range"], "left").select(
         *rows.columns,
         *[
@@ -88,3 +98,7 @@ def _accumulate(
         ],
         *[f"{name}_overall" for name in values],
     )
+
+
+def _so_far(group: WindowSpec, order: Order) -> WindowSpec:
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

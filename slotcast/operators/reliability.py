@@ -1,48 +1,61 @@
 """How lines behave over time: incidents, changes of level, daily ranks and recurring patterns."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast import defaults
 from slotcast.functions.clock import local_day, shifted
-from slotcast.functions.levels import disrupted
+from slotcast.functions.levels import LEVELS, disrupted
+from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet
 from slotcast.operators.features import with_calendar
-from slotcast.operators.slots import SLOT_KEY, along_line, level_after, with_ticks
+from slotcast.operators.slots import SLOT_KEY, along_line
+from slotcast.operators.timelines import OWN, ahead, by_line, unpack
 from slotcast.scratch import checkpointed
 
 _LEVEL_COLUMNS = {"good": 0, "minor": 1, "severe": 2, "suspended": 3, "no_level": None}
 
 
-def episodes(slots: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+def episodes(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
     """Each unbroken run of disrupted slots of a line, and whether normal service followed it."""
-    # Time and the count of disrupted slots advance together within a run, so their gap names it.
-    run = F.col("tick") / slot.total_seconds() - F.row_number().over(along_line())
+    blocks = by_line(timeline).withColumn("recovering", ahead(OWN.exactly(0), 1).column())
+    slots = unpack(blocks, OWN.disrupted, slot).select(
+        *SLOT_KEY,
+        (F.col("block") * SLOTS_PER_BLOCK + F.col("place")).alias("number"),
+        OWN.level().alias("delay_level"),
+        SlotSet("recovering").holds().alias("recovers"),
+    )
+    # A slot's number and the count of disrupted slots advance together, so their gap names the run.
     return (
-        with_ticks(slots)
-        .withColumn("next_level", level_after(slot))
-        .where(F.col("delay_level") > 0)
-        .withColumn("run", run.cast("bigint"))
+        slots.withColumn("run", F.col("number") - F.row_number().over(along_line()))
         .groupBy("line_id", "run")
         .agg(
             F.min("time_bucket").alias("started_at"),
             shifted(F.max("time_bucket"), slot).alias("ended_at"),
             F.count("*").alias("slots"),
             F.max("delay_level").alias("worst_level"),
-            F.bool_or(F.col("next_level").eqNullSafe(0)).alias("recovered"),
+            F.bool_or("recovers").alias("recovered"),
         )
         .drop("run")
     )
 
 
-def level_changes(slots: DataFrame) -> DataFrame:
-    """Each slot whose level differs from the line's last known one, however long ago that was."""
-    steps = with_ticks(slots.where(F.col("delay_level").isNotNull())).select(
+def level_changes(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """Each slot whose level differs from the line's last known one, however long ago that was.
+
+    A slot between two of its own level is neither end of a change, so most are never unpacked.
+    """
+    steady = [slots & ahead(slots, -1) & ahead(slots, 1) for slots in map(OWN.exactly, LEVELS)]
+    edges = OWN.levelled - reduce(operator.or_, steady)
+    slots = unpack(by_line(timeline).withColumn("edges", edges.column()), SlotSet("edges"), slot)
+    steps = slots.withColumn("to_level", OWN.level()).select(
         *SLOT_KEY,
         F.lag("time_bucket").over(along_line()).alias("previous_slot"),
-        F.lag("delay_level").over(along_line()).alias("from_level"),
-        F.col("delay_level").alias("to_level"),
+        F.lag("to_level").over(along_line()).alias("from_level"),
+        "to_level",
     )
     before, after = F.col("from_level"), F.col("to_level")
     change = (

@@ -1,27 +1,24 @@
-"""One state per line and slot, and windows over a line's slots.
-
-However many polls list a line, it has at most 96 slots a day. A window over one line's slots is
-therefore bounded by the calendar (35,040 rows a year), and not by the volume of polls.
-"""
+"""One state per line and slot, in which the worst status wins."""
 
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast import defaults
-from slotcast.functions.clock import seconds
 from slotcast.functions.levels import disrupted
+from slotcast.functions.slot_sets import SlotSet
 from slotcast.operators.timelines import (
     BLOCK_KEY,
+    OWN,
+    Arrangement,
     by_line,
-    combined_masks,
-    is_set,
-    level_in,
-    polled_ahead,
+    polled_before,
+    united_masks,
     unpack,
 )
+from slotcast.sources import schemas
 
 SLOT_KEY = ["line_id", "time_bucket"]
 
@@ -29,71 +26,76 @@ SLOT_KEY = ["line_id", "time_bucket"]
 LINE_DETAILS = ("line_name", "mode")
 
 
-def slot_levels(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+def slot_levels(
+    timeline: DataFrame, arrange: Arrangement = by_line, slot: timedelta = defaults.SLOT
+) -> DataFrame:
     """The worst ``delay_level`` of each polled line and slot; null if no status has a level."""
-    slots = unpack(by_line(timeline), F.col("masks.polled"), slot)
-    return slots.select(*SLOT_KEY, level_in(F.col("masks")).alias("delay_level"))
+    slots = unpack(arrange(timeline), OWN.polled, slot)
+    return slots.select(*SLOT_KEY, OWN.level().alias("delay_level"))
 
 
 def slot_states(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
     """Name, mode, worst level and planned work per line and slot, from a timeline by line details.
 
-    A line that is renamed within a slot stays one row, under the greatest of its names. Each slot
-    is claimed by one name and one mode, so a block's lists of claims have 48 elements at most.
+    A line that is renamed within a slot stays one row, under the greatest of its names.
     """
-    name, mode, masks = map(F.col, (*LINE_DETAILS, "masks"))
-    blocks = (
-        by_line(timeline)
-        .withColumns({detail: _claim(detail) for detail in LINE_DETAILS})
-        .groupBy(BLOCK_KEY)
-        .agg(combined_masks(), *[F.collect_list(detail).alias(detail) for detail in LINE_DETAILS])
-        .withColumn("line_name", F.explode(name))
-        .withColumn("mode", F.explode(mode))
-    )
-    states = unpack(blocks, name["slots"].bitwiseAND(mode["slots"]), slot).select(
-        *SLOT_KEY,
-        name["value"].alias("line_name"),
-        mode["value"].alias("mode"),
-        level_in(masks).alias("delay_level"),
-        is_set(masks["planned"]).cast("int").alias("has_planned_work"),
-    )
-    return states.withColumn("is_disrupted", disrupted("delay_level"))
+    return unpack_states(settle_details(timeline), slot).select(schemas.names(schemas.SLOT_STATES))
 
 
-def slot_activity(*parts: DataFrame) -> DataFrame:
-    """Worst level, planned work and last poll per line and slot, over rows with those columns.
+def settle_details(timeline: DataFrame) -> DataFrame:
+    """Reduce a timeline by line details to one row per line and block.
 
-    Every column is a maximum, so a stored result can be merged with new statuses in any order.
+    Each detail becomes a list of claims: a value, and the slots in which it is the greatest. No
+    slot is claimed twice, so a list has 48 elements at most, and nearly always one.
     """
-    level, planned, polled = (
-        F.max(name).alias(name) for name in ("delay_level", "has_planned_work", "last_polled")
+    return (
+        by_line(timeline)
+        .withColumns({detail: _claim(detail) for detail in LINE_DETAILS})
+        .groupBy(BLOCK_KEY)
+        .agg(*united_masks(), *[F.collect_list(detail).alias(detail) for detail in LINE_DETAILS])
     )
-    is_disrupted = F.max(disrupted("delay_level")).alias("is_disrupted")
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return rows.groupBy(SLOT_KEY).agg(level, planned, is_disrupted, polled)
 
 
-def with_ticks(slots: DataFrame) -> DataFrame:
-    """Add ``tick``, the slot in epoch seconds. Windows ordered by this one column share a sort."""
-    return slots.withColumn("tick", F.unix_seconds("time_bucket"))
+def unpack_states(blocks: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """Repeat each row of ``settle_details`` for its polled slots, adding the state of each."""
+    claims = blocks.withColumn("name_claim", F.explode("line_name")).withColumn(
+        "mode_claim", F.explode("mode")
+    )
+    claimed = SlotSet("name_claim.slots") & SlotSet("mode_claim.slots")
+    states = unpack(claims, claimed, slot).withColumns(
+        {
+            "line_name": F.col("name_claim.value"),
+            "mode": F.col("mode_claim.value"),
+            "delay_level": OWN.level(),
+            "has_planned_work": OWN.planned.holds().cast("int"),
+        }
+    )
+    return states.withColumn("is_disrupted", disrupted("delay_level"))
 
 
-def along_line() -> WindowSpec:
-    """A line's slots in time order, for rows from ``with_ticks``."""
-    return Window.partitionBy("line_id").orderBy("tick")
+def slot_activity(statuses: DataFrame) -> DataFrame:
+    """Worst level, planned work and time of the last poll, per line and slot of timed statuses."""
+    activity = {
+        "has_planned_work": F.col("is_planned").cast("int"),
+        "is_disrupted": disrupted("delay_level"),
+        "last_polled": F.col("ingested_at"),
+    }
+    return combine_activity(statuses.withColumns(activity))
 
 
-def between(start: timedelta, end: timedelta) -> WindowSpec:
-    """The line's slots from ``start`` through ``end`` relative to this one."""
-    return along_line().rangeBetween(seconds(start), seconds(end))
+def combine_activity(*parts: DataFrame) -> DataFrame:
+    """Merge results of ``slot_activity``. Every column is a maximum, so order does not matter."""
+    values = [name for name in schemas.names(schemas.SLOT_ACTIVITY) if name not in SLOT_KEY]
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy(SLOT_KEY).agg(*[F.max(name).alias(name) for name in values])
 
 
-def level_after(offset: timedelta) -> Column:
-    """The line's level exactly ``offset`` later, found without joining the slots to themselves."""
-    return F.max("delay_level").over(between(offset, offset))
+def along_line() -> WindowSpec:
+    """A line's slots in time order: 96 a day at most, however often the line is polled."""
+    return Window.partitionBy("line_id").orderBy("time_bucket")
 
 
 def _claim(detail: str) -> Column:
-    """A detail's ``value`` with the ``slots`` in which it is the greatest; null if it never is."""
-    slots = F.col("masks.polled").bitwiseAND(F.bitwise_not(polled_ahead(F.desc(detail))))
-    return F.when(slots != 0, F.struct(F.col(detail).alias("value"), slots.alias("slots")))
+    slots = OWN.polled - polled_before(f"{detail} DESC")
+    claim = F.struct(F.col(detail).alias("value"), slots.column().alias("slots"))
+    return F.when(slots.any(), claim)

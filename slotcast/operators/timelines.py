@@ -1,41 +1,89 @@
 """Timelines: the compact form in which statuses cross a shuffle or rest between runs.
 
-A timeline has one row per line and ``block`` of 48 slots, which is half a UTC day. Its ``masks``
-hold one bit for each slot of the block:
-
-``polled``
-    The line had a status in the slot.
-``planned``
-    One of those statuses was planned work.
-``level_0`` to ``level_3``
-    One of them had that delay level or a worse one.
-
-Masks combine by bitwise OR, so order, repeats and lateness don't matter, and each task reduces its
-statuses before anything is shuffled. That is also what removes skew: a line that a third of all
+A timeline has one row per line and block of 48 slots, with a set of slots for each field of
+``Masks``. Sets combine by union, so order, repeats and lateness don't matter, and each task reduces
+its statuses before anything is shuffled. That is also what removes skew: a line that a third of all
 polls list leaves a task as two rows a day, like any other line.
+
+Joins and windows work on blocks too. Slots become rows of their own last, in ``unpack``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast import defaults
-from slotcast.functions.clock import floor_to, micros
 from slotcast.functions.levels import LEVELS
+from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet, location, slot_start
 
-SLOTS_PER_BLOCK = 48
 BLOCK_KEY = ["line_id", "block"]
-MASKS = ("polled", "planned", *(f"level_{level}" for level in LEVELS))
+
+# A step that lays blocks out just before they are unpacked, while they are still few.
+Arrangement = Callable[[DataFrame], DataFrame]
+
+
+class Masks(NamedTuple):
+    """The slots of a block in which a line had any status, one of planned work, and one of at
+    least level 0, 1, 2 and 3.
+    """
+
+    polled: SlotSet
+    planned: SlotSet
+    levelled: SlotSet
+    disrupted: SlotSet
+    severe: SlotSet
+    suspended: SlotSet
+
+    @classmethod
+    def named(cls, prefix: str = "") -> Self:
+        """A row's own masks, or those that ``columns`` stored under a prefix."""
+        return cls._make(SlotSet(prefix + name) for name in cls._fields)
+
+    def columns(self, prefix: str) -> dict[str, Column]:
+        """The masks as columns whose names start with ``prefix``."""
+        return {prefix + name: slots.column() for name, slots in self._asdict().items()}
+
+    def ahead(self, steps: int) -> Self:
+        """The line's masks as they stand ``steps`` slots later; see ``ahead``."""
+        return self._make(ahead(slots, steps) for slots in self)
+
+    def at_least(self, level: int) -> SlotSet:
+        """The slots whose worst level is ``level`` or higher."""
+        return (self.levelled, self.disrupted, self.severe, self.suspended)[level]
+
+    def exactly(self, level: int) -> SlotSet:
+        """The slots whose worst level is ``level``."""
+        slots = self.at_least(level)
+        return slots - self.at_least(level + 1) if level + 1 in LEVELS else slots
+
+    def level(self) -> Column:
+        """The worst level of the slot at the row's ``place``; null if it has none."""
+        return self._highest(SlotSet.holds)
+
+    def worst_level(self, among: SlotSet) -> Column:
+        """The worst level of some slots; null if none of them has one."""
+        return self._highest(lambda slots: (slots & among).any())
+
+    def last_level(self, among: SlotSet) -> Column:
+        """The worst level of the last of some slots; null if it has none."""
+        return self._highest(lambda slots: (among & slots).outlasts(among - slots))
+
+    def _highest(self, reached: Callable[[SlotSet], Column]) -> Column:
+        return F.coalesce(*[F.when(reached(self.at_least(n)), n) for n in reversed(LEVELS)])
+
+
+OWN = Masks.named()
 
 
 def schema(by: Sequence[str] = ()) -> str:
     """The columns of a timeline that keeps the text columns ``by`` apart, as DDL."""
-    masks = ", ".join(f"{name}: bigint" for name in MASKS)
-    texts = "".join(f"{name} string, " for name in by)
-    return f"line_id string, block timestamp, {texts}masks struct<{masks}>"
+    texts = [f"{name} string" for name in by]
+    masks = [f"{name} bigint" for name in Masks._fields]
+    return ", ".join(["line_id string", "block bigint", *texts, *masks])
 
 
 def pack(statuses: DataFrame, by: Sequence[str] = (), slot: timedelta = defaults.SLOT) -> DataFrame:
@@ -44,80 +92,101 @@ def pack(statuses: DataFrame, by: Sequence[str] = (), slot: timedelta = defaults
     Rows that differ in a column of ``by`` stay apart. Rows without a slot are left out, and without
     an ``is_planned`` column no slot counts as planned.
     """
-    planned = F.col("is_planned") if "is_planned" in statuses.columns else F.lit(False)
-    conditions = (F.lit(True), planned, *(F.col("delay_level") >= level for level in LEVELS))
+    planned = "is_planned" if "is_planned" in statuses.columns else "false"
+    conditions = ("true", planned, *(f"delay_level >= {level}" for level in LEVELS))
     masks = [
-        F.bit_or(F.when(condition, F.col("bit")).otherwise(0)).alias(name)
-        for name, condition in zip(MASKS, conditions)
+        F.expr(f"bit_or(if({condition}, shiftleft(1L, place), 0L)) AS {name}")
+        for name, condition in zip(Masks._fields, conditions, strict=True)
     ]
-    placed = _locate(statuses.where(F.col("time_bucket").isNotNull()), "time_bucket", slot)
-    return placed.groupBy(*BLOCK_KEY, *by).agg(F.struct(masks).alias("masks"))
+    timed = statuses.where(F.isnotnull("time_bucket"))
+    return timed.withColumns(location("time_bucket", slot)).groupBy(*BLOCK_KEY, *by).agg(*masks)
 
 
 def combine(*timelines: DataFrame) -> DataFrame:
     """Merge the rows of one or more timelines that agree in everything but their masks."""
     rows = reduce(DataFrame.unionByName, timelines)
-    return rows.groupBy(rows.drop("masks").columns).agg(combined_masks())
+    return rows.groupBy(rows.drop(*Masks._fields).columns).agg(*united_masks())
 
 
-def combined_masks() -> Column:
-    """The aggregate that merges the ``masks`` of a group."""
-    return F.struct([F.bit_or(f"masks.{name}").alias(name) for name in MASKS]).alias("masks")
+def united_masks() -> list[Column]:
+    """The aggregates that merge the masks of a group."""
+    return [F.bit_or(name).alias(name) for name in Masks._fields]
 
 
-def polled_ahead(*order: Column | str) -> Column:
-    """The slots of this row's line and block that the rows before it in ``order`` were polled in."""
-    ahead = Window.partitionBy(BLOCK_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.bit_or("masks.polled").over(ahead), F.lit(0))
+def along_blocks() -> WindowSpec:
+    """A line's blocks in time order: 730 rows a year, however often the line is polled."""
+    return Window.partitionBy("line_id").orderBy("block")
 
 
-def by_line(blocks: DataFrame) -> DataFrame:
-    """Partition blocks by line, so that windows over their unpacked slots need no shuffle.
+def ahead(slots: SlotSet, steps: int) -> SlotSet:
+    """The slots from which the line reaches one of ``slots`` in exactly ``steps`` slots.
 
-    The number of partitions is fixed, since adaptive execution would size them for the packed rows.
+    Negative steps look back. This is a window expression, for one row per line and block.
     """
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(partitions, "line_id")
 
+    def of_block(offset: int) -> SlotSet:
+        frame = f"RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING"
+        neighbour = SlotSet(f"max({slots.sql}) OVER (PARTITION BY line_id ORDER BY block {frame})")
+        return neighbour.or_empty() if offset else slots
 
-def unpack(blocks: DataFrame, slots: Column, slot: timedelta = defaults.SLOT) -> DataFrame:
-    """Repeat each block for every bit in the mask ``slots``, adding ``bit`` and ``time_bucket``."""
-    place = F.col("place")
-    start = F.timestamp_micros(F.unix_micros("block") + place.cast("bigint") * micros(slot))
-    return (
-        blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_BLOCK - 1))))
-        .withColumns({"bit": _bit_at(place), "time_bucket": start})
-        .where(is_set(slots))
-        .drop("place")
-    )
+    blocks, skip = divmod(steps, SLOTS_PER_BLOCK)
+    if not skip:
+        return of_block(blocks)
+    return of_block(blocks).run_into(of_block(blocks + 1), skip)
 
 
-def is_set(mask: Column) -> Column:
-    """Whether ``mask`` holds the row's ``bit``."""
-    return mask.bitwiseAND(F.col("bit")) != 0
+def polled_before(order: str) -> SlotSet:
+    """The slots that earlier rows of the same line and block, in a SQL order, were polled in."""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    union = SlotSet(f"bit_or(polled) OVER (PARTITION BY line_id, block ORDER BY {order} {frame})")
+    return union.or_empty()
 
 
-def level_in(masks: Column) -> Column:
-    """The worst level that ``masks`` hold at the row's ``bit``; null if they hold none."""
-    return F.coalesce(*[F.when(is_set(masks[f"level_{n}"]), n) for n in reversed(LEVELS)])
+def newest_blocks(timeline: DataFrame, count: int, *within: Column) -> DataFrame:
+    """The rows of each line's ``count`` latest blocks, per value of the columns ``within``."""
+    newest_first = Window.partitionBy("line_id", *within).orderBy(F.desc("block"))
+    ranked = timeline.withColumn("recency", F.dense_rank().over(newest_first))
+    return ranked.where(F.col("recency") <= count).drop("recency")
 
 
-def with_level_at(
-    rows: DataFrame, timeline: DataFrame, time: str, name: str, slot: timedelta = defaults.SLOT
-) -> DataFrame:
-    """Add ``name``: the level of each row's line in the slot of its ``time``, or null.
+def as_they_are(blocks: DataFrame) -> DataFrame:
+    """The arrangement that moves nothing."""
+    return blocks
+
 
-    The timeline is joined as it is, with a 48th of the rows that its slots would take.
+def by_line(blocks: DataFrame) -> DataFrame:
+    """Partition blocks by line, so that work on a line's unpacked slots needs no shuffle."""
+    return blocks.repartition(_partitions(blocks), "line_id")
+
+
+def by_time(blocks: DataFrame) -> DataFrame:
+    """Partition blocks into equal ranges of time, so that their slots can be stored by day as they
+    are unpacked: a quiet day stays in one task, and a busy one is split over many.
     """
-    joined = _locate(rows, time, slot).join(timeline, BLOCK_KEY, "left")
-    return joined.select(*rows.columns, level_in(F.col("masks")).alias(name))
+    order = ("block", "line_id")
+    return blocks.repartitionByRange(_partitions(blocks), *order).sortWithinPartitions(*order)
+
 
+def unpack(blocks: DataFrame, slots: SlotSet, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """Repeat each block for each of its ``slots``, adding ``place`` and ``time_bucket``."""
+    places = F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_BLOCK - 1)))
+    rows = blocks.where(slots.any()).withColumn("place", places).where(slots.holds())
+    return rows.withColumn("time_bucket", slot_start(slot=slot))
 
-def _locate(rows: DataFrame, time: str, slot: timedelta) -> DataFrame:
-    span = slot * SLOTS_PER_BLOCK
-    place = F.call_function("div", F.pmod(F.unix_micros(time), micros(span)), F.lit(micros(slot)))
-    return rows.withColumns({"block": floor_to(time, span), "bit": _bit_at(place.cast("int"))})
+
+def with_level_at(
+    rows: DataFrame,
+    timeline: DataFrame,
+    time: str,
+    name: str,
+    how: str = "left",
+    slot: timedelta = defaults.SLOT,
+) -> DataFrame:
+    """Join on ``name``: the level of each row's line in the slot of its ``time``, or null."""
+    joined = rows.withColumns(location(time, slot)).join(timeline, BLOCK_KEY, how)
+    return joined.select(*rows.columns, OWN.level().alias(name))
 
 
-def _bit_at(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+def _partitions(blocks: DataFrame) -> int:
+    # Left to itself, adaptive execution would size the partitions for the packed rows.
+    return int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

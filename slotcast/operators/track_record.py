@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from slotcast import defaults
 from slotcast.functions.clock import DAY, HOUR, ceil_to, floor_to, local_day, seconds, wall_clock
 from slotcast.functions.levels import band, disrupted
-from slotcast.operators.slots import between, with_ticks
-from slotcast.operators.timelines import with_level_at
+from slotcast.functions.slot_sets import SlotSet, slots_in
+from slotcast.operators.timelines import OWN, ahead, unpack, with_level_at
 from slotcast.scratch import checkpointed
 
 TALLIES = ("caught", "total", "false_alarms", "checked")
 
 
-def with_outcomes(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
+def with_outcomes(forecasts: DataFrame, timeline: DataFrame, how: str = "left") -> DataFrame:
     """Add ``actual_disrupted``, null while the forecast slot is missing or has no level.
 
     A line has one forecast per slot, so the join has no hot key.
     """
-    levelled = with_level_at(forecasts, timeline, "predicted_for", "actual_level")
+    levelled = with_level_at(forecasts, timeline, "predicted_for", "actual_level", how)
     return levelled.withColumn("actual_disrupted", disrupted("actual_level"))
 
 
 def judged(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
     """The forecasts whose outcome is known, with ``actual_disrupted``."""
-    return with_outcomes(forecasts, timeline).where(F.col("actual_disrupted").isNotNull())
+    return with_outcomes(forecasts, timeline, "inner").where(F.isnotnull("actual_disrupted"))
 
 
 def recent(
@@ -107,18 +107,16 @@ def forecast_history(
 
 def onset_warnings(
     forecasts: DataFrame,
-    slots: DataFrame,
+    timeline: DataFrame,
     calm: timedelta = defaults.HORIZON,
     slot: timedelta = defaults.SLOT,
 ) -> DataFrame:
     """Per line, the disruptions that followed ``calm`` of normal service, by the band forecast."""
-    level = F.col("delay_level")
-    calm_slots = F.count_if(level == 0).over(between(-calm, -slot))
-    onsets = (
-        with_ticks(slots)
-        .withColumn("calm_slots", calm_slots)
-        .where((level > 0) & (F.col("calm_slots") == calm // slot))
-        .select("line_id", F.col("time_bucket").alias("predicted_for"))
+    sudden = OWN.disrupted
+    for back in range(1, slots_in(calm, slot) + 1):
+        sudden &= ahead(OWN.exactly(0), -back)
+    onsets = unpack(timeline.withColumn("onsets", sudden.column()), SlotSet("onsets"), slot).select(
+        "line_id", F.col("time_bucket").alias("predicted_for")
     )
     warning = F.coalesce(band(F.col("disruption_prob")), F.lit("unscored"))
     kinds = ("likely", "watch", "clear", "unscored")

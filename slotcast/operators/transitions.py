@@ -1,70 +1,62 @@
-"""A per-line baseline forecast: a Markov chain over delay levels, solved in column expressions."""
+"""A per-line baseline forecast: a Markov chain over delay levels."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast import defaults
 from slotcast.functions.levels import LEVELS
-from slotcast.operators.slots import level_after, with_ticks
+from slotcast.functions.slot_sets import slots_in
+from slotcast.operators.timelines import OWN, Masks
 
-Matrix = list[list[Column]]
+
+def transition_counts(timeline: DataFrame) -> DataFrame:
+    """Per line that has any: the ``steps`` between adjacent slots, as a matrix of levels by row."""
+    following = Masks.named("next_")
+    counts = [(OWN.exactly(i) & following.exactly(j)).total() for i in LEVELS for j in LEVELS]
+    return (
+        timeline.withColumns(OWN.ahead(1).columns("next_"))
+        .where((OWN.levelled & following.levelled).any())
+        .groupBy("line_id")
+        .agg(F.array(counts).alias("steps"))
+    )
 
 
 def chain_forecast(
-    slots: DataFrame, horizon: timedelta = defaults.HORIZON, slot: timedelta = defaults.SLOT
+    timeline: DataFrame, horizon: timedelta = defaults.HORIZON, slot: timedelta = defaults.SLOT
 ) -> DataFrame:
     """Per line and level: the chance of disruption after ``horizon``, and its long-run share.
 
-    Steps between adjacent slots are counted with add-one smoothing, which makes every level
-    reachable and the long-run shares unique.
+    Steps are counted with add-one smoothing, which makes every level reachable and the long-run
+    shares unique. Tasks solve the small matrices of a whole batch of lines at once.
     """
-    pairs = [(i, j) for i in LEVELS for j in LEVELS]
-    here, there = F.col("delay_level"), F.col("next_level")
-    chains = (
-        with_ticks(slots.where(here.isNotNull()))
-        .withColumn("next_level", level_after(slot))
-        .where(there.isNotNull())
-        .groupBy("line_id")
-        .agg(*[F.count_if((here == i) & (there == j)).alias(f"n{i}{j}") for i, j in pairs])
-        .withColumns({f"n{i}": sum(F.col(f"n{i}{j}") for j in LEVELS) for i in LEVELS})
-        .withColumns(
-            {f"p{i}{j}": (F.col(f"n{i}{j}") + 1) / (F.col(f"n{i}") + len(LEVELS)) for i, j in pairs}
-        )
-    )
-    step = [[F.col(f"p{i}{j}") for j in LEVELS] for i in LEVELS]
-
-    chains = chains.withColumns({f"risk{i}": F.lit(float(i > 0)) for i in LEVELS})
-    step_back = {f"risk{i}": sum(step[i][j] * F.col(f"risk{j}") for j in LEVELS) for i in LEVELS}
-    for _ in range(horizon // slot):
-        chains = chains.withColumns(step_back)
-
-    # A level's long-run share is proportional to its principal minor of (identity - step).
-    outflow = [[int(i == j) - step[i][j] for j in LEVELS] for i in LEVELS]
-    chains = chains.withColumns({f"minor{i}": _determinant(_without(outflow, i, i)) for i in LEVELS})
-    all_minors = sum(F.col(f"minor{i}") for i in LEVELS)
-
-    per_level = [
-        F.struct(
-            F.lit(i).alias("delay_level"),
-            F.col(f"n{i}").alias("transitions"),
-            F.col(f"risk{i}").alias("next_hour_prob"),
-            (F.col(f"minor{i}") / all_minors).alias("long_run_share"),
-        )
-        for i in LEVELS
-    ]
-    return chains.select("line_id", F.inline(F.array(per_level)))
-
-
-def _without(matrix: Matrix, row: int, column: int) -> Matrix:
-    return [cells[:column] + cells[column + 1 :] for cells in matrix[:row] + matrix[row + 1 :]]
-
-
-def _determinant(matrix: Matrix) -> Column:
-    if len(matrix) == 1:
-        return matrix[0][0]
-    return sum(
-        cell * _determinant(_without(matrix, 0, column)) * (-1) ** column
-        for column, cell in enumerate(matrix[0])
+    levels, steps_ahead = len(LEVELS), slots_in(horizon, slot)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in batches:
+            counts = lines["steps"].flatten().to_numpy().reshape(-1, levels, levels)
+            leaving = counts.sum(axis=2, keepdims=True)
+            step = (counts + 1) / (leaving + levels)
+            risk = np.linalg.matrix_power(step, steps_ahead)[:, :, 1:].sum(axis=2)
+            # Shares that a step keeps and that add up to 1 solve: shares @ (I - step + 1) = 1.
+            shares = np.linalg.inv(np.eye(levels) - step + 1).sum(axis=1)
+            line, level = np.divmod(np.arange(shares.size, dtype=np.int32), levels)
+            yield pa.record_batch(
+                {
+                    "line_id": lines["line_id"].take(line),
+                    "delay_level": level,
+                    "transitions": leaving.ravel(),
+                    "next_hour_prob": risk.ravel(),
+                    "long_run_share": shares.ravel(),
+                }
+            )
+
+    return transition_counts(timeline).mapInArrow(
+        solve,
+        "line_id string, delay_level int, transitions bigint, next_hour_prob double,"
+        " long_run_share double",
     )

@@ -4,13 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast import defaults
 from slotcast.operators import audits, calibration, evaluation, sketches, track_record
 from slotcast.plans.inputs import AS_OF, Inputs
 
 
 def track_record_24h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last day's disruptions caught, false alarms and forecasts checked."""
-    return track_record.track_record(track_record.recent(Inputs(spark, data_dir).judged(), as_of))
+    inputs = Inputs(spark, data_dir)
+    forecasts = track_record.recent(inputs.forecasts(), as_of)
+    timeline = inputs.timeline(since=as_of - defaults.TRACK_WINDOW)
+    return track_record.track_record(track_record.judged(forecasts, timeline))
 
 
 def track_record_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +30,13 @@ def rolling_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def onset_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often new disruptions were announced an hour ahead, which persistence can never do."""
     inputs = Inputs(spark, data_dir)
-    return track_record.onset_warnings(inputs.forecasts(), inputs.slot_levels())
+    return track_record.onset_warnings(inputs.forecasts(), inputs.timeline())
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: slots scored and missed, forecasts without a slot, and states revised since."""
     inputs = Inputs(spark, data_dir)
-    return audits.forecast_coverage(inputs.forecasts(), inputs.slot_levels())
+    return audits.forecast_coverage(inputs.forecasts(), inputs.timeline())
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +71,4 @@ def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistence_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persistence baseline at five horizons, to show where a model has room to help."""
-    return evaluation.persistence_by_horizon(Inputs(spark, data_dir).slot_levels())
+    return evaluation.persistence_by_horizon(Inputs(spark, data_dir).timeline())

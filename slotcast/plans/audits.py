@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import audits, sketches
 from slotcast.operators.quality import STATUS_RULES, WEATHER_RULES, rule_report
-from slotcast.operators.statuses import flatten, with_poll_time
+from slotcast.operators.statuses import flatten, timed_polls, with_poll_time
 from slotcast.operators.weather import deduplicated
 from slotcast.plans.inputs import Inputs
 
@@ -19,13 +19,13 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a line went unobserved, which blank its targets."""
-    return audits.polling_gaps(Inputs(spark, data_dir).slot_levels())
+    return audits.polling_gaps(Inputs(spark, data_dir).timeline())
 
 
 def slot_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots in which one line id has several names or modes."""
     return audits.grain_conflicts(
-        Inputs(spark, data_dir).statuses(("name", "modeName"), carry=["poll_id"])
+        Inputs(spark, data_dir).timed_statuses(("name", "modeName"), carry=["poll_id"])
     )
 
 
@@ -38,12 +38,12 @@ def severity_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why feature rows have no next-hour target, per line and day."""
-    return audits.label_coverage(Inputs(spark, data_dir).slot_levels())
+    return audits.label_coverage(Inputs(spark, data_dir).timeline())
 
 
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct lines, line slots and reasons the polls hold, daily and overall."""
-    return sketches.daily_coverage(Inputs(spark, data_dir).statuses(("reason",)))
+    return sketches.daily_coverage(Inputs(spark, data_dir).timed_statuses(("reason",)))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     times = ["source", "ingested_at", "landed_at"]
     polls = inputs.status_polls().select(times).unionByName(inputs.weather_polls().select(times))
-    return sketches.arrival_lag(with_poll_time(polls))
+    return sketches.arrival_lag(timed_polls(polls))
 
 
 def frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def bronze_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the archived files, and when each first arrived."""
-    return field_inventory(Inputs(spark, data_dir).table("landing_files"))
+    return field_inventory(Inputs(spark, data_dir).landing_files())
 
 
 def bronze_schema_evolution(
@@ -113,7 +113,7 @@ def hourly_forecast_run(
 
 def _bronze(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     root = new_folder(spark, "bronze")
-    archive = Inputs(spark, data_dir).table("landing_files")
+    archive = Inputs(spark, data_dir).landing_files()
     landing.restore_files(archive.where(F.col("source") == source), f"{root}/landing")
     table = BronzeTable(spark, f"{root}/{source}_raw", source)
     table.ingest(f"{root}/landing")
@@ -124,7 +124,7 @@ def _replay(
     spark: SparkSession, data_dir: str, root: str, run_times: Sequence[datetime]
 ) -> Iterator[datetime]:
     """Restore the landing area as it stood at each time, and in full for the last one."""
-    waiting = Inputs(spark, data_dir).table("landing_files")
+    waiting = Inputs(spark, data_dir).landing_files()
     for time in run_times:
         landed = F.lit(time == run_times[-1]) | (F.col("landed_at") <= time)
         landing.restore_files(waiting.where(landed), root)

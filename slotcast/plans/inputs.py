@@ -6,25 +6,47 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from slotcast.operators.features import line_features
-from slotcast.operators.slots import slot_levels, slot_states
-from slotcast.operators.statuses import valid_statuses, with_poll_time
+from slotcast.operators.slots import LINE_DETAILS
+from slotcast.operators.statuses import timed_polls, valid_statuses, with_poll_time
+from slotcast.operators.timelines import Arrangement, as_they_are, pack
 from slotcast.operators.track_record import judged
 from slotcast.operators.weather import first_readings, polled_readings
 from slotcast.scratch import new_folder
+from slotcast.sources import schemas
 from slotcast.sources.datasets import Datasets
 from slotcast.sources.history import ForecastHistory
-from slotcast.sources.schemas import SLOT_DETAILS
 
-# The "now" of queries that are given no ``as_of``. It is fixed so that their results can be repeated.
+# The "now" of queries that are given no ``as_of``. It is fixed so that results can be repeated.
 AS_OF = datetime(2026, 10, 26, 0, 15, tzinfo=UTC)
 
 
 class Inputs(Datasets):
     """The input tables, and what is derived from them on the fly."""
 
-    def statuses(self, details: Collection[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-        """Valid statuses, read with the payload fields ``details`` and poll columns ``carry``."""
-        return valid_statuses(with_poll_time(self.status_polls(details)), carry)
+    def statuses(self, details: Collection[str] = ()) -> DataFrame:
+        """Valid statuses, whatever their time, read with the payload fields ``details``."""
+        return valid_statuses(with_poll_time(self.status_polls(details)))
+
+    def timed_statuses(
+        self,
+        details: Collection[str] = (),
+        carry: Sequence[str] = (),
+        since: datetime | None = None,
+    ) -> DataFrame:
+        """Valid statuses with a readable time, with the poll columns ``carry``."""
+        return valid_statuses(timed_polls(self.status_polls(details), since), carry)
+
+    def timeline(self, since: datetime | None = None) -> DataFrame:
+        """The levels of each line, in blocks."""
+        return pack(self.timed_statuses(since=since))
+
+    def detailed_timeline(self) -> DataFrame:
+        """The levels and planned work of each line, in blocks by name and mode."""
+        return pack(self.timed_statuses(schemas.SLOT_DETAILS), by=LINE_DETAILS)
+
+    def feed_timeline(self) -> DataFrame:
+        """The levels of each line as each feed reported them, in blocks."""
+        return pack(self.timed_statuses(carry=["feed"]), by=["feed"])
 
     def polled_readings(self) -> DataFrame:
         """The reading of every weather poll."""
@@ -34,25 +56,13 @@ class Inputs(Datasets):
         """One reading per observation time."""
         return first_readings(self.polled_readings())
 
-    def slot_levels(self) -> DataFrame:
-        """The level of each line and slot."""
-        return slot_levels(self.statuses())
-
-    def slot_states(self) -> DataFrame:
-        """The whole state of each line and slot."""
-        return slot_states(self.statuses(SLOT_DETAILS))
-
-    def features(self) -> DataFrame:
+    def features(self, arrange: Arrangement = as_they_are) -> DataFrame:
         """The feature row of each line and slot."""
-        return line_features(self.slot_states(), self.readings())
-
-    def forecasts(self) -> DataFrame:
-        """The forecasts issued so far."""
-        return self.table("prediction_history")
+        return line_features(self.detailed_timeline(), self.readings(), arrange)
 
     def judged(self) -> DataFrame:
         """The issued forecasts whose outcome is known."""
-        return judged(self.forecasts(), self.slot_levels())
+        return judged(self.forecasts(), self.timeline())
 
     def copy_of_history(self) -> ForecastHistory:
         """A new stored history that starts with the forecasts issued so far."""

@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import network, reliability
+from slotcast.operators.slots import slot_levels, slot_states
 from slotcast.operators.transitions import chain_forecast
 from slotcast.plans.inputs import Inputs
+from slotcast.scratch import checkpointed
 
 
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disrupted slots as incidents, with start, length, worst level and ending."""
-    return reliability.episodes(Inputs(spark, data_dir).slot_levels())
+    return reliability.episodes(Inputs(spark, data_dir).timeline())
 
 
 def line_daily_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ranked each local day by the share of time they were disrupted."""
-    return reliability.daily_reliability(Inputs(spark, data_dir).slot_levels())
+    return reliability.daily_reliability(slot_levels(Inputs(spark, data_dir).timeline()))
 
 
 def weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disruption and planned work by mode, local weekday and hour."""
-    return reliability.weekly_pattern(Inputs(spark, data_dir).slot_states())
+    return reliability.weekly_pattern(slot_states(Inputs(spark, data_dir).detailed_timeline()))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +31,14 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of one feed that tend to be disrupted at the same time."""
-    return network.co_disruption(_masks(spark, data_dir))
+    return network.co_disruption(checkpointed(Inputs(spark, data_dir).feed_timeline()))
 
 
 def disruption_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of lines that fail together, directly or through a chain of other lines."""
-    return network.clusters(_masks(spark, data_dir))
+    return network.clusters(checkpointed(Inputs(spark, data_dir).feed_timeline()))
 
 
 def level_chain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and level, the chance of disruption in an hour from level transitions alone."""
-    return chain_forecast(Inputs(spark, data_dir).slot_levels())
-
-
-def _masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.disruption_masks(Inputs(spark, data_dir).statuses(carry=["feed"]))
+    return chain_forecast(Inputs(spark, data_dir).timeline())

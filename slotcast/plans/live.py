@@ -8,15 +8,13 @@ from slotcast.functions.levels import alarm
 from slotcast.operators.statuses import with_poll_time
 from slotcast.plans.inputs import AS_OF, Inputs
 from slotcast.scratch import new_folder
-from slotcast.sources.schemas import SLOT_DETAILS
 from slotcast.streaming import line_views, monitors
 
 
 def stream_slot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's state per slot, late polls included."""
     streams, root = _start(spark, data_dir)
-    slots = line_views.keep_slot_states(streams.statuses(SLOT_DETAILS), root)
-    return slots.read().drop("line_name", "mode")
+    return line_views.keep_slot_activity(streams.timed_statuses(["disruption"]), root).read()
 
 
 def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,33 +26,33 @@ def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line slots paired with the weather of the same slot."""
     streams, root = _start(spark, data_dir)
-    statuses, readings = streams.statuses(), streams.polled_readings()
+    statuses, readings = streams.timed_statuses(), streams.polled_readings()
     return line_views.keep_slots_with_weather(statuses, readings, root).read()
 
 
 def stream_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's newest state and two-hour history, ready for scoring at any moment."""
     streams, root = _start(spark, data_dir)
-    return line_views.keep_recent_history(streams.statuses(), root).read().drop("recent_slots")
+    return line_views.keep_recent_history(streams.timed_statuses(), root).read()
 
 
 def stream_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line slot labelled as soon as the state one hour later is known."""
     streams, root = _start(spark, data_dir)
-    return line_views.keep_labels(streams.statuses(), root).read()
+    return line_views.keep_labels(streams.timed_statuses(), root).read()
 
 
 def stream_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of when each line becomes disrupted, worsens, eases or recovers."""
     streams, root = _start(spark, data_dir)
-    return line_views.keep_level_changes(streams.statuses(), root).read()
+    return line_views.keep_level_changes(streams.timed_statuses(), root).read()
 
 
 def stream_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast history with streamed scorer output merged in; the newest scoring wins."""
     streams, root = _start(spark, data_dir)
     history = Inputs(spark, data_dir).copy_of_history()
-    monitors.keep_history(streams.table("score_batches"), history, root)
+    monitors.keep_history(streams.score_batches(), history, root)
     forecasts = history.table.read().drop("line_name", "mode", "current_delay_level")
     return forecasts.withColumn("predicted_disrupted", alarm("disruption_prob"))
 
@@ -62,7 +60,7 @@ def stream_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of hits and false alarms, judged as forecasts and outcomes arrive."""
     streams, root = _start(spark, data_dir)
-    return monitors.keep_track_record(streams.forecasts(), streams.statuses(), root).read()
+    return monitors.keep_track_record(streams.forecasts(), streams.timed_statuses(), root).read()
 
 
 def stream_feed_staleness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -75,7 +73,7 @@ def stream_feed_staleness(spark: SparkSession, data_dir: str, as_of: datetime =
 def stream_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage per product, late corrections included."""
     streams, root = _start(spark, data_dir)
-    return monitors.keep_usage_totals(streams.table("billing_usage"), root).read()
+    return monitors.keep_usage_totals(streams.billing_usage(), root).read()
 
 
 def _start(spark: SparkSession, data_dir: str) -> tuple[Inputs, str]:

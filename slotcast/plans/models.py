@@ -12,23 +12,23 @@ from slotcast.ml.classifier import DisruptionModel, persistence_forecast
 from slotcast.ml.encoding import with_ordinal_codes
 from slotcast.ml.registry import ModelRegistry
 from slotcast.ml.severity import forecast_levels
-from slotcast.operators.features import with_target
+from slotcast.operators.features import slot_targets
 from slotcast.operators.promotion import audit_served_versions, replay_gate
 from slotcast.operators.slots import SLOT_KEY
 from slotcast.plans.inputs import AS_OF, Inputs
-from slotcast.scratch import new_folder, staged
+from slotcast.scratch import checkpointed, new_folder
 from slotcast.sources.schemas import SLOT_DETAILS
 from slotcast.streaming.line_views import keep_forecasts
 
 
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled data in one row: size, time range and share of disruptions."""
-    return dataset.profile(with_target(Inputs(spark, data_dir).slot_levels()))
+    return dataset.profile(slot_targets(Inputs(spark, data_dir).timeline()))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and balanced weights of the training and test periods."""
-    return dataset.split_summary(with_target(Inputs(spark, data_dir).slot_levels()))
+    return dataset.split_summary(slot_targets(Inputs(spark, data_dir).timeline()))
 
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def registry_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scoring run used the model that the registry named at that time."""
     inputs = Inputs(spark, data_dir)
-    return audit_served_versions(inputs.forecasts(), inputs.table("model_runs"))
+    return audit_served_versions(inputs.forecasts(), inputs.model_runs())
 
 
 def score_latest_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -135,13 +135,14 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     DisruptionModel.fit(split.train).save(f"{root}/model")
 
     streams = Inputs(spark, data_dir, streaming=True)
-    statuses, readings = streams.statuses(SLOT_DETAILS), streams.polled_readings()
+    statuses, readings = streams.timed_statuses(SLOT_DETAILS), streams.polled_readings()
     model = DisruptionModel.load(spark, f"{root}/model")
     return keep_forecasts(statuses, readings, model, split.cutoff, root).read()
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged(Inputs(spark, data_dir).features())
+    # Features are read several times, and unpacking stored blocks is cheaper than storing slots.
+    return Inputs(spark, data_dir).features(arrange=checkpointed)
 
 
 def _new_registry(spark: SparkSession) -> ModelRegistry:
@@ -150,5 +151,5 @@ def _new_registry(spark: SparkSession) -> ModelRegistry:
 
 def _registry_of_past_runs(spark: SparkSession, data_dir: str) -> ModelRegistry:
     registry = _new_registry(spark)
-    registry.import_runs(Inputs(spark, data_dir).table("model_runs"))
+    registry.import_runs(Inputs(spark, data_dir).model_runs())
     return registry

@@ -10,16 +10,16 @@ from slotcast.plans.inputs import AS_OF, Inputs
 
 def usage_by_day_product(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last week's usage by day and product."""
-    records = Inputs(spark, data_dir).table("billing_usage")
+    records = Inputs(spark, data_dir).billing_usage()
     return usage.by_day_and_product(usage.recent_usage(records, as_of.date()))
 
 
 def usage_top_consumers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The jobs and apps ranked by their usage in the last week."""
-    records = Inputs(spark, data_dir).table("billing_usage")
+    records = Inputs(spark, data_dir).billing_usage()
     return usage.top_consumers(usage.recent_usage(records, as_of.date()))
 
 
 def usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's or app's daily usage against its previous week."""
-    return usage.trend(Inputs(spark, data_dir).table("billing_usage"))
+    return usage.trend(Inputs(spark, data_dir).billing_usage())

@@ -4,7 +4,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +33,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows``, and in the same pass count them or add up their ``size``."""
+    tally = Observation()
+    total = F.count("*") if size is None else F.sum(size)
+    stored = checkpointed(rows.observe(tally, total.alias("total")))
+    return stored, tally.get["total"] or 0
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 

@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The default, INT96, is slow and has no statistics, so time filters could not skip row groups.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SETTINGS = {
+    **PARQUET_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default, INT96, carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,14 +34,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the session for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in settings}
+    """Apply SQL settings to the session for the length of a block.
+
+    A setting that already has its value is left alone, so blocks may nest or run side by side.
+    """
+    current = {key: spark.conf.get(key) for key in settings}
+    replaced = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in replaced:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in previous.items():
+        for key, value in replaced.items():
             spark.conf.set(key, value)
 
 

@@ -22,23 +22,57 @@ class Datasets:
     data_dir: str
     streaming: bool = False
 
-    def table(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read a table, with the schema of its files unless one is given."""
-        file_name = f"{name}.parquet"
-        path = f"{self.data_dir}/{file_name}"
-        if not self.streaming:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
-        if Folder(self.spark, self.data_dir).is_file(file_name):
-            # A file stream takes a folder or a glob, but not the plain path of one file.
-            path = f"{self.data_dir}/{{{file_name}}}"
-        reader = self.spark.readStream.schema(schema or self.spark.read.parquet(path).schema)
-        return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
-
     def status_polls(self, details: Collection[str] = schemas.ALL_DETAILS) -> DataFrame:
         """Polls of the line status feeds, with only the payload fields named in ``details``."""
         payload = schemas.status_payload(details)
-        return self.table("status_polls", f"{_POLL}, feed string, payload {payload}")
+        return self._read("status_polls", f"{_POLL}, feed string, payload {payload}")
 
     def weather_polls(self) -> DataFrame:
         """Polls of the weather service."""
-        return self.table("weather_polls", f"{_POLL}, payload {schemas.WEATHER_PAYLOAD}")
+        return self._read("weather_polls", f"{_POLL}, payload {schemas.WEATHER_PAYLOAD}")
+
+    def landing_files(self) -> DataFrame:
+        """An archive of the landing area, with one row per file."""
+        schema = "file_path string, source string, content string, landed_at timestamp"
+        return self._read("landing_files", schema)
+
+    def forecasts(self) -> DataFrame:
+        """The forecasts issued so far."""
+        return self._read("prediction_history", schemas.PREDICTIONS)
+
+    def score_batches(self) -> DataFrame:
+        """Scorer output that is not yet merged into the forecasts."""
+        return self._read(
+            "score_batches",
+            "batch_id bigint, line_id string, line_name string, mode string, time_bucket timestamp,"
+            " delay_level double, disruption_prob double, model_version bigint,"
+            " scored_at timestamp",
+        )
+
+    def model_runs(self) -> DataFrame:
+        """Earlier training runs, without their models."""
+        return self._read(
+            "model_runs",
+            "model_version bigint, trained_at timestamp, f1 double, baseline_f1 double,"
+            " cutoff timestamp, n_train bigint, n_test bigint",
+        )
+
+    def billing_usage(self) -> DataFrame:
+        """The compute platform's billing records."""
+        return self._read(
+            "billing_usage",
+            "record_id bigint, usage_date date, billing_origin_product string,"
+            " usage_quantity decimal(18,6),"
+            " usage_metadata struct<job_id: string, app_name: string>, recorded_at timestamp",
+        )
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        file_name = f"{name}.parquet"
+        path = f"{self.data_dir}/{file_name}"
+        if not self.streaming:
+            return self.spark.read.schema(schema).parquet(path)
+        if Folder(self.spark, self.data_dir).is_file(file_name):
+            # A file stream takes a folder or a glob, but not the plain path of one file.
+            path = f"{self.data_dir}/{{{file_name}}}"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return reader.schema(schema).parquet(path)

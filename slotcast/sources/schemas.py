@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 
+from pyspark.sql.types import StructType
+
 # Fields of a line and of a status besides the line's id and the status's severity.
 _LINE_DETAILS = {"name": "string", "modeName": "string"}
 _STATUS_DETAILS = {
@@ -13,6 +15,11 @@ ALL_DETAILS = (*_LINE_DETAILS, *_STATUS_DETAILS)
 SLOT_DETAILS = ("name", "modeName", "disruption")
 
 
+def names(schema: str) -> list[str]:
+    """The column names of a schema."""
+    return StructType.fromDDL(schema).names
+
+
 def status_payload(details: Collection[str] = ALL_DETAILS) -> str:
     """The type of a status payload with line ids, severities and the fields in ``details``.
 
@@ -48,15 +55,20 @@ MEASURES = "temp_c double, precip_mm double, rain_mm double, wind_kmh double, we
 
 SLOT_LEVELS = "line_id string, time_bucket timestamp, delay_level int"
 
+SLOT_ACTIVITY = f"{SLOT_LEVELS}, has_planned_work int, is_disrupted int, last_polled timestamp"
+
+HISTORY = "prev_delay_level int, disrupted_buckets_2h bigint, max_delay_level_2h int"
+
+TARGET = "delay_level_next_1h int, is_disrupted_next_1h int"
+
 SLOT_STATES = (
     "line_id string, time_bucket timestamp, line_name string, mode string, delay_level int,"
     " has_planned_work int, is_disrupted int"
 )
 
 FEATURES = (
-    f"{SLOT_STATES}, prev_delay_level int, disrupted_buckets_2h bigint, max_delay_level_2h int,"
-    f" hour_local int, day_of_week int, is_weekend int, is_peak int, {MEASURES},"
-    " delay_level_next_1h int, is_disrupted_next_1h int"
+    f"{SLOT_STATES}, {HISTORY}, hour_local int, day_of_week int, is_weekend int, is_peak int,"
+    f" {MEASURES}, {TARGET}"
 )
 
 PREDICTIONS = (

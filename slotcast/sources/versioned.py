@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.functions.clock import among, day_literal, utc_day
 from slotcast.scratch import checkpointed
+from slotcast.session import PARQUET_SETTINGS, configured
 from slotcast.sources.files import Folder
 
 # The day under which rows without a time are stored.
@@ -60,17 +61,26 @@ class Commit:
 
 
 class VersionedTable:
-    """A table under ``root``, split by the UTC day of ``time_column`` if one is given.
+    """A table under ``root``, split by the UTC day of ``time`` if that is given.
 
     Until its first write the table reads as empty. Written rows are matched to the schema by name
-    and cast as by a SQL ``INSERT``. Keyword arguments of a write are kept as notes in its commit.
+    and cast as by a SQL ``INSERT``. They are shuffled into files of a good size, unless they come
+    ``arranged`` in ranges of time. Keyword arguments of a write are kept as notes in its commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, time_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        time: Column | str | None = None,
+        arranged: bool = False,
+    ):
         self.spark = spark
         self.root = root
         self._first_schema = StructType.fromDDL(schema)
-        self._time_column = time_column
+        self._time = F.col(time) if isinstance(time, str) else time
+        self._arranged = arranged
         self._folder = Folder(spark, root)
         self._log = CommitLog(spark, root)
 
@@ -109,7 +119,7 @@ class VersionedTable:
     def read_since(self, time: datetime) -> DataFrame:
         """The rows at or after ``time``."""
         days = {day for day in self.days() if day >= day_of(time)}
-        return self.read(days).where(F.col(self._time_column) >= time)
+        return self.read(days).where(self._time >= time)
 
     def read_last(self, days: int) -> DataFrame:
         """The rows of the latest few days that hold any."""
@@ -169,9 +179,9 @@ class VersionedTable:
 
     def _day(self) -> Column:
         first, last = day_literal(UNDATED), day_literal(date.max)
-        if self._time_column is None:
+        if self._time is None:
             return first
-        return F.least(F.greatest(utc_day(self._time_column), first), last)
+        return F.least(F.greatest(utc_day(self._time), first), last)
 
     def _days_of(self, rows: DataFrame) -> set[date]:
         return {day for (day,) in rows.select(self._day()).distinct().collect()}
@@ -186,10 +196,12 @@ class VersionedTable:
     ) -> None:
         schema = schema or base.schema
         target = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-        spread = ["_day"] if self._time_column else []
-        dated = rows.to(schema).withColumn("_day", self._day()).hint("rebalance", *spread)
-        dated.write.partitionBy("_day").parquet(f"{self.root}/{target}")
+        dated = rows.to(schema).withColumn("_day", self._day())
+        if not self._arranged:
+            # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
+            dated = dated.hint("rebalance", *([] if self._time is None else ["_day"]))
+        with configured(dated.sparkSession, PARQUET_SETTINGS):
+            dated.write.partitionBy("_day").parquet(f"{self.root}/{target}")
 
         folders = {day: names for day, names in base.folders.items() if day not in replaced}
         for name in self._folder.find(f"{target}/_day=*"):

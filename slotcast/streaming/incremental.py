@@ -8,12 +8,12 @@ its inputs it was built from, so after a stop at any point the next refresh find
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from slotcast.functions.clock import among, utc_day
+from slotcast.functions.slot_sets import slot_start
+from slotcast.operators import timelines
 from slotcast.operators.features import line_features
-from slotcast.operators.slots import combine_slots, slot_levels, slot_states
 from slotcast.operators.weather import combine_readings, first_readings
 from slotcast.sources import schemas
 from slotcast.sources.versioned import VersionedTable
@@ -21,12 +21,17 @@ from slotcast.sources.versioned import VersionedTable
 Days = set[date]
 
 
-def around(days: Days, back: int = 1, ahead: int = 1) -> Days:
-    """The given days with their neighbours."""
+def around(days: Days, back: int = 0, ahead: int = 0) -> Days:
+    """The given days with some of their neighbours."""
     numbers = {day.toordinal() + step for day in days for step in range(-back, ahead + 1)}
     return {date.fromordinal(number) for number in numbers if 0 < number <= date.max.toordinal()}
 
 
+def for_storing(days: Days) -> timelines.Arrangement:
+    """The arrangement that keeps only the blocks of ``days``, laid out for writing by day."""
+    return lambda blocks: timelines.by_time(blocks.where(among(utc_day(slot_start(0)), days)))
+
+
 def refresh_days(
     target: VersionedTable,
     inputs: Sequence[VersionedTable],
@@ -43,92 +48,75 @@ def refresh_days(
     return days
 
 
-class SlotStore:
-    """The slots of all statuses seen so far: their levels or, with ``states``, their whole state."""
+class TimelineStore:
+    """The timeline of all statuses seen so far, keeping the text columns ``by`` apart."""
 
-    def __init__(self, spark: SparkSession, root: str, states: bool = False):
-        schema = f"{schemas.SLOT_STATES}, last_polled timestamp" if states else schemas.SLOT_LEVELS
-        self.table = VersionedTable(spark, f"{root}/slots", schema, "time_bucket")
-        self._rollup = slot_states if states else slot_levels
-        self._day_ends = VersionedTable(spark, f"{root}/day_ends", schemas.SLOT_LEVELS, "time_bucket")
+    def __init__(self, spark: SparkSession, root: str, by: Sequence[str] = ()):
+        self.table = VersionedTable(spark, f"{root}/timeline", timelines.schema(by), slot_start(0))
+        self._by = by
 
     def absorb(self, statuses: DataFrame) -> None:
-        """Merge valid statuses into their slots. Repeats change nothing."""
-        self.table.merge(self._rollup(statuses), combine_slots)
-
-    def with_lead_in(self, days: Days) -> DataFrame:
-        """The slots of ``days``, and enough earlier ones to know what preceded each of them."""
-        earlier = {day for day in self.table.days() - days if day < max(days)}
-        slots = self.table.read(days)
-        if not earlier:
-            return slots
-        return slots.unionByName(self._read_day_ends(earlier), allowMissingColumns=True)
-
-    def following(self, days: Days) -> Days:
-        """The other days on which some line's previous slot or previous level lies in ``days``."""
-        later = {day for day in self.table.days() - days if day > min(days)}
-        if not later:
-            return set()
-        day = utc_day("time_bucket")
-        preceding = (
-            Window.partitionBy("line_id")
-            .orderBy("time_bucket")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        last_seen = F.max(day).over(preceding)
-        last_levelled = F.max(F.when(F.col("delay_level").isNotNull(), day)).over(preceding)
-        depends = among(last_seen, days) | among(last_levelled, days)
-        ends = self._read_day_ends(days | later).select(day.alias("day"), depends.alias("depends"))
-        return {row.day for row in ends.where("depends").distinct().collect()} - days
-
-    def _read_day_ends(self, days: Days) -> DataFrame:
-        """Each line's last slot with a level and last without one per day: a 48th of all at most."""
-
-        def build(changed: Days) -> DataFrame:
-            last = F.max(F.struct("time_bucket", "delay_level")).alias("last")
-            groups = ("line_id", utc_day("time_bucket"), F.isnull("delay_level"))
-            return self.table.read(changed).groupBy(*groups).agg(last).select("line_id", "last.*")
-
-        refresh_days(self._day_ends, [self.table], build)
-        return self._day_ends.read(days)
+        """Merge valid statuses into their blocks. Repeats change nothing."""
+        self.table.merge(timelines.pack(statuses, self._by), timelines.combine)
+
+    def onwards(self, days: Days) -> Days:
+        """The stored days from the first of ``days`` on: a line's next slot may be on any."""
+        first = min(days)
+        return {day for day in self.table.days() if day >= first}
+
+    def with_lead_in(self, first: date) -> DataFrame:
+        """The blocks from a day on, and each line's last earlier ones with and without a level."""
+        stored = self.table.days()
+        earlier = {day for day in stored if day < first}
+        lead_in = timelines.newest_blocks(self.table.read(earlier), 1, timelines.OWN.levelled.any())
+        return self.table.read(stored - earlier).unionByName(lead_in)
 
 
 class ReadingStore:
     """The first-polled reading of each observation time seen so far."""
 
     def __init__(self, spark: SparkSession, root: str, key_type: str = "bigint"):
-        schema = (
-            f"observed_at timestamp, {schemas.MEASURES}, ingested_at timestamp, poll_key {key_type}"
-        )
+        ranking = f"ingested_at timestamp, poll_key {key_type}"
+        schema = f"observed_at timestamp, {schemas.MEASURES}, {ranking}"
         self.table = VersionedTable(spark, f"{root}/weather", schema, "observed_at")
 
-    def absorb(self, readings: DataFrame, tally: Observation | None = None) -> None:
-        """Merge polled readings. One that was polled earlier displaces the stored one."""
+    def absorb(self, readings: DataFrame) -> dict[str, int]:
+        """Merge polled readings, of which the earlier polled wins; the rows dropped per rule."""
+        tally = Observation()
         self.table.merge(first_readings(readings, tally), combine_readings)
+        return tally.get
+
+    def replace(self, readings: DataFrame) -> dict[str, int]:
+        """Rebuild the table from all polled readings, and return the rows dropped per rule."""
+        tally = Observation()
+        self.table.overwrite(first_readings(readings, tally))
+        return tally.get
 
 
 def feature_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored feature table under ``root``."""
-    return VersionedTable(spark, f"{root}/line_features", schemas.FEATURES, "time_bucket")
+    """The stored feature table under ``root``, for rows that were arranged ``by_time``."""
+    folder = f"{root}/line_features"
+    return VersionedTable(spark, folder, schemas.FEATURES, "time_bucket", arranged=True)
 
 
 def refresh_features(
     target: VersionedTable,
-    slots: SlotStore,
+    timeline: TimelineStore,
     readings: ReadingStore,
     finish: Callable[[DataFrame], DataFrame] = lambda features: features,
     since: date = date.min,
 ) -> Days:
     """Bring ``target`` up to date with ``finish`` of the feature rows, from day ``since`` on.
 
-    A slot feeds the target an hour back and the history two hours ahead, both within the
-    neighbouring days, and the previous level of the line's next row, however distant.
+    A slot feeds the target an hour back, which may be on the day before, and the history of its
+    line's later rows, of which the next may be any distance away.
     """
 
     def reach(changed: Days) -> Days:
-        return {day for day in around(changed) | slots.following(changed) if day >= since}
+        return {day for day in timeline.onwards(around(changed, back=1)) if day >= since}
 
     def build(days: Days) -> DataFrame:
-        return finish(line_features(slots.with_lead_in(around(days)), readings.table.read(days)))
+        blocks, weather = timeline.with_lead_in(min(days)), readings.table.read(days)
+        return finish(line_features(blocks, weather, for_storing(days)))
 
-    return refresh_days(target, [slots.table, readings.table], build, reach)
+    return refresh_days(target, [timeline.table, readings.table], build, reach)

@@ -1,4 +1,4 @@
-"""Tables about lines that follow a stream of valid statuses, late and repeated ones included.
+"""Tables about lines that follow a stream of timed statuses, late and repeated ones included.
 
 Each function keeps its tables and checkpoints under ``root`` and returns the resulting table. It
 catches up and returns, or with ``every`` keeps running in the background; see ``runner.follow``.
@@ -6,37 +6,42 @@ catches up and returns, or with ``every`` keeps running in the background; see `
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast import defaults
-from slotcast.functions.clock import shifted
-from slotcast.functions.levels import band, disrupted
+from slotcast.functions.levels import band
 from slotcast.ml.classifier import DisruptionModel
 from slotcast.ml.dataset import labelled
-from slotcast.operators.features import with_target
+from slotcast.operators import timelines
+from slotcast.operators.features import newest_history, slot_targets
 from slotcast.operators.forecasts import as_forecasts
 from slotcast.operators.reliability import level_changes
-from slotcast.operators.slots import combine_slots, slot_levels
+from slotcast.operators.slots import LINE_DETAILS, combine_activity, slot_activity, slot_levels
 from slotcast.operators.weather import with_weather
 from slotcast.sources import schemas
 from slotcast.sources.versioned import VersionedTable, day_of
 from slotcast.streaming.incremental import (
     Days,
     ReadingStore,
-    SlotStore,
+    TimelineStore,
     around,
+    for_storing,
     refresh_days,
     refresh_features,
 )
 from slotcast.streaming.runner import Feed, follow
 
 
-def keep_slot_states(statuses: DataFrame, root: str, every: str | None = None) -> VersionedTable:
-    """The state of each line and slot."""
-    slots = SlotStore(statuses.sparkSession, root, states=True)
-    follow(root, Feed("statuses", statuses, slots.absorb), every=every)
-    return slots.table
+def keep_slot_activity(statuses: DataFrame, root: str, every: str | None = None) -> VersionedTable:
+    """The state of each line and slot, with the time of its last poll."""
+    spark = statuses.sparkSession
+    slots = VersionedTable(spark, f"{root}/slots", schemas.SLOT_ACTIVITY, "time_bucket")
+
+    def absorb(batch: DataFrame) -> None:
+        slots.merge(slot_activity(batch), combine_activity)
+
+    follow(root, Feed("statuses", statuses, absorb), every=every)
+    return slots
 
 
 def keep_slots_with_weather(
@@ -44,19 +49,20 @@ def keep_slots_with_weather(
 ) -> VersionedTable:
     """Each slot's level with the weather at its start, whichever of the two arrives first."""
     spark = statuses.sparkSession
-    slots, weather = SlotStore(spark, root), ReadingStore(spark, root)
+    timeline, weather = TimelineStore(spark, root), ReadingStore(spark, root)
     schema = f"{schemas.SLOT_LEVELS}, has_weather boolean, {schemas.MEASURES}"
-    enriched = VersionedTable(spark, f"{root}/enriched_slots", schema, "time_bucket")
+    enriched = VersionedTable(spark, f"{root}/enriched_slots", schema, "time_bucket", arranged=True)
 
     def build(days: Days) -> DataFrame:
-        paired = with_weather(slots.table.read(days), weather.table.read(days))
-        return paired.withColumn("has_weather", F.col("observed_at").isNotNull())
+        slots = slot_levels(timeline.table.read(days), timelines.by_time)
+        paired = with_weather(slots, weather.table.read(days))
+        return paired.withColumn("has_weather", F.isnotnull("observed_at"))
 
     follow(
         root,
-        Feed("statuses", statuses, slots.absorb),
+        Feed("statuses", statuses, timeline.absorb),
         Feed("readings", readings, weather.absorb),
-        then=lambda: refresh_days(enriched, [slots.table, weather.table], build),
+        then=lambda: refresh_days(enriched, [timeline.table, weather.table], build),
         every=every,
     )
     return enriched
@@ -64,60 +70,58 @@ def keep_slots_with_weather(
 
 def keep_labels(statuses: DataFrame, root: str, every: str | None = None) -> VersionedTable:
     """The slots whose level one horizon later is known, corrected when a late poll changes it."""
-    slots = SlotStore(statuses.sparkSession, root)
-    schema = f"{schemas.SLOT_LEVELS}, delay_level_next_1h int, is_disrupted_next_1h int"
-    labels = VersionedTable(statuses.sparkSession, f"{root}/labels", schema, "time_bucket")
+    spark = statuses.sparkSession
+    timeline = TimelineStore(spark, root)
+    schema = f"{schemas.SLOT_LEVELS}, {schemas.TARGET}"
+    labels = VersionedTable(spark, f"{root}/labels", schema, "time_bucket", arranged=True)
+
+    def build(days: Days) -> DataFrame:
+        return labelled(slot_targets(timeline.table.read(around(days, ahead=1)), for_storing(days)))
 
     def refresh() -> None:
-        refresh_days(
-            labels,
-            [slots.table],
-            build=lambda days: labelled(with_target(slots.table.read(around(days, back=0)))),
-            reach=lambda changed: around(changed, ahead=0),
-        )
-
-    follow(root, Feed("statuses", statuses, slots.absorb), then=refresh, every=every)
+        refresh_days(labels, [timeline.table], build, reach=lambda days: around(days, back=1))
+
+    follow(root, Feed("statuses", statuses, timeline.absorb), then=refresh, every=every)
     return labels
 
 
 def keep_level_changes(statuses: DataFrame, root: str, every: str | None = None) -> VersionedTable:
     """The log of level changes. Entries that a late poll overturns are withdrawn or corrected."""
-    slots = SlotStore(statuses.sparkSession, root)
+    timeline = TimelineStore(statuses.sparkSession, root)
     schema = (
         "line_id string, time_bucket timestamp, previous_slot timestamp, from_level int,"
         " to_level int, change string"
     )
     changes = VersionedTable(statuses.sparkSession, f"{root}/level_changes", schema, "time_bucket")
 
+    def build(days: Days) -> DataFrame:
+        return level_changes(timeline.with_lead_in(min(days)))
+
     def refresh() -> None:
-        refresh_days(
-            changes,
-            [slots.table],
-            build=lambda days: level_changes(slots.with_lead_in(days)),
-            reach=lambda changed: changed | slots.following(changed),
-        )
-
-    follow(root, Feed("statuses", statuses, slots.absorb), then=refresh, every=every)
+        refresh_days(changes, [timeline.table], build, reach=timeline.onwards)
+
+    follow(root, Feed("statuses", statuses, timeline.absorb), then=refresh, every=every)
     return changes
 
 
 def keep_recent_history(statuses: DataFrame, root: str, every: str | None = None) -> VersionedTable:
     """One row per line with its newest slot and that slot's history.
 
-    The row's ``recent_slots`` are all the state there is: as many of the line's newest slots as the
-    look-back can hold. An older slot can never matter again, however late its polls are.
+    The only other state is each line's two newest blocks. An older slot can never matter again,
+    however late its polls are.
     """
-    schema = (
-        f"{schemas.SLOT_LEVELS}, prev_delay_level int, disrupted_buckets_2h bigint,"
-        " max_delay_level_2h int, recent_slots array<struct<time_bucket: timestamp, delay_level: int>>"
-    )
-    lines = VersionedTable(statuses.sparkSession, f"{root}/recent_history", schema)
+    spark = statuses.sparkSession
+    recent = VersionedTable(spark, f"{root}/recent_blocks", timelines.schema())
+    lines = VersionedTable(spark, f"{root}/lines", f"{schemas.SLOT_LEVELS}, {schemas.HISTORY}")
 
     def absorb(batch: DataFrame) -> None:
-        remembered = lines.read().select("line_id", F.inline("recent_slots"))
-        lines.overwrite(_newest_with_history(combine_slots(slot_levels(batch), remembered)))
+        blocks = timelines.combine(timelines.pack(batch), recent.read())
+        recent.overwrite(timelines.newest_blocks(blocks, count=2))
 
-    follow(root, Feed("statuses", statuses, absorb), every=every)
+    def refresh() -> None:
+        refresh_days(lines, [recent], lambda _days: newest_history(recent.read()))
+
+    follow(root, Feed("statuses", statuses, absorb), then=refresh, every=every)
     return lines
 
 
@@ -129,14 +133,14 @@ def keep_forecasts(
     root: str,
     every: str | None = None,
 ) -> VersionedTable:
-    """A forecast for every slot from ``since`` on, scored again when late polls change its inputs."""
+    """A forecast for every slot from ``since`` on, made again when late polls change its inputs."""
     spark = statuses.sparkSession
-    slots, weather = SlotStore(spark, root, states=True), ReadingStore(spark, root)
+    timeline, weather = TimelineStore(spark, root, by=LINE_DETAILS), ReadingStore(spark, root)
     schema = (
         "line_id string, time_bucket timestamp, predicted_for timestamp,"
         " current_delay_level double, disruption_prob double, band string"
     )
-    forecasts = VersionedTable(spark, f"{root}/forecasts", schema, "time_bucket")
+    forecasts = VersionedTable(spark, f"{root}/forecasts", schema, "time_bucket", arranged=True)
 
     def score(features: DataFrame) -> DataFrame:
         scored = model.predict(features.where(F.col("time_bucket") >= since))
@@ -144,29 +148,9 @@ def keep_forecasts(
 
     follow(
         root,
-        Feed("statuses", statuses, slots.absorb),
+        Feed("statuses", statuses, timeline.absorb),
         Feed("readings", readings, weather.absorb),
-        then=lambda: refresh_features(forecasts, slots, weather, score, day_of(since)),
+        then=lambda: refresh_features(forecasts, timeline, weather, score, day_of(since)),
         every=every,
     )
     return forecasts
-
-
-def _newest_with_history(slots: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("line_id").orderBy(F.desc("time_bucket"))
-    place, level = F.col("place"), F.col("delay_level")
-    in_look_back = F.col("time_bucket") >= shifted("newest", -defaults.LOOK_BACK)
-    return (
-        slots.withColumn("place", F.row_number().over(newest_first))
-        .where(place <= defaults.LOOK_BACK // defaults.SLOT + 1)
-        .withColumn("newest", F.first("time_bucket").over(newest_first))
-        .groupBy("line_id")
-        .agg(
-            F.collect_list(F.struct("time_bucket", level)).alias("recent_slots"),
-            F.sum(F.when(in_look_back, disrupted("delay_level"))).alias("disrupted_buckets_2h"),
-            F.max(F.when(in_look_back, level)).alias("max_delay_level_2h"),
-            F.max(F.when(place == 2, level)).alias("prev_delay_level"),
-            F.max(F.when(place == 1, level)).alias("delay_level"),
-            F.max("time_bucket").alias("time_bucket"),
-        )
-    )

@@ -18,7 +18,7 @@ from slotcast.operators.weather import first_readings
 from slotcast.sources import schemas
 from slotcast.sources.history import ForecastHistory
 from slotcast.sources.versioned import UNDATED, VersionedTable
-from slotcast.streaming.incremental import Days, SlotStore, refresh_days
+from slotcast.streaming.incremental import Days, TimelineStore, refresh_days
 from slotcast.streaming.runner import Feed, follow
 
 
@@ -93,7 +93,7 @@ def keep_track_record(
 ) -> VersionedTable:
     """Hits and false alarms per hour forecast, revised when a late poll changes an outcome."""
     spark = statuses.sparkSession
-    slots = SlotStore(spark, root)
+    timeline = TimelineStore(spark, root)
     issued = VersionedTable(spark, f"{root}/issued", schemas.PREDICTIONS, "predicted_for")
     schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in TALLIES)])
     hours = VersionedTable(spark, f"{root}/hourly_track_record", schema, "hour_start")
@@ -102,13 +102,13 @@ def keep_track_record(
         issued.merge(newest_scoring(batch), newest_scoring)
 
     def build(days: Days) -> DataFrame:
-        return hourly_track_record(judged(issued.read(days), slots.table.read(days)))
+        return hourly_track_record(judged(issued.read(days), timeline.table.read(days)))
 
     follow(
         root,
         Feed("forecasts", forecasts, absorb),
-        Feed("statuses", statuses, slots.absorb),
-        then=lambda: refresh_days(hours, [issued, slots.table], build),
+        Feed("statuses", statuses, timeline.absorb),
+        then=lambda: refresh_days(hours, [issued, timeline.table], build),
         every=every,
     )
     return hours

@@ -2,12 +2,14 @@
 
 import threading
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from slotcast.session import PARQUET_SETTINGS, configured, side_by_side
 from slotcast.sources.datasets import FILES_PER_BATCH
 
 
@@ -36,7 +38,8 @@ class AppendTable:
     def load(self, rows: DataFrame) -> list[StreamingQueryProgress]:
         """Append the rows of the stream that earlier runs have not stored."""
         sink = rows.writeStream.format("parquet").option("path", f"{self.root}/data")
-        return drain(sink, f"{self.root}/checkpoint")
+        with configured(self._spark, PARQUET_SETTINGS):
+            return drain(sink, f"{self.root}/checkpoint")
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -71,20 +74,22 @@ def follow(
     """
     one_at_a_time = threading.Lock()
 
-    def writer(feed: Feed) -> DataStreamWriter:
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
-            with one_at_a_time:
-                feed.absorb(batch)
-                if every:
-                    then()
+    def finish() -> None:
+        with one_at_a_time:
+            then()
 
-        return feed.rows.writeStream.outputMode(feed.output_mode).foreachBatch(on_batch)
+    def run(feed: Feed) -> None:
+        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+            feed.absorb(batch)
+            if every:
+                finish()
 
-    for feed in feeds:
+        writer = feed.rows.writeStream.outputMode(feed.output_mode).foreachBatch(on_batch)
         checkpoint = f"{root}/checkpoints/{feed.name}"
         if every:
-            writer(feed).trigger(processingTime=every).start(checkpointLocation=checkpoint)
+            writer.trigger(processingTime=every).start(checkpointLocation=checkpoint)
         else:
-            drain(writer(feed), checkpoint)
-    with one_at_a_time:
-        then()
+            drain(writer, checkpoint)
+
+    side_by_side(feeds[0].rows.sparkSession, [partial(run, feed) for feed in feeds])
+    finish()
