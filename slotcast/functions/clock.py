@@ -34,8 +34,9 @@ def parse_instant(text: Column) -> Column:
 
 def parse_utc(text: Column) -> Column:
     """Read ISO-8601 text without an offset as UTC; anything else gives null."""
-    wall = F.when(text.rlike(_WITHOUT_OFFSET), text.try_cast("timestamp_ntz"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), wall))
+    seconds_and_zone = F.when(F.length(text) == len("2000-01-01T00:00"), ":00Z").otherwise("Z")
+    instant = F.concat(text, seconds_and_zone).try_cast("timestamp")
+    return F.when(text.rlike(_WITHOUT_OFFSET), instant)
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:

@@ -30,11 +30,7 @@ def run_hourly(lake: Lakehouse, as_of: datetime, params: BoostingParams = STANDA
     """
     with_one_retry("refresh", lake.refresh)
     with_one_retry("first model", lambda: _ensure_model(lake, as_of, params))
-    with_one_retry(
-        "score",
-        # The latest hour can reach back over midnight.
-        lambda: score_latest(lake.features.read_last(days=2), lake.registry, lake.history, as_of),
-    )
+    with_one_retry("score", lambda: score_last_hour(lake, as_of))
     with_one_retry("export", lambda: publish(lake, as_of))
 
 
@@ -47,6 +43,11 @@ def with_one_retry(name: str, task: Callable[[], object]) -> None:
         task()
 
 
+def score_last_hour(lake: Lakehouse, as_of: datetime) -> None:
+    """Forecast from the lakehouse's latest hour of features, which may span two days."""
+    score_latest(lake.features.read_last(days=2), lake.registry, lake.history, as_of)
+
+
 def publish(lake: Lakehouse, as_of: datetime) -> None:
     """Replace the lakehouse's snapshot, reading only the days that it draws on."""
     since = as_of - defaults.TRACK_WINDOW

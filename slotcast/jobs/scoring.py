@@ -45,7 +45,7 @@ def backfill(
 ) -> DataFrame:
     """Score the slots without a forecast, leave the others alone, and return what was added.
 
-    Only slots from the model's cutoff on are scored, since it has seen the outcomes of earlier ones.
+    Only slots from the model's cutoff on are scored, since it has seen the earlier outcomes.
     """
     since = registry.cutoff(version)
     missed = features.where(F.col("time_bucket") >= since).join(

@@ -112,7 +112,11 @@ def retrain_weekly(
 
 
 def _enter(
-    registry: ModelRegistry, model: DisruptionModel, quality: dict, cutoff: datetime, as_of: datetime
+    registry: ModelRegistry,
+    model: DisruptionModel,
+    quality: dict,
+    cutoff: datetime,
+    as_of: datetime,
 ) -> int:
     """Register the challenger, and promote it if its F1 is above that of every other candidate."""
     version = registry.register(model, quality[CHALLENGER], quality[BASELINE], cutoff, as_of)

@@ -5,25 +5,32 @@ Neither suits a line id, whose values grow with the data, so categories are join
 """
 
 import json
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.ml.dataset import CATEGORICAL, FEATURES, LABEL, NUMERIC, side_of
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ordering import with_position
-from slotcast.scratch import checkpointed
+from slotcast.scratch import checkpointed, measured
 from slotcast.sources.files import Folder
 
-VECTOR = "inputs"
+# The column that holds each feature as a number, and the one that holds them all for a learner.
+INPUTS = {name: f"_{name}" for name in FEATURES}
+VECTOR = "_inputs"
 
 # Trees take no nulls. This stands in for them, below any real value, so a split can set them apart.
 MISSING = -1e6
 # A category's rate is pulled towards the overall rate as if by this many further rows.
 PRIOR_ROWS = 20
+# Trees make many short passes, so a partition should be worth a task yet fit in its memory.
+PARTITION_EXAMPLES = (50_000, 2_000_000)
 
 _CODES = "feature string, value string, code double"
 
@@ -38,23 +45,24 @@ def with_ordinal_codes(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
     codes = with_position(seen.distinct(), ["value"], within=["feature"]).select(
         "feature", "value", (F.col("position") - 1).cast("int").alias("code")
     )
-    return _with_codes(rows, codes, unseen=F.lit(-1)).select(
+    return _with_codes(rows, broadcast_if_small(codes), unseen=F.lit(-1)).select(
         "line_id",
         "time_bucket",
         "split",
         F.col(LABEL).alias("label"),
-        F.col("_line_id").alias("line_code"),
-        F.col("_mode").alias("mode_code"),
+        F.col(INPUTS["line_id"]).alias("line_code"),
+        F.col(INPUTS["mode"]).alias("mode_code"),
         *[F.col(name).cast("double") for name in NUMERIC],
     )
 
 
 @dataclass(frozen=True)
 class RateEncoder:
-    """Replaces each category by its smoothed rate of disruption, and assembles the input vector.
+    """Replaces each category by how much more often than usual it is disrupted, on a log scale.
 
-    A threshold on that rate divides categories much as a tree's own category split would.
-    Categories that training did not see get the overall rate.
+    A threshold on that code divides categories much as a tree's own category split would, and a
+    category that training did not see gets 0. Codes are rounded to one decimal, so lines with like
+    records share their training examples; see ``distinct_examples``.
     """
 
     codes: DataFrame
@@ -62,25 +70,25 @@ class RateEncoder:
     positives: int
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "RateEncoder":
-        """Learn the rates from labelled rows."""
+    def fit(cls, train: DataFrame) -> Self:
+        """Learn the codes from labelled rows."""
         counts = checkpointed(
             train.groupBy(*CATEGORICAL).agg(F.count("*").alias("n"), F.sum(LABEL).alias("ones"))
         )
         rows, positives = (total or 0 for total in counts.agg(F.sum("n"), F.sum("ones")).first())
-        rate = (F.sum("ones") + PRIOR_ROWS * positives / max(rows, 1)) / (F.sum("n") + PRIOR_ROWS)
-        codes = _category_values(counts).groupBy("feature", "value").agg(rate.alias("code"))
-        return cls(checkpointed(codes), rows, positives)
-
-    def transform(self, features: DataFrame) -> DataFrame:
-        """Add the vector column. No row is dropped, whatever it lacks."""
-        coded = _with_codes(features, self.codes, unseen=F.lit(self.positives / self.rows))
-        inputs = {f"_{name}": F.col(f"_{name}" if name in CATEGORICAL else name) for name in FEATURES}
-        filled = coded.withColumns(
-            {name: F.coalesce(value.cast("double"), F.lit(MISSING)) for name, value in inputs.items()}
-        )
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
-        return assembler.transform(filled).drop(*inputs)
+        at_usual_rate = F.sum("ones") * (rows / max(positives, 1))
+        code = F.round(F.log((at_usual_rate + PRIOR_ROWS) / (F.sum("n") + PRIOR_ROWS)), 1)
+        codes = _category_values(counts).groupBy("feature", "value").agg(code.alias("code"))
+        return cls(broadcast_if_small(codes), rows, positives)
+
+    def encode(self, features: DataFrame) -> DataFrame:
+        """Add the columns of ``INPUTS``. No row is dropped, whatever it lacks."""
+        sources = {name: INPUTS[name] if name in CATEGORICAL else name for name in FEATURES}
+        numbers = {
+            INPUTS[name]: F.expr(f"coalesce(double({source}), {MISSING}D)")
+            for name, source in sources.items()
+        }
+        return _with_codes(features, self.codes, unseen=F.lit(0.0)).withColumns(numbers)
 
     def save(self, folder: str) -> None:
         """Write the encoder into a new folder."""
@@ -89,10 +97,33 @@ class RateEncoder:
         Folder(self.codes.sparkSession, folder).write_text("totals.json", totals)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RateEncoder":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved encoder."""
         totals = json.loads(Folder(spark, folder).read_text("totals.json"))
-        return cls(spark.read.schema(_CODES).parquet(f"{folder}/codes"), **totals)
+        codes = spark.read.schema(_CODES).parquet(f"{folder}/codes")
+        return cls(broadcast_if_small(codes), **totals)
+
+
+def with_vector(encoded: DataFrame) -> DataFrame:
+    """Gather the columns of ``INPUTS`` into the vector that learners and models take."""
+    vector = array_to_vector(F.array(*INPUTS.values()))
+    return encoded.withColumn(VECTOR, vector).drop(*INPUTS.values())
+
+
+def distinct_examples(encoded: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Each distinct vector with its ``targets`` and the ``count`` of rows that it stands for.
+
+    In one slot all lines share calendar and weather, and differ only in a few small codes. The
+    examples thus grow with the calendar and hardly with the lines, and no row is sampled away.
+    Learners sample by partition, so a fixed layout makes a seeded fit repeatable.
+    """
+    columns = [*INPUTS.values(), *targets]
+    examples, count = measured(encoded.groupBy(columns).count())
+    fewest, most = PARTITION_EXAMPLES
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    partitions = max(math.ceil(count / most), min(math.ceil(count / fewest), cores))
+    spread = examples.repartition(partitions, *columns).sortWithinPartitions(columns)
+    return checkpointed(with_vector(spread))
 
 
 def _category_values(rows: DataFrame) -> DataFrame:
@@ -102,10 +133,9 @@ def _category_values(rows: DataFrame) -> DataFrame:
 
 
 def _with_codes(rows: DataFrame, codes: DataFrame, unseen: Column) -> DataFrame:
-    """Add each category's code under its name with a leading underscore; null stays null."""
-    codes, columns = broadcast_if_small(codes), rows.columns
+    """Add each category's code as its column of ``INPUTS``; null stays null."""
     for name in CATEGORICAL:
-        own = codes.where(F.col("feature") == name).select("value", "code").toDF(name, f"_{name}")
-        code = F.when(F.col(name).isNotNull(), F.coalesce(f"_{name}", unseen))
-        rows = rows.join(own, name, "left").withColumn(f"_{name}", code)
-    return rows.select(*columns, *[f"_{name}" for name in CATEGORICAL])
+        own = codes.where(F.col("feature") == name).select("value", "code").toDF(name, INPUTS[name])
+        code = F.when(F.isnotnull(name), F.coalesce(INPUTS[name], unseen))
+        rows = rows.join(own, name, "left").withColumn(INPUTS[name], code)
+    return rows

@@ -57,8 +57,8 @@ class ModelRegistry:
         """Start an empty registry from earlier runs, with the alias where the gate left it."""
         if self.newest() is not None:
             raise ValueError("Runs can only be imported into an empty registry.")
-        version = F.col("model_version")
-        newest, champion = runs.agg(F.max(version), F.max(F.when(beats_baseline(), version))).first()
+        promoted = F.when(beats_baseline(), F.col("model_version"))
+        newest, champion = runs.agg(F.max("model_version"), F.max(promoted)).first()
         self._runs.append(runs, newest=newest, champion=champion)
 
     def register(

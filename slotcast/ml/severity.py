@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.levels import LEVELS
-from slotcast.ml.classifier import evenly_spread
 from slotcast.ml.dataset import NotEnoughData, Split
-from slotcast.ml.encoding import VECTOR, RateEncoder
+from slotcast.ml.encoding import VECTOR, RateEncoder, distinct_examples, with_vector
 from slotcast.operators.slots import SLOT_KEY
 
 TARGET = "delay_level_next_1h"
@@ -22,18 +21,18 @@ def forecast_levels(split: Split, trees: int = 20, depth: int = 7, seed: int = 4
     encoder = RateEncoder.fit(split.train)
     if not encoder.rows:
         raise NotEnoughData("No labelled slot lies before the test period.")
-    examples = encoder.transform(split.train).select(*SLOT_KEY, VECTOR, TARGET)
     forest = RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=TARGET,
+        weightCol="count",
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=20,
         featureSubsetStrategy="0.5",
         seed=seed,
-    ).fit(evenly_spread(examples, encoder.rows))
+    ).fit(distinct_examples(encoder.encode(split.train), [TARGET]))
 
-    scored = forest.transform(encoder.transform(split.test))
+    scored = forest.transform(with_vector(encoder.encode(split.test)))
     chances = F.col("chances")
     return scored.withColumn("chances", vector_to_array("probability")).select(
         *SLOT_KEY,

@@ -14,7 +14,9 @@ from slotcast.operators.slots import SLOT_KEY
 
 
 def as_forecasts(
-    scores: DataFrame, horizon: timedelta = defaults.HORIZON, threshold: float = defaults.LIKELY_FROM
+    scores: DataFrame,
+    horizon: timedelta = defaults.HORIZON,
+    threshold: float = defaults.LIKELY_FROM,
 ) -> DataFrame:
     """Complete scorer output with the slot it is for and its alarm, and turn NaN levels to null."""
     return scores.withColumnRenamed("delay_level", "current_delay_level").withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import utc_day
+from slotcast.operators.rollups import summed, with_totals
 
 # 2**14 registers give a standard error of 0.8 percent.
 DISTINCT_BITS = 14
@@ -30,10 +31,8 @@ def daily_coverage(statuses: DataFrame) -> DataFrame:
         F.count("*").alias("statuses"),
         *[F.hll_sketch_agg(of, DISTINCT_BITS).alias(name) for name, of in counted.items()],
     )
-    return daily.rollup("day").agg(
-        F.sum("statuses").alias("statuses"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
-    )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return with_totals(daily, ["day"], summed("statuses"), *estimates)
 
 
 def arrival_lag(polls: DataFrame) -> DataFrame:
@@ -101,7 +100,5 @@ def frequent_reasons(statuses: DataFrame, share: float = 0.01, mergers: int = 25
         F.sum("statuses").alias("all_statuses"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    return (
-        merged.select(F.inline(top).alias("reason", "estimate"), "all_statuses")
-        .where(F.col("estimate") >= F.col("all_statuses") * share * 0.75)
-    )
+    candidates = merged.select(F.inline(top).alias("reason", "estimate"), "all_statuses")
+    return candidates.where(F.col("estimate") >= F.col("all_statuses") * share * 0.75)

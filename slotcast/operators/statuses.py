@@ -69,9 +69,11 @@ def flatten(
     return nested.withColumns(columns).drop("payload", "line", "status")
 
 
-def valid_statuses(polls: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def valid_statuses(
+    polls: DataFrame, carry: Sequence[str] = (), slot: timedelta = defaults.SLOT
+) -> DataFrame:
     """The statuses of ``polls`` that have a line id and a severity."""
-    return enforce(flatten(polls, carry), STATUS_RULES)
+    return enforce(flatten(polls, carry, slot=slot), STATUS_RULES)
 
 
 def headline_statuses(polls: DataFrame) -> DataFrame:

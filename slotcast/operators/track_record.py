@@ -9,6 +9,7 @@ from slotcast import defaults
 from slotcast.functions.clock import DAY, HOUR, ceil_to, floor_to, local_day, seconds, wall_clock
 from slotcast.functions.levels import band, disrupted
 from slotcast.functions.slot_sets import SlotSet, slots_in
+from slotcast.operators.rollups import summed, with_totals
 from slotcast.operators.timelines import OWN, ahead, unpack, with_level_at
 from slotcast.scratch import checkpointed
 
@@ -51,7 +52,7 @@ def track_record_by_line(judged_rows: DataFrame, zone: str = defaults.ZONE) -> D
     """The track record per line and local day, with totals per line and overall under null keys."""
     day = local_day("predicted_for", zone).alias("local_day")
     daily = judged_rows.groupBy("line_id", day).agg(*_tallies())
-    return daily.rollup("line_id", "local_day").agg(*_summed_tallies())
+    return with_totals(daily, ["line_id", "local_day"], *map(summed, TALLIES))
 
 
 def rolling_track_record(judged_rows: DataFrame, hours: int = 24) -> DataFrame:
@@ -79,7 +80,7 @@ def rolling_track_record(judged_rows: DataFrame, hours: int = 24) -> DataFrame:
         spread.unionByName(every_hour)
         .where(F.col("col") <= counts.select(F.max("hour")).scalar())
         .groupBy(F.timestamp_seconds("col").alias("as_of"))
-        .agg(*_summed_tallies())
+        .agg(*map(summed, TALLIES))
     )
 
 
@@ -138,7 +139,3 @@ def _tallies() -> list[Column]:
         F.count_if(alarmed & ~happened).alias("false_alarms"),
         F.count("*").alias("checked"),
     ]
-
-
-def _summed_tallies() -> list[Column]:
-    return [F.sum(name).alias(name) for name in TALLIES]

@@ -39,8 +39,8 @@ def trend(records: DataFrame, days: int = defaults.USAGE_DAYS) -> DataFrame:
         .agg(F.sum("usage_quantity").alias("units"))
     )
     # A consumer has one row a day, but a day has all consumers: its total is joined, not windowed.
-    before = Window.partitionBy(_CONSUMER).orderBy(F.unix_date("usage_date")).rangeBetween(-days, -1)
-    previous = F.coalesce(F.sum("units").over(before), F.lit(0))
+    own_days = Window.partitionBy(_CONSUMER).orderBy(F.unix_date("usage_date"))
+    previous = F.coalesce(F.sum("units").over(own_days.rangeBetween(-days, -1)), F.lit(0))
     day_totals = daily.groupBy("usage_date").agg(F.sum("units").alias("day_units"))
     return (
         daily.withColumn("previous_7d", previous.cast(daily.schema["units"].dataType))

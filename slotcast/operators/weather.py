@@ -36,7 +36,8 @@ def deduplicated(readings: DataFrame) -> DataFrame:
 
     Polls without a time of their own come last, and ties go to the smallest ``poll_key``.
     """
-    ranked = F.struct(F.isnull("ingested_at").alias("undated"), "ingested_at", "poll_key", *MEASURES)
+    undated = F.isnull("ingested_at").alias("undated")
+    ranked = F.struct(undated, "ingested_at", "poll_key", *MEASURES)
     firsts = readings.groupBy("observed_at").agg(F.min(ranked).alias("first"))
     return firsts.select("observed_at", "first.*").select(readings.columns)
 

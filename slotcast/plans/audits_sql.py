@@ -31,7 +31,8 @@ FROM statuses WHERE time_bucket IS NOT NULL GROUP BY line_id, time_bucket HAVING
 """
 
 SEVERITY_CODE_AUDIT = f"""{WITH_INPUTS}
-SELECT status_severity, delay_level, count(*) AS statuses, count(*) / sum(count(*)) OVER () AS share,
+SELECT status_severity, delay_level, count(*) AS statuses,
+    count(*) / sum(count(*)) OVER () AS share,
     count(DISTINCT line_id) AS line_count, count(*) FILTER (is_planned) AS planned,
     (
         SELECT status_description FROM statuses same

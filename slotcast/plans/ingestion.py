@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from slotcast.plans.inputs import AS_OF, Inputs
 from slotcast.scratch import new_folder
 from slotcast.session import side_by_side
 from slotcast.sources import landing
-from slotcast.sources.schemas import LINE_STATUS, WEATHER
+from slotcast.sources.schemas import LINE_STATUS, WEATHER, WEATHER_PAYLOAD, status_payload
 from slotcast.sources.snapshot import read_snapshot
 from slotcast.streaming.bronze import BronzeTable
 from slotcast.streaming.evolution import EvolvingBronze
@@ -36,10 +36,12 @@ def land_raw_polls(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: landing.land_polls(inputs.weather_polls(), root, WEATHER),
         ],
     )
-    statuses = landing.read_polls(spark, root, LINE_STATUS).select(
+    statuses = landing.read_polls(spark, root, LINE_STATUS, status_payload(details=())).select(
         "source_file", _status_count().alias("statuses")
     )
-    weather = landing.read_polls(spark, root, WEATHER).select("source_file", "payload.current.time")
+    weather = landing.read_polls(spark, root, WEATHER, WEATHER_PAYLOAD).select(
+        "source_file", "payload.current.time"
+    )
     return (
         statuses.unionByName(weather, allowMissingColumns=True)
         .groupBy(F.regexp_replace("source_file", "/[^/]*$", "").alias("folder"))
@@ -54,7 +56,9 @@ def land_raw_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived line status files into bronze; one row per file with what it lists."""
     return _bronze(spark, data_dir, LINE_STATUS).select(
-        *_LINEAGE, F.array_size("payload").alias("line_count"), _status_count().alias("status_count")
+        *_LINEAGE,
+        F.array_size("payload").alias("line_count"),
+        _status_count().alias("status_count"),
     )
 
 
@@ -76,10 +80,11 @@ def bronze_schema_evolution(
 ) -> DataFrame:
     """Load the archive in several runs with inferred types, and report how each field evolved."""
     root = new_folder(spark, "evolution")
-    tables = [EvolvingBronze(spark, f"{root}/{source}", source) for source in (LINE_STATUS, WEATHER)]
-    for _ in _replay(spark, data_dir, f"{root}/landing", run_times):
-        for table in tables:
-            table.ingest(f"{root}/landing")
+    area, sources = f"{root}/landing", (LINE_STATUS, WEATHER)
+    tables = [EvolvingBronze(spark, f"{root}/{source}", source) for source in sources]
+    for _ in _replay(spark, data_dir, area, run_times):
+        with landing.reading_small_files(spark):
+            side_by_side(spark, [partial(table.ingest, area) for table in tables])
     return reduce(DataFrame.unionByName, [table.field_report() for table in tables])
 
 

@@ -56,15 +56,25 @@ FROM polls
 
 BRONZE_WEATHER_FILES = f"""
 WITH {_LANDED}
-SELECT * RENAME (time AS reading_time) FROM (SELECT {_LINEAGE}, unnest(payload.current) FROM weather)
+SELECT * RENAME (time AS reading_time)
+FROM (SELECT {_LINEAGE}, unnest(payload.current) FROM weather)
 """
 
 MEDALLION_REFRESH = f"WITH {_LANDED}, {DERIVED} FROM features"
 
-LANDING_SCHEMA_INFERENCE = rf"""
+_PATH = r"regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g') AS path"
+
+FILES_PER_FIELD = f"""
+WITH {_LANDED}
+SELECT folder AS source, {_PATH}, count(DISTINCT file_path) AS files
+FROM files, json_tree(document) AS node WHERE node.fullkey <> '$' AND node.type <> 'NULL'
+GROUP BY 1, 2, node.type = 'OBJECT', node.type = 'ARRAY'
+"""
+
+LANDING_SCHEMA_INFERENCE = f"""
 WITH {_LANDED},
 fields AS (
-    SELECT folder AS source, regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g') AS path,
+    SELECT folder AS source, {_PATH},
         CASE WHEN node.type LIKE '%INT' THEN 'integer'
             WHEN node.type = 'VARCHAR' THEN 'string' ELSE lower(node.type) END AS kind,
         count(DISTINCT file_path) AS files, min(landed_at) AS first_landed

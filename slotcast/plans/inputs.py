@@ -64,8 +64,9 @@ class Inputs(Datasets):
         """The issued forecasts whose outcome is known."""
         return judged(self.forecasts(), self.timeline())
 
-    def copy_of_history(self) -> ForecastHistory:
-        """A new stored history that starts with the forecasts issued so far."""
-        history = ForecastHistory(self.spark, new_folder(self.spark, "history"))
-        history.restore(self.forecasts())
+    def copy_of_history(self, root: str | None = None) -> ForecastHistory:
+        """The stored history under ``root``. A new one starts with the forecasts issued so far."""
+        history = ForecastHistory(self.spark, root or new_folder(self.spark, "history"))
+        if not history.table.days():
+            history.restore(self.forecasts())
         return history

@@ -1,4 +1,7 @@
-"""Tables kept up to date by streams, each returned after catching up with the input tables."""
+"""Tables kept up to date by streams, each returned after catching up with the input tables.
+
+Given the ``root`` of an earlier run, a query resumes there and reads only the files added since.
+"""
 
 from datetime import datetime
 
@@ -11,70 +14,74 @@ from slotcast.scratch import new_folder
 from slotcast.streaming import line_views, monitors
 
 
-def stream_slot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slot_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each line's state per slot, late polls included."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return line_views.keep_slot_activity(streams.timed_statuses(["disruption"]), root).read()
 
 
-def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each weather observation once, however often it is polled again."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return monitors.keep_observations(streams.polled_readings(), root).read()
 
 
-def stream_status_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Line slots paired with the weather of the same slot."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     statuses, readings = streams.timed_statuses(), streams.polled_readings()
     return line_views.keep_slots_with_weather(statuses, readings, root).read()
 
 
-def stream_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recent_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each line's newest state and two-hour history, ready for scoring at any moment."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return line_views.keep_recent_history(streams.timed_statuses(), root).read()
 
 
-def stream_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_horizon_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each line slot labelled as soon as the state one hour later is known."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return line_views.keep_labels(streams.timed_statuses(), root).read()
 
 
-def stream_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_level_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The log of when each line becomes disrupted, worsens, eases or recovers."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return line_views.keep_level_changes(streams.timed_statuses(), root).read()
 
 
-def stream_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predictions_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The forecast history with streamed scorer output merged in; the newest scoring wins."""
-    streams, root = _start(spark, data_dir)
-    history = Inputs(spark, data_dir).copy_of_history()
+    streams, root = _start(spark, data_dir, root)
+    history = Inputs(spark, data_dir).copy_of_history(root)
     monitors.keep_history(streams.score_batches(), history, root)
     forecasts = history.table.read().drop("line_name", "mode", "current_delay_level")
     return forecasts.withColumn("predicted_disrupted", alarm("disruption_prob"))
 
 
-def stream_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_track_record(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly counts of hits and false alarms, judged as forecasts and outcomes arrive."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return monitors.keep_track_record(streams.forecasts(), streams.timed_statuses(), root).read()
 
 
-def stream_feed_staleness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def stream_feed_staleness(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, root: str | None = None
+) -> DataFrame:
     """Every feed's last usable poll, flagging feeds that have been silent for over three hours."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     feeds = monitors.keep_feed_activity(with_poll_time(streams.status_polls(details=())), root)
     return monitors.with_staleness(feeds.read(), as_of)
 
 
-def stream_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily usage per product, late corrections included."""
-    streams, root = _start(spark, data_dir)
+    streams, root = _start(spark, data_dir, root)
     return monitors.keep_usage_totals(streams.billing_usage(), root).read()
 
 
-def _start(spark: SparkSession, data_dir: str) -> tuple[Inputs, str]:
-    return Inputs(spark, data_dir, streaming=True), new_folder(spark, "live")
+def _start(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Inputs, str]:
+    return Inputs(spark, data_dir, streaming=True), root or new_folder(spark, "live")

@@ -9,6 +9,8 @@ JOIN (SELECT line_id, time_bucket, max(ingested_at) AS last_polled FROM statuses
 USING (line_id, time_bucket)
 """
 
+POLLED_READINGS = f"{WITH_INPUTS} SELECT * EXCLUDE (ingested_at, poll_id) FROM polled_readings"
+
 STREAM_STATUS_WEATHER = f"""{WITH_INPUTS}
 SELECT line_id, time_bucket, delay_level, observed_at IS NOT NULL AS has_weather,
     readings.* EXCLUDE (observed_at)
@@ -51,7 +53,8 @@ SELECT date_trunc('hour', predicted_for) AS hour_start, {TALLIES} FROM judged GR
 
 STREAM_FEED_STALENESS = f"""{WITH_INPUTS}
 SELECT feed, count(DISTINCT poll_id) AS polls,
-    count(DISTINCT poll_id) FILTER (ingested_at IS NULL OR coalesce(len(payload), 0) = 0) AS unusable,
+    count(DISTINCT poll_id) FILTER (ingested_at IS NULL OR coalesce(len(payload), 0) = 0)
+        AS unusable,
     max(ingested_at) FILTER (len(payload) > 0) AS last_polled,
     coalesce(last_polled < {AS_OF} - INTERVAL 3 HOUR, true) AS is_stale
 FROM polls GROUP BY feed

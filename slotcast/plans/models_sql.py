@@ -25,7 +25,8 @@ FROM labelled, cutoff GROUP BY split, label, cutoff
 
 ENCODED_FEATURES = f"""{WITH_INPUTS},
 known AS (
-    SELECT list(DISTINCT line_id ORDER BY line_id) AS ids, list(DISTINCT mode ORDER BY mode) AS modes
+    SELECT list(DISTINCT line_id ORDER BY line_id) AS ids,
+        list(DISTINCT mode ORDER BY mode) AS modes
     FROM labelled WHERE split = 'train'
 )
 SELECT line_id, time_bucket, split, label,
@@ -55,7 +56,9 @@ FROM swept GROUP BY feature
 """
 
 REGISTRY_PROMOTION = """
-WITH champions AS (SELECT model_version AS champion_version, f1 FROM model_runs WHERE f1 > baseline_f1)
+WITH champions AS (
+    SELECT model_version AS champion_version, f1 FROM model_runs WHERE f1 > baseline_f1
+)
 SELECT model_version, champion_version IS NOT DISTINCT FROM model_version AS promoted,
     champion_version, coalesce(champion_version, model_version) AS serving_version,
     CASE WHEN champion_version IS NULL THEN 'latest' ELSE 'champion' END AS serving_source,

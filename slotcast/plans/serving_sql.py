@@ -28,7 +28,9 @@ scores AS (
 
 PREDICTIONS_UPSERT = f"""
 WITH {FORECASTS}, {SCORER_OUTPUT},
-rejected AS (SELECT batch_id FROM scores GROUP BY batch_id, line_id, time_bucket HAVING count(*) > 1)
+rejected AS (
+    SELECT batch_id FROM scores GROUP BY batch_id, line_id, time_bucket HAVING count(*) > 1
+)
 SELECT * EXCLUDE (batch_id)
 FROM (FROM forecasts UNION ALL BY NAME FROM scores WHERE batch_id NOT IN (FROM rejected))
 QUALIFY row_number() OVER (PARTITION BY line_id, time_bucket ORDER BY batch_id DESC NULLS LAST) = 1
@@ -75,7 +77,8 @@ SELECT count(*) AS line_count, count(*) FILTER (band = 'likely') AS likely_count
     dayname(max(predicted_for) {_IN_LONDON}) AS forecast_day,
     strftime(max(scored_at) {_IN_LONDON}, '%H:%M') AS updated_time,
     max(model_version) AS model_version, days_live, days_live < 3 AS early_days
-FROM latest, (SELECT floor(epoch({AS_OF} - min(scored_at)) / 86400)::INT AS days_live FROM forecasts)
+FROM latest,
+    (SELECT floor(epoch({AS_OF} - min(scored_at)) / 86400)::INT AS days_live FROM forecasts)
 GROUP BY days_live
 """
 
@@ -96,7 +99,8 @@ WHERE predicted_for >= {AS_OF} - INTERVAL 24 HOUR
 
 FORECAST_FRESHNESS = f"""
 WITH {FORECASTS}
-SELECT line_id, count(*) AS forecasts, min(scored_at) AS first_scored, max(scored_at) AS last_scored,
+SELECT line_id, count(*) AS forecasts,
+    min(scored_at) AS first_scored, max(scored_at) AS last_scored,
     floor(epoch({AS_OF} - first_scored) / 86400)::INT AS days_live, days_live < 3 AS early_days,
     epoch({AS_OF} - last_scored) / 3600 AS age_hours, age_hours > 3 AS is_stale
 FROM forecasts GROUP BY line_id

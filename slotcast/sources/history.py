@@ -18,7 +18,8 @@ class ForecastHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/predictions", schemas.PREDICTIONS, "time_bucket")
+        folder = f"{root}/predictions"
+        self.table = VersionedTable(spark, folder, schemas.PREDICTIONS, "time_bucket")
         self.table.create()
 
     def restore(self, forecasts: DataFrame) -> None:

@@ -46,9 +46,9 @@ WEATHER = "weather"
 PAYLOADS = {LINE_STATUS: status_payload(), WEATHER: WEATHER_PAYLOAD}
 
 
-def envelope(source: str) -> str:
-    """The type of the JSON object in which a response of ``source`` is landed."""
-    return f"struct<ingested_at: string, source: string, payload: {PAYLOADS[source]}>"
+def envelope(payload: str) -> str:
+    """The type of the JSON object in which a response of the type ``payload`` is landed."""
+    return f"struct<ingested_at: string, source: string, payload: {payload}>"
 
 
 MEASURES = "temp_c double, precip_mm double, rain_mm double, wind_kmh double, weather_code int"

@@ -1,26 +1,30 @@
 """A raw table whose types are inferred from the landed files, and widen as the feeds change."""
 
-from collections.abc import Iterator
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from slotcast.operators.json_fields import observed_type, storable, widen, with_document
-from slotcast.scratch import checkpointed
+from slotcast.operators.json_columns import JsonColumn
+from slotcast.operators.json_fields import Steps, fields_of, with_document
+from slotcast.scratch import checkpointed, measured
 from slotcast.sources import landing
 from slotcast.sources.versioned import VersionedTable
 from slotcast.streaming.runner import drain
 
-_LINEAGE = "source_file string, loaded_at timestamp, is_broken boolean, raw_text string"
+# More fields than this mean that a feed uses data as keys, which no table could have columns for.
+MAX_FIELDS = 10_000
+
+_LINEAGE = "source_file string, loaded_at timestamp, raw_text string"
 
 
 class EvolvingBronze:
     """The landed files of one source, parsed into ``record`` with whatever fields they have shown.
 
-    A new field is added without touching stored rows. When a field changes type, whole numbers
-    widen to doubles and anything else to text, and the stored rows are parsed again from their
-    ``raw_text``. A field can widen only a few times, so such rewrites are rare.
+    A new column is added without touching stored rows. When one widens, as ``json_columns``
+    describes, the stored rows are parsed again from their ``raw_text``. A column can widen only
+    twice, so such rewrites are rare.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str):
@@ -37,17 +41,14 @@ class EvolvingBronze:
 
     def field_report(self) -> DataFrame:
         """Per field: its type now, the load and type it came with, and the files that have it."""
-        newest = self.table.commit()
-        arrivals = newest.notes.get("arrivals", {})
+        notes = self.table.commit().notes
         fields = [
             F.struct(
-                F.lit(self._source),
-                F.lit(_dotted(steps)),
-                F.lit(kind.typeName()),
-                *map(F.lit, arrivals[_dotted(steps)]),
-                F.count_if(_has_value(F.col("record"), steps)),
+                *map(F.lit, (self._source, _dotted(names), column.type_name)),
+                *map(F.lit, notes["arrivals"][_dotted(names)]),
+                F.count_if(_has_value(F.col("record"), names)),
             )
-            for steps, kind in _fields(_record_type(newest.schema))
+            for names, column in _record(notes.get("kinds", {})).nested()
         ]
         report = F.array(fields).cast(
             "array<struct<source: string, path: string, data_type: string, first_load: int,"
@@ -56,61 +57,54 @@ class EvolvingBronze:
         return self.table.read().agg(report.alias("fields")).select(F.inline("fields"))
 
     def _absorb(self, texts: DataFrame, batch_id: int) -> None:
-        stored = self.table.commit()
-        if batch_id <= stored.notes.get("batch_id", -1):
+        notes, load = self.table.commit().notes, batch_id + 1
+        if load <= notes.get("load", 0):
             return
-        documents = checkpointed(with_document(texts, "raw_text"))
-        known = stored.notes.get("observed")
-        known = StructField.fromJson(known).dataType if known else NullType()
-        observed = widen(known, observed_type(documents))
-
-        schema, record = StructType.fromDDL(_LINEAGE), storable(observed)
-        before, after = dict(_fields(_record_type(stored.schema))), dict(_fields(record))
-        retyped = any(type(after.get(steps)) is not type(kind) for steps, kind in before.items())
-
-        rows = documents.withColumns(
-            {"loaded_at": F.current_timestamp(), "is_broken": F.isnull("document")}
-        ).to(schema)
-        if retyped:
-            rows = rows.unionByName(self.table.read().to(schema))
-        if after:
-            intact = F.when(~F.col("is_broken"), F.col("raw_text"))
-            rows = rows.withColumn("record", F.from_json(intact, record))
-            schema = schema.add("record", record)
-
-        arrivals = {_dotted(steps): [batch_id + 1, kind.typeName()] for steps, kind in after.items()}
-        write = self.table.overwrite if retyped else self.table.append
-        write(
-            rows,
-            schema,
-            batch_id=batch_id,
-            observed=StructField("record", observed).jsonValue(),
-            arrivals=arrivals | stored.notes.get("arrivals", {}),
+        texts = checkpointed(texts.withColumn("loaded_at", F.current_timestamp()))
+        known = notes.get("kinds", {})
+        kinds = _with_new_kinds(known, texts)
+        record = _record(kinds)
+
+        types = _types(record)
+        widened = not _types(_record(known)).items() <= types.items() or not known
+        if widened:
+            texts = texts.unionByName(self.table.read().select(texts.columns))
+        rows = with_document(texts, "raw_text").withColumns(
+            {"is_broken": F.isnull("document"), "record": record.read(F.col("document"))}
         )
+        schema = StructType.fromDDL(f"{_LINEAGE}, is_broken boolean, record {record.ddl()}")
+        arrivals = {path: [load, name] for path, name in types.items()} | notes.get("arrivals", {})
+        write = self.table.overwrite if widened else self.table.append
+        write(rows, schema, load=load, kinds=kinds, arrivals=arrivals)
+
+
+def _with_new_kinds(known: dict[str, list[str]], texts: DataFrame) -> dict[str, list[str]]:
+    """The kinds at each place, with those that ``texts`` add last and the commoner ones first."""
+    counts = fields_of(texts, "raw_text", json.dumps).groupBy("path", "kind").count()
+    counts, fields = measured(counts)
+    if fields > MAX_FIELDS:
+        raise ValueError(f"The landed files have {fields} fields, too many for a table's columns.")
+    kinds = dict(known)
+    for path, kind, _ in sorted(counts.collect(), key=lambda row: (-row["count"], *row)):
+        kinds[path] = list(dict.fromkeys([*kinds.get(path, []), kind]))
+    return kinds
 
 
-def _record_type(schema: StructType) -> DataType:
-    return schema["record"].dataType if "record" in schema.names else NullType()
+def _record(kinds: dict[str, list[str]]) -> JsonColumn:
+    return JsonColumn.for_documents({tuple(json.loads(path)): seen for path, seen in kinds.items()})
 
 
-def _fields(kind: DataType, steps: tuple = ()) -> Iterator[tuple[tuple, DataType]]:
-    """Everything nested in a type, with the steps to it. A step is a key, or None into a list."""
-    if steps:
-        yield steps, kind
-    if isinstance(kind, ArrayType):
-        yield from _fields(kind.elementType, (*steps, None))
-    elif isinstance(kind, StructType):
-        for field in kind:
-            yield from _fields(field.dataType, (*steps, field.name))
+def _types(record: JsonColumn) -> dict[str, str]:
+    return {_dotted(names): column.type_name for names, column in record.nested()}
 
 
-def _dotted(steps: tuple) -> str:
-    return "".join("[]" if step is None else f".{step}" for step in steps)[1:]
+def _dotted(names: Steps) -> str:
+    return "".join("[]" if name is None else f".{name}" for name in names)[1:]
 
 
-def _has_value(value: Column, steps: tuple) -> Column:
-    if not steps:
+def _has_value(value: Column, names: Steps) -> Column:
+    if not names:
         return value.isNotNull()
-    if steps[0] is None:
-        return F.exists(value, lambda element: _has_value(element, steps[1:]))
-    return _has_value(value[steps[0]], steps[1:])
+    if names[0] is None:
+        return F.exists(value, lambda element: _has_value(element, names[1:]))
+    return _has_value(value[names[0]], names[1:])

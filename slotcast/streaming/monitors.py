@@ -46,6 +46,9 @@ def keep_feed_activity(polls: DataFrame, root: str, every: str | None = None) ->
     daily = VersionedTable(spark, f"{root}/feed_days", f"day timestamp, {counts}", "day")
     feeds = VersionedTable(spark, f"{root}/feeds", counts)
 
+    def absorb(batch: DataFrame) -> None:
+        ledger.insert_missing(batch.distinct(), ["poll_id"])
+
     def count(days: Days) -> DataFrame:
         day = floor_to("ingested_at", DAY).alias("day")
         return (
@@ -68,8 +71,7 @@ def keep_feed_activity(polls: DataFrame, root: str, every: str | None = None) ->
 
     usable = F.col("ingested_at").isNotNull() & (F.array_size("payload") > 0).eqNullSafe(True)
     entries = polls.select("poll_id", "feed", "ingested_at", usable.alias("usable"))
-    feed = Feed("polls", entries, lambda batch: ledger.insert_missing(batch.distinct(), ["poll_id"]))
-    follow(root, feed, then=refresh, every=every)
+    follow(root, Feed("polls", entries, absorb), then=refresh, every=every)
     return feeds
 
 
