@@ -20,14 +20,14 @@ MEASURES = {
 }
 
 
-def polled_readings(polls: DataFrame, poll_key: str = "poll_id") -> DataFrame:
-    """The reading of each poll, with the ``ingested_at`` and ``poll_key`` that rank it."""
+def polled_readings(polls: DataFrame, poll_key: Column | None = None) -> DataFrame:
+    """The reading of each poll, ranked by ``ingested_at`` and then ``poll_key`` or ``poll_id``."""
     current = F.col("payload.current")
     return polls.select(
         parse_utc(current["time"]).alias("observed_at"),
         *[current[field].alias(name) for name, field in MEASURES.items()],
         "ingested_at",
-        F.col(poll_key).alias("poll_key"),
+        (F.col("poll_id") if poll_key is None else poll_key).alias("poll_key"),
     )
 
 
