@@ -1,6 +1,6 @@
 """Precision, recall and F1 from confusion counts. A zero denominator gives 0."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ class Confusion(NamedTuple):
     fn: Column
 
     @classmethod
-    def tally(cls, predicted: Column, actual: Column) -> "Confusion":
+    def tally(cls, predicted: Column, actual: Column) -> Self:
         """Aggregate two boolean columns. Rows whose outcome is null are not counted."""
         return cls(
             F.count_if(predicted & actual),
@@ -26,6 +26,11 @@ class Confusion(NamedTuple):
             F.count_if(~predicted & actual),
         )
 
+    @classmethod
+    def counted(cls) -> Self:
+        """The columns that ``counts`` gave."""
+        return cls._make(map(F.col, cls._fields))
+
     @property
     def f1(self) -> Column:
         """The harmonic mean of precision and recall."""

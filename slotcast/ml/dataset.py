@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from slotcast import defaults
 from slotcast.functions.clock import shifted
+from slotcast.functions.levels import seen_disrupted
+from slotcast.functions.scores import Confusion
 from slotcast.operators.ordering import running_totals
+from slotcast.operators.rollups import summed
 from slotcast.scratch import checkpointed
 
 LABEL = "is_disrupted_next_1h"
@@ -120,3 +123,20 @@ def split_summary(
         "overlap_rows",
         cells.select(F.count_if(trains) == 2).scalar().alias("trainable"),
     )
+
+
+def baseline_scores(slots: DataFrame, share: Fraction = defaults.TRAIN_SHARE) -> DataFrame:
+    """One row with the scores of persistence on the test period: the bar for promoting a model."""
+    outcome = F.col(LABEL) == 1
+    per_slot = checkpointed(
+        labelled(slots)
+        .groupBy("time_bucket")
+        .agg(
+            F.count("*").alias("n_test"),
+            *Confusion.tally(seen_disrupted("delay_level"), outcome).counts(),
+        )
+    )
+    totals = per_slot.where(side_of(slot_at(per_slot, share)) == "test").agg(
+        F.min("time_bucket").alias("cutoff"), *map(summed, ("n_test", *Confusion._fields))
+    )
+    return totals.select("cutoff", "n_test", *Confusion.counted().scores())

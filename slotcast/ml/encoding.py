@@ -4,7 +4,6 @@ Spark's ``StringIndexer`` holds every category in one process, and its trees nee
 Neither suits a line id, whose values grow with the data, so categories are joined on instead.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,14 +11,13 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.ml.dataset import CATEGORICAL, FEATURES, LABEL, NUMERIC, side_of
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ordering import with_position
 from slotcast.scratch import checkpointed, measured
-from slotcast.sources.files import Folder
 
 # The column that holds each feature as a number, and the one that holds them all for a learner.
 INPUTS = {name: f"_{name}" for name in FEATURES}
@@ -32,8 +30,6 @@ PRIOR_ROWS = 20
 # Trees make many short passes, so a partition should be worth a task yet fit in its memory.
 PARTITION_EXAMPLES = (50_000, 2_000_000)
 
-_CODES = "feature string, value string, code double"
-
 
 def with_ordinal_codes(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
     """Labelled rows for learners that take categories as such, with numbers as doubles.
@@ -41,11 +37,12 @@ def with_ordinal_codes(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
     A code is the place of a value among those of the training rows, or -1 if they lack it.
     """
     rows = rows.withColumn("split", side_of(cutoff))
-    seen = _category_values(rows.where(F.col("split") == "train").select(*CATEGORICAL).distinct())
-    codes = with_position(seen.distinct(), ["value"], within=["feature"]).select(
-        "feature", "value", (F.col("position") - 1).cast("int").alias("code")
-    )
-    return _with_codes(rows, broadcast_if_small(codes), unseen=F.lit(-1)).select(
+    seen = checkpointed(rows.where(F.col("split") == "train").select(*CATEGORICAL).distinct())
+    for name in CATEGORICAL:
+        numbered = with_position(seen.select(name).dropna().distinct(), [name])
+        codes = numbered.select(name, (F.col("position") - 1).cast("int").alias("code"))
+        rows = _with_code(rows, name, broadcast_if_small(codes), unseen=-1)
+    return rows.select(
         "line_id",
         "time_bucket",
         "split",
@@ -65,7 +62,7 @@ class RateEncoder:
     records share their training examples; see ``distinct_examples``.
     """
 
-    codes: DataFrame
+    codes: dict[str, DataFrame]
     rows: int
     positives: int
 
@@ -78,30 +75,20 @@ class RateEncoder:
         rows, positives = (total or 0 for total in counts.agg(F.sum("n"), F.sum("ones")).first())
         at_usual_rate = F.sum("ones") * (rows / max(positives, 1))
         code = F.round(F.log((at_usual_rate + PRIOR_ROWS) / (F.sum("n") + PRIOR_ROWS)), 1)
-        codes = _category_values(counts).groupBy("feature", "value").agg(code.alias("code"))
-        return cls(broadcast_if_small(codes), rows, positives)
+        codes = {
+            name: broadcast_if_small(counts.groupBy(name).agg(code.alias("code")))
+            for name in CATEGORICAL
+        }
+        return cls(codes, rows, positives)
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Add the columns of ``INPUTS``. No row is dropped, whatever it lacks."""
-        sources = {name: INPUTS[name] if name in CATEGORICAL else name for name in FEATURES}
-        numbers = {
-            INPUTS[name]: F.expr(f"coalesce(double({source}), {MISSING}D)")
-            for name, source in sources.items()
-        }
-        return _with_codes(features, self.codes, unseen=F.lit(0.0)).withColumns(numbers)
-
-    def save(self, folder: str) -> None:
-        """Write the encoder into a new folder."""
-        self.codes.write.parquet(f"{folder}/codes")
-        totals = json.dumps({"rows": self.rows, "positives": self.positives})
-        Folder(self.codes.sparkSession, folder).write_text("totals.json", totals)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read a saved encoder."""
-        totals = json.loads(Folder(spark, folder).read_text("totals.json"))
-        codes = spark.read.schema(_CODES).parquet(f"{folder}/codes")
-        return cls(broadcast_if_small(codes), **totals)
+        for name, codes in self.codes.items():
+            features = _with_code(features, name, codes, unseen=0)
+        numbers = {name: INPUTS[name] if name in self.codes else name for name in FEATURES}
+        return features.withColumns(
+            {INPUTS[name]: F.expr(f"nvl({of}, {MISSING}D)") for name, of in numbers.items()}
+        )
 
 
 def with_vector(encoded: DataFrame) -> DataFrame:
@@ -126,16 +113,7 @@ def distinct_examples(encoded: DataFrame, targets: Sequence[str]) -> DataFrame:
     return checkpointed(with_vector(spread))
 
 
-def _category_values(rows: DataFrame) -> DataFrame:
-    others = [name for name in rows.columns if name not in CATEGORICAL]
-    values = rows.unpivot(others, list(CATEGORICAL), "feature", "value")
-    return values.where(F.col("value").isNotNull())
-
-
-def _with_codes(rows: DataFrame, codes: DataFrame, unseen: Column) -> DataFrame:
-    """Add each category's code as its column of ``INPUTS``; null stays null."""
-    for name in CATEGORICAL:
-        own = codes.where(F.col("feature") == name).select("value", "code").toDF(name, INPUTS[name])
-        code = F.when(F.isnotnull(name), F.coalesce(INPUTS[name], unseen))
-        rows = rows.join(own, name, "left").withColumn(INPUTS[name], code)
-    return rows
+def _with_code(rows: DataFrame, name: str, codes: DataFrame, unseen: int) -> DataFrame:
+    """Add the ``code`` of a category as its column of ``INPUTS``; null stays null."""
+    code = F.when(F.isnotnull(name), F.coalesce("code", F.lit(unseen)))
+    return rows.join(codes, name, "left").withColumn(INPUTS[name], code).drop("code")

@@ -73,7 +73,7 @@ class ModelRegistry:
         version = (self.newest() or 0) + 1
         # The folder is named apart from the version, so a run that stops here leaves no obstacle.
         folder = f"models/{uuid.uuid4().hex}"
-        model.save(f"{self._root}/{folder}")
+        model.save(self._spark, f"{self._root}/{folder}")
         run = {
             "model_version": version,
             "cutoff": cutoff,

@@ -20,6 +20,7 @@ from slotcast.operators.timelines import (
     combine,
     pack,
     polled_before,
+    prefixed,
     unpack,
     with_level_at,
 )
@@ -132,8 +133,8 @@ def forecast_coverage(forecasts: DataFrame, timeline: DataFrame) -> DataFrame:
     """
     seen = pack(forecasts.withColumn("delay_level", known_level("current_delay_level")))
     live_since = forecasts.groupBy("line_id").agg(F.min("time_bucket").alias("live_since"))
-    renamed = seen.withColumnsRenamed({name: f"seen_{name}" for name in Masks._fields})
-    blocks = by_line(timeline.join(renamed, BLOCK_KEY, "full")).join(live_since, "line_id", "left")
+    blocks = by_line(timeline.join(prefixed(seen, "seen_"), BLOCK_KEY, "full"))
+    blocks = blocks.join(live_since, "line_id", "left")
 
     as_scored = Masks.named("seen_")
     observed, issued = OWN.polled.or_empty(), as_scored.polled.or_empty()

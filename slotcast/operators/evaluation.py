@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast import defaults
-from slotcast.functions.levels import seen_disrupted
+from slotcast.functions.clock import shifted
+from slotcast.functions.levels import band, known_level, seen_disrupted
 from slotcast.functions.scores import Confusion
 from slotcast.functions.slot_sets import SlotSet, slots_in
 from slotcast.operators.ordering import running_totals
+from slotcast.operators.promotion import beats_baseline
+from slotcast.operators.slots import along_line
 from slotcast.operators.timelines import OWN
 
 HORIZON_MINUTES = (15, 30, 60, 120, 1440)
@@ -66,13 +69,13 @@ def metrics_by_version(judged: DataFrame) -> DataFrame:
     alarmed, happened = F.col("predicted_disrupted") == 1, F.col("actual_disrupted") == 1
     model = Confusion.tally(alarmed, happened)
     baseline = Confusion.tally(seen_disrupted("current_delay_level"), happened)
-    return judged.groupBy("model_version").agg(
+    counts = judged.groupBy("model_version").agg(
         *model.counts(),
         F.count_if(~alarmed & ~happened).alias("tn"),
-        *model.scores(),
         baseline.f1.alias("baseline_f1"),
-        (model.f1 > baseline.f1).alias("beats_baseline"),
     )
+    scored = counts.select(*counts.columns[:-1], *Confusion.counted().scores(), "baseline_f1")
+    return scored.withColumn("beats_baseline", beats_baseline())
 
 
 def threshold_sweep(judged: DataFrame) -> DataFrame:
@@ -108,6 +111,27 @@ def threshold_sweep(judged: DataFrame) -> DataFrame:
     )
 
 
+def forecast_swings(forecasts: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """Per model version, how much its forecast for a line moves from one slot to the next while
+    the line's level stays the same. Readers distrust a model that swings between extremes.
+    """
+    compared = ("time_bucket", "model_version", "level", "disruption_prob")
+    steps = forecasts.withColumn("level", known_level("current_delay_level")).withColumns(
+        {f"last_{name}": F.lag(name).over(along_line()) for name in compared}
+    )
+    now, before = F.col("disruption_prob"), F.col("last_disruption_prob")
+    return (
+        steps.where(F.col("time_bucket") == shifted("last_time_bucket", slot))
+        .where("model_version = last_model_version AND level <=> last_level")
+        .groupBy("model_version")
+        .agg(
+            F.count("*").alias("steps"),
+            F.avg(F.abs(now - before)).alias("mean_change"),
+            F.count_if(band(now) != band(before)).alias("band_changes"),
+        )
+    )
+
+
 def persistence_by_horizon(
     timeline: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES, slot: timedelta = defaults.SLOT
 ) -> DataFrame:
@@ -124,9 +148,10 @@ def persistence_by_horizon(
             fn=(disrupted - OWN.disrupted).total(),
         )
         pairs = (calm | disrupted).total().alias("pairs")
-        horizons.append(F.struct(F.lit(span).alias("horizon_minutes"), pairs, *confusion.scores()))
+        horizons.append(F.struct(F.lit(span).alias("horizon_minutes"), pairs, *confusion.counts()))
     totals = timeline.withColumns(outcomes).agg(F.array(horizons).alias("horizons"))
-    return totals.select(F.inline("horizons"))
+    counts = totals.select(F.inline("horizons"))
+    return counts.select("horizon_minutes", "pairs", *Confusion.counted().scores())
 
 
 def _sum_if(condition: Column, amount: Column) -> Column:

@@ -47,7 +47,7 @@ def line_features(
     blocks = settle_details(timeline).withColumns(_past() | _future(horizon, slot))
     states = unpack_states(arrange(blocks), slot)
     rows = with_calendar(states.withColumns(_history(look_back, slot) | _target()), zone)
-    return with_weather(rows, readings).select(schemas.names(schemas.FEATURES))
+    return with_weather(rows, readings, slot).select(schemas.names(schemas.FEATURES))
 
 
 def slot_targets(

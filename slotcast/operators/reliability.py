@@ -43,6 +43,27 @@ def episodes(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
     )
 
 
+def recovery_outlook(incidents: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """From ``episodes``: per worst level and length, the chance that a disruption lasts longer.
+
+    An episode that ends unseen or without a level counts for as long as it was seen, as in Kaplan
+    and Meier's estimator. The windows hold one row per length, which the calendar bounds.
+    """
+    lengths = incidents.groupBy("worst_level", "slots").agg(
+        F.count("*").alias("ended"), F.count_if("recovered").alias("recovered")
+    )
+    same_level = Window.partitionBy("worst_level")
+    at_least_as_long = F.sum("ended").over(same_level.orderBy(F.desc("slots")))
+    goes_on = 1 - F.col("recovered") / F.col("ongoing")
+    return lengths.withColumn("ongoing", at_least_as_long).select(
+        "worst_level",
+        (F.col("slots") * (slot // timedelta(minutes=1))).alias("minutes"),
+        "ongoing",
+        "recovered",
+        F.product(goes_on).over(same_level.orderBy("slots")).alias("still_disrupted"),
+    )
+
+
 def level_changes(timeline: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
     """Each slot whose level differs from the line's last known one, however long ago that was.
 

@@ -8,6 +8,7 @@ polls list leaves a task as two rows a day, like any other line.
 Joins and windows work on blocks too. Slots become rows of their own last, in ``unpack``.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
@@ -60,6 +61,10 @@ class Masks(NamedTuple):
         slots = self.at_least(level)
         return slots - self.at_least(level + 1) if level + 1 in LEVELS else slots
 
+    def worse_than(self, other: Self) -> SlotSet:
+        """The slots with a higher level than in ``other``, or with one where that has none."""
+        return reduce(operator.or_, (self.at_least(n) - other.at_least(n) for n in LEVELS))
+
     def level(self) -> Column:
         """The worst level of the slot at the row's ``place``; null if it has none."""
         return self._highest(SlotSet.holds)
@@ -73,7 +78,12 @@ class Masks(NamedTuple):
         return self._highest(lambda slots: (among & slots).outlasts(among - slots))
 
     def _highest(self, reached: Callable[[SlotSet], Column]) -> Column:
-        return F.coalesce(*[F.when(reached(self.at_least(n)), n) for n in reversed(LEVELS)])
+        return (
+            F.when(reached(self.suspended), 3)
+            .when(reached(self.severe), 2)
+            .when(reached(self.disrupted), 1)
+            .when(reached(self.levelled), 0)
+        )
 
 
 OWN = Masks.named()
@@ -95,7 +105,7 @@ def pack(statuses: DataFrame, by: Sequence[str] = (), slot: timedelta = defaults
     planned = "is_planned" if "is_planned" in statuses.columns else "false"
     conditions = ("true", planned, *(f"delay_level >= {level}" for level in LEVELS))
     masks = [
-        F.expr(f"bit_or(if({condition}, shiftleft(1L, place), 0L)) AS {name}")
+        _union(f"if({condition}, shiftleft(1L, place), 0L)", name)
         for name, condition in zip(Masks._fields, conditions, strict=True)
     ]
     timed = statuses.where(F.isnotnull("time_bucket"))
@@ -108,9 +118,14 @@ def combine(*timelines: DataFrame) -> DataFrame:
     return rows.groupBy(rows.drop(*Masks._fields).columns).agg(*united_masks())
 
 
+def prefixed(timeline: DataFrame, prefix: str) -> DataFrame:
+    """Rename the masks of a timeline, so that they can be joined to another's."""
+    return timeline.withColumnsRenamed({name: prefix + name for name in Masks._fields})
+
+
 def united_masks() -> list[Column]:
     """The aggregates that merge the masks of a group."""
-    return [F.bit_or(name).alias(name) for name in Masks._fields]
+    return [_union(name, name) for name in Masks._fields]
 
 
 def along_blocks() -> WindowSpec:
@@ -187,6 +202,11 @@ def with_level_at(
     return joined.select(*rows.columns, OWN.level().alias(name))
 
 
+def _union(sets: str, name: str) -> Column:
+    # Masks that cannot be null spare the generated code a check at each of their many uses.
+    return F.expr(f"coalesce(bit_or({sets}), 0L) AS {name}")
+
+
 def _partitions(blocks: DataFrame) -> int:
     # Left to itself, adaptive execution would size the partitions for the packed rows.
     return int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

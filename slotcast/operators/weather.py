@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from slotcast import defaults
-from slotcast.functions.clock import HOUR, ceil_to, parse_utc, shifted
+from slotcast.functions.clock import HOUR, ceil_to, floor_to, parse_utc, shifted
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.quality import WEATHER_RULES, enforce
 
@@ -52,10 +52,12 @@ def combine_readings(left: DataFrame, right: DataFrame) -> DataFrame:
     return first_readings(left.unionByName(right))
 
 
-def with_weather(slots: DataFrame, readings: DataFrame) -> DataFrame:
+def with_weather(
+    slots: DataFrame, readings: DataFrame, slot: timedelta = defaults.SLOT
+) -> DataFrame:
     """Add ``observed_at`` and the measures of the reading taken exactly at each slot's start."""
-    by_slot = readings.withColumn("time_bucket", F.col("observed_at"))
-    return _attach(slots, by_slot)
+    by_slot = readings.withColumn("time_bucket", floor_to("observed_at", slot))
+    return _attach(slots, by_slot.where("time_bucket = observed_at"))
 
 
 def with_recent_weather(
@@ -82,6 +84,7 @@ def with_recent_weather(
 
 
 def _attach(slots: DataFrame, by_slot: DataFrame) -> DataFrame:
+    """Join one reading per slot time. At 2 MB a year, decades of them pass the size check."""
     added = ["observed_at", *MEASURES]
     weather = broadcast_if_small(by_slot.select("time_bucket", *added))
     return slots.join(weather, "time_bucket", "left").select(*slots.columns, *added)

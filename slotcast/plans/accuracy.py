@@ -72,3 +72,8 @@ def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def persistence_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persistence baseline at five horizons, to show where a model has room to help."""
     return evaluation.persistence_by_horizon(Inputs(spark, data_dir).timeline())
+
+
+def forecast_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model version's forecasts jump between slots while a line stays the same."""
+    return evaluation.forecast_swings(Inputs(spark, data_dir).forecasts())

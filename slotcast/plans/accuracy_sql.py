@@ -119,3 +119,15 @@ counts AS (
 )
 SELECT horizon_minutes, pairs, {SCORES} FROM counts
 """
+
+FORECAST_SWINGS = f"""{WITH_INPUTS}
+SELECT model_version, count(*) AS steps,
+    avg(abs(a.disruption_prob - b.disruption_prob)) AS mean_change,
+    count(*) FILTER (
+        least(floor(4 * a.disruption_prob), 2) <> least(floor(4 * b.disruption_prob), 2)
+    ) AS band_changes
+FROM forecasts a JOIN forecasts b USING (line_id, model_version)
+WHERE b.time_bucket = a.time_bucket + INTERVAL 15 MINUTE
+    AND a.current_delay_level IS NOT DISTINCT FROM b.current_delay_level
+GROUP BY model_version
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.operators import audits, sketches
+from slotcast.operators import audits, completeness, sketches
 from slotcast.operators.quality import STATUS_RULES, WEATHER_RULES, rule_report
 from slotcast.operators.statuses import flatten, timed_polls, with_poll_time
 from slotcast.operators.weather import deduplicated
@@ -41,6 +41,17 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_coverage(Inputs(spark, data_dir).timeline())
 
 
+def feed_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed reports a line as running better than another feed does."""
+    return completeness.feed_disagreement(Inputs(spark, data_dir).feed_timeline())
+
+
+def late_poll_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many slots are still missing or wrong after each wait for late polls."""
+    statuses = Inputs(spark, data_dir).timed_statuses(carry=["landed_at"])
+    return completeness.late_poll_impact(statuses)
+
+
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct lines, line slots and reasons the polls hold, daily and overall."""
     return sketches.daily_coverage(Inputs(spark, data_dir).timed_statuses(("reason",)))

@@ -53,6 +53,29 @@ LEFT JOIN slots b ON b.line_id = a.line_id AND b.time_bucket = a.time_bucket + I
 GROUP BY a.line_id, day
 """
 
+FEED_DISAGREEMENT = f"""{WITH_INPUTS},
+reports AS (SELECT feed, line_id, time_bucket, max(delay_level) AS own FROM statuses GROUP BY ALL)
+SELECT feed, count(own) AS slots, count(*) FILTER (own < delay_level) AS understated,
+    count(*) FILTER (own = 0 AND delay_level > 0) AS missed
+FROM reports JOIN slots USING (line_id, time_bucket) GROUP BY feed
+"""
+
+LATE_POLL_IMPACT = f"""{WITH_INPUTS},
+waited AS (
+    SELECT *, landed_at AT TIME ZONE 'UTC' <= time_bucket + to_minutes(wait_minutes) AS in_time
+    FROM statuses JOIN (SELECT DISTINCT poll_id, landed_at FROM status_polls) USING (poll_id),
+        unnest([15, 60, 360, 1440, 4320]) AS waits (wait_minutes)
+),
+compared AS (
+    SELECT wait_minutes, bool_or(in_time) AS seen,
+        max(delay_level) FILTER (in_time) IS DISTINCT FROM max(delay_level) AS differs
+    FROM waited WHERE time_bucket IS NOT NULL GROUP BY wait_minutes, line_id, time_bucket
+)
+SELECT wait_minutes, count(*) AS slots, count(*) FILTER (NOT seen) AS unseen,
+    count(*) FILTER (seen AND differs) AS revised
+FROM compared GROUP BY wait_minutes
+"""
+
 EXACT_DAILY_COVERAGE = f"""{WITH_INPUTS}
 SELECT ingested_at::DATE AS day, count(*) AS statuses, count(DISTINCT line_id) AS line_count,
     count(DISTINCT (line_id, time_bucket)) AS line_slots, count(DISTINCT reason) AS reasons

@@ -11,7 +11,7 @@ from slotcast.operators.statuses import timed_polls, valid_statuses, with_poll_t
 from slotcast.operators.timelines import Arrangement, as_they_are, pack
 from slotcast.operators.track_record import judged
 from slotcast.operators.weather import first_readings, polled_readings
-from slotcast.scratch import new_folder
+from slotcast.scratch import checkpointed, new_folder
 from slotcast.sources import schemas
 from slotcast.sources.datasets import Datasets
 from slotcast.sources.history import ForecastHistory
@@ -45,8 +45,8 @@ class Inputs(Datasets):
         return pack(self.timed_statuses(schemas.SLOT_DETAILS), by=LINE_DETAILS)
 
     def feed_timeline(self) -> DataFrame:
-        """The levels of each line as each feed reported them, in blocks."""
-        return pack(self.timed_statuses(carry=["feed"]), by=["feed"])
+        """The levels of each line as each feed reported them, in blocks that are computed once."""
+        return checkpointed(pack(self.timed_statuses(carry=["feed"]), by=["feed"]))
 
     def polled_readings(self) -> DataFrame:
         """The reading of every weather poll."""

@@ -6,7 +6,6 @@ from slotcast.operators import network, reliability
 from slotcast.operators.slots import slot_levels, slot_states
 from slotcast.operators.transitions import chain_forecast
 from slotcast.plans.inputs import Inputs
-from slotcast.scratch import checkpointed
 
 
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +13,11 @@ def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.episodes(Inputs(spark, data_dir).timeline())
 
 
+def recovery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long disruptions of each level last: the chance that one outlasts each length."""
+    return reliability.recovery_outlook(disruption_episodes(spark, data_dir))
+
+
 def line_daily_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ranked each local day by the share of time they were disrupted."""
     return reliability.daily_reliability(slot_levels(Inputs(spark, data_dir).timeline()))
@@ -31,12 +35,12 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of one feed that tend to be disrupted at the same time."""
-    return network.co_disruption(checkpointed(Inputs(spark, data_dir).feed_timeline()))
+    return network.co_disruption(Inputs(spark, data_dir).feed_timeline())
 
 
 def disruption_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of lines that fail together, directly or through a chain of other lines."""
-    return network.clusters(checkpointed(Inputs(spark, data_dir).feed_timeline()))
+    return network.clusters(Inputs(spark, data_dir).feed_timeline())
 
 
 def level_chain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,21 @@ SELECT line_id, min(time_bucket) AS started_at, max(time_bucket) + INTERVAL 15 M
 FROM numbered GROUP BY line_id, episode
 """
 
+RECOVERY_OUTLOOK = f"""
+WITH episodes AS ({DISRUPTION_EPISODES}),
+lengths AS (
+    SELECT worst_level, slots * 15 AS minutes,
+        (
+            SELECT count(*) FROM episodes other
+            WHERE other.worst_level = e.worst_level AND other.slots >= e.slots
+        ) AS ongoing,
+        count(*) FILTER (recovered) AS recovered
+    FROM episodes e GROUP BY worst_level, slots
+)
+SELECT *, product(1 - recovered / ongoing) OVER shorter AS still_disrupted
+FROM lengths WINDOW shorter AS (PARTITION BY worst_level ORDER BY minutes)
+"""
+
 LINE_DAILY_RELIABILITY = f"""{WITH_INPUTS}
 SELECT line_id, wall::DATE AS local_day,
     count(*) FILTER (delay_level = 0) AS good, count(*) FILTER (delay_level = 1) AS minor,

@@ -31,6 +31,11 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.split_summary(slot_targets(Inputs(spark, data_dir).timeline()))
 
 
+def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persistence baseline's scores on the test period, which a model must beat to serve."""
+    return dataset.baseline_scores(slot_targets(Inputs(spark, data_dir).timeline()))
+
+
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows as numbers, with category codes learned from the training period."""
     rows = dataset.labelled(_features(spark, data_dir))
@@ -132,7 +137,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then forecast from both poll streams from its cutoff on."""
     root = new_folder(spark, "live-forecasts")
     split = dataset.split_by_time(_features(spark, data_dir))
-    DisruptionModel.fit(split.train).save(f"{root}/model")
+    DisruptionModel.fit(split.train).save(spark, f"{root}/model")
 
     streams = Inputs(spark, data_dir, streaming=True)
     statuses, readings = streams.timed_statuses(SLOT_DETAILS), streams.polled_readings()

@@ -1,7 +1,7 @@
 """The results of ``models`` that need no learner, in DuckDB SQL."""
 
 from slotcast.ml.dataset import NUMERIC
-from slotcast.plans.inputs_sql import FORECASTS, WITH_INPUTS
+from slotcast.plans.inputs_sql import FORECASTS, SCORES, WITH_INPUTS
 
 _NUMBERS = ", ".join(f"{name}::DOUBLE AS {name}" for name in NUMERIC)
 
@@ -23,6 +23,15 @@ SELECT split, label, cutoff, count(*) AS row_count,
 FROM labelled, cutoff GROUP BY split, label, cutoff
 """
 
+BASELINE_METRICS = f"""{WITH_INPUTS},
+counts AS (
+    SELECT count(*) AS n_test, count(*) FILTER (is_disrupted = 1 AND label = 1) AS tp,
+        count(*) FILTER (is_disrupted = 1) - tp AS fp, count(*) FILTER (label = 1) - tp AS fn
+    FROM labelled WHERE split = 'test'
+)
+SELECT cutoff, n_test, {SCORES} FROM counts, cutoff
+"""
+
 ENCODED_FEATURES = f"""{WITH_INPUTS},
 known AS (
     SELECT list(DISTINCT line_id ORDER BY line_id) AS ids,

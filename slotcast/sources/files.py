@@ -48,11 +48,18 @@ class Folder:
 
     @contextmanager
     def publishing(self, name: str, replace: bool = False) -> Iterator[JavaObject]:
-        """Open a hidden file for writing that takes the given name once it is complete."""
+        """Open a hidden file for writing that takes the given name once it is complete.
+
+        Without ``replace`` this fails if the name is taken.
+        """
         draft = f".draft-{uuid.uuid4().hex}"
         with closing(self._system.create(self._at(draft))) as stream:
             yield stream
-        self.move(draft, name, replace)
+        rename = self._hadoop("fs.Options$Rename")
+        options = self._context._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE if replace else rename.NONE
+        files = self._hadoop("fs.FileContext").getFileContext(self._root.toUri(), self._conf)
+        files.rename(self._at(draft), self._at(name), options)
 
     def copy_into(self, name: str, target: JavaObject, skip: int = 0) -> None:
         """Stream a file, less its first ``skip`` bytes, into an open one."""
@@ -64,13 +71,10 @@ class Folder:
         """The length of a file in bytes."""
         return self._system.getFileStatus(self._at(name)).getLen()
 
-    def move(self, name: str, new_name: str, replace: bool = False) -> None:
-        """Rename a file. Without ``replace`` this fails if the new name is taken."""
-        rename = self._hadoop("fs.Options$Rename")
-        options = self._context._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        files = self._hadoop("fs.FileContext").getFileContext(self._root.toUri(), self._conf)
-        files.rename(self._at(name), self._at(new_name), options)
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file an unused name in an existing folder."""
+        if not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     @contextmanager
     def staging(self) -> Iterator[str]:

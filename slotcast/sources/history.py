@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.levels import known_level
 from slotcast.operators.forecasts import as_forecasts, net_effect, newest_scoring, rejected_batches
-from slotcast.operators.joins import repeated_keys, upsert
+from slotcast.operators.joins import broadcast_if_small, repeated_keys, upsert
 from slotcast.operators.slots import SLOT_KEY
 from slotcast.scratch import checkpointed
 from slotcast.sources import schemas
@@ -40,7 +40,7 @@ class ForecastHistory:
 
     def merge_batches(self, batches: DataFrame) -> DataFrame:
         """Apply scorer batches in ascending ``batch_id``, and return those rejected for repeats."""
-        rejected = checkpointed(rejected_batches(batches))
+        rejected = broadcast_if_small(rejected_batches(batches))
         self._merge(as_forecasts(net_effect(batches, rejected)))
         return rejected
 

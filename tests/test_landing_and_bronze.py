@@ -36,8 +36,7 @@ def distinct_envelopes(polls):
 def test_polls_land_once_with_their_payloads_untouched(spark, tmp_path):
     polls = awkward_tables()["status_polls"]
     for delivered in (polls[::2], polls, polls):
-        rows_to_land = frame(spark, "status_polls", delivered)
-        landing.land_polls(rows_to_land, str(tmp_path), LINE_STATUS, polls_per_shard=40)
+        landing.land_polls(frame(spark, "status_polls", delivered), str(tmp_path), LINE_STATUS)
     assert landed_records(tmp_path) == distinct_envelopes(polls)
 
 

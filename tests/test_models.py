@@ -112,7 +112,7 @@ def test_a_model_names_the_inputs_it_is_missing(model, split):
 
 
 def test_a_saved_model_predicts_the_same(spark, model, split, tmp_path):
-    model.save(str(tmp_path))
+    model.save(spark, str(tmp_path))
     loaded = DisruptionModel.load(spark, str(tmp_path))
     assert loaded.params == FEW_TREES
     assert_same(loaded.predict(split.test), model.predict(split.test))

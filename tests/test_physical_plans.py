@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from slotcast.ml.dataset import labelled
+from slotcast.ml.encoding import INPUTS, RateEncoder
 from slotcast.plans import accuracy, layers, lines, serving
 from slotcast.plans.inputs import Inputs
-from slotcast.scratch import new_folder, shared_folder
+from slotcast.scratch import checkpointed, new_folder, shared_folder
 from slotcast.session import configured
 from tests.compare import physical_plan, rows
 
@@ -32,6 +34,14 @@ def test_slots_are_not_shuffled_once_unpacked(spark, awkward_dir, query):
     assert "partial_bit_or" in before
 
 
+def test_the_widest_generated_method_is_small_enough_for_the_jit_compiler(spark, awkward_dir):
+    train = labelled(Inputs(spark, awkward_dir).features(arrange=checkpointed))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        examples = RateEncoder.fit(train).encode(train).groupBy(*INPUTS.values()).count()
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(examples, "codegen"))
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_features_do_not_read_the_notice_texts(spark, awkward_dir):
     read = scan_details(Inputs(spark, awkward_dir).features(), "ReadSchema")
     assert "statusSeverity" in read and "reason" not in read and "Description" not in read
