@@ -91,6 +91,12 @@ def _hourly(lake: Lakehouse, options: argparse.Namespace) -> None:
     hourly.run_hourly(lake, options.as_of)
 
 
+def _sql(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Run Spark SQL over the stored tables, such as gold_predictions."""
+    lake.create_views()
+    lake.spark.sql(options.statement).show(truncate=False)
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     accepted = inspect.signature(query).parameters
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job("backfill", _backfill)
     add_job("publish", _publish)
     add_job("hourly", _hourly)
+    add_job("sql", _sql).add_argument("statement", help="a query; SHOW VIEWS lists the tables")
 
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query.")

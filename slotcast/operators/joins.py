@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.scratch import measured
+from slotcast.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 TILE_ROWS = 256
@@ -38,8 +39,12 @@ def tiled_join(
     tiles = F.coalesce("_tile", F.lit(1))
     own_tile = F.pmod(F.xxhash64(*left.columns), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = left.join(crowded, keys, "left").withColumn("_tile", own_tile)
-    right = right.join(crowded, keys, "left").withColumn("_tile", every_tile)
+    left, right = (
+        side.join(crowded, keys, "left")
+        .withColumn("_tile", tile)
+        .repartition(shuffle_partitions(side.sparkSession), *keys, "_tile")
+        for side, tile in ((left, own_tile), (right, every_tile))
+    )
     return left.join(right, [*keys, "_tile"]).drop("_tile")
 
 

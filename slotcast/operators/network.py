@@ -1,68 +1,43 @@
 """Lines that are disrupted together: overlap between neighbours, and the clusters it links.
 
-Both functions take a timeline by ``feed``.
+Both functions take a timeline by ``feed``. Lines are neighbours if one feed has listed both.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.slot_sets import SlotSet
 from slotcast.operators.components import smallest_connected
-from slotcast.operators.joins import TILE_ROWS, broadcast_if_small, tiled_join
+from slotcast.operators.joins import broadcast_if_small, tiled_join
 from slotcast.operators.timelines import BLOCK_KEY, OWN
 from slotcast.scratch import checkpointed
 
 LINK_OVERLAP = Fraction(2, 5)
 
 
-def co_disruption(timeline: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The pairs of lines that share a feed and a disrupted slot, with the overlap of such slots.
-
-    Lines meet only within a feed and a block in which both were disrupted, and only pairs with a
-    common slot leave the join. Both joins are tiled, for a line that very many feeds list and for
-    a feed that lists very many lines.
-    """
-    disrupted = (
-        timeline.where(OWN.disrupted.any())
-        .groupBy(BLOCK_KEY)
-        .agg(F.bit_or("disrupted").alias("slots"))
-    )
-    listings = timeline.select("feed", "line_id").distinct()
-    members = checkpointed(tiled_join(listings, disrupted, ["line_id"], tile_rows))
-    first, second = (
-        members.withColumnsRenamed({"line_id": f"line_{side}", "slots": f"slots_{side}"})
-        for side in "ab"
-    )
-    common = (SlotSet("slots_a") & SlotSet("slots_b")).size()
-    pairs = (
-        tiled_join(first, second, ["feed", "block"], tile_rows)
-        .where((F.col("line_a") < F.col("line_b")) & (common > 0))
-        .select("line_a", "line_b", "block", common.alias("common"))
-        .distinct()
-        .groupBy("line_a", "line_b")
-        .agg(F.sum("common").alias("both_slots"))
-    )
-
-    totals = disrupted.groupBy("line_id").agg(SlotSet("slots").total())
-    either = F.col("total_a") + F.col("total_b") - F.col("both_slots")
-    return (
-        pairs.join(totals.toDF("line_a", "total_a"), "line_a")
-        .join(totals.toDF("line_b", "total_b"), "line_b")
-        .select(
-            *pairs.columns,
-            either.alias("either_slots"),
-            (F.col("both_slots") / either).alias("overlap"),
-        )
-    )
+def co_disruption(timeline: DataFrame) -> DataFrame:
+    """The neighbours that share a disrupted slot, with the overlap of their disrupted slots."""
+    return _overlaps(_listings(timeline), _disrupted_blocks(timeline))
 
 
 def clusters(timeline: DataFrame, min_overlap: Fraction = LINK_OVERLAP) -> DataFrame:
-    """Each line's cluster: all lines reachable over pairs that overlap by ``min_overlap``."""
+    """Each line's cluster: all lines reachable over neighbours that overlap by ``min_overlap``.
+
+    Lines of a feed with the very same disrupted slots are linked through the first of them, which
+    alone is compared with the others. A feed-wide outage thus costs one link per line.
+    """
+    disrupted = _disrupted_blocks(timeline)
+    twins = _with_first_twin(_listings(timeline), disrupted)
+    firsts = twins.where("line_id = first_twin").drop("first_twin")
     both, either = F.col("both_slots"), F.col("either_slots")
-    linked = both * min_overlap.denominator >= either * min_overlap.numerator
-    links = co_disruption(timeline).where(linked).select("line_a", "line_b")
+    links = (
+        _overlaps(firsts, disrupted)
+        .where(both * min_overlap.denominator >= either * min_overlap.numerator)
+        .select("line_a", "line_b")
+        .union(twins.select("line_id", "first_twin"))
+    )
     followers = smallest_connected(links).toDF("line_id", "leader")
     sizes = followers.groupBy(F.col("leader").alias("cluster_id")).count()
     return (
@@ -73,3 +48,54 @@ def clusters(timeline: DataFrame, min_overlap: Fraction = LINK_OVERLAP) -> DataF
         .join(broadcast_if_small(sizes), "cluster_id", "left")
         .select("line_id", "cluster_id", (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size"))
     )
+
+
+def _listings(timeline: DataFrame) -> DataFrame:
+    return timeline.select("feed", "line_id").distinct()
+
+
+def _disrupted_blocks(timeline: DataFrame) -> DataFrame:
+    """Each line's blocks with the ``slots`` in which any feed saw it disrupted, and its ``total``.
+
+    The total travels with the blocks, since joining it to pairs would meet the busiest line again.
+    """
+    return (
+        timeline.where(OWN.disrupted.any())
+        .groupBy(BLOCK_KEY)
+        .agg(F.bit_or("disrupted").alias("slots"))
+        .withColumn("total", F.sum(SlotSet("slots").size()).over(Window.partitionBy("line_id")))
+    )
+
+
+def _with_first_twin(listings: DataFrame, disrupted: DataFrame) -> DataFrame:
+    """The listings of disrupted lines, each with its feed's first line of the same pattern."""
+    blocks = F.sort_array(F.collect_list(F.struct("block", "slots")))
+    patterns = disrupted.groupBy("line_id").agg(F.sha2(F.to_json(blocks), 256).alias("pattern"))
+    members = listings.join(patterns, "line_id")
+    firsts = members.groupBy("feed", "pattern").agg(F.min("line_id").alias("first_twin"))
+    return checkpointed(members.join(firsts, ["feed", "pattern"]).drop("pattern"))
+
+
+def _overlaps(listings: DataFrame, disrupted: DataFrame) -> DataFrame:
+    """Lines meet only within a feed and a block in which both were disrupted, and only pairs with a
+    common slot leave the join. Both joins are tiled, for a line that very many feeds list and for
+    a feed that lists very many lines.
+    """
+    members = checkpointed(tiled_join(listings, disrupted, ["line_id"]))
+    first, second = (
+        members.withColumnsRenamed(
+            {"line_id": f"line_{side}", "slots": f"slots_{side}", "total": f"total_{side}"}
+        )
+        for side in "ab"
+    )
+    common, both = SlotSet("slots_a") & SlotSet("slots_b"), F.sum("common")
+    either = F.max(F.col("total_a") + F.col("total_b")) - both
+    return (
+        tiled_join(first, second, ["feed", "block"])
+        .where((F.col("line_a") < F.col("line_b")) & common.any())
+        .select("line_a", "line_b", "total_a", "total_b", "block", common.size().alias("common"))
+        .distinct()
+        .groupBy("line_a", "line_b")
+        .agg(both.alias("both_slots"), either.alias("either_slots"))
+        .withColumn("overlap", F.col("both_slots") / F.col("either_slots"))
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from slotcast import defaults
 from slotcast.functions.levels import LEVELS
 from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet, location, slot_start
+from slotcast.session import shuffle_partitions
 
 BLOCK_KEY = ["line_id", "block"]
 
@@ -171,7 +172,7 @@ def as_they_are(blocks: DataFrame) -> DataFrame:
 
 def by_line(blocks: DataFrame) -> DataFrame:
     """Partition blocks by line, so that work on a line's unpacked slots needs no shuffle."""
-    return blocks.repartition(_partitions(blocks), "line_id")
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), "line_id")
 
 
 def by_time(blocks: DataFrame) -> DataFrame:
@@ -179,7 +180,8 @@ def by_time(blocks: DataFrame) -> DataFrame:
     are unpacked: a quiet day stays in one task, and a busy one is split over many.
     """
     order = ("block", "line_id")
-    return blocks.repartitionByRange(_partitions(blocks), *order).sortWithinPartitions(*order)
+    ranges = blocks.repartitionByRange(shuffle_partitions(blocks.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def unpack(blocks: DataFrame, slots: SlotSet, slot: timedelta = defaults.SLOT) -> DataFrame:
@@ -205,8 +207,3 @@ def with_level_at(
 def _union(sets: str, name: str) -> Column:
     # Masks that cannot be null spare the generated code a check at each of their many uses.
     return F.expr(f"coalesce(bit_or({sets}), 0L) AS {name}")
-
-
-def _partitions(blocks: DataFrame) -> int:
-    # Left to itself, adaptive execution would size the partitions for the packed rows.
-    return int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -49,6 +49,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of partitions, for shuffles whose rows will multiply afterwards.
+
+    Naming it keeps adaptive execution from merging partitions by the size of what they hold now.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]], width: int = 4) -> list[T]:
     """Run independent steps at once, so that one fills the cores another leaves idle."""
     inherit = inheritable_thread_target(spark)

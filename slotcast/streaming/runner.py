@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from slotcast.session import PARQUET_SETTINGS, configured, side_by_side
 from slotcast.sources.datasets import FILES_PER_BATCH
+from slotcast.sources.files import Folder
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> list[StreamingQueryProgress]:
@@ -34,6 +35,7 @@ class AppendTable:
         self.root = root
         self._spark = spark
         self._schema = schema
+        Folder(spark, root).create("data")
 
     def load(self, rows: DataFrame) -> list[StreamingQueryProgress]:
         """Append the rows of the stream that earlier runs have not stored."""

@@ -110,6 +110,16 @@ def test_the_command_line_takes_polls_all_the_way_to_a_snapshot(spark, awkward_d
     assert filled.count() > history.count() and history.exceptAll(filled).isEmpty()
 
 
+def test_stored_tables_can_be_queried_in_sql(spark, tmp_path, capsys):
+    statement = "SELECT concat('rows: ', count(*)) FROM gold_line_features, silver_line_status"
+    land(Lakehouse(spark, str(tmp_path)).landing, as_files([poll(TEN, line("a", status(9)))]))
+    cli.main(["sql", str(tmp_path), statement])
+    assert "rows: 0" in capsys.readouterr().out
+    cli.main(["refresh", str(tmp_path), "--full"])
+    cli.main(["sql", str(tmp_path), statement])
+    assert "rows: 1" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_lists_and_runs_queries(awkward_dir, tmp_path, capsys):
     cli.main(["queries"])
