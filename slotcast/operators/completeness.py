@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.operators.joins import tiled_join
 from slotcast.operators.timelines import BLOCK_KEY, OWN, Masks, combine, pack, prefixed
 from slotcast.scratch import checkpointed
 
@@ -19,7 +18,7 @@ def feed_disagreement(feed_timeline: DataFrame) -> DataFrame:
     everyone = Masks.named("all_")
     united = prefixed(combine(feed_timeline.drop("feed")), "all_")
     return (
-        tiled_join(feed_timeline, united, BLOCK_KEY)
+        feed_timeline.join(united, BLOCK_KEY)
         .groupBy("feed")
         .agg(
             OWN.levelled.total().alias("slots"),

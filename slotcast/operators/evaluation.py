@@ -54,12 +54,8 @@ def score_quality(
 
 def ranking_by_version(judged: DataFrame) -> DataFrame:
     """ROC-AUC and average precision per model version, and over all under a null version."""
-    counts = (
-        score_counts(judged, ["model_version"], "actual_disrupted")
-        .withColumn("model_version", F.explode(F.array("model_version", F.lit(None))))
-        .groupBy("model_version", "disruption_prob")
-        .agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
-    )
+    twice = judged.withColumn("model_version", F.explode(F.array("model_version", F.lit(None))))
+    counts = score_counts(twice, ["model_version"], "actual_disrupted")
     quality = score_quality(counts, ["model_version"])
     return quality.select("model_version", "judged", "positives", "roc_auc", "pr_auc")
 

@@ -10,6 +10,7 @@ from slotcast import defaults
 from slotcast.functions.clock import DAY, floor_to, parse_instant
 from slotcast.functions.levels import PLANNED_CATEGORY, STANDARD_RULE, LabelRule
 from slotcast.operators.quality import STATUS_RULES, enforce
+from slotcast.scratch import measured
 
 # Each column of a status, and where the feeds put it.
 FEED_FIELDS = {
@@ -22,10 +23,15 @@ FEED_FIELDS = {
     "disruption_category": "status.disruption.category",
 }
 
+# 64 MB as a broadcast table.
+MAX_WINNING_TIMES = 4_000_000
+
+_HEADLINE = ("line_name", "status_severity", "status_description", "reason")
+
 
 def with_poll_time(polls: DataFrame) -> DataFrame:
     """Turn the ``ingested_at`` text of raw polls into an instant, null if unreadable."""
-    return polls.withColumn("ingested_at", parse_instant(F.col("ingested_at")))
+    return polls.withColumn("ingested_at", parse_instant("ingested_at"))
 
 
 def timed_polls(polls: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -35,7 +41,7 @@ def timed_polls(polls: DataFrame, since: datetime | None = None) -> DataFrame:
         # No offset reaches a day, so the scan can reject older polls by their text alone.
         polls = polls.where(time >= (since.astimezone(UTC) - DAY).date().isoformat())
     # Filters are not pushed below a generator, which keeps each of them from parsing anew.
-    parsed = polls.withColumn("ingested_at", F.explode(F.array(parse_instant(time))))
+    parsed = polls.withColumn("ingested_at", F.explode(F.array(parse_instant("ingested_at"))))
     return parsed.where(time.isNotNull() if since is None else time >= since)
 
 
@@ -80,19 +86,24 @@ def headline_statuses(polls: DataFrame) -> DataFrame:
     """Each line's first listed status in the latest of the timed polls that gives it one.
 
     Ties go to the greatest ``poll_id`` and then to the earliest place in the payload. Each task
-    passes on one candidate per line, however often the line is listed.
+    passes on one candidate per line, however often the line is listed. That takes a sort, so a
+    cheaper first pass finds the poll times that can win, unless they are too many to broadcast.
     """
-    entries = polls.select("ingested_at", "poll_id", F.posexplode("payload").alias("place", "line"))
-    shown = ["line_name", "status_severity", "status_description", "reason"]
-    candidates = entries.withColumn("status", F.get("line.lineStatuses", 0)).withColumns(
-        {name: F.col(FEED_FIELDS[name]) for name in ["line_id", *shown]}
-    )
+    tick = F.unix_micros("ingested_at")
+    latest = _first_statuses(polls).groupBy("line_id").agg(F.max(tick).alias("tick"))
+    ticks, count = measured(latest.select("tick").distinct())
+    if count <= MAX_WINNING_TIMES:
+        polls = polls.join(F.broadcast(ticks), tick == F.col("tick"), "left_semi")
     latest_first = Window.partitionBy("line_id").orderBy(
         F.desc("ingested_at"), F.desc("poll_id"), "place"
     )
-    return (
-        enforce(candidates, STATUS_RULES)
-        .withColumn("recency", F.row_number().over(latest_first))
-        .where(F.col("recency") == 1)
-        .select("line_id", "ingested_at", *shown)
+    ranked = _first_statuses(polls).withColumn("recency", F.row_number().over(latest_first))
+    return ranked.where(F.col("recency") == 1).select("line_id", "ingested_at", *_HEADLINE)
+
+
+def _first_statuses(polls: DataFrame) -> DataFrame:
+    entries = polls.select("ingested_at", "poll_id", F.posexplode("payload").alias("place", "line"))
+    firsts = entries.withColumn("status", F.get("line.lineStatuses", 0)).withColumns(
+        {name: F.col(FEED_FIELDS[name]) for name in ("line_id", *_HEADLINE)}
     )
+    return enforce(firsts, STATUS_RULES)

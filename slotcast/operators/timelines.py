@@ -1,11 +1,11 @@
-"""Timelines: the compact form in which statuses cross a shuffle or rest between runs.
+"""Timelines: the compact form in which slots are joined, windowed and kept between runs.
 
 A timeline has one row per line and block of 48 slots, with a set of slots for each field of
-``Masks``. Sets combine by union, so order, repeats and lateness don't matter, and each task reduces
-its statuses before anything is shuffled. That is also what removes skew: a line that a third of all
-polls list leaves a task as two rows a day, like any other line.
+``Masks``. Sets combine by union, so order, repeats and lateness don't matter, and each task merges
+what it has of a line before anything is shuffled. That is what removes skew: a line that a third of
+all polls list leaves a task as two rows a day at most, like any other line.
 
-Joins and windows work on blocks too. Slots become rows of their own last, in ``unpack``.
+Every later step works on blocks. Slots become rows of their own last, in ``unpack``.
 """
 
 import operator
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from slotcast import defaults
 from slotcast.functions.levels import LEVELS
 from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet, location, slot_start
-from slotcast.session import shuffle_partitions
+from slotcast.scratch import checkpointed
+from slotcast.session import configured, shuffle_partitions
 
 BLOCK_KEY = ["line_id", "block"]
 
@@ -87,6 +88,7 @@ class Masks(NamedTuple):
         )
 
 
+# The masks of a timeline row under their own column names.
 OWN = Masks.named()
 
 
@@ -175,13 +177,23 @@ def by_line(blocks: DataFrame) -> DataFrame:
     return blocks.repartition(shuffle_partitions(blocks.sparkSession), "line_id")
 
 
+def kept_by_line(blocks: DataFrame) -> DataFrame:
+    """Checkpoint blocks ``by_line``, for slots that are read several times: unpacking them again is
+    cheaper than storing them.
+    """
+    # An adaptive plan would not tell the checkpoint how it is partitioned.
+    with configured(blocks.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(by_line(blocks))
+
+
 def by_time(blocks: DataFrame) -> DataFrame:
     """Partition blocks into equal ranges of time, so that their slots can be stored by day as they
     are unpacked: a quiet day stays in one task, and a busy one is split over many.
     """
     order = ("block", "line_id")
-    ranges = blocks.repartitionByRange(shuffle_partitions(blocks.sparkSession), *order)
-    return ranges.sortWithinPartitions(*order)
+    partitions = shuffle_partitions(blocks.sparkSession)
+    # Finding the bounds of the ranges reads the blocks a first time.
+    return checkpointed(blocks).repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
 def unpack(blocks: DataFrame, slots: SlotSet, slot: timedelta = defaults.SLOT) -> DataFrame:

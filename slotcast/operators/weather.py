@@ -19,13 +19,14 @@ MEASURES = {
     "weather_code": "weather_code",
 }
 
+_READING = ("observed_at", *MEASURES)
+
 
 def polled_readings(polls: DataFrame, poll_key: Column | None = None) -> DataFrame:
     """The reading of each poll, ranked by ``ingested_at`` and then ``poll_key`` or ``poll_id``."""
-    current = F.col("payload.current")
     return polls.select(
-        parse_utc(current["time"]).alias("observed_at"),
-        *[current[field].alias(name) for name, field in MEASURES.items()],
+        parse_utc("payload.current.time").alias("observed_at"),
+        *[F.col(f"payload.current.{field}").alias(name) for name, field in MEASURES.items()],
         "ingested_at",
         (F.col("poll_id") if poll_key is None else poll_key).alias("poll_key"),
     )
@@ -52,39 +53,39 @@ def combine_readings(left: DataFrame, right: DataFrame) -> DataFrame:
     return first_readings(left.unionByName(right))
 
 
-def with_weather(
-    slots: DataFrame, readings: DataFrame, slot: timedelta = defaults.SLOT
-) -> DataFrame:
-    """Add ``observed_at`` and the measures of the reading taken exactly at each slot's start."""
+def exact_weather(readings: DataFrame, slot: timedelta = defaults.SLOT) -> DataFrame:
+    """For ``with_weather``: the reading taken exactly at each slot's start."""
     by_slot = readings.withColumn("time_bucket", floor_to("observed_at", slot))
-    return _attach(slots, by_slot.where("time_bucket = observed_at"))
+    return _sized(by_slot.where("time_bucket = observed_at"))
 
 
-def with_recent_weather(
-    slots: DataFrame,
-    readings: DataFrame,
-    max_age: timedelta = HOUR,
-    slot: timedelta = defaults.SLOT,
+def recent_weather(
+    readings: DataFrame, max_age: timedelta = HOUR, slot: timedelta = defaults.SLOT
 ) -> DataFrame:
-    """Add the latest reading taken from ``max_age`` before each slot's start through that start.
+    """For ``with_weather``: the latest reading of the ``max_age`` through each slot's start.
 
     The choice is made once per slot time on the side of the readings, each of which can serve only
     a few slots. That leaves an equality join for the many lines.
     """
     first_served = ceil_to("observed_at", slot)
     served = [shifted(first_served, step * slot) for step in range(max_age // slot + 1)]
-    by_slot = (
+    return _sized(
         readings.withColumn("time_bucket", F.explode(F.array(served)))
         .where(F.col("time_bucket") <= shifted("observed_at", max_age))
         .groupBy("time_bucket")
-        .agg(F.max(F.struct("observed_at", *MEASURES)).alias("latest"))
+        .agg(F.max(F.struct(*_READING)).alias("latest"))
         .select("time_bucket", "latest.*")
     )
-    return _attach(slots, by_slot)
 
 
-def _attach(slots: DataFrame, by_slot: DataFrame) -> DataFrame:
-    """Join one reading per slot time. At 2 MB a year, decades of them pass the size check."""
-    added = ["observed_at", *MEASURES]
-    weather = broadcast_if_small(by_slot.select("time_bucket", *added))
-    return slots.join(weather, "time_bucket", "left").select(*slots.columns, *added)
+def with_weather(slots: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``observed_at`` and the measures that ``weather`` holds for each slot, or nulls."""
+    same_slot = F.unix_seconds("time_bucket") == F.col("tick")
+    return slots.join(weather, same_slot, "left").drop("tick")
+
+
+def _sized(by_slot: DataFrame) -> DataFrame:
+    """One reading per slot takes 2 MB a year, so decades of them pass the check for a broadcast."""
+    # Spark looks up whole numbers about five times faster than timestamps.
+    tick = F.unix_seconds("time_bucket").alias("tick")
+    return broadcast_if_small(by_slot.select(tick, *_READING))

@@ -107,7 +107,7 @@ def hourly_forecast_run(
         run_hourly(lake, time)
     published = read_snapshot(spark, lake.snapshot_folder).select(
         F.col("id").alias("line_id"),
-        parse_instant(F.col("predicted_for")).alias("predicted_for"),
+        parse_instant("predicted_for").alias("predicted_for"),
         "position",
     )
     forecasts = lake.history.table.read()

@@ -15,8 +15,9 @@ from slotcast.ml.severity import forecast_levels
 from slotcast.operators.features import slot_targets
 from slotcast.operators.promotion import audit_served_versions, replay_gate
 from slotcast.operators.slots import SLOT_KEY
+from slotcast.operators.timelines import kept_by_line
 from slotcast.plans.inputs import AS_OF, Inputs
-from slotcast.scratch import checkpointed, new_folder
+from slotcast.scratch import new_folder
 from slotcast.sources.schemas import SLOT_DETAILS
 from slotcast.streaming.line_views import keep_forecasts
 
@@ -146,8 +147,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Features are read several times, and unpacking stored blocks is cheaper than storing slots.
-    return Inputs(spark, data_dir).features(arrange=checkpointed)
+    return Inputs(spark, data_dir).features(arrange=kept_by_line)
 
 
 def _new_registry(spark: SparkSession) -> ModelRegistry:

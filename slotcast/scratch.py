@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a session on one machine may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if folder is None and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="slotcast-"))
     return context.getCheckpointDir()

@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The default, INT96, is slow and has no statistics, so time filters could not skip row groups.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # The default, INT96, is slow and has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes no more days than this need not first sort, and so spill, all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 SETTINGS = {
     **PARQUET_SETTINGS,

@@ -17,7 +17,7 @@ from slotcast.operators.features import newest_history, slot_targets
 from slotcast.operators.forecasts import as_forecasts
 from slotcast.operators.reliability import level_changes
 from slotcast.operators.slots import LINE_DETAILS, combine_activity, slot_activity, slot_levels
-from slotcast.operators.weather import with_weather
+from slotcast.operators.weather import exact_weather, with_weather
 from slotcast.sources import schemas
 from slotcast.sources.versioned import VersionedTable, day_of
 from slotcast.streaming.incremental import (
@@ -55,7 +55,7 @@ def keep_slots_with_weather(
 
     def build(days: Days) -> DataFrame:
         slots = slot_levels(timeline.table.read(days), timelines.by_time)
-        paired = with_weather(slots, weather.table.read(days))
+        paired = with_weather(slots, exact_weather(weather.table.read(days)))
         return paired.withColumn("has_weather", F.isnotnull("observed_at"))
 
     follow(

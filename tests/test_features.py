@@ -11,7 +11,7 @@ from slotcast.operators.features import latest_rows, line_features, slot_targets
 from slotcast.operators.slots import LINE_DETAILS, slot_levels
 from slotcast.operators.statuses import timed_polls, valid_statuses, with_poll_time
 from slotcast.operators.timelines import combine, pack
-from slotcast.operators.weather import first_readings, polled_readings, with_recent_weather
+from slotcast.operators.weather import first_readings, polled_readings, recent_weather, with_weather
 from tests.builders import (
     HOUR,
     SEVERITY,
@@ -150,7 +150,7 @@ def test_weather_joins_exactly_or_from_the_last_hour(spark):
     ]
     polls = [poll(TEN + step * SLOT, line("a", status(10))) for step in range(-1, 7)]
     exact = features(spark, polls, weather)
-    recent = with_recent_weather(exact.select("time_bucket"), readings(spark, weather))
+    recent = with_weather(exact.select("time_bucket"), recent_weather(readings(spark, weather)))
 
     def temperatures(slots):
         return [temp for _, temp in rows(slots, "time_bucket", "temp_c")]

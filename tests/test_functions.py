@@ -25,18 +25,25 @@ def apply(spark):
 
 def test_poll_times_are_read_with_their_offset(apply):
     texts = ["2026-10-25T01:30:00+01:00", "2026-10-25T00:30:00Z", "2026-10-24T20:30:00.000-04:00"]
-    parsed = apply(clock.parse_instant(F.col(X)), "string", texts)
-    assert parsed == [datetime(2026, 10, 25, 0, 30)] * 3
+    texts += ["2026-10-25T06:00:00+0530", "2026-10-25 02:30:00+02"]
+    parsed = apply(clock.parse_instant(X), "string", texts)
+    assert parsed == [datetime(2026, 10, 25, 0, 30)] * 5
 
 
 @pytest.mark.parametrize("parse", [clock.parse_instant, clock.parse_utc])
 def test_unreadable_times_become_null(apply, parse):
     junk = [None, "", "now", "2026", "10:15", "2026-02-30T10:15", "2026-13-41T27:61:00+00:00"]
-    assert apply(parse(F.col(X)), "string", junk) == [None] * len(junk)
+    assert apply(parse(X), "string", junk) == [None] * len(junk)
+
+
+def test_a_time_is_never_read_in_a_zone_that_it_does_not_mean(apply):
+    assert apply(clock.parse_instant(X), "string", ["2026-10-25T10:15:00.123456"]) == [None]
+    zoned = ["2026-10-25T10:15+01:00", "2026-10-25T10:15:00-04:00", "2026-10-25T10:15:00 CET"]
+    assert apply(clock.parse_utc(X), "string", zoned) == [None] * 3
 
 
 def test_observation_times_are_read_as_utc(apply):
-    parsed = apply(clock.parse_utc(F.col(X)), "string", ["2026-10-04T02:15", "2026-10-04T02:15:09"])
+    parsed = apply(clock.parse_utc(X), "string", ["2026-10-04T02:15", "2026-10-04T02:15:09"])
     assert parsed == [datetime(2026, 10, 4, 2, 15), datetime(2026, 10, 4, 2, 15, 9)]
 
 

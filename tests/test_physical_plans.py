@@ -7,9 +7,10 @@ import pytest
 
 from slotcast.ml.dataset import labelled
 from slotcast.ml.encoding import INPUTS, RateEncoder
+from slotcast.operators.timelines import kept_by_line
 from slotcast.plans import accuracy, layers, lines, serving
 from slotcast.plans.inputs import Inputs
-from slotcast.scratch import checkpointed, new_folder, shared_folder
+from slotcast.scratch import new_folder, shared_folder
 from slotcast.session import configured
 from tests.compare import physical_plan, rows
 
@@ -34,8 +35,15 @@ def test_slots_are_not_shuffled_once_unpacked(spark, awkward_dir, query):
     assert "partial_bit_or" in before
 
 
+def test_a_table_of_lines_too_large_to_broadcast_is_joined_in_place(spark, awkward_dir):
+    features = Inputs(spark, awkward_dir).features(arrange=kept_by_line)
+    codes = spark.createDataFrame([("hub", 0.5)], "line_id string, code double").hint("merge")
+    plan = physical_plan(features.join(codes, "line_id", "left"))
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_widest_generated_method_is_small_enough_for_the_jit_compiler(spark, awkward_dir):
-    train = labelled(Inputs(spark, awkward_dir).features(arrange=checkpointed))
+    train = labelled(Inputs(spark, awkward_dir).features(arrange=kept_by_line))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         examples = RateEncoder.fit(train).encode(train).groupBy(*INPUTS.values()).count()
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(examples, "codegen"))

@@ -10,9 +10,9 @@ from slotcast.ml.classifier import BoostingParams, DisruptionModel
 from slotcast.ml.dataset import split_by_time
 from slotcast.operators.slots import LINE_DETAILS
 from slotcast.operators.statuses import timed_polls, valid_statuses, with_poll_time
+from slotcast.operators.timelines import kept_by_line
 from slotcast.plans import layers_sql, live, live_sql
 from slotcast.plans.inputs import Inputs
-from slotcast.scratch import checkpointed
 from slotcast.sources.schemas import SLOT_DETAILS
 from slotcast.sources.versioned import CommitLog
 from slotcast.streaming import line_views
@@ -85,7 +85,7 @@ def test_each_observation_is_written_once_and_never_changes(spark, tmp_path):
 
 
 def test_streamed_forecasts_end_equal_to_scoring_the_final_features(spark, awkward_dir, tmp_path):
-    features = Inputs(spark, awkward_dir).features(arrange=checkpointed)
+    features = Inputs(spark, awkward_dir).features(arrange=kept_by_line)
     split = split_by_time(features)
     model = DisruptionModel.fit(split.train, BoostingParams(max_trees=2, min_leaf_rows=2))
     for data_dir in deliveries(tmp_path / "tables", waves=3):
