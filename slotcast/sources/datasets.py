@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.sources import schemas
 from slotcast.sources.files import Folder
 
-# A backlog is worked off in micro-batches of this many files, so that a stop loses one at most.
-FILES_PER_BATCH = 20_000
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches, so that a stop loses one of them at most.
+    "maxFilesPerTrigger": "20000",
+    # By default a file stream skips files a week older than the newest, as restored ones are.
+    "maxFileAge": "36500d",
+}
 
 _POLL = "poll_id bigint, ingested_at string, source string, landed_at timestamp"
 
@@ -74,5 +78,4 @@ class Datasets:
         if Folder(self.spark, self.data_dir).is_file(file_name):
             # A file stream takes a folder or a glob, but not the plain path of one file.
             path = f"{self.data_dir}/{{{file_name}}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-        return reader.schema(schema).parquet(path)
+        return self.spark.readStream.options(**FILE_STREAM_OPTIONS).schema(schema).parquet(path)

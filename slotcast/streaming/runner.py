@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from slotcast.session import PARQUET_SETTINGS, configured, side_by_side
-from slotcast.sources.datasets import FILES_PER_BATCH
+from slotcast.sources.datasets import FILE_STREAM_OPTIONS
 from slotcast.sources.files import Folder
 
 
@@ -49,7 +49,7 @@ class AppendTable:
 
     def stream(self) -> DataFrame:
         """The committed rows as a stream, for the next layer to follow."""
-        reader = self._spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        reader = self._spark.readStream.options(**FILE_STREAM_OPTIONS)
         return reader.schema(self._schema).parquet(f"{self.root}/data")
 
 
