@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast.scratch import checkpointed, measured
+from slotcast.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -71,9 +72,10 @@ def _accumulate(
             | {f"{name}_overall": aggregate(value).over(group) for name, value in values.items()}
         )
 
+    ranges = max(math.ceil(count / ROWS_PER_RANGE), shuffle_partitions(rows.sparkSession))
     # Range bounds are sampled, so the ranges are pinned before they are read twice.
     ranged = checkpointed(
-        rows.repartitionByRange(math.ceil(count / ROWS_PER_RANGE), *within, *order).withColumns(
+        rows.repartitionByRange(ranges, *within, *order).withColumns(
             {"_group": F.struct(F.lit(0), *within), "_range": F.spark_partition_id()}
         )
     )

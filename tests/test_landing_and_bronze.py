@@ -5,7 +5,7 @@ import os
 from itertools import count
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from slotcast.plans import ingestion, ingestion_sql
@@ -172,6 +172,16 @@ def test_values_of_clashing_forms_get_columns_side_by_side(spark, tmp_path):
     ]
 
 
+def test_too_many_fields_stop_the_load_without_losing_files(spark, tmp_path, monkeypatch):
+    land(tmp_path, {"weather/1.json": json.dumps({f"id{n}": n for n in range(4)})})
+    bronze = EvolvingBronze(spark, str(tmp_path / "raw"), WEATHER)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="too many"):
+        patch.setattr("slotcast.streaming.evolution.MAX_FIELDS", 3)
+        bronze.ingest(str(tmp_path))
+    bronze.ingest(str(tmp_path))
+    assert rows(bronze.table.read().select("record.*")) == [(0, 1, 2, 3)]
+
+
 @pytest.mark.parametrize("tables", ["larger_sample_dir", "awkward_dir", "empty_dir"])
 def test_evolved_tables_hold_each_field_for_every_file_that_has_it(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
