@@ -40,7 +40,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """A sample with enough rows to judge sketches and models by."""
+    """A sample with enough rows to measure the errors of sketches and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
