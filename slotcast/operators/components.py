@@ -8,42 +8,44 @@ are only ever reduced to their minimum, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.scratch import staged
+from slotcast.operators.joins import BROADCAST_BYTES, join_summary
+from slotcast.scratch import measured, staged
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, max_broadcast: int = BROADCAST_BYTES) -> DataFrame:
     """For two columns of linked nodes, pair each ``node`` with the ``smallest`` of its component.
 
-    The smallest node itself gets no row.
+    The smallest node itself gets no row. The edges of a hub never meet in one task: what is known
+    of the nodes is broadcast up to ``max_broadcast`` bytes, and beyond that joined with salt.
     """
     oriented = links.select(
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
-    edges = staged(oriented.where(F.col("high") != F.col("low")))
-    while not _only_stars(edges):
-        edges = staged(_small_star(_large_star(edges)))
-    return edges.toDF("node", "smallest")
+    edges = staged(oriented.where(F.col("high") != F.col("low")).distinct())
+    # In a star, a node that has a smaller neighbour has no other.
+    is_inner = (F.col("lowest") < F.col("node")) & (F.col("count") > 1)
+    while True:
+        nodes, inner_nodes = measured(_nodes(edges), is_inner.cast("int"))
+        if not inner_nodes:
+            return edges.toDF("node", "smallest")
+        edges = staged(_small_star(_large_star(edges, nodes, max_broadcast), max_broadcast))
 
 
-def _lowest_neighbours(edges: DataFrame, as_name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(as_name)).agg(F.min("low").alias("lowest"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``count`` of its edges and the ``lowest`` node on any of them."""
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    return ends.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("count"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, max_broadcast: int) -> DataFrame:
     """Link the greater neighbours of each node to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    joined = join_summary(edges, nodes.withColumnRenamed("node", "low"), ["low"], max_broadcast)
+    return joined.select("high", F.col("lowest").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, max_broadcast: int) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    nodes = edges.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("count"))
+    joined = join_summary(edges, nodes, ["high"], max_broadcast)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("inner"))
-    return nodes.where(F.col("inner")).isEmpty()

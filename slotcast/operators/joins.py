@@ -2,28 +2,63 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from slotcast.scratch import measured
 from slotcast.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+SALT_ROWS = 100_000
 TILE_ROWS = 256
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat join side, and mark it for broadcast if it measures ``max_bytes`` at most.
+    """Compute a join side, and mark it for broadcast if it measures ``max_bytes`` at most.
 
     Spark sizes an aggregate by its input, so it would shuffle the large side of a join before
     finding out that the other is tiny. A side over the limit takes a sort-merge join.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    fixed_bytes = 8 * (len(rows.columns) + 1)
-    rows, size = measured(rows, F.expr(" + ".join([f"{fixed_bytes}L", *texts])))
+    rows, size = measured(rows, _row_bytes(rows))
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    max_bytes: int = BROADCAST_BYTES,
+    salt_rows: int = SALT_ROWS,
+) -> DataFrame:
+    """An inner join to a summary of the same rows, which has one row per key with its ``count``.
+
+    Adaptive execution does not split a hot key when one side is an aggregate. So a summary is
+    broadcast if it measures ``max_bytes`` at most, and otherwise joined with salt.
+    """
+    summary, size = measured(summary, _row_bytes(summary))
+    if size <= max_bytes:
+        return rows.join(F.broadcast(summary), list(keys))
+    return salted_join(rows, summary, keys, salt_rows)
+
+
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_rows: int = SALT_ROWS
+) -> DataFrame:
+    """Like ``join_summary``, always by shuffle, for a summary that is stored already.
+
+    The rows of a key are hashed into parts of about ``salt_rows``, and each part meets its own copy
+    of the key's summary.
+    """
+    keys = list(keys)
+    salts = F.ceil(F.col("count") / salt_rows)
+    crowded = broadcast_if_small(summary.where(salts > 1).select(*keys, salts.alias("_salt")))
+    own_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_salt"), F.lit(0))
+    salted = rows.join(crowded, keys, "left").withColumn("_salt", own_salt)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -68,3 +103,24 @@ def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     return paired.where(~values.eqNullSafe(F.col("_before"))).select(
         *after.columns, change.alias("change")
     )
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), _word())
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """No less than a value takes in Spark's row format."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, _word(), lambda n, item: n + _bytes(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), _word())
+    else:
+        return _word()
+    return F.coalesce(content + 2 * _word(), _word())
+
+
+def _word() -> Column:
+    return F.lit(8).cast("bigint")

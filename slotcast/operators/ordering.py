@@ -27,9 +27,7 @@ def running_totals(
 
     Sums restart in each group of ``within``. ``order`` must be unique in a group.
     """
-    return _accumulate(
-        rows, order, amounts, within, F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own
-    )
+    return _accumulate(rows, order, amounts, within, F.sum, _add)
 
 
 def running_maxima(rows: DataFrame, order: Order, values: Mapping[str, Column]) -> DataFrame:
@@ -37,9 +35,15 @@ def running_maxima(rows: DataFrame, order: Order, values: Mapping[str, Column])
     return _accumulate(rows, order, values, (), F.max, F.greatest)
 
 
-def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, counting from 1 along ``order``."""
-    return running_totals(rows, order, {"position": F.lit(1)}, within).drop("position_overall")
+def with_position(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), always_ranged: bool = False
+) -> DataFrame:
+    """Add ``position``, counting from 1 along ``order``.
+
+    With ``always_ranged`` even few rows are spread over ranges.
+    """
+    counted = _accumulate(rows, order, {"position": F.lit(1)}, within, F.sum, _add, always_ranged)
+    return counted.drop("position_overall")
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -63,9 +67,10 @@ def _accumulate(
     within: Sequence[str],
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
+    always_ranged: bool = False,
 ) -> DataFrame:
     rows, count = measured(rows)
-    if count <= ROWS_PER_RANGE:
+    if count <= ROWS_PER_RANGE and not always_ranged:
         group = Window.partitionBy(*within)
         return rows.withColumns(
             {name: aggregate(value).over(_so_far(group, order)) for name, value in values.items()}
@@ -102,5 +107,9 @@ def _accumulate(
     )
 
 
+def _add(before: Column, own: Column) -> Column:
+    return F.coalesce(before, F.lit(0)) + own
+
+
 def _so_far(group: WindowSpec, order: Order) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
