@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.alignment import aligned_places
 from slotcast.llm.batches import map_rows
-from slotcast.llm.corpus import lookup_side, stored, text_of
+from slotcast.llm.corpus import stored, text_of
 from slotcast.llm.html_lines import HEADINGS, Element, Line, read_lines
 from slotcast.operators.ordering import with_position
 from slotcast.scratch import checkpointed
@@ -54,9 +54,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             content = "\n".join(line.text for line in lines if not line.element.furniture)
             yield page, host, path, _text_hash(content), outline(lines)
 
+    def pack_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
+        # Pages are shuffled once, to meet their partners. Spark's own codec saves little on prose.
+        for *page, html in rows:
+            yield *page, zlib.compress(html.encode(), level=3)
+
     def difference_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for page_id, url, html, partners in rows:
-            lines = read_lines(html)
+        for page_id, url, packed_html, partners in rows:
+            lines = read_lines(zlib.decompress(packed_html).decode())
             kept, shared = main_lines(lines, partners or [])
             yield page_id, url, "\n".join(kept), len(lines), shared
 
@@ -64,7 +69,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     located = keyed.select("page", F.lower(host), path, "html").where(host != "")
     schema = "page bigint, host string, path string, content bigint, outline binary"
     outlines = stored(map_rows(located, outline_pages, schema).dropDuplicates(["page"]))
-    paired = keyed.join(lookup_side(stored(_partner_outlines(outlines))), "page", "left")
+    packed = map_rows(keyed, pack_pages, "page bigint, page_id bigint, url string, html binary")
+    paired = packed.join(stored(_partner_outlines(outlines)), "page", "left")
     schema = "page_id bigint, url string, text string, n_lines bigint, n_shared bigint"
     return map_rows(paired.drop("page"), difference_pages, schema)
 
