@@ -9,6 +9,7 @@ page that is alone on its host, and paragraphs of an article that other articles
 Only URLs and hashes of lines are sorted and paired, in ranges that split even the largest host.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
