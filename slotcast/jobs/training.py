@@ -42,7 +42,8 @@ def train(
     models = {CHALLENGER: DisruptionModel.fit(split.train, params)}
     if defend_champion and registry.champion() is not None:
         models[CHAMPION] = registry.load(registry.champion())
-    return _enter(registry, models[CHALLENGER], assess(models, split.test), split.cutoff, as_of)
+    quality = assess(models, split.test)
+    return _enter(registry, models[CHALLENGER], quality, split.cutoff, as_of, split.test_share)
 
 
 def hold_contest(
@@ -68,9 +69,16 @@ def hold_contest(
     quality = assess(models, split.test)
 
     baseline = quality[BASELINE]
-    sitting = registry.register(models[CHAMPION], quality[CHAMPION], baseline, split.cutoff, as_of)
-    registry.promote(sitting)
-    _enter(registry, models[CHALLENGER], quality, split.cutoff, as_of)
+    sitting = registry.register(
+        models[CHAMPION],
+        quality[CHAMPION],
+        baseline,
+        split.cutoff,
+        as_of,
+        promoted=True,
+        test_share=split.test_share,
+    )
+    _enter(registry, models[CHALLENGER], quality, split.cutoff, as_of, split.test_share)
     serving = CHAMPION if registry.champion() == sitting else CHALLENGER
 
     rows = [
@@ -117,13 +125,13 @@ def _enter(
     quality: dict,
     cutoff: datetime,
     as_of: datetime,
+    test_share: Fraction | None = None,
 ) -> int:
     """Register the challenger, and promote it if its F1 is above that of every other candidate."""
-    version = registry.register(model, quality[CHALLENGER], quality[BASELINE], cutoff, as_of)
     scores = {name: figures["f1"] for name, figures in quality.items()}
     promoted = all(scores[CHALLENGER] > f1 for name, f1 in scores.items() if name != CHALLENGER)
-    if promoted:
-        registry.promote(version)
+    own, baseline = quality[CHALLENGER], quality[BASELINE]
+    version = registry.register(model, own, baseline, cutoff, as_of, promoted, test_share)
     _log.info("Registered version %d; promoted: %s; test F1: %s", version, promoted, scores)
     return version
 

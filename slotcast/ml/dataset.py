@@ -42,11 +42,12 @@ class NotEnoughData(ValueError):
 
 @dataclass(frozen=True)
 class Split:
-    """Labelled rows divided at ``cutoff``, the first slot of the test period."""
+    """Labelled rows divided at ``cutoff``, the first of the ``test_share`` of the slots."""
 
     cutoff: datetime
     train: DataFrame
     test: DataFrame
+    test_share: Fraction
 
 
 def labelled(features: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def split_by_time(
     if cutoff is None:
         raise NotEnoughData("No slot has a known target yet, so there is nothing to train on.")
     slot = F.col("time_bucket")
-    return Split(cutoff, rows.where(slot < cutoff - embargo), rows.where(slot >= cutoff))
+    return Split(cutoff, rows.where(slot < cutoff - embargo), rows.where(slot >= cutoff), 1 - share)
 
 
 def profile(features: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ Neither suits a line id, whose values grow with the data, so categories are join
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from slotcast.ml.dataset import CATEGORICAL, FEATURES, LABEL, NUMERIC, side_of
 from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ordering import with_position
-from slotcast.scratch import checkpointed, measured
+from slotcast.operators.slots import SLOT_KEY
+from slotcast.scratch import checkpointed
 
 # The column that holds each feature as a number, and the one that holds them all for a learner.
 INPUTS = {name: f"_{name}" for name in FEATURES}
@@ -58,8 +58,7 @@ class RateEncoder:
     """Replaces each category by how much more often than usual it is disrupted, on a log scale.
 
     A threshold on that code divides categories much as a tree's own category split would, and a
-    category that training did not see gets 0. Codes are rounded to one decimal, so lines with like
-    records share their training examples; see ``distinct_examples``.
+    category that training did not see gets 0.
     """
 
     codes: dict[str, DataFrame]
@@ -74,7 +73,7 @@ class RateEncoder:
         )
         rows, positives = (total or 0 for total in counts.agg(F.sum("n"), F.sum("ones")).first())
         at_usual_rate = F.sum("ones") * (rows / max(positives, 1))
-        code = F.round(F.log((at_usual_rate + PRIOR_ROWS) / (F.sum("n") + PRIOR_ROWS)), 1)
+        code = F.log((at_usual_rate + PRIOR_ROWS) / (F.sum("n") + PRIOR_ROWS))
         codes = {
             name: broadcast_if_small(counts.groupBy(name).agg(code.alias("code")))
             for name in CATEGORICAL
@@ -97,20 +96,17 @@ def with_vector(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn(VECTOR, vector).drop(*INPUTS.values())
 
 
-def distinct_examples(encoded: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Each distinct vector with its ``targets`` and the ``count`` of rows that it stands for.
+def training_examples(train: DataFrame, encoder: RateEncoder, target: str) -> DataFrame:
+    """The vector and ``target`` of each of the rows that the encoder was fitted on.
 
-    In one slot all lines share calendar and weather, and differ only in a few small codes. The
-    examples thus grow with the calendar and hardly with the lines, and no row is sampled away.
-    Learners sample by partition, so a fixed layout makes a seeded fit repeatable.
+    Learners sample by partition to place their bins, so a fixed layout makes a fit repeatable.
     """
-    columns = [*INPUTS.values(), *targets]
-    examples, count = measured(encoded.groupBy(columns).count())
     fewest, most = PARTITION_EXAMPLES
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(math.ceil(count / most), min(math.ceil(count / fewest), cores))
-    spread = examples.repartition(partitions, *columns).sortWithinPartitions(columns)
-    return checkpointed(with_vector(spread))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    partitions = max(math.ceil(encoder.rows / most), min(math.ceil(encoder.rows / fewest), cores))
+    encoded = encoder.encode(train).select(*SLOT_KEY, *INPUTS.values(), target)
+    spread = encoded.repartition(partitions, *SLOT_KEY).sortWithinPartitions(encoded.columns)
+    return checkpointed(with_vector(spread).select(VECTOR, target))
 
 
 def _with_code(rows: DataFrame, name: str, codes: DataFrame, unseen: int) -> DataFrame:

@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.ml.classifier import DisruptionModel
+from slotcast.ml.classifier import CLASS_WEIGHT, DisruptionModel
 from slotcast.operators.promotion import beats_baseline
 from slotcast.sources.versioned import VersionedTable
 
@@ -17,7 +18,8 @@ _RUNS = (
     "model_version bigint, cutoff timestamp, n_train bigint, n_test bigint, precision double,"
     " recall double, f1 double, roc_auc double, pr_auc double, baseline_precision double,"
     " baseline_recall double, baseline_f1 double, trained_at timestamp, parameters string,"
-    " trees int, model_folder string"
+    " trees int, model_folder string, test_fraction double, beats_baseline boolean,"
+    " promoted boolean"
 )
 _SCORES = ("precision", "recall", "f1")
 
@@ -28,19 +30,36 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._runs = VersionedTable(spark, f"{root}/runs", _RUNS)
+        self.table = VersionedTable(spark, f"{root}/runs", _RUNS)
 
     def runs(self) -> DataFrame:
         """One row per version, with its parameters and test metrics."""
-        return self._runs.read()
+        return self.table.read()
+
+    def run_log(self) -> DataFrame:
+        """Each run's split, main parameters and test figures, and whether it holds the alias."""
+        parameters = F.from_json(
+            "parameters",
+            "learning_rate double, max_trees int, min_leaf_rows int, class_weight string, seed int",
+        )
+        return (
+            self.runs()
+            .withColumn("parameters", parameters)
+            .select(
+                *("model_version", "trained_at", "cutoff", "n_train", "n_test", "test_fraction"),
+                *("parameters.*", "f1", "baseline_f1", "roc_auc", "beats_baseline"),
+                F.col("model_version").eqNullSafe(self.champion()).alias("is_champion"),
+            )
+            .withColumnRenamed("max_trees", "max_rounds")
+        )
 
     def newest(self) -> int | None:
         """The highest version, if any."""
-        return self._runs.commit().notes.get("newest")
+        return self.table.commit().notes.get("newest")
 
     def champion(self) -> int | None:
         """The version that the alias points at, if any."""
-        return self._runs.commit().notes.get("champion")
+        return self.table.commit().notes.get("champion")
 
     def serving(self) -> int:
         """The version to score with: the champion, or the newest while there is none."""
@@ -51,7 +70,7 @@ class ModelRegistry:
 
     def promote(self, version: int) -> None:
         """Point the alias at a version."""
-        self._runs.annotate(champion=version)
+        self.table.annotate(champion=version)
 
     def import_runs(self, runs: DataFrame) -> None:
         """Start an empty registry from earlier runs, with the alias where the gate left it."""
@@ -59,7 +78,8 @@ class ModelRegistry:
             raise ValueError("Runs can only be imported into an empty registry.")
         promoted = F.when(beats_baseline(), F.col("model_version"))
         newest, champion = runs.agg(F.max("model_version"), F.max(promoted)).first()
-        self._runs.append(runs, newest=newest, champion=champion)
+        gated = runs.withColumns(dict.fromkeys(["beats_baseline", "promoted"], beats_baseline()))
+        self.table.append(gated, newest=newest, champion=champion)
 
     def register(
         self,
@@ -68,8 +88,13 @@ class ModelRegistry:
         baseline: Mapping,
         cutoff: datetime,
         trained_at: datetime,
+        promoted: bool,
+        test_share: Fraction | None = None,
     ) -> int:
-        """Save a model as the next version, with its own and the baseline's test figures."""
+        """Save a model as the next version, with its own and the baseline's test figures.
+
+        If it is ``promoted``, the alias moves in the same commit.
+        """
         version = (self.newest() or 0) + 1
         # The folder is named apart from the version, so a run that stops here leaves no obstacle.
         folder = f"models/{uuid.uuid4().hex}"
@@ -82,12 +107,16 @@ class ModelRegistry:
             **{name: quality[name] for name in (*_SCORES, "roc_auc", "pr_auc")},
             **{f"baseline_{name}": baseline[name] for name in _SCORES},
             "trained_at": trained_at,
-            "parameters": json.dumps(asdict(model.params)),
+            "parameters": json.dumps({**asdict(model.params), "class_weight": CLASS_WEIGHT}),
             "trees": model.trees.getNumTrees,
             "model_folder": folder,
+            "test_fraction": None if test_share is None else float(test_share),
+            "beats_baseline": quality["f1"] > baseline["f1"],
+            "promoted": promoted,
         }
         values = [F.lit(value).alias(name) for name, value in run.items()]
-        self._runs.append(self._spark.range(1, numPartitions=1).select(values), newest=version)
+        row = self._spark.range(1, numPartitions=1).select(values)
+        self.table.append(row, newest=version, champion=version if promoted else self.champion())
         return version
 
     def load(self, version: int) -> DisruptionModel:

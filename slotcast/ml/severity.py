@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.levels import LEVELS
 from slotcast.ml.dataset import NotEnoughData, Split
-from slotcast.ml.encoding import VECTOR, RateEncoder, distinct_examples, with_vector
+from slotcast.ml.encoding import VECTOR, RateEncoder, training_examples, with_vector
 from slotcast.operators.slots import SLOT_KEY
 
 TARGET = "delay_level_next_1h"
@@ -24,13 +24,12 @@ def forecast_levels(split: Split, trees: int = 20, depth: int = 7, seed: int = 4
     forest = RandomForestClassifier(
         featuresCol=VECTOR,
         labelCol=TARGET,
-        weightCol="count",
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=20,
         featureSubsetStrategy="0.5",
         seed=seed,
-    ).fit(distinct_examples(encoder.encode(split.train), [TARGET]))
+    ).fit(training_examples(split.train, encoder, TARGET))
 
     scored = forest.transform(with_vector(encoder.encode(split.test)))
     chances = F.col("chances")

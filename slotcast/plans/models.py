@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from slotcast.functions.levels import alarm
 from slotcast.jobs import scoring, training
 from slotcast.ml import dataset, diagnostics
-from slotcast.ml.classifier import DisruptionModel, persistence_forecast
+from slotcast.ml.classifier import (
+    STANDARD_PARAMS,
+    BoostingParams,
+    DisruptionModel,
+    persistence_forecast,
+)
 from slotcast.ml.encoding import with_ordinal_codes
 from slotcast.ml.registry import ModelRegistry
 from slotcast.ml.severity import forecast_levels
@@ -49,22 +54,40 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_drift(rows, dataset.slot_at(rows))
 
 
-def train_delay_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def train_delay_model(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = STANDARD_PARAMS,
+) -> DataFrame:
     """Train and register the next model version; its test figures and whether it was promoted."""
     registry = _registry_of_past_runs(spark, data_dir)
-    version = training.train(dataset.split_by_time(_features(spark, data_dir)), registry, as_of)
-    return (
-        registry.runs()
-        .where(F.col("model_version") == version)
-        .drop("trained_at", "parameters", "trees", "model_folder")
-        .withColumn("promoted", F.lit(registry.champion() == version))
+    split = dataset.split_by_time(_features(spark, data_dir))
+    version = training.train(split, registry, as_of, params)
+    run = registry.runs().where(F.col("model_version") == version)
+    return run.drop(
+        "trained_at", "parameters", "trees", "model_folder", "test_fraction", "beats_baseline"
     )
 
 
-def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = STANDARD_PARAMS,
+) -> DataFrame:
+    """Train the next model version, and list all runs with their parameters and gate outcome."""
+    registry = _registry_of_past_runs(spark, data_dir)
+    training.train(dataset.split_by_time(_features(spark, data_dir)), registry, as_of, params)
+    return registry.run_log()
+
+
+def holdout_scores(
+    spark: SparkSession, data_dir: str, params: BoostingParams = STANDARD_PARAMS
+) -> DataFrame:
     """Every test row with its label, the baseline's forecast and the model's."""
     split = dataset.split_by_time(_features(spark, data_dir))
-    scored = DisruptionModel.fit(split.train).predict(split.test)
+    scored = DisruptionModel.fit(split.train, params).predict(split.test)
     return scored.select(
         *SLOT_KEY,
         F.col(dataset.LABEL).alias("label"),
@@ -74,10 +97,12 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, params: BoostingParams = STANDARD_PARAMS
+) -> DataFrame:
     """The features ranked by how much test ROC-AUC a trained model loses without each."""
     split = dataset.split_by_time(_features(spark, data_dir))
-    return diagnostics.feature_importance(DisruptionModel.fit(split.train), split.test)
+    return diagnostics.feature_importance(DisruptionModel.fit(split.train, params), split.test)
 
 
 def delay_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,18 +110,26 @@ def delay_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_levels(dataset.split_by_time(_features(spark, data_dir)))
 
 
-def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retrain(
+    spark: SparkSession, data_dir: str, params: BoostingParams = STANDARD_PARAMS
+) -> DataFrame:
     """One model per week, tested on that week, and the version that serves after the gate."""
     registry = _new_registry(spark)
-    training.retrain_weekly(_features(spark, data_dir), registry)
+    training.retrain_weekly(_features(spark, data_dir), registry, params)
     figures = ("n_train", "n_test", "baseline_f1", "f1", "roc_auc", "promoted", "serving_version")
     weeks = replay_gate(registry.runs())
     return weeks.select(F.col("cutoff").alias("week_start"), "model_version", *figures)
 
 
-def champion_challenger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def champion_challenger(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = STANDARD_PARAMS,
+) -> DataFrame:
     """An older model, a retrained one and the baseline on the same rows, and which one serves."""
-    return training.hold_contest(_features(spark, data_dir), _new_registry(spark), as_of)
+    features = _features(spark, data_dir)
+    return training.hold_contest(features, _new_registry(spark), as_of, params=params)
 
 
 def registry_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,28 +150,40 @@ def served_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_served_versions(inputs.forecasts(), inputs.model_runs())
 
 
-def score_latest_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def score_latest_hour(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = STANDARD_PARAMS,
+) -> DataFrame:
     """Train a first model, score the latest hour with it and merge that into the history."""
     features, registry = _features(spark, data_dir), _new_registry(spark)
-    training.train(dataset.split_by_time(features), registry, as_of)
+    training.train(dataset.split_by_time(features), registry, as_of, params)
     history = Inputs(spark, data_dir).copy_of_history()
     scored = scoring.score_latest(features, registry, history, as_of)
     return history.table.read().join(scored, SLOT_KEY, "left_semi").select(scored.columns)
 
 
-def backfill_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def backfill_scores(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    params: BoostingParams = STANDARD_PARAMS,
+) -> DataFrame:
     """Train the next version and add forecasts for the recent slots that hourly runs missed."""
     features, registry = _features(spark, data_dir), _registry_of_past_runs(spark, data_dir)
-    version = training.train(dataset.split_by_time(features), registry, as_of)
+    version = training.train(dataset.split_by_time(features), registry, as_of, params)
     history = Inputs(spark, data_dir).copy_of_history()
     return scoring.backfill(features, registry, version, history, as_of)
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, params: BoostingParams = STANDARD_PARAMS
+) -> DataFrame:
     """Train and save a model, then forecast from both poll streams from its cutoff on."""
     root = new_folder(spark, "live-forecasts")
     split = dataset.split_by_time(_features(spark, data_dir))
-    DisruptionModel.fit(split.train).save(spark, f"{root}/model")
+    DisruptionModel.fit(split.train, params).save(spark, f"{root}/model")
 
     streams = Inputs(spark, data_dir, streaming=True)
     statuses, readings = streams.timed_statuses(SLOT_DETAILS), streams.polled_readings()

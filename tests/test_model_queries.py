@@ -4,12 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from slotcast.ml.classifier import BoostingParams
 from slotcast.ml.dataset import FEATURES
 from slotcast.operators.slots import SLOT_KEY
 from slotcast.plans import layers_sql, models, models_sql
 from slotcast.plans.inputs import AS_OF
 from tests.builders import HOUR
-from tests.compare import as_table, naive, records, run_sql
+from tests.compare import as_table, naive, records, rows, run_sql
+
+FEW_TREES = BoostingParams(max_trees=3)
 
 
 def by_slot(result) -> pd.DataFrame:
@@ -44,7 +47,7 @@ def assert_forecasts_for(forecasts, features):
 
 def test_the_model_ranks_held_out_rows_better_than_persistence(spark, larger_sample_dir):
     _, test = periods(larger_sample_dir)
-    scores = by_slot(models.holdout_scores(spark, larger_sample_dir))
+    scores = by_slot(models.holdout_scores(spark, larger_sample_dir, BoostingParams(max_trees=40)))
     assert scores.label.equals(test.label)
     assert (scores.baseline_pred == test.is_disrupted.fillna(0)).all()
     assert (scores.predicted_disrupted == (scores.disruption_prob >= 0.5)).all()
@@ -65,7 +68,7 @@ def test_level_chances_beat_the_training_shares(spark, larger_sample_dir):
 
 def test_a_training_run_follows_the_past_ones(spark, awkward_dir):
     train, test = periods(awkward_dir)
-    [run] = records(models.train_delay_model(spark, awkward_dir))
+    [run] = records(models.train_delay_model(spark, awkward_dir, params=FEW_TREES))
     assert (run["model_version"], run["cutoff"]) == (8, test.time_bucket.min())
     assert (run["n_train"], run["n_test"]) == (len(train), len(test))
     assert run["baseline_f1"] == pytest.approx(baseline_f1(test))
@@ -73,9 +76,20 @@ def test_a_training_run_follows_the_past_ones(spark, awkward_dir):
     assert run["promoted"] == (run["f1"] > run["baseline_f1"])
 
 
+def test_the_run_log_keeps_past_runs_and_adds_the_new_one_with_its_parameters(spark, awkward_dir):
+    log = models.registry_run_log(spark, awkward_dir, params=FEW_TREES)
+    past = run_sql("FROM model_runs", awkward_dir)
+    assert rows(log, *past.column_names)[:-1] == rows(past)
+    *earlier, new = runs = records(log.orderBy("model_version"))
+    assert list(new.values())[5:11] == [0.2, 0.05, 3, 20, "balanced", 42]
+    assert all(list(run.values())[5:11] == [None] * 6 for run in earlier)
+    winners = [run for run in runs if run["beats_baseline"]]
+    assert [run for run in runs if run["is_champion"]] == winners[-1:]
+
+
 def test_candidates_are_judged_on_the_same_rows(spark, awkward_dir):
     _, test = periods(awkward_dir)
-    contest = as_table(models.champion_challenger(spark, awkward_dir)).to_pandas()
+    contest = as_table(models.champion_challenger(spark, awkward_dir, params=FEW_TREES)).to_pandas()
     f1 = contest.set_index("candidate").f1
     assert (contest.n_test == len(test)).all()
     assert np.allclose([*contest.baseline_f1, f1.baseline], baseline_f1(test))
@@ -91,12 +105,12 @@ def test_each_week_with_both_classes_behind_it_gets_a_model(spark, awkward_dir):
         if known.label.nunique() == 2:
             version, f1 = len(expected) + 1, pytest.approx(baseline_f1(week))
             expected.append((monday, version, len(known), len(week), f1))
-    weeks = records(models.weekly_retrain(spark, awkward_dir).orderBy("week_start"))
+    weeks = records(models.weekly_retrain(spark, awkward_dir, params=FEW_TREES).orderBy("week_start"))
     assert expected and [tuple(week.values())[:5] for week in weeks] == expected
 
 
 def test_every_feature_gets_a_rank(spark, awkward_dir):
-    ranked = as_table(models.feature_importance(spark, awkward_dir)).to_pandas()
+    ranked = as_table(models.feature_importance(spark, awkward_dir, params=FEW_TREES)).to_pandas()
     assert sorted(ranked.feature) == sorted(FEATURES)
     assert sorted(ranked.importance_rank) == list(range(1, len(FEATURES) + 1))
     assert ranked.gain_share.sum() == pytest.approx(1)
@@ -105,7 +119,7 @@ def test_every_feature_gets_a_rank(spark, awkward_dir):
 def test_the_latest_hour_is_scored_in_full(spark, awkward_dir):
     features = all_features(awkward_dir)
     latest = features[features.time_bucket > features.time_bucket.max() - HOUR]
-    forecasts = by_slot(models.score_latest_hour(spark, awkward_dir))
+    forecasts = by_slot(models.score_latest_hour(spark, awkward_dir, params=FEW_TREES))
     assert_forecasts_for(forecasts, latest)
     assert forecasts[["line_name", "mode"]].equals(latest[["line_name", "mode"]])
     assert set(zip(forecasts.model_version, forecasts.scored_at)) == {(1, naive(AS_OF))}
@@ -115,12 +129,12 @@ def test_a_backfill_adds_exactly_the_missed_slots_of_the_test_period(spark, awkw
     features, (_, test) = all_features(awkward_dir), periods(awkward_dir)
     issued = by_slot(run_sql("FROM prediction_history", awkward_dir))
     missed = (features.time_bucket >= test.time_bucket.min()) & ~features.index.isin(issued.index)
-    forecasts = by_slot(models.backfill_scores(spark, awkward_dir))
+    forecasts = by_slot(models.backfill_scores(spark, awkward_dir, params=FEW_TREES))
     assert_forecasts_for(forecasts, features[missed])
     assert set(forecasts.model_version) == {8}
 
 
 def test_streamed_polls_are_scored_from_the_cutoff_on(spark, awkward_dir):
     features, (_, test) = all_features(awkward_dir), periods(awkward_dir)
-    forecasts = by_slot(models.stream_scoring(spark, awkward_dir))
+    forecasts = by_slot(models.stream_scoring(spark, awkward_dir, params=FEW_TREES))
     assert_forecasts_for(forecasts, features[features.time_bucket >= test.time_bucket.min()])

@@ -5,12 +5,13 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotcast.jobs import training
 from slotcast.ml.classifier import BASELINE, BoostingParams, DisruptionModel, assess
 from slotcast.ml.dataset import FEATURES, LABEL, NotEnoughData, split_by_time
 from slotcast.ml.diagnostics import feature_importance
-from slotcast.ml.encoding import RateEncoder, distinct_examples
+from slotcast.ml.encoding import RateEncoder, training_examples
 from slotcast.ml.registry import ModelRegistry
 from slotcast.ml.severity import forecast_levels
 from slotcast.scratch import staged
@@ -86,16 +87,31 @@ def test_classes_count_equally_however_rare_one_is(split):
     blind = split.train.withColumns(
         {name: F.lit(None).cast(kind) for name, kind in split.train.select(*FEATURES).dtypes}
     )
-    fitted = DisruptionModel.fit(blind, replace(FEW_TREES, watched_percent=0))
+    fitted = DisruptionModel.fit(blind, FEW_TREES)
     [(chance,)] = rows(fitted.predict(blind).select("disruption_prob").distinct())
     assert chance == pytest.approx(0.5)
 
 
-def test_more_lines_of_a_known_kind_add_weight_but_no_examples(split):
-    encoded = RateEncoder.fit(split.train).encode(split.train)
-    once, twice = (distinct_examples(rows, [LABEL]) for rows in (encoded, encoded.union(encoded)))
-    assert once.count() == twice.count()
-    assert twice.agg(F.sum("count")).first()[0] == 2 * split.train.count()
+def test_every_training_row_is_an_example_and_all_trees_are_grown(model, split):
+    twice = split.train.union(split.train)
+    assert training_examples(twice, RateEncoder.fit(twice), LABEL).count() == 2 * model.encoder.rows
+    assert (model.encoder.rows, model.trees.getNumTrees) == (split.train.count(), 3)
+
+
+@pytest.mark.parametrize("disrupted", ["id % 2 = 0", "id >= 95000"], ids=["any time", "only lately"])
+def test_two_kinds_of_equal_rows_are_told_apart(spark, disrupted):
+    flag = F.expr(disrupted).cast("int")
+    columns = {"time_bucket": F.timestamp_seconds("id"), "is_disrupted": flag, LABEL: flag}
+    train = spark.range(100_000).withColumns(columns).to(StructType.fromDDL(schemas.FEATURES))
+    scored = DisruptionModel.fit(train, FEW_TREES).predict(train)
+    [(_, calm), (_, troubled)] = rows(scored.select(LABEL, "disruption_prob").distinct())
+    assert calm < 0.15 and troubled > 0.85
+
+
+def test_lines_with_slightly_different_records_get_different_codes(spark):
+    line, label = F.expr("string(id % 5)"), F.expr("int(id DIV 5 < 500 + id % 5)")
+    train = spark.range(5000).withColumns({"line_id": line, "mode": F.lit("tube"), LABEL: label})
+    assert len(set(rows(RateEncoder.fit(train).codes["line_id"], "code"))) == 5
 
 
 def test_unseen_lines_and_missing_values_are_scored(model, split):
@@ -143,6 +159,8 @@ def test_every_run_is_registered_but_only_a_better_one_promoted(registry, split)
     assert training.train(split, registry, START, FEW_TREES, defend_champion=True) == 3
     assert (registry.champion(), registry.serving(), registry.newest()) == (2, 2, 3)
     assert rows(registry.runs(), "model_version", "f1") == [(1, 1.0), (2, 1.0), (3, 1.0)]
+    gate = rows(registry.runs(), "model_version", "test_fraction", "beats_baseline", "promoted")
+    assert gate == [(1, 0.2, False, False), (2, 0.2, True, True), (3, 0.2, True, False)]
 
 
 def test_imported_runs_set_the_alias_but_have_no_model(spark, registry):
