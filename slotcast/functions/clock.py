@@ -29,12 +29,13 @@ def parse_instant(text: str) -> Column:
     """Read a column of ISO-8601 text with an offset or ``Z``; anything else gives null.
 
     A bare cast also takes text such as "2026" or "10:15", in the session's zone. Looking at a few
-    characters rules that out, at a third of the cost of a regular expression.
+    characters rules that out, at a third of the cost of a regular expression. Seconds are optional.
     """
-    has_time = f"substr({text}, 5, 1) = '-' AND substr({text}, 17, 1) = ':'"
+    has_time = f"substr({text}, 5, 1) = '-' AND substr({text}, 14, 1) = ':'"
     signs = [f"substr({text}, -{len(form)}, 1) IN ('+', '-')" for form in _OFFSET_FORMS]
     has_offset = " OR ".join([f"endswith({text}, 'Z')", *signs])
-    return F.expr(f"CASE WHEN {has_time} AND ({has_offset}) THEN try_cast({text} AS timestamp) END")
+    whole = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text} PLACING ':00' FROM 17 FOR 0))"
+    return F.expr(f"if({has_time} AND ({has_offset}), try_cast({whole} AS timestamp), NULL)")
 
 
 def parse_utc(text: str) -> Column:

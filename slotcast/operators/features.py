@@ -24,7 +24,6 @@ from slotcast.operators.timelines import (
     unpack,
 )
 from slotcast.operators.weather import exact_weather, with_weather
-from slotcast.session import side_by_side
 from slotcast.sources import schemas
 
 # Days of the week count from Sunday, 1. Peak hours are local hours of the other five days.
@@ -46,10 +45,8 @@ def line_features(
     Rows whose target is not known yet stay, for scoring. ``look_back`` must be under a block.
     """
     blocks = settle_details(timeline).withColumns(_past() | _future(horizon, slot))
-    arranged, weather = side_by_side(
-        timeline.sparkSession, [lambda: arrange(blocks), lambda: exact_weather(readings, slot)]
-    )
-    rows = unpack_states(arranged, slot).withColumns(_history(look_back, slot) | _target())
+    weather = exact_weather(readings, slot)
+    rows = unpack_states(arrange(blocks), slot).withColumns(_history(look_back, slot) | _target())
     return with_weather(with_calendar(rows, zone), weather).select(schemas.names(schemas.FEATURES))
 
 
