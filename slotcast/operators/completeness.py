@@ -5,20 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.operators.timelines import BLOCK_KEY, OWN, Masks, combine, pack, prefixed
+from slotcast.operators.joins import BROADCAST_BYTES, join_summary
+from slotcast.operators.timelines import (
+    BLOCK_KEY,
+    OWN,
+    Masks,
+    combine,
+    pack,
+    prefixed,
+    united_masks,
+)
 from slotcast.scratch import checkpointed
 
 WAIT_MINUTES = (15, 60, 360, 1440, 4320)
 
 
-def feed_disagreement(feed_timeline: DataFrame) -> DataFrame:
+def feed_disagreement(feed_timeline: DataFrame, max_broadcast: int = BROADCAST_BYTES) -> DataFrame:
     """Per feed: the ``slots`` to which it gave a level, those it ``understated`` compared with
     another feed of the same line, and among these the disruptions that it ``missed`` altogether.
     """
     everyone = Masks.named("all_")
-    united = prefixed(combine(feed_timeline.drop("feed")), "all_")
+    united = feed_timeline.groupBy(BLOCK_KEY).agg(*united_masks(), F.count("*").alias("count"))
     return (
-        feed_timeline.join(united, BLOCK_KEY)
+        join_summary(feed_timeline, prefixed(united, "all_"), BLOCK_KEY, max_broadcast)
         .groupBy("feed")
         .agg(
             OWN.levelled.total().alias("slots"),

@@ -5,12 +5,12 @@ Both functions take a timeline by ``feed``. Lines are neighbours if one feed has
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.slot_sets import SlotSet
 from slotcast.operators.components import smallest_connected
-from slotcast.operators.joins import broadcast_if_small, tiled_join
+from slotcast.operators.joins import broadcast_if_small, join_summary, tiled_join
 from slotcast.operators.timelines import BLOCK_KEY, OWN
 from slotcast.scratch import checkpointed
 
@@ -31,13 +31,8 @@ def clusters(timeline: DataFrame, min_overlap: Fraction = LINK_OVERLAP) -> DataF
     disrupted = _disrupted_blocks(timeline)
     twins = _with_first_twin(_listings(timeline), disrupted)
     firsts = twins.where("line_id = first_twin").drop("first_twin")
-    both, either = F.col("both_slots"), F.col("either_slots")
-    links = (
-        _overlaps(firsts, disrupted)
-        .where(both * min_overlap.denominator >= either * min_overlap.numerator)
-        .select("line_a", "line_b")
-        .union(twins.select("line_id", "first_twin"))
-    )
+    overlapping = _overlaps(firsts, disrupted, min_overlap).select("line_a", "line_b")
+    links = overlapping.union(twins.select("line_id", "first_twin"))
     followers = smallest_connected(links).toDF("line_id", "leader")
     sizes = followers.groupBy(F.col("leader").alias("cluster_id")).count()
     return (
@@ -72,15 +67,23 @@ def _with_first_twin(listings: DataFrame, disrupted: DataFrame) -> DataFrame:
     blocks = F.sort_array(F.collect_list(F.struct("block", "slots")))
     patterns = disrupted.groupBy("line_id").agg(F.sha2(F.to_json(blocks), 256).alias("pattern"))
     members = listings.join(patterns, "line_id")
-    firsts = members.groupBy("feed", "pattern").agg(F.min("line_id").alias("first_twin"))
-    return checkpointed(members.join(firsts, ["feed", "pattern"]).drop("pattern"))
+    firsts = members.groupBy("feed", "pattern").agg(
+        F.min("line_id").alias("first_twin"), F.count("*").alias("count")
+    )
+    return checkpointed(join_summary(members, firsts, ["feed", "pattern"]).drop("pattern", "count"))
 
 
-def _overlaps(listings: DataFrame, disrupted: DataFrame) -> DataFrame:
+def _overlaps(
+    listings: DataFrame, disrupted: DataFrame, min_overlap: Fraction = Fraction(0)
+) -> DataFrame:
     """Lines meet only within a feed and a block in which both were disrupted, and only pairs with a
     common slot leave the join. Both joins are tiled, for a line that very many feeds list and for
-    a feed that lists very many lines.
+    a feed that lists very many lines. Lines whose totals alone rule out ``min_overlap`` never pair.
     """
+
+    def reaches(part: Column, whole: Column) -> Column:
+        return part * min_overlap.denominator >= whole * min_overlap.numerator
+
     members = checkpointed(tiled_join(listings, disrupted, ["line_id"]))
     first, second = (
         members.withColumnsRenamed(
@@ -93,9 +96,11 @@ def _overlaps(listings: DataFrame, disrupted: DataFrame) -> DataFrame:
     return (
         tiled_join(first, second, ["feed", "block"])
         .where((F.col("line_a") < F.col("line_b")) & common.any())
+        .where(reaches(F.least("total_a", "total_b"), F.greatest("total_a", "total_b")))
         .select("line_a", "line_b", "total_a", "total_b", "block", common.size().alias("common"))
         .distinct()
         .groupBy("line_a", "line_b")
         .agg(both.alias("both_slots"), either.alias("either_slots"))
+        .where(reaches(F.col("both_slots"), F.col("either_slots")))
         .withColumn("overlap", F.col("both_slots") / F.col("either_slots"))
     )

@@ -12,6 +12,7 @@ from slotcast.functions.clock import local_day, shifted
 from slotcast.functions.levels import LEVELS, disrupted
 from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet
 from slotcast.operators.features import with_calendar
+from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.slots import SLOT_KEY, along_line
 from slotcast.operators.timelines import OWN, ahead, by_line, unpack
 from slotcast.scratch import checkpointed
@@ -105,7 +106,7 @@ def daily_reliability(slots: DataFrame, zone: str = defaults.ZONE) -> DataFrame:
     worst_first = Window.partitionBy("local_day").orderBy(F.desc("disrupted_share"))
     ahead = F.sum("count").over(worst_first) - F.col("count")
     ranks = daily.groupBy(tie).count().select(*tie, (ahead + 1).alias("day_rank"))
-    return daily.join(ranks, tie, "left").select(*daily.columns, "day_rank")
+    return daily.join(broadcast_if_small(ranks), tie, "left").select(*daily.columns, "day_rank")
 
 
 def weekly_pattern(states: DataFrame, zone: str = defaults.ZONE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast import defaults
+from slotcast.operators.joins import broadcast_if_small
 from slotcast.operators.ordering import with_position, with_rank
 from slotcast.scratch import checkpointed
 
@@ -44,7 +45,7 @@ def trend(records: DataFrame, days: int = defaults.USAGE_DAYS) -> DataFrame:
     day_totals = daily.groupBy("usage_date").agg(F.sum("units").alias("day_units"))
     return (
         daily.withColumn("previous_7d", previous.cast(daily.schema["units"].dataType))
-        .join(day_totals, "usage_date")
+        .join(broadcast_if_small(day_totals), "usage_date")
         .select(
             *daily.columns,
             "previous_7d",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators import joins, ordering
 from slotcast.operators.components import smallest_connected
+from slotcast.session import configured
 from tests.compare import assert_same, physical_plan, rows
 
 
@@ -106,3 +107,19 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
     found = dict(rows(smallest_connected(spark.createDataFrame(links, "a int, b int"))))
     groups = (range(200), range(300, 400), range(500, 503))
     assert found == {node: group[0] for group in groups for node in group[1:]}
+
+
+def test_components_are_the_same_without_any_broadcast(spark):
+    links = [(99, spoke) for spoke in range(99)] + [(200, 201), (201, 202)]
+    found = smallest_connected(spark.createDataFrame(links, "a int, b int"), max_broadcast=0)
+    assert dict(rows(found)) == dict.fromkeys(range(1, 100), 0) | {201: 200, 202: 200}
+
+
+def test_a_hot_key_meets_its_summary_in_several_tasks(spark):
+    keyed = spark.range(900).withColumn("key", F.expr("if(id % 3 = 0, -1, id % 50)"))
+    summary = keyed.groupBy("key").count()
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = joins.join_summary(keyed, summary, ["key"], max_bytes=0, salt_rows=20)
+        tasks = rows(joined.select("key", F.spark_partition_id().alias("task")))
+    assert len({task for key, task in tasks if key == -1}) > 4
+    assert_same(joined, keyed.join(summary, "key"))
