@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from slotcast.operators.features import line_features
 from slotcast.operators.slots import LINE_DETAILS
@@ -12,9 +12,12 @@ from slotcast.operators.timelines import Arrangement, as_they_are, pack
 from slotcast.operators.track_record import judged
 from slotcast.operators.weather import first_readings, polled_readings
 from slotcast.scratch import checkpointed, new_folder
+from slotcast.session import side_by_side
 from slotcast.sources import schemas
 from slotcast.sources.datasets import Datasets
 from slotcast.sources.history import ForecastHistory
+from slotcast.sources.versioned import VersionedTable
+from slotcast.streaming.incremental import Days, ReadingStore, TimelineStore, refresh_features
 
 # The "now" of queries that are given no ``as_of``. It is fixed so that results can be repeated.
 AS_OF = datetime(2026, 10, 26, 0, 15, tzinfo=UTC)
@@ -60,6 +63,16 @@ class Inputs(Datasets):
         """The feature row of each line and slot."""
         return line_features(self.detailed_timeline(), self.readings(), arrange)
 
+    def add_to_features(self, table: VersionedTable, landed: Column) -> Days:
+        """Bring a stored feature table up to date with some polls, and return the days rebuilt."""
+        timeline = TimelineStore(self.spark, table.root, by=LINE_DETAILS)
+        weather = ReadingStore(self.spark, table.root)
+        polls = timed_polls(self.status_polls(schemas.SLOT_DETAILS).where(landed))
+        readings = polled_readings(with_poll_time(self.weather_polls().where(landed)))
+        steps = [lambda: timeline.absorb(valid_statuses(polls)), lambda: weather.absorb(readings)]
+        side_by_side(self.spark, steps)
+        return refresh_features(table, timeline, weather)
+
     def judged(self) -> DataFrame:
         """The issued forecasts whose outcome is known."""
         return judged(self.forecasts(), self.timeline())

@@ -116,6 +116,13 @@ class VersionedTable:
             return self.spark.range(1).select(nulls).where(F.lit(False))
         return self.spark.read.schema(commit.schema).parquet(*paths)
 
+    def location(self) -> str:
+        """A glob pattern for the folders of the current rows."""
+        names = [name for of_day in self.commit().folders.values() for name in of_day]
+        if not names:
+            self._folder.create("empty")
+        return f"{self._folder.path}/{{{','.join(names or ['empty'])}}}"
+
     def read_since(self, time: datetime) -> DataFrame:
         """The rows at or after ``time``."""
         days = {day for day in self.days() if day >= day_of(time)}
@@ -161,6 +168,19 @@ class VersionedTable:
             rows = combine(self.read(days, base.version), rows)
         self._write(base, rows, days, None, {})
 
+    def merge_changes(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Like ``merge`` for a ``combine`` that drops no key, but days that stay equal are kept."""
+        base = self.commit()
+        if not base.folders:
+            return self.merge(rows, combine)
+        rows = checkpointed(rows.to(base.schema))
+        stored = self.read(self._days_of(rows), base.version)
+        combined = checkpointed(combine(stored, rows).to(base.schema))
+        if days := self._days_of(combined.exceptAll(stored)):
+            self._write(base, combined.where(among(self._day(), days)), days, None, {})
+
     def insert_missing(self, rows: DataFrame, keys: Collection[str]) -> DataFrame:
         """Append the rows whose key is not yet stored on their day, and return them."""
         base = self.commit()

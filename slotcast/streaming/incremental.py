@@ -8,18 +8,25 @@ its inputs it was built from, so after a stop at any point the next refresh find
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 
-from slotcast.functions.clock import among, utc_day
-from slotcast.functions.slot_sets import slot_start
+from slotcast import defaults
+from slotcast.functions.clock import DAY, among, day_literal, utc_day
+from slotcast.functions.slot_sets import SLOTS_PER_BLOCK, SlotSet, slot_start
 from slotcast.operators import timelines
 from slotcast.operators.features import line_features
+from slotcast.operators.joins import broadcast_if_small
+from slotcast.operators.timelines import BLOCK_KEY, OWN
 from slotcast.operators.weather import combine_readings, first_readings
+from slotcast.scratch import checkpointed
 from slotcast.sources import schemas
 from slotcast.sources.versioned import VersionedTable
 
 Days = set[date]
 
+BLOCKS_PER_DAY = DAY // defaults.SLOT // SLOTS_PER_BLOCK
+
 
 def around(days: Days, back: int = 0, ahead: int = 0) -> Days:
     """The given days with some of their neighbours."""
@@ -29,7 +36,7 @@ def around(days: Days, back: int = 0, ahead: int = 0) -> Days:
 
 def for_storing(days: Days) -> timelines.Arrangement:
     """The arrangement that keeps only the blocks of ``days``, laid out for writing by day."""
-    return lambda blocks: timelines.by_time(blocks.where(among(utc_day(slot_start(0)), days)))
+    return lambda blocks: timelines.by_time(blocks.where(among(_block_day(), days)))
 
 
 def refresh_days(
@@ -37,11 +44,12 @@ def refresh_days(
     inputs: Sequence[VersionedTable],
     build: Callable[[Days], DataFrame],
     reach: Callable[[Days], Days] = set,
+    changed_since: Callable[[VersionedTable, int], Days] = VersionedTable.days_changed_since,
 ) -> Days:
     """Rebuild the days of ``target`` within ``reach`` of changed input days, and return them."""
     built_from = target.commit().notes.get("built_from", {})
     versions = {table.root: table.commit().version for table in inputs}
-    changed = set().union(*(t.days_changed_since(built_from.get(t.root, 0)) for t in inputs))
+    changed = set().union(*(changed_since(t, built_from.get(t.root, 0)) for t in inputs))
     days = reach(changed) if changed else set()
     if days:
         target.replace_days(days, build(days), built_from=versions)
@@ -57,19 +65,58 @@ class TimelineStore:
 
     def absorb(self, statuses: DataFrame) -> None:
         """Merge valid statuses into their blocks. Repeats change nothing."""
-        self.table.merge(timelines.pack(statuses, self._by), timelines.combine)
-
-    def onwards(self, days: Days) -> Days:
-        """The stored days from the first of ``days`` on: a line's next slot may be on any."""
-        first = min(days)
-        return {day for day in self.table.days() if day >= first}
-
-    def with_lead_in(self, first: date) -> DataFrame:
-        """The blocks from a day on, and each line's last earlier ones with and without a level."""
-        stored = self.table.days()
-        earlier = {day for day in stored if day < first}
-        lead_in = timelines.newest_blocks(self.table.read(earlier), 1, timelines.OWN.levelled.any())
-        return self.table.read(stored - earlier).unionByName(lead_in)
+        self.table.merge_changes(timelines.pack(statuses, self._by), timelines.combine)
+
+    def days_reached_since(self, version: int, passing_on: SlotSet = OWN.polled) -> Days:
+        """The days of the blocks that differ from ``version``, and of those that depend on them.
+
+        Those are the block just before, and the line's next one with a slot of ``passing_on``.
+        """
+        days = self.table.days_changed_since(version)
+        if days in (set(), self.table.days()):
+            return days
+        differing = self.table.read(days).exceptAll(self.table.read(days, version))
+        changed = checkpointed(differing.select(BLOCK_KEY).distinct())
+        others = self._with_nearest(changed, days, passing_on, ahead=True).where(passing_on.any())
+        later = Window.partitionBy("line_id").orderBy(F.desc("block"))
+        following = F.min("other").over(later.rangeBetween(Window.unboundedPreceding, -1))
+        reached = (
+            others.select(*BLOCK_KEY, F.col("block").alias("other"))
+            .unionByName(changed, allowMissingColumns=True)
+            .withColumn("following", following)
+            .where(F.isnull("other"))
+            .select(F.explode(F.array(F.col("block") - 1, "following")).alias("block"))
+        )
+        found = {day for (day,) in reached.select(_block_day()).distinct().collect()}
+        return days | (found & self.table.days())
+
+    def with_lead_in(self, days: Days, passing_on: SlotSet = OWN.polled) -> DataFrame:
+        """The blocks of some days, each with its line's last before it that has ``passing_on``."""
+        return self._with_nearest(self.table.read(days), days, passing_on, ahead=False)
+
+    def _with_nearest(
+        self, origins: DataFrame, days: Days, wanted: SlotSet, ahead: bool
+    ) -> DataFrame:
+        """Blocks that include, on one side of each origin, its line's nearest with a wanted slot.
+
+        The adjacent days nearly always have it. Others are read only for the lines with a gap.
+        """
+        near = around(days, back=int(not ahead), ahead=int(ahead))
+        blocks, stored = self.table.read(near), self.table.days()
+        far = {day for day in stored - near if (day > min(days) if ahead else day < max(days))}
+        if not far:
+            return blocks
+        day = _block_day()
+        faces_far_days = day < day_literal(max(far)) if ahead else day > day_literal(min(far))
+        steps = [-step if ahead else step for step in range(1, BLOCKS_PER_DAY + 1)]
+        served = blocks.where(wanted.any()).select(
+            "line_id", F.explode(F.array([F.col("block") + step for step in steps])).alias("block")
+        )
+        unserved = origins.where(faces_far_days).join(served, BLOCK_KEY, "left_anti")
+        lines = broadcast_if_small(unserved.select("line_id").distinct())
+        if lines.isEmpty():
+            return blocks
+        return blocks.unionByName(self.table.read(far).join(lines, "line_id", "left_semi"))
 
 
 class ReadingStore:
@@ -83,7 +130,7 @@ class ReadingStore:
     def absorb(self, readings: DataFrame) -> dict[str, int]:
         """Merge polled readings, of which the earlier polled wins; the rows dropped per rule."""
         tally = Observation()
-        self.table.merge(first_readings(readings, tally), combine_readings)
+        self.table.merge_changes(first_readings(readings, tally), combine_readings)
         return tally.get
 
     def replace(self, readings: DataFrame) -> dict[str, int]:
@@ -109,14 +156,23 @@ def refresh_features(
     """Bring ``target`` up to date with ``finish`` of the feature rows, from day ``since`` on.
 
     A slot feeds the target an hour back, which may be on the day before, and the history of its
-    line's later rows, of which the next may be any distance away.
+    line's later rows, of which the next may be any distance away. A reading feeds only its own day.
     """
 
+    def changed_since(table: VersionedTable, version: int) -> Days:
+        if table is timeline.table:
+            return timeline.days_reached_since(version)
+        return table.days_changed_since(version)
+
     def reach(changed: Days) -> Days:
-        return {day for day in timeline.onwards(around(changed, back=1)) if day >= since}
+        return {day for day in changed & timeline.table.days() if day >= since}
 
     def build(days: Days) -> DataFrame:
-        blocks, weather = timeline.with_lead_in(min(days)), readings.table.read(days)
+        blocks, weather = timeline.with_lead_in(around(days, ahead=1)), readings.table.read(days)
         return finish(line_features(blocks, weather, for_storing(days)))
 
-    return refresh_days(target, [timeline.table, readings.table], build, reach)
+    return refresh_days(target, [timeline.table, readings.table], build, reach, changed_since)
+
+
+def _block_day() -> Column:
+    return utc_day(slot_start(0))

@@ -95,10 +95,13 @@ def keep_level_changes(statuses: DataFrame, root: str, every: str | None = None)
     changes = VersionedTable(statuses.sparkSession, f"{root}/level_changes", schema, "time_bucket")
 
     def build(days: Days) -> DataFrame:
-        return level_changes(timeline.with_lead_in(min(days)))
+        return level_changes(timeline.with_lead_in(days, timelines.OWN.levelled))
+
+    def changed_since(_table: VersionedTable, version: int) -> Days:
+        return timeline.days_reached_since(version, timelines.OWN.levelled)
 
     def refresh() -> None:
-        refresh_days(changes, [timeline.table], build, reach=timeline.onwards)
+        refresh_days(changes, [timeline.table], build, changed_since=changed_since)
 
     follow(root, Feed("statuses", statuses, timeline.absorb), then=refresh, every=every)
     return changes
