@@ -2,11 +2,14 @@
 
 Whole numbers widen to doubles, and other mixed plain values to text. Where a key has held values of
 different forms, such as a list of lines and an error object, the first form keeps the key's name
-and each other gets a column beside it, like ``payload__object``.
+and each other gets a column beside it, like ``payload__object``. A key that differs from an earlier
+one only in case gets a number, like ``Source__2``. Keys without a column of their own are kept with
+their JSON text in a map, ``__other_keys``.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain, count
 from typing import Self
 
 from pyspark.sql import Column
@@ -14,6 +17,10 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.json_fields import Steps
 
+# Listed among the kinds of a place whose objects have keys without a column.
+OTHER_KEYS = "__other_keys"
+
+_OTHER_KEYS_TYPE = "map<string, string>"
 _PLAIN_TYPES = {
     ("boolean",): "boolean",
     ("integer",): "bigint",
@@ -57,33 +64,56 @@ class JsonColumn:
         if self.only_form and not self.parts:
             form = F.when(as_list.isNotNull(), "array").when(as_object.isNotNull(), "object")
             return F.when(form.otherwise("value") == self.only_form, variant.try_cast(self.ddl()))
-        if not any(part.only_form for _, part in self.nested()):
+        if not any(part.only_form or part.name != part.key for _, part in self.nested()):
             return variant.try_cast(self.ddl())
         if self.type_name == "array":
             return F.transform(as_list, self.parts[0].read)
-        fields = [part.read(as_object[part.key]).alias(part.name) for part in self.parts]
+        fields = [self._read_part(part, as_object).alias(part.name) for part in self.parts]
         return F.when(as_object.isNotNull(), F.struct(fields))
 
+    def _read_part(self, part: Self, entries: Column) -> Column:
+        if part.key is not None:
+            return part.read(entries[part.key])
+        named = [other.key for other in self.parts if other.key is not None]
+        others = F.map_filter(entries, lambda key, _: ~key.isin(named))
+        return F.when(F.size(others) > 0, F.transform_values(others, lambda _, v: F.to_json(v)))
+
 
 def _column(seen: Mapping[Steps, Sequence[str]], steps: Steps, kinds: Sequence[str]) -> JsonColumn:
     """One column for all of ``kinds``. What Parquet has no type for is kept as JSON text."""
     key = steps[-1] if steps else None
     if kinds == ["array"]:
-        element = _column(seen, (*steps, None), seen.get((*steps, None), []))
+        element = _column(seen, (*steps, None), _kinds(seen, (*steps, None)))
         return JsonColumn(key, key, "array", (element,))
     if kinds == ["object"]:
-        keys = [place for place in seen if place[:-1] == steps and place[-1] is not None]
-        fields = tuple(field for place in keys for field in _columns_by_form(seen, place))
-        if 0 < len(fields) == len({field.name.lower() for field in fields}):
-            return JsonColumn(key, key, "struct", fields)
+        keys = [place for place in seen if place and place[:-1] == steps and place[-1] is not None]
+        fields = [field for place in keys for field in _columns_by_form(seen, place)]
+        if OTHER_KEYS in seen.get(steps, ()):
+            fields.append(JsonColumn(None, OTHER_KEYS, _OTHER_KEYS_TYPE))
+        if fields:
+            return JsonColumn(key, key, "struct", tuple(_uniquely_named(fields)))
     return JsonColumn(key, key, _PLAIN_TYPES.get(tuple(sorted(kinds)), "string"))
 
 
 def _columns_by_form(seen: Mapping[Steps, Sequence[str]], steps: Steps) -> Iterator[JsonColumn]:
     forms: dict[str, list[str]] = {}
-    for kind in seen[steps]:
+    for kind in _kinds(seen, steps):
         forms.setdefault(kind if kind in ("object", "array") else "value", []).append(kind)
     for index, (form, kinds) in enumerate(forms.items()):
         name = f"{steps[-1]}__{form}" if index else steps[-1]
         column = _column(seen, steps, kinds)
         yield replace(column, name=name, only_form=form) if len(forms) > 1 else column
+
+
+def _kinds(seen: Mapping[Steps, Sequence[str]], steps: Steps) -> list[str]:
+    return [kind for kind in seen.get(steps, ()) if kind != OTHER_KEYS]
+
+
+def _uniquely_named(fields: Iterable[JsonColumn]) -> Iterator[JsonColumn]:
+    """Spark's column names ignore case, and JSON's keys don't."""
+    taken = set()
+    for field in fields:
+        names = chain([field.name], (f"{field.name}__{number}" for number in count(2)))
+        name = next(name for name in names if name and name.lower() not in taken)
+        taken.add(name.lower())
+        yield replace(field, name=name)

@@ -71,11 +71,6 @@ class Folder:
         """The length of a file in bytes."""
         return self._system.getFileStatus(self._at(name)).getLen()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file an unused name in an existing folder."""
-        if not self._system.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a subfolder that Spark's readers skip, and remove it after the block."""

@@ -2,20 +2,23 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotcast.operators.json_columns import JsonColumn
+from slotcast.operators.json_columns import OTHER_KEYS, JsonColumn
 from slotcast.operators.json_fields import Steps, fields_of, with_document
-from slotcast.scratch import checkpointed, measured
+from slotcast.scratch import checkpointed
 from slotcast.sources import landing
 from slotcast.sources.versioned import VersionedTable
 from slotcast.streaming.runner import drain
 
-# More fields than this mean that a feed uses data as keys, which no table could have columns for.
-MAX_FIELDS = 10_000
+# How many places get columns: in the table, and per object and load. The values of all others are
+# kept in maps, since a feed with so many keys uses data as keys.
+MAX_COLUMNS = 2_000
+MAX_NEW_KEYS = 200
 
+_INVENTORY = "load int, steps array<string>, kind string, files bigint"
 _LINEAGE = "source_file string, loaded_at timestamp, raw_text string"
 
 
@@ -24,11 +27,12 @@ class EvolvingBronze:
 
     A new column is added without touching stored rows. When one widens, as ``json_columns``
     describes, the stored rows are parsed again from their ``raw_text``. A column can widen only
-    twice, so such rewrites are rare.
+    twice, so such rewrites are rare. ``inventory`` lists every field of every load.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str):
         self.table = VersionedTable(spark, f"{root}/table", _LINEAGE, "loaded_at")
+        self.inventory = VersionedTable(spark, f"{root}/inventory", _INVENTORY)
         self._spark = spark
         self._root = root
         self._source = source
@@ -62,11 +66,15 @@ class EvolvingBronze:
             return
         texts = checkpointed(texts.withColumn("loaded_at", F.current_timestamp()))
         known = notes.get("kinds", {})
-        kinds = _with_new_kinds(known, texts)
+        fields = fields_of(texts, "raw_text", carry=["source_file"])
+        counts = checkpointed(fields.groupBy("steps", "kind").agg(F.count("*").alias("files")))
+        if load > self.inventory.commit().notes.get("load", 0):
+            self.inventory.append(counts.withColumn("load", F.lit(load)), load=load)
+        kinds = _with_new_kinds(known, counts)
         record = _record(kinds)
 
-        types = _types(record)
-        widened = not _types(_record(known)).items() <= types.items() or not known
+        types, known_types = _types(record), _types(_record(known))
+        widened = not known_types or not known_types.items() <= types.items()
         if widened:
             texts = texts.unionByName(self.table.read().select(texts.columns))
         rows = with_document(texts, "raw_text").withColumns(
@@ -78,15 +86,38 @@ class EvolvingBronze:
         write(rows, schema, load=load, kinds=kinds, arrivals=arrivals)
 
 
-def _with_new_kinds(known: dict[str, list[str]], texts: DataFrame) -> dict[str, list[str]]:
-    """The kinds at each place, with those that ``texts`` add last and the commoner ones first."""
-    counts = fields_of(texts, "raw_text", json.dumps).groupBy("path", "kind").count()
-    counts, fields = measured(counts)
-    if fields > MAX_FIELDS:
-        raise ValueError(f"The landed files have {fields} fields, too many for a table's columns.")
-    kinds = dict(known)
-    for path, kind, _ in sorted(counts.collect(), key=lambda row: (-row["count"], *row)):
-        kinds[path] = list(dict.fromkeys([*kinds.get(path, []), kind]))
+def _with_new_kinds(known: dict[str, list[str]], counts: DataFrame) -> dict[str, list[str]]:
+    """The kinds at each place with a column; those of ``counts`` last, the commoner ones first.
+
+    Of an object with too many new keys, only those commoner than its ``MAX_NEW_KEYS`` get one.
+    """
+    places = counts.groupBy("steps").agg(
+        F.sum("files").alias("files"),
+        F.sort_array(F.collect_list(F.struct(-F.col("files"), "kind")))["kind"].alias("kinds"),
+        F.to_json("steps").alias("path"),
+        F.to_json(F.slice("steps", 1, F.size("steps") - 1)).alias("parent"),
+    )
+    siblings = Window.partitionBy("parent")
+    first_refused = F.max(F.when(F.col("rank") > MAX_NEW_KEYS, F.col("files"))).over(siblings)
+    newcomers = (
+        places.where(~F.col("path").isin(*known))
+        .withColumn("rank", F.row_number().over(siblings.orderBy(F.desc("files"), "path")))
+        .where(F.col("rank") <= MAX_NEW_KEYS + 1)
+        .withColumn("bar", F.coalesce(first_refused, F.lit(0)))
+        .where("files > bar")
+        .orderBy(F.desc("files"), F.size("steps"), "path")
+        .limit(MAX_COLUMNS)
+    )
+
+    kinds = {"[]": [], **known}
+    for place in places.where(F.col("path").isin(*known)).collect():
+        kinds[place.path] = list(dict.fromkeys([*kinds[place.path], *place.kinds]))
+    for place in sorted(newcomers.collect(), key=lambda place: len(place.steps)):
+        if place.parent in kinds and len(kinds) <= MAX_COLUMNS:
+            kinds[place.path] = place.kinds
+    left_out = places.where(F.col("parent").isin(*kinds) & ~F.col("path").isin(*kinds))
+    for (parent,) in left_out.select("parent").distinct().collect():
+        kinds[parent] = list(dict.fromkeys([*kinds[parent], OTHER_KEYS]))
     return kinds
 
 

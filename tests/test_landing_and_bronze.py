@@ -2,15 +2,15 @@
 
 import json
 import os
-from itertools import count
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from slotcast.operators.json_fields import field_inventory
 from slotcast.plans import ingestion, ingestion_sql
+from slotcast.session import configured, shuffle_partitions
 from slotcast.sources import landing
-from slotcast.sources.files import Folder
 from slotcast.sources.schemas import LINE_STATUS, WEATHER
 from slotcast.streaming.bronze import BronzeTable
 from slotcast.streaming.evolution import EvolvingBronze
@@ -40,22 +40,25 @@ def test_polls_land_once_with_their_payloads_untouched(spark, tmp_path):
     assert landed_records(tmp_path) == distinct_envelopes(polls)
 
 
-def test_a_retry_after_a_stop_lands_no_poll_twice(spark, tmp_path, monkeypatch):
-    polls, moves, move = awkward_tables()["status_polls"], count(), Folder.move
-
-    def stop_at_third_file(*arguments):
-        if next(moves) == 2:
-            raise OSError("stopped")
-        move(*arguments)
-
-    monkeypatch.setattr(Folder, "move", stop_at_third_file)
-    with pytest.raises(OSError, match="stopped"):
+def test_a_retry_after_a_stop_lands_no_poll_twice(spark, tmp_path):
+    polls = awkward_tables()["status_polls"]
+    # A file in the place of the last folder stops the run once the other days have landed.
+    land(tmp_path, {f"{LINE_STATUS}/undated": ""})
+    with pytest.raises(PythonException, match="undated"):
         landing.land_polls(frame(spark, "status_polls", polls), str(tmp_path), LINE_STATUS)
     assert 0 < len(landed_records(tmp_path)) < len(distinct_envelopes(polls))
+    (tmp_path / LINE_STATUS / "undated").unlink()
     landing.land_polls(frame(spark, "status_polls", polls), str(tmp_path), LINE_STATUS)
     assert landed_records(tmp_path) == distinct_envelopes(polls)
 
 
+def test_files_number_about_the_days_plus_the_tasks_and_not_their_product(spark, tmp_path):
+    polls = [poll(TEN + hours * HOUR, line("a", status(9))) for hours in range(-10, 230)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        landing.land_polls(frame(spark, "status_polls", polls), str(tmp_path), LINE_STATUS)
+    assert 10 <= len(list(tmp_path.glob("**/*.jsonl"))) < 10 + shuffle_partitions(spark)
+
+
 def test_an_archive_cannot_write_outside_the_landing_area(spark, tmp_path):
     archive = frame(spark, "landing_files", [{"file_path": "weather/../../x", "content": "{}"}])
     with pytest.raises(PythonException, match="Not a path inside the landing area"):
@@ -167,19 +170,62 @@ def test_values_of_clashing_forms_get_columns_side_by_side(spark, tmp_path):
             ],
             "mixed": ["1", '{"a":2}'],
         },
-        {"payload": [{"load": "n/a", "load__object": None}], "cased": '{"A":2,"a":1}'},
+        {"payload": [{"load": "n/a", "load__object": None}], "cased": {"A": 2, "a__2": 1}},
         {"payload__object": {"error": True}},
     ]
 
 
-def test_too_many_fields_stop_the_load_without_losing_files(spark, tmp_path, monkeypatch):
-    land(tmp_path, {"weather/1.json": json.dumps({f"id{n}": n for n in range(4)})})
-    bronze = EvolvingBronze(spark, str(tmp_path / "raw"), WEATHER)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="too many"):
-        patch.setattr("slotcast.streaming.evolution.MAX_FIELDS", 3)
-        bronze.ingest(str(tmp_path))
-    bronze.ingest(str(tmp_path))
-    assert rows(bronze.table.read().select("record.*")) == [(0, 1, 2, 3)]
+def loaded(spark, root, **documents):
+    land(root / "landing", {f"weather/{name}": json.dumps(one) for name, one in documents.items()})
+    bronze = EvolvingBronze(spark, str(root / "raw"), WEATHER)
+    bronze.ingest(str(root / "landing"))
+    return bronze, [row["record"] for row in records(bronze.table.read().orderBy("source_file"))]
+
+
+def test_data_used_as_keys_goes_into_a_map_and_stops_nothing(spark, tmp_path):
+    stops = {f"stop {number}": number for number in range(10_001)}
+    loaded(spark, tmp_path, a=stops | {"rain": 1}, b={"rain": 2})
+    bronze, (first, second, third) = loaded(spark, tmp_path, c={"rain": 3, "sky": "grey"})
+    assert {key: json.loads(text) for key, text in first.pop("__other_keys")} == stops
+    assert first == {"rain": 1, "sky": None}
+    assert second == {"rain": 2, "sky": None, "__other_keys": None}
+    assert third == {"rain": 3, "sky": "grey", "__other_keys": None}
+    assert bronze.inventory.read().count() == 10_001 + 1 + 2
+
+
+def test_a_key_in_another_case_or_a_huge_number_loses_nothing(spark, tmp_path):
+    loaded(spark, tmp_path, a={"source": "x", "rain": 1})
+    bronze, stored = loaded(spark, tmp_path, b={"source": "y", "Source": 10**22})
+    assert stored == [
+        {"rain": 1, "source": "x", "Source__2": None},
+        {"rain": None, "source": "y", "Source__2": str(10**22)},
+    ]
+    assert rows(bronze.field_report(), "path", "data_type", "files") == [
+        ("Source__2", "string", 1),
+        ("rain", "bigint", 1),
+        ("source", "string", 2),
+    ]
+
+
+def test_kinds_follow_how_values_are_written_at_any_depth(spark):
+    long = "12345678901234567890123"
+    content = (
+        f'{{"a": 1, "b": 1.0, "c": 1e3, "d": [-{long}, {long * 2}], "e": {long}.0, "{long}": null,'
+        f' "{long} ": "{long}", "mixed": [1, 2.5, null], "odd": [true, {{}}, []],'
+        f' "deep": {"[" * 20}"x"{"]" * 20}}}'
+    )
+    files = frame(spark, "landing_files", [{"file_path": "f", "source": "s", "content": content}])
+    assert set(rows(field_inventory(files), "path", "kind", "inferred_type")) == {
+        ("a", "integer", "integer"),
+        *((path, "double", "double") for path in "bce"),
+        ("d[]", "integer", "integer"),
+        (f"{long} ", "string", "string"),
+        *((path, "array", "array") for path in ("d", "mixed", "odd")),
+        *(("mixed[]", kind, "double") for kind in ("integer", "double")),
+        *(("odd[]", kind, "string") for kind in ("boolean", "object", "array")),
+        *(("deep" + "[]" * depth, "array", "array") for depth in range(20)),
+        ("deep" + "[]" * 20, "string", "string"),
+    }
 
 
 @pytest.mark.parametrize("tables", ["larger_sample_dir", "awkward_dir", "empty_dir"])
