@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.levels import LabelRule
 from slotcast.jobs import hourly, scoring, training
+from slotcast.jobs.dashboard import read_dashboard
 from slotcast.jobs.lakehouse import Lakehouse
+from slotcast.ml.classifier import STANDARD_PARAMS, BoostingParams
 from slotcast.ml.dataset import split_by_time
 from slotcast.plans import accuracy, audits, ingestion, layers, lines, live, models, serving, usage
 from slotcast.session import build_session
@@ -62,12 +64,12 @@ def _relabel(lake: Lakehouse, options: argparse.Namespace) -> None:
 def _train(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Train and register a model, and promote it if it beats the baseline."""
     split = split_by_time(lake.features.read())
-    training.train(split, lake.registry, options.as_of, defend_champion=options.defend_champion)
+    training.train(split, lake.registry, options.as_of, options.params, options.defend_champion)
 
 
-def _retrain_weekly(lake: Lakehouse, _options: argparse.Namespace) -> None:
+def _retrain_weekly(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Train, test and gate one model for each week that has none yet."""
-    training.retrain_weekly(lake.features.read(), lake.registry)
+    training.retrain_weekly(lake.features.read(), lake.registry, options.params)
 
 
 def _score(lake: Lakehouse, options: argparse.Namespace) -> None:
@@ -88,19 +90,25 @@ def _publish(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 def _hourly(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Refresh, score and publish, training a first model if there is none."""
-    hourly.run_hourly(lake, options.as_of)
+    hourly.run_hourly(lake, options.as_of, options.params)
+
+
+def _dashboard(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Show the headline, the board, the track record and the last day's forecasts."""
+    read_dashboard(lake, options.as_of, options.line_name).show()
 
 
 def _sql(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the stored tables, such as gold_predictions."""
-    lake.create_views()
+    """Run Spark SQL over the stored tables, such as gold.predictions."""
+    lake.name_tables()
     lake.spark.sql(options.statement).show(truncate=False)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     accepted = inspect.signature(query).parameters
-    extras = {name: getattr(options, name) for name in ("as_of", "line_name") if name in accepted}
+    given = {"as_of": options.as_of, "line_name": options.line_name, "params": options.params}
+    extras = {name: value for name, value in given.items() if name in accepted}
     result = query(spark, options.data_dir, **extras)
     if options.output:
         result.write.parquet(options.output)
@@ -118,6 +126,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--as-of", type=_instant, default=datetime.now(UTC), help="the ISO-8601 time to take as now"
     )
+    parser.add_argument(
+        "--trees",
+        dest="params",
+        type=lambda count: BoostingParams(max_trees=int(count)),
+        default=STANDARD_PARAMS,
+        metavar="N",
+        help=f"the boosting rounds of any model trained; {STANDARD_PARAMS.max_trees} by default",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add_job(name: str, job: Job) -> argparse.ArgumentParser:
@@ -141,7 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     add_job("backfill", _backfill)
     add_job("publish", _publish)
     add_job("hourly", _hourly)
-    add_job("sql", _sql).add_argument("statement", help="a query; SHOW VIEWS lists the tables")
+    add_job("dashboard", _dashboard).add_argument(
+        "--line-name", help="the one line whose forecasts to list"
+    )
+    add_job("sql", _sql).add_argument("statement", help="a query, such as SHOW TABLES IN gold")
 
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query.")

@@ -46,6 +46,7 @@ def with_one_retry(name: str, task: Callable[[], object]) -> None:
 def score_last_hour(lake: Lakehouse, as_of: datetime) -> None:
     """Forecast from the lakehouse's latest hour of features, which may span two days."""
     score_latest(lake.features.read_last(days=2), lake.registry, lake.history, as_of)
+    lake.name_tables()
 
 
 def publish(lake: Lakehouse, as_of: datetime) -> None:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import parse_instant
 from slotcast.jobs.hourly import run_hourly
 from slotcast.jobs.lakehouse import Lakehouse
+from slotcast.jobs.lineage import trace_files
+from slotcast.ml.classifier import STANDARD_PARAMS, BoostingParams
 from slotcast.operators.json_fields import field_inventory
 from slotcast.plans.inputs import AS_OF, Inputs
 from slotcast.scratch import new_folder
 from slotcast.session import side_by_side
 from slotcast.sources import landing
+from slotcast.sources.catalog import data_dictionary
 from slotcast.sources.schemas import LINE_STATUS, WEATHER, WEATHER_PAYLOAD, status_payload
 from slotcast.sources.snapshot import read_snapshot
 from slotcast.streaming.bronze import BronzeTable
@@ -92,19 +95,37 @@ def medallion_refresh(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
     """Refresh all layers from the files landed by each run time; the final feature table."""
-    lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
-    for _ in _replay(spark, data_dir, lake.landing, run_times):
-        lake.refresh(full=True)
-    return lake.features.read()
+    _refreshed_lake(spark, data_dir, run_times)
+    return spark.table("gold.line_features")
+
+
+def lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers, name their tables for SQL, and describe each table's columns."""
+    lake = _refreshed_lake(spark, data_dir, RUN_TIMES)
+    lake.history.restore(Inputs(spark, data_dir).forecasts())
+    lake.name_tables()
+    envelope = [name for name in _LINEAGE if name != "is_broken"]
+    raw = [data_dictionary(spark, f"bronze.{source}_raw", envelope) for source in lake.bronze]
+    refined = ("silver.line_status", "silver.weather", "gold.line_features", "gold.predictions")
+    return reduce(DataFrame.union, raw + [data_dictionary(spark, name) for name in refined])
+
+
+def file_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers, and tell for each landed file how far its content got."""
+    files = Inputs(spark, data_dir).landing_files().select("file_path", "source")
+    return trace_files(files, _refreshed_lake(spark, data_dir, RUN_TIMES))
 
 
 def hourly_forecast_run(
-    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    params: BoostingParams = STANDARD_PARAMS,
 ) -> DataFrame:
     """Run the hourly job at each run time; the forecasts, marking those in the last snapshot."""
     lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
     for time in _replay(spark, data_dir, lake.landing, run_times):
-        run_hourly(lake, time)
+        run_hourly(lake, time, params)
     published = read_snapshot(spark, lake.snapshot_folder).select(
         F.col("id").alias("line_id"),
         parse_instant("predicted_for").alias("predicted_for"),
@@ -116,6 +137,13 @@ def hourly_forecast_run(
     )
 
 
+def _refreshed_lake(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Lakehouse:
+    lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
+    for _ in _replay(spark, data_dir, lake.landing, run_times):
+        lake.refresh(full=True)
+    return lake
+
+
 def _bronze(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     root = new_folder(spark, "bronze")
     archive = Inputs(spark, data_dir).landing_files()

@@ -10,22 +10,25 @@ from slotcast.scratch import checkpointed
 from slotcast.sources import schemas
 from slotcast.sources.versioned import VersionedTable
 
+_REJECTED = "batch_id bigint, repeated_keys bigint, extra_rows bigint"
+
 
 class ForecastHistory:
     """The predictions table under ``root``, created if absent.
 
     A change rewrites only the days it touches, and one that stops leaves the table as it was.
+    Score batches that could not be merged are listed beside it, in ``rejected``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         folder = f"{root}/predictions"
         self.table = VersionedTable(spark, folder, schemas.PREDICTIONS, "time_bucket")
         self.table.create()
+        self.rejected = VersionedTable(spark, f"{root}/rejected_batches", _REJECTED)
 
     def restore(self, forecasts: DataFrame) -> None:
         """Replace the history with forecasts stored elsewhere."""
-        level = "current_delay_level"
-        self.table.overwrite(forecasts.withColumn(level, known_level(level)))
+        self.table.overwrite(_without_nan_levels(forecasts))
 
     def row_count(self) -> int:
         """The number of stored forecasts."""
@@ -33,7 +36,7 @@ class ForecastHistory:
 
     def upsert(self, forecasts: DataFrame) -> None:
         """Update or insert by line and slot. Like SQL's ``MERGE``, this refuses a repeated key."""
-        forecasts = checkpointed(forecasts)
+        forecasts = checkpointed(_without_nan_levels(forecasts))
         if repeat := repeated_keys(forecasts, SLOT_KEY).first():
             raise ValueError(f"Cannot merge forecasts that repeat a line and slot: {repeat}")
         self._merge(forecasts)
@@ -41,6 +44,7 @@ class ForecastHistory:
     def merge_batches(self, batches: DataFrame) -> DataFrame:
         """Apply scorer batches in ascending ``batch_id``, and return those rejected for repeats."""
         rejected = broadcast_if_small(rejected_batches(batches))
+        self.rejected.merge(rejected, lambda stored, rows: upsert(stored, rows, ["batch_id"]))
         self._merge(as_forecasts(net_effect(batches, rejected)))
         return rejected
 
@@ -54,3 +58,7 @@ class ForecastHistory:
 
     def _merge(self, forecasts: DataFrame) -> None:
         self.table.merge(forecasts, lambda stored, rows: upsert(stored, rows, SLOT_KEY))
+
+
+def _without_nan_levels(forecasts: DataFrame) -> DataFrame:
+    return forecasts.withColumn("current_delay_level", known_level("current_delay_level"))

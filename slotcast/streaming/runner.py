@@ -47,6 +47,10 @@ class AppendTable:
         """All committed rows."""
         return self._spark.read.schema(self._schema).parquet(f"{self.root}/data")
 
+    def location(self) -> str:
+        """The folder of the rows, whose log tells Spark's readers which files are committed."""
+        return Folder(self._spark, f"{self.root}/data").path
+
     def stream(self) -> DataFrame:
         """The committed rows as a stream, for the next layer to follow."""
         reader = self._spark.readStream.options(**FILE_STREAM_OPTIONS)

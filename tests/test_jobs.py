@@ -8,11 +8,24 @@ import pytest
 from slotcast import cli
 from slotcast.functions.levels import LabelRule
 from slotcast.jobs import hourly
-from slotcast.jobs.lakehouse import Lakehouse, RefreshReport
-from slotcast.plans import ingestion, ingestion_sql, layers_sql, serving_sql
+from slotcast.jobs.dashboard import NO_FORECASTS
+from slotcast.jobs.lakehouse import TABLE_COMMENTS, Lakehouse, RefreshReport
+from slotcast.ml.classifier import BoostingParams
+from slotcast.plans import ingestion, ingestion_sql, layers_sql, serving, serving_sql
 from slotcast.plans.inputs import AS_OF
 from tests.awkward import awkward_tables
-from tests.builders import HOUR, as_files, at, land, line, poll, status, weather_poll, write_tables
+from tests.builders import (
+    HOUR,
+    as_files,
+    at,
+    forecast,
+    land,
+    line,
+    poll,
+    status,
+    weather_poll,
+    write_tables,
+)
 from tests.compare import assert_same, naive, rows, run_sql
 
 TEN = at("2026-10-20 10:00")
@@ -61,7 +74,7 @@ def test_each_forecast_comes_from_the_last_run_that_scored_it(spark, sample_dir,
         newest = max(slot for _, slot, _ in slots)
         expected |= {row[:2]: (*row, naive(time)) for row in slots if row[1] > newest - HOUR}
 
-    forecasts = ingestion.hourly_forecast_run(spark, sample_dir)
+    forecasts = ingestion.hourly_forecast_run(spark, sample_dir, params=BoostingParams(max_trees=3))
     columns = ("line_id", "time_bucket", "current_delay_level", "scored_at", "in_snapshot")
     assert set(rows(forecasts, *columns)) == {(*row, row[1] == newest) for row in expected.values()}
 
@@ -89,10 +102,13 @@ def test_a_failed_task_is_retried_once(spark, tmp_path, monkeypatch, failures, t
     assert ran == tasks_run
 
 
-def test_the_command_line_takes_polls_all_the_way_to_a_snapshot(spark, awkward_dir, tmp_path):
+def test_the_command_line_takes_polls_to_a_snapshot_and_page(spark, awkward_dir, tmp_path, capsys):
     def run(command, *arguments):
-        cli.main(["--as-of", "2026-10-26T01:15+01:00", command, str(tmp_path), *arguments])
+        options = ["--as-of", "2026-10-26T01:15+01:00", "--trees", "3"]
+        cli.main([*options, command, str(tmp_path), *arguments])
+        return capsys.readouterr().out
 
+    assert NO_FORECASTS in run("dashboard")
     run("land", awkward_dir)
     run("hourly")
     lake = Lakehouse(spark, str(tmp_path))
@@ -100,6 +116,8 @@ def test_the_command_line_takes_polls_all_the_way_to_a_snapshot(spark, awkward_d
     snapshot = Path(lake.snapshot_folder, "latest.json")
     document, history = json.loads(snapshot.read_bytes()), lake.history.table.read()
     assert document["generated_at"] == AS_OF.isoformat() and document["lines"]
+    page = run("dashboard")
+    assert "Track record" in page and all(entry["now"] in page for entry in document["lines"])
 
     run("hourly")
     assert json.loads(snapshot.read_bytes()) == document
@@ -111,7 +129,7 @@ def test_the_command_line_takes_polls_all_the_way_to_a_snapshot(spark, awkward_d
 
 
 def test_stored_tables_can_be_queried_in_sql(spark, tmp_path, capsys):
-    statement = "SELECT concat('rows: ', count(*)) FROM gold_line_features, silver_line_status"
+    statement = "SELECT concat('rows: ', count(*)) FROM gold.line_features, silver.line_status"
     land(Lakehouse(spark, str(tmp_path)).landing, as_files([poll(TEN, line("a", status(9)))]))
     cli.main(["sql", str(tmp_path), statement])
     assert "rows: 0" in capsys.readouterr().out
@@ -120,6 +138,74 @@ def test_stored_tables_can_be_queried_in_sql(spark, tmp_path, capsys):
     assert "rows: 1" in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def archive_dir(tmp_path_factory):
+    """Files with each fate, of which the last arrive for a second run. The cut-off one is made up."""
+    polls = {
+        "line_status/used": poll(TEN, line("a", status(9), status(6)), line("b", status(5))),
+        "line_status/unused": poll(TEN, line("a", status(9)), ingested_at="soon"),
+        "line_status/no_data": poll(TEN, line("a")),
+        "weather/unused": weather_poll(TEN, "2026-10-20T09:00", 8.0),
+        "weather/superseded": weather_poll(TEN + HOUR, "2026-10-20T10:00", 1.0),
+        "weather/used": weather_poll(TEN, "2026-10-20T10:00", None),
+    }
+    texts = {"weather/empty": " ", "weather/broken": '{"pay'}
+    texts |= zip(polls, as_files(polls.values()).values())
+    files = [
+        {"file_path": path, "content": text, "landed_at": AS_OF if "/used" in path else TEN}
+        for path, text in texts.items()
+    ]
+    folder, history = tmp_path_factory.mktemp("archive"), [forecast("a", TEN, 0.5)]
+    return write_tables(folder, landing_files=files, prediction_history=history)
+
+
+def test_each_file_is_traced_to_its_fate(spark, archive_dir):
+    traced = ingestion.file_lineage_audit(spark, archive_dir)
+    assert rows(traced, "file_path", "outcome", "silver_rows", "gold_rows") == [
+        ("line_status/no_data", "no_data", 0, 0),
+        ("line_status/unused", "unused", 1, 0),
+        ("line_status/used", "used", 3, 2),
+        ("weather/broken", "broken", 0, 0),
+        ("weather/empty", "empty", 0, 0),
+        ("weather/superseded", "superseded", 0, 0),
+        ("weather/unused", "unused", 1, 0),
+        ("weather/used", "used", 1, 2),
+    ]
+
+
+def test_named_tables_show_the_rows_of_the_last_refresh_with_their_comments(spark, archive_dir):
+    columns = ingestion.lake_catalog(spark, archive_dir).toArrow()
+    assert dict(rows(columns, "table_name", "row_count")) == {
+        "bronze.line_status_raw": 3,
+        "bronze.weather_raw": 4,
+        "silver.line_status": 4,
+        "silver.weather": 2,
+        "gold.line_features": 2,
+        "gold.predictions": 1,
+    }
+    assert set(rows(columns, "table_name", "table_comment")) <= TABLE_COMMENTS.items()
+    described = rows(columns, "table_name", "column_name", "data_type", "null_count")
+    assert ("silver.weather", "temp_c", "double", 1) in described
+    assert len(described) == 4 + 4 + 11 + 6 + 21 + 10
+
+
+def test_the_page_follows_the_tables_from_one_visit_to_the_next(spark, tmp_path):
+    early, late = at("2026-10-25 22:45"), at("2026-10-25 23:45")
+    data_dir = write_tables(
+        tmp_path,
+        status_polls=[poll(early, line("a", status(10))), poll(late, line("a", status(6)))],
+        weather_polls=[],
+        prediction_history=[forecast("a", early, 0.7), forecast("a", late, 0.2)],
+        score_batches=[forecast("b", late, 0.9, batch_id=1, model_version=2, delay_level=2.0)],
+    )
+    page = serving.live_dashboard(spark, data_dir).drop("section", "line_name", "now")
+    assert rows(page) == [
+        (1, "a", 1, "likely", 70, 1, "23:45", "23:00", 1, 1, 0, 0, 0, 0, 0, 1, 0),
+        (2, "a", 1, "clear", 20, None, "00:45", "00:00", 1, 2, 0, 1, 1, 0, 1, 2, 1),
+        (2, "b", 2, "likely", 90, 1, "00:45", "00:00", 1, 2, 0, 1, 1, 0, 1, 1, 0),
+    ]
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_lists_and_runs_queries(awkward_dir, tmp_path, capsys):
     cli.main(["queries"])
