@@ -42,5 +42,6 @@ def _prefix_lengths(own: list[int], other: list[int]) -> np.ndarray:
     """The length of a longest common subsequence of ``own`` and each prefix of ``other``."""
     values, lengths = np.array(other), np.zeros(len(other) + 1, np.int32)
     for value in own:
-        lengths[1:] = np.maximum.accumulate(np.where(values == value, lengths[:-1] + 1, lengths[1:]))
+        extended = np.where(values == value, lengths[:-1] + 1, lengths[1:])
+        lengths[1:] = np.maximum.accumulate(extended)
     return lengths

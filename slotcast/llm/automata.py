@@ -140,7 +140,8 @@ class _Positions:
         if kind is syntax.MAX_REPEAT:
             least, most, nodes = detail
             endless = most == syntax.MAXREPEAT
-            copies = [self._sequence(nodes, flags) for _ in range(max(least, 1) if endless else most)]
+            count = max(least, 1) if endless else most
+            copies = [self._sequence(nodes, flags) for _ in range(count)]
             if endless:
                 self._then(copies[-1], copies[-1])
             copies[least:] = [copy._replace(optional=True) for copy in copies[least:]]

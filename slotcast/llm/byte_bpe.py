@@ -35,7 +35,8 @@ class Vocabulary:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         spec = json.loads(file.read_text(encoding="utf-8"))
         splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+        if spec["normalizer"] or not is_plain:
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer.")
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         if merged != sorted(merged):
@@ -98,7 +99,8 @@ class Codec:
             old_edges, new_edges = self._byte_edges(old), self._byte_edges(new)
             _, in_old, in_new = np.intersect1d(old_edges[:-1], new_edges[:-1], return_indices=True)
             equal = old[in_old] == new[in_new]
-            earliest, latest = old_edges[in_old] - self._margin, old_edges[in_old + 1] + self._margin
+            earliest = old_edges[in_old] - self._margin
+            latest = old_edges[in_old + 1] + self._margin
             seam_byte = old_edges[seam - start]
             shared = np.column_stack([in_old, in_new])
             before = shared[equal & (earliest >= 0) & (latest <= seam_byte)].tolist()

@@ -31,7 +31,7 @@ class JoinParams:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    # The least probability of finding a pair. It is higher the further a pair is above the threshold.
+    # The chance of finding a pair at the threshold. For more similar pairs it is higher.
     recall: float = 0.99
     runs_at_once: int = 8
     bucket_rows: int = 1024

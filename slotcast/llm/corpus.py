@@ -46,7 +46,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, BROADCAST_BYTES)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -90,7 +90,12 @@ _FAMILIES = {
     "GFDL": ("GNU Free Documentation License", ["1.2", "1.3"]),
     "CC0": ("Creative Commons Zero", ["1.0"]),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "Text is")

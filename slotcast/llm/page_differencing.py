@@ -142,7 +142,7 @@ def _shared_places(own: list[int], others: list[list[int]]) -> set[int]:
 
 
 def _declared_body(lines: Sequence[Line], places: set[int]) -> set[int]:
-    """Those of the places in the article with the title, else the longest, else in the main part."""
+    """Those of the places in the titled article, else in the longest, else in the main part."""
     lengths: Counter[Element] = Counter()
     titled = set()
     for text, element, _ in (lines[place] for place in sorted(places)):

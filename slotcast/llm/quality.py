@@ -207,7 +207,7 @@ def _character_counts(text: Column) -> Column:
 def _word_counts(text: Column, common_words: Column) -> Column:
     def of_words(words: Column) -> Column:
         length = F.size(words)
-        counts = F.transform(common_words, lambda word: length - F.size(F.array_remove(words, word)))
+        counts = F.transform(common_words, lambda one: length - F.size(F.array_remove(words, one)))
         return _with_rest(counts, length)
 
     return let(_letter_runs(text), of_words)

@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams()) -> Da
     may end within a character. Windows never cross documents and are judged on the input.
 
     A null text is empty, and a null id comes last. Rows equal in id and text are one document, and
-    all get its result; different texts under one id are ordered by a hash. Other columns are ignored.
+    all get its result; different texts under one id are ordered by a hash. Other columns are
+    ignored.
     """
     if params.min_length < MIN_ANCHOR_BYTES:
         raise ValueError(f"Repeats must be at least {MIN_ANCHOR_BYTES} bytes long.")
@@ -111,7 +112,8 @@ def _suspect_ranges(tiles: DataFrame, params: RepeatParams) -> DataFrame:
         .where("count > 1 OR recurs")
         .drop("recurs")
     )
-    group = F.when(F.col("count") <= params.max_tile_sharers, F.col("home")).otherwise(F.col("group"))
+    is_rare = F.col("count") <= params.max_tile_sharers
+    group = F.when(is_rare, F.col("home")).otherwise(F.col("group"))
     ranges = F.sort_array(F.collect_set("range"))
 
     def continues(before: Column, after: Column) -> Column:
@@ -141,7 +143,8 @@ def _segments(passages: DataFrame, length: int, width: int, with_bytes: bool) ->
         for batch in batches:
             for part in slices_by_size(batch["bytes"], BLOCK_BYTES):
                 text, offsets = concatenated(batch["bytes"][part].to_pylist())
-                rows, starts, stops, anchors, recurs = _anchored_ranges(text, offsets, length, width)
+                anchored = _anchored_ranges(text, offsets, length, width)
+                rows, starts, stops, anchors, recurs = anchored
                 origins = batch[part].select(_PLACE).take(rows)
                 shift = origins["start"].to_numpy() - offsets[rows]
                 columns = {name: origins[name] for name in _DOCUMENT}

@@ -138,7 +138,8 @@ def _first_brackets(points: DataFrame, axes: int) -> DataFrame:
         points.where("leaves > 1")
         .groupBy("shard", "leaves")
         .agg(F.array_max(F.array(*extents)).alias("widest"), F.sum("size").alias("bytes"))
-        .select("shard", "widest.axis", "widest.low", "widest.high", "bytes", wanted.alias("wanted"))
+        .select("shard", "widest.*", "bytes", wanted.alias("wanted"))
+        .drop("width")
     )
 
 

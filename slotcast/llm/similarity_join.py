@@ -58,7 +58,7 @@ def similarity_classes(docs: DataFrame, params: JoinParams = JoinParams()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, params: JoinParams = JoinParams()) -> DataFrame:
-    """One unchanged row of ``docs`` for each of its ``similarity_classes``: that of the least id."""
+    """For each of the ``similarity_classes`` of ``docs``, the unchanged row with the least id."""
     is_keeper = F.struct(*IDENTITY) == F.struct("keeper.doc_id", "keeper.text_key")
     verdicts = _classified(docs, params).groupBy(*IDENTITY, is_keeper.alias("kept")).count()
     surplus = stored(verdicts.where("NOT kept OR count > 1"))

@@ -22,8 +22,10 @@ from slotcast.llm import clause_grammar as grammar
 from slotcast.llm.batches import map_rows
 from slotcast.llm.corpus import lookup_side, matches, stored, text_of
 
-# Words that are insults wherever they occur. Each is toxic only with a target, unless labels say so.
-COMMON_INSULTS = "idiot moron imbecile asshole bastard scumbag arschloch connard crétin idiota imbécil"
+# Words that are insults anywhere. One of them is toxic only with a target, unless labels say so.
+COMMON_INSULTS = (
+    "idiot moron imbecile asshole bastard scumbag arschloch connard crétin idiota imbécil"
+)
 COMMON_INSULT_WEIGHT = 0.45
 
 # A term of the lexicon is a word, or a stem of one of these lengths followed by this mark.
@@ -128,7 +130,9 @@ class ClauseReader:
         self._grammar = grammar.abuse_grammar()
         self._tokens = regex.compile(_TOKEN).findall
         self._function_words = {"\n": grammar.END} | {
-            word: symbol for symbol, words in grammar.FUNCTION_WORDS.items() for word in words.split()
+            word: symbol
+            for symbol, words in grammar.FUNCTION_WORDS.items()
+            for word in words.split()
         }
         self._symbol = lru_cache(CACHED_WORDS)(self._look_up)
 
@@ -140,8 +144,8 @@ class ClauseReader:
             for hits in self._grammar.matched_clauses(symbols):
                 yield [
                     (term, weight)
-                    for place, kind, weight in hits
-                    for term in ([None] if kind == grammar.THREAT else self._terms_of(tokens[place]))
+                    for at, kind, weight in hits
+                    for term in ([None] if kind == grammar.THREAT else self._terms_of(tokens[at]))
                 ]
 
     def _look_up(self, token: str) -> int:

@@ -20,7 +20,9 @@ CLASHING = (
 def words(random: Random, count: int) -> list[str]:
     """Words of an invented language, a third of them common ones."""
     return [
-        random.choice(COMMON) if random.random() < 1 / 3 else "".join(random.choices(SYLLABLES, k=3))
+        random.choice(COMMON)
+        if random.random() < 1 / 3
+        else "".join(random.choices(SYLLABLES, k=3))
         for _ in range(count)
     ]
 

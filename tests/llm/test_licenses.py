@@ -18,10 +18,14 @@ def test_only_the_wording_decides(spark):
         (f"The MIT Licence\n\nCopyright (c) 2031 Nobody Ltd.\n\n{MIT}", "MIT", ["MIT"]),
         (f"/* © 2031 Nobody\r\n{commented.swapcase()}\n */", "MIT", ["MIT"]),
         (respelled.replace(" and associated", " & associated").replace('"', "”"), "MIT", ["MIT"]),
-        (f"Copyright 2031 Nobody\nAll rights reserved.\n{bulleted}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (f"(C) 2031 Nobody\nAll rights reserved.\n{bulleted}", "BSD-3-Clause", ["BSD-3-Clause"]),
         (MIT.replace("free of charge", "for a fee"), None, []),
         (f"{MIT}\nIt must be used for good.", None, []),
-        ("Notes.\nLicensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: ISC", None, ["CC-BY-NC-4.0", "ISC"]),
+        (
+            "Notes.\nLicensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: ISC",
+            None,
+            ["CC-BY-NC-4.0", "ISC"],
+        ),
         ("Notes.\nThis is not released under the MIT License.", None, []),
     ]
     docs = documents(spark, [(number, text) for number, (text, *_) in enumerate(cases)])

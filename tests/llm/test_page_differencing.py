@@ -45,7 +45,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ('<title>t</title><script>"</p>"</script><!-- <p>x --><P title="a>b">c</i></div>', ["c"]),
         ("<p>whole<script>cut off", ["whole"]),
         ("<header>h</header><nav>n</nav><p>a<aside>s</aside><form>f</form><footer>z", ["a"]),
-        ("<p>out<article><header><h1>T</h1></header><p>a<div id=comments><p>c</article>", ["T", "a"]),
+        ("<p>out<article><header><h1>T</h1></header><p>a<div id=comments><p>c", ["T", "a"]),
         ("<article><p>a longer teaser</article><article><h1>T</h1><article>reply", ["T"]),
         ('<div class="cookie-notice">c</div><p>a <button>like</button>b<p hidden>h', ["a b"]),
         ('<div class="sidebar-layout"><main><h1>T</h1><ul><li>a<li><a href=x>more</a>', ["T", "a"]),
@@ -76,8 +76,8 @@ def test_without_any_hint_each_section_loses_its_own_template(spark):
 def test_copies_common_paragraphs_and_odd_rows_keep_their_text(spark):
     long_article = [prose(Random(number), 30) for number in range(3000)]
     cases = [
-        *((n, f"http://copies.example/a?ref={n}", "<p>One.<p>Two.", "One.\nTwo.") for n in range(7)),
-        *((n, f"//x.example/{n}", f"<article><p>{n}<p>Amen.", f"{n}\nAmen.") for n in range(10, 15)),
+        *((n, f"http://c.example/a?ref={n}", "<p>One.<p>Two.", "One.\nTwo.") for n in range(7)),
+        *((n, f"//x.example/{n}", f"<article><p>{n}<p>End", f"{n}\nEnd") for n in range(10, 15)),
         *[(20, "http://x.example/twice", "<p>Twice.", "Twice.")] * 2,
         (21, "http://x.example/long", paragraphs(long_article), "\n".join(long_article)),
         (22, "http://x.example/null", None, ""),

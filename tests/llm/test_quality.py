@@ -22,7 +22,8 @@ def plain_measures(text):
     repeats = {at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
     symbols = sum(char in "#*$%&|<>" for char in text)
     failed = len(found) < 20 or 100 * len(repeats) > 30 * len(found)
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    copied_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), symbols, copied_lines, len(repeats), failed
 
 
 def judged(docs):
@@ -31,10 +32,8 @@ def judged(docs):
 
 def test_the_measures_equal_plain_counting(spark):
     random = Random(1)
-    tangles = [
-        (number, "".join(random.choices(["a ", "b ", "a\n", "<é>\t", "\n"], [9, 3, 1, 1, 1], k=number)))
-        for number in range(80)
-    ]
+    pieces, weights = ["a ", "b ", "a\n", "<é>\t", "\n"], [9, 3, 1, 1, 1]
+    tangles = [(size, "".join(random.choices(pieces, weights, k=size))) for size in range(80)]
     given = [*tangles, (100, "x " * 8), (101, "x " * 9), *odd_rows()]
     verdicts = judged(documents(spark, given))
     assert ordered(rows(verdicts, "doc_id", *MEASURES)) == ordered(

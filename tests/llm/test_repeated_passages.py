@@ -14,6 +14,8 @@ from slotcast.llm.run_length_index import RunLengthIndex
 from tests.compare import records
 from tests.llm.samples import documents, odd_rows, ordered, prose
 
+PIECES = st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 9])
+
 
 def plain_removal(given, length):
     """For each row its id, the removed spans and the kept bytes."""
@@ -38,7 +40,7 @@ def removal(docs, params):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 9]), min_size=1, max_size=30))
+@given(st.lists(PIECES, min_size=1, max_size=30))
 def test_the_index_equals_a_plain_sort_of_suffixes(pieces):
     text = b"".join(pieces)
     suffixes = sorted(range(len(text) + 1), key=lambda start: text[start:])
@@ -77,5 +79,7 @@ def test_small_tiles_and_groups_change_nothing(spark, max_tile_sharers):
         (number, "".join(random.choices("abé", [8, 2, 1], k=random.randint(0, 400))))
         for number in range(60)
     ]
-    params = RepeatParams(24, tile_windows=37, max_tile_sharers=max_tile_sharers, max_group_bytes=150)
+    params = RepeatParams(
+        min_length=24, tile_windows=37, max_tile_sharers=max_tile_sharers, max_group_bytes=150
+    )
     assert removal(documents(spark, given), params) == plain_removal(given, 24)

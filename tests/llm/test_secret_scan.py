@@ -41,7 +41,8 @@ def test_a_match_that_is_too_short_still_uses_up_its_text():
 
 
 def test_equivalent_patterns_give_one_minimal_automaton():
-    short, long = (compile_patterns([text], anchored=True) for text in ("[ab]+c", "(?:a|b)[ab]*c|ac"))
+    short = compile_patterns(["[ab]+c"], anchored=True)
+    long = compile_patterns(["(?:a|b)[ab]*c|ac"], anchored=True)
     assert len(short.transitions) == len(long.transitions) == 4
 
 

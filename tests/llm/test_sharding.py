@@ -46,5 +46,5 @@ def test_odd_rows_are_listed_and_written(spark, tmp_path):
         (doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded
     )
     write_shards(docs, manifest, str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards")).select("document.doc_id", "document.text")
-    assert ordered(rows(written)) == ordered(odd_rows())
+    written = spark.read.parquet(str(tmp_path / "shards")).select("document.*")
+    assert ordered(rows(written, "doc_id", "text")) == ordered(odd_rows())

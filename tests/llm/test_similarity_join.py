@@ -9,7 +9,9 @@ from slotcast.llm.similarity_join import drop_near_duplicates, similarity_classe
 from tests.compare import rows
 from tests.llm.samples import documents, odd_rows, ordered, prose, words
 
-SMALL_UNITS = JoinParams(recall=0.9999, bucket_rows=12, max_depth=2, chunk_rows=5, chunk_shingles=700)
+SMALL_UNITS = JoinParams(
+    recall=0.9999, bucket_rows=12, max_depth=2, chunk_rows=5, chunk_shingles=700
+)
 
 
 def shingles(text):

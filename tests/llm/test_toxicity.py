@@ -55,7 +55,8 @@ def test_insults_are_learned_with_their_unseen_endings(spark):
     training = [(number, text(number % 5 == 0, "aeiou")) for number in range(200)]
     known = [(number, int(number % 5 == 0)) for number in range(200)]
     odd_labels = [(None, 1), (1, None), (5, 0), (5, 1), (9000, 1), (777, 1)]
-    model = train_toxicity(documents(spark, training + odd_rows()), labels(spark, known + odd_labels))
+    docs = documents(spark, training + odd_rows())
+    model = train_toxicity(docs, labels(spark, known + odd_labels))
 
     unseen = documents(spark, [(number, text(number % 2, "xyz")) for number in range(40)])
     kept = drop_toxic(unseen, model)
