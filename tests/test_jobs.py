@@ -140,7 +140,7 @@ def test_stored_tables_can_be_queried_in_sql(spark, tmp_path, capsys):
 
 @pytest.fixture(scope="module")
 def archive_dir(tmp_path_factory):
-    """Files with each fate, of which the last arrive for a second run. The cut-off one is made up."""
+    """Made-up files with each fate, one of them cut off. The last arrive for a second run."""
     polls = {
         "line_status/used": poll(TEN, line("a", status(9), status(6)), line("b", status(5))),
         "line_status/unused": poll(TEN, line("a", status(9)), ingested_at="soon"),

@@ -105,7 +105,8 @@ def test_each_week_with_both_classes_behind_it_gets_a_model(spark, awkward_dir):
         if known.label.nunique() == 2:
             version, f1 = len(expected) + 1, pytest.approx(baseline_f1(week))
             expected.append((monday, version, len(known), len(week), f1))
-    weeks = records(models.weekly_retrain(spark, awkward_dir, params=FEW_TREES).orderBy("week_start"))
+    retrained = models.weekly_retrain(spark, awkward_dir, params=FEW_TREES)
+    weeks = records(retrained.orderBy("week_start"))
     assert expected and [tuple(week.values())[:5] for week in weeks] == expected
 
 

@@ -98,7 +98,7 @@ def test_every_training_row_is_an_example_and_all_trees_are_grown(model, split):
     assert (model.encoder.rows, model.trees.getNumTrees) == (split.train.count(), 3)
 
 
-@pytest.mark.parametrize("disrupted", ["id % 2 = 0", "id >= 95000"], ids=["any time", "only lately"])
+@pytest.mark.parametrize("disrupted", ["id % 2 = 0", "id >= 95000"], ids=["always", "only lately"])
 def test_two_kinds_of_equal_rows_are_told_apart(spark, disrupted):
     flag = F.expr(disrupted).cast("int")
     columns = {"time_bucket": F.timestamp_seconds("id"), "is_disrupted": flag, LABEL: flag}
