@@ -5,6 +5,7 @@ import html
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -93,16 +94,28 @@ def test_pages_give_exactly_their_articles(spark, larger_sample_dir):
     assert rows(queries.page_texts(spark, larger_sample_dir), "page_id", "text") == expected
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
-    harmless = queries.toxicity_scores(spark, sample_dir).where("predicted = 0")
-    texts = dict(sample(sample_dir, "documents", "doc_id", "text"))
+@pytest.fixture
+def leaky_dir(sample_dir, tmp_path):
+    """The sample with one more document, which has a made-up password."""
+    for name in TABLES:
+        table = pq.read_table(Path(sample_dir, f"{name}.parquet"))
+        if name == "documents":
+            leak = {"doc_id": 10**6, "text": "Log in with password=notarealone please."}
+            table = pa.concat_tables([table, pa.Table.from_pylist([leak], table.schema)])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def test_each_stage_of_the_pipeline_takes_effect(spark, leaky_dir):
+    harmless = queries.toxicity_scores(spark, leaky_dir).where("predicted = 0")
+    texts = dict(sample(leaky_dir, "documents", "doc_id", "text"))
     polite = [(doc_id, texts[doc_id]) for (doc_id,) in rows(harmless, "doc_id")]
     unique = [(own, texts[own]) for own, first, _ in plain_join(polite) if own == first]
-    verdicts = plain_search(unique, sample(sample_dir, "benchmark"))
+    verdicts = plain_search(unique, sample(leaky_dir, "benchmark"))
     clean = [doc_id for doc_id, leaked, *_ in verdicts if not leaked]
     assert len(texts) > len(polite) > len(unique) > len(clean)
 
-    result = dict(rows(corpus_pipeline.run(spark, sample_dir), "doc_id", "text"))
+    result = dict(rows(corpus_pipeline.run(spark, leaky_dir), "doc_id", "text"))
     assert list(result) == clean
     assert not any(map(plain_spans, result.values()))
     changed = [doc_id for doc_id in clean if result[doc_id] != texts[doc_id]]
