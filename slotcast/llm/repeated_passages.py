@@ -100,7 +100,7 @@ def _tiles(texts: DataFrame, params: RepeatParams) -> DataFrame:
 def _suspect_ranges(tiles: DataFrame, params: RepeatParams) -> DataFrame:
     """Per tile, the ``ranges`` of windows that may have an equal, each with its ``group``."""
     width = params.anchor_widths[0]
-    segments = _segments(tiles, params.min_length, width, with_bytes=False)
+    segments = _segments(tiles, params.min_length, width)
     shared = stored(
         segments.withColumn("tile", F.expr(f"start DIV {params.tile_windows}"))
         .groupBy("group")
@@ -132,32 +132,60 @@ def _suspect_ranges(tiles: DataFrame, params: RepeatParams) -> DataFrame:
     )
 
 
-def _segments(passages: DataFrame, length: int, width: int, with_bytes: bool) -> DataFrame:
-    """Cut passages wherever the anchor changes. Each part has its anchor as its ``group``.
+def _segments(tiles: DataFrame, length: int, width: int) -> DataFrame:
+    """The ranges of windows with one anchor, which is their ``group``.
 
-    A part comes either with its ``bytes``, or with its ``stop`` and whether the anchor ``recurs``
-    within it, without which its windows all differ.
+    Unless that anchor ``recurs`` within a range, its windows all differ from one another.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_size(batch["bytes"], BLOCK_BYTES):
-                text, offsets = concatenated(batch["bytes"][part].to_pylist())
-                anchored = _anchored_ranges(text, offsets, length, width)
-                rows, starts, stops, anchors, recurs = anchored
-                origins = batch[part].select(_PLACE).take(rows)
-                shift = origins["start"].to_numpy() - offsets[rows]
-                columns = {name: origins[name] for name in _DOCUMENT}
-                columns |= {"start": (starts + shift).astype(np.int32), "group": anchors}
-                if with_bytes:
-                    ranges = zip(starts.tolist(), (stops + length - 1).tolist())
-                    columns["bytes"] = [text[start:stop] for start, stop in ranges]
-                else:
-                    columns |= {"stop": (stops + shift).astype(np.int32), "recurs": recurs}
-                yield pa.record_batch(columns)
-
-    rest = "bytes binary" if with_bytes else "stop int, recurs boolean"
-    return passages.mapInArrow(cut, f"{_DOCUMENT_SCHEMA}, start int, group bigint, {rest}")
+        for block in _blocks(batches):
+            text, offsets = concatenated(block["bytes"].to_pylist())
+            rows, starts, stops, anchors, recurs = _anchored_ranges(text, offsets, length, width)
+            columns = _in_documents(block, offsets, rows, start=starts, stop=stops)
+            yield pa.record_batch(columns | {"group": anchors, "recurs": recurs})
+
+    schema = f"{_DOCUMENT_SCHEMA}, start int, stop int, group bigint, recurs boolean"
+    return tiles.mapInArrow(cut, schema)
+
+
+def _recut(passages: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut passages wherever a wider anchor changes, which becomes the ``group`` of each part.
+
+    Passages of one group have much in common, so of a block's equal parts only the first goes on.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(_in_corpus_order, _blocks(batches)):
+            text, offsets = concatenated(block["bytes"].to_pylist())
+            rows, starts, stops, anchors, _ = _anchored_ranges(text, offsets, length, width)
+            firsts: dict[bytes, int] = {}
+            for number, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
+                firsts.setdefault(text[start : stop + length - 1], number)
+            kept = list(firsts.values())
+            columns = _in_documents(block, offsets, rows[kept], start=starts[kept])
+            yield pa.record_batch(columns | {"group": anchors[kept], "bytes": list(firsts)})
+
+    return passages.mapInArrow(cut, f"{_DOCUMENT_SCHEMA}, start int, group bigint, bytes binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[part] for part in slices_by_size(batch["bytes"], BLOCK_BYTES))
+
+
+def _in_corpus_order(block: pa.RecordBatch) -> pa.RecordBatch:
+    return block.sort_by([(name, "ascending") for name in _PLACE])
+
+
+def _in_documents(
+    block: pa.RecordBatch, offsets: np.ndarray, rows: np.ndarray, **places: np.ndarray
+) -> dict[str, pa.Array | np.ndarray]:
+    """Places in a block's text, which lie in its passages ``rows``, as places in documents."""
+    origins = block.select(_PLACE).take(rows)
+    shift = origins["start"].to_numpy() - offsets[rows]
+    shifted = {name: (values + shift).astype(np.int32) for name, values in places.items()}
+    return {name: origins[name] for name in _DOCUMENT} | shifted
 
 
 def _anchored_ranges(
@@ -218,7 +246,7 @@ def _in_bounded_groups(passages: DataFrame, params: RepeatParams) -> DataFrame:
             break
         settled.append(passages.join(oversized, "group", "left_anti"))
         crowded = passages.join(oversized, "group", "left_semi")
-        passages = _first_copies(_segments(crowded, params.min_length, width, with_bytes=True))
+        passages = _first_copies(_recut(crowded, params.min_length, width))
     return reduce(DataFrame.unionByName, settled, passages)
 
 
@@ -261,7 +289,7 @@ def _removed_spans(suspects: DataFrame, passages: DataFrame, length: int) -> Dat
 
 def _first_occurrences(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The edges of the ranges of windows that nothing earlier in a block of passages equals."""
-    block = block.sort_by([(name, "ascending") for name in _PLACE])
+    block = _in_corpus_order(block)
     text, offsets = concatenated(block["bytes"].to_pylist())
     sources, lengths = RunLengthIndex.build(text).matching_statistics(length)
 
@@ -281,9 +309,7 @@ def _first_occurrences(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
     edges = np.flatnonzero(np.diff(is_first, prepend=False))
     rows = offsets.searchsorted(edges, "right") - 1
-    origins = block.select(_PLACE).take(rows)
-    in_documents = (edges - offsets[rows] + origins["start"].to_numpy()).astype(np.int32)
-    return origins.select(_DOCUMENT).append_column("edge", pa.array(in_documents))
+    return pa.record_batch(_in_documents(block, offsets, rows, edge=edges))
 
 
 def _merged(ranges: Column, continues: Callable[[Column, Column], Column]) -> Column:
