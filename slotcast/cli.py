@@ -61,6 +61,11 @@ def _relabel(lake: Lakehouse, options: argparse.Namespace) -> None:
     lake.relabel(LabelRule(ignore_planned=options.ignore_planned))
 
 
+def _compact(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Merge the small files that refreshes leave in the silver statuses."""
+    lake.compact()
+
+
 def _train(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Train and register a model, and promote it if it beats the baseline."""
     split = split_by_time(lake.features.read())
@@ -149,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job("relabel", _relabel).add_argument(
         "--ignore-planned", action="store_true", help="give planned work no delay level"
     )
+    add_job("compact", _compact)
     add_job("train", _train).add_argument(
         "--defend-champion", action="store_true", help="also require beating the sitting champion"
     )

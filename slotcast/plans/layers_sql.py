@@ -4,6 +4,16 @@ from slotcast.plans.inputs_sql import DERIVED, POLLS, WITH_INPUTS
 
 SILVER_LINE_STATUS = f"{WITH_INPUTS} SELECT * EXCLUDE (poll_id, feed) FROM statuses"
 
+# The row counts around a compaction. SQL cannot state the counts of files.
+STATUSES_PER_DAY = f"""{WITH_INPUTS},
+early AS (SELECT poll_id FROM status_polls WHERE landed_at < TIMESTAMPTZ '2026-10-25 00:00:00Z')
+SELECT CAST(time_bucket AS DATE) AS day,
+    count(*) FILTER (poll_id IN (FROM early)) AS rows_before,
+    count(*) FILTER (poll_id IN (FROM early)) AS rows_after,
+    count(*) AS rows_final
+FROM statuses GROUP BY day
+"""
+
 SILVER_WEATHER = f"{WITH_INPUTS} FROM readings"
 
 SLOT_ROLLUP = f"{WITH_INPUTS} FROM slots"

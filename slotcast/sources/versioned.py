@@ -9,7 +9,7 @@ the days it touches. Nothing is ever deleted.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +59,11 @@ class Commit:
     folders: dict[date, list[str]]
     notes: dict
 
+    def names(self, days: Collection[date] | None = None) -> list[str]:
+        """The folders of some days, or of all."""
+        chosen = [day for day in self.folders if days is None or day in days]
+        return [name for day in chosen for name in self.folders[day]]
+
 
 class VersionedTable:
     """A table under ``root``, split by the UTC day of ``time`` if that is given.
@@ -105,12 +110,11 @@ class VersionedTable:
     def read(self, days: Collection[date] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some days, or of all. Later writes don't affect the result."""
         commit = self.commit(version)
-        paths = [
-            f"{self.root}/{name}"
-            for day, names in commit.folders.items()
-            for name in names
-            if days is None or day in days
-        ]
+        return self.read_folders(commit, commit.names(days))
+
+    def read_folders(self, commit: Commit, names: Collection[str]) -> DataFrame:
+        """The rows in some of a commit's folders."""
+        paths = [f"{self.root}/{name}" for name in names]
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in commit.schema]
             return self.spark.range(1).select(nulls).where(F.lit(False))
@@ -118,7 +122,7 @@ class VersionedTable:
 
     def location(self) -> str:
         """A glob pattern for the folders of the current rows."""
-        names = [name for of_day in self.commit().folders.values() for name in of_day]
+        names = self.commit().names()
         if not names:
             self._folder.create("empty")
         return f"{self._folder.path}/{{{','.join(names or ['empty'])}}}"
@@ -155,6 +159,13 @@ class VersionedTable:
         """Replace the rows of ``days`` with those of ``rows`` that belong to these days."""
         self._write(self.commit(), rows.where(among(self._day(), days)), days, None, notes)
 
+    def replace_folders(self, base: Commit, names: Collection[str], rows: DataFrame) -> None:
+        """Replace folders with ``rows`` as they are partitioned. Fails unless ``base`` is newest."""
+        gone = set(names)
+        kept = {day: [n for n in own if n not in gone] for day, own in base.folders.items()}
+        rest = replace(base, folders={day: own for day, own in kept.items() if own})
+        self._write(rest, rows, (), None, {}, arranged=True)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the days that ``rows`` touch with ``combine(stored rows of those days, rows)``.
 
@@ -193,7 +204,7 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the newest commit does not list, for a retention job to expire."""
-        used = {name for names in self.commit().folders.values() for name in names}
+        used = set(self.commit().names())
         found = self._folder.find("data/*/_day=*")
         return [f"{self.root}/{name}" for name in found if name not in used]
 
@@ -213,11 +224,12 @@ class VersionedTable:
         replaced: Collection[date],
         schema: StructType | None,
         notes: dict,
+        arranged: bool = False,
     ) -> None:
         schema = schema or base.schema
         target = f"data/{uuid.uuid4().hex}"
         dated = rows.to(schema).withColumn("_day", self._day())
-        if not self._arranged:
+        if not (arranged or self._arranged):
             # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
             dated = dated.hint("rebalance", *([] if self._time is None else ["_day"]))
         with configured(dated.sparkSession, PARQUET_SETTINGS):

@@ -67,6 +67,18 @@ class TimelineStore:
         """Merge valid statuses into their blocks. Repeats change nothing."""
         self.table.merge_changes(timelines.pack(statuses, self._by), timelines.combine)
 
+    def catch_up(self, statuses: VersionedTable) -> None:
+        """Absorb the folders that a table of statuses has gained since the last call."""
+        newest = statuses.commit()
+        if gained := set(newest.names()) - set(statuses.commit(self._absorbed()).names()):
+            self.absorb(statuses.read_folders(newest, gained))
+            self.table.annotate(absorbed=newest.version)
+
+    def skip_rewrite(self, before: int, after: int) -> None:
+        """Spare ``catch_up`` the step between two versions of the statuses with the same rows."""
+        if self._absorbed() == before != after:
+            self.table.annotate(absorbed=after)
+
     def days_reached_since(self, version: int, passing_on: SlotSet = OWN.polled) -> Days:
         """The days of the blocks that differ from ``version``, and of those that depend on them.
 
@@ -94,6 +106,9 @@ class TimelineStore:
         """The blocks of some days, each with its line's last before it that has ``passing_on``."""
         return self._with_nearest(self.table.read(days), days, passing_on, ahead=False)
 
+    def _absorbed(self) -> int:
+        return self.table.commit().notes.get("absorbed", 0)
+
     def _with_nearest(
         self, origins: DataFrame, days: Days, wanted: SlotSet, ahead: bool
     ) -> DataFrame:
