@@ -44,7 +44,7 @@ def compact(table: VersionedTable, file_bytes: int = FILE_BYTES) -> set[date]:
 
 
 def files_per_day(stored: DataFrame, day: Column) -> DataFrame:
-    """Per ``day`` of a table as it is read from storage: its ``rows``, and the ``files`` of those."""
+    """Per ``day`` of a table just read from storage: its ``rows``, and the ``files`` of those."""
     return (
         stored.select(day.alias("day"), F.input_file_name().alias("file"))
         .groupBy("day")

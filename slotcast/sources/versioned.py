@@ -160,7 +160,7 @@ class VersionedTable:
         self._write(self.commit(), rows.where(among(self._day(), days)), days, None, notes)
 
     def replace_folders(self, base: Commit, names: Collection[str], rows: DataFrame) -> None:
-        """Replace folders with ``rows`` as they are partitioned. Fails unless ``base`` is newest."""
+        """Replace folders with ``rows`` as partitioned. Fails unless ``base`` is the newest."""
         gone = set(names)
         kept = {day: [n for n in own if n not in gone] for day, own in base.folders.items()}
         rest = replace(base, folders={day: own for day, own in kept.items() if own})
