@@ -12,7 +12,8 @@ from slotcast.session import configured
 # Executors that hold batches of long texts have little room for broadcast tables.
 BROADCAST_BYTES = 16 * 1024 * 1024
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the blank and the ASCII characters from tab to return.
+WORD = r"\S+"
 IDENTITY = ["doc_id", "text_key"]
 
 

@@ -8,11 +8,12 @@ words, which shows keyword lists and text in another language. Everything is a S
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.llm.corpus import WORD, let, lookup_side, matches, text_of
+from slotcast.llm.corpus import WORD, let, lookup_side, matches, stored, text_of
 
 # Besides these classes there are the letters a to z, the space, and all remaining characters.
 RARER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Lo}\p{M}", r"\p{N}", r"\t-\r", r".,;:", r"!?")
@@ -20,6 +21,8 @@ CHARACTER_BINS = len(RARER_CLASSES) + 3
 
 REPEAT_WINDOW = 8
 ANY_LANGUAGE = "*"
+COMMON_WORDS = 16
+MIN_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class QualityRules:
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10
+    docs: DataFrame, common_words: int = COMMON_WORDS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """Per ``lang``: its ``char_shares``, its ``common_words`` and their ``word_shares``.
 
@@ -46,31 +49,37 @@ def language_references(
     copies in the corpus do not move it. The language ``*`` has the character shares of all
     documents. A language with fewer than ``min_documents`` distinct texts gets no reference.
     """
-    texts = docs.select(F.col("lang").cast("string"), text_of().alias("text"))
-    words = _word_references(texts.where(F.col("lang") != ANY_LANGUAGE), common_words)
-    return _character_references(texts, min_documents).join(words, "lang", "left")
+    counts = let(text_of(), lambda text: let(_rest(text), partial(_character_counts, text)))
+    counted = docs.select(F.col("lang").cast("string"), counts.alias("char_counts"))
+    words = _word_references(docs, common_words)
+    return _character_references(counted, min_documents).join(words, "lang", "left")
 
 
 def judge_quality(
-    docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """One row for each row of ``docs``, with its measures, distances and whether it is ``kept``.
 
+    Without ``references`` the ``language_references`` of ``docs`` apply, and the characters of each
+    text are counted once, for both the reference and the verdict.
+
     ``base_failed`` marks texts with too few words or too many in repeated windows; a null text has
     no words. A distance is null where the text is too short for it. A document whose language is
     null or has no reference is judged by its characters alone, against those of all languages.
     Rows are judged one by one, so ids may repeat or be null. Other columns are ignored.
     """
-    measured = _with_reference(docs, references).select(
-        "doc_id",
-        "char_shares",
-        "word_shares",
-        # As a generator's output, each measure is computed once however often it is used.
-        F.inline(F.array(_measures(F.col("text"), F.col("common_words")))),
-    )
+    if references is None:
+        vocabularies = stored(_word_references(docs, COMMON_WORDS))
+        measured = stored(_measured(docs, vocabularies))
+        characters = _character_references(measured, MIN_DOCUMENTS)
+        references = characters.join(vocabularies, "lang", "left")
+    else:
+        references = stored(references)
+        measured = _measured(docs, references)
+
     chars, words = _total(F.col("char_counts")), _total(F.col("word_counts"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    compared = measured.withColumns(
+    compared = _with_reference(measured, references).withColumns(
         {
             "base_failed": (F.col("n_words") < rules.min_words) | repetitive,
             "char_distance": F.when(
@@ -117,37 +126,50 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
-def _with_reference(docs: DataFrame, references: DataFrame) -> DataFrame:
-    references = lookup_side(references)
-    known = references.select("lang", F.col("lang").alias("known_lang"))
+def _measured(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """All that a verdict needs of a text, as a few numbers."""
+    # As a generator's output, each measure is computed once however often it is used.
+    measures = F.inline(F.array(_measures(F.col("text"), F.col("common_words"))))
     return (
         docs.select("doc_id", F.col("lang").cast("string"), text_of().alias("text"))
-        .join(known, "lang", "left")
-        .select("doc_id", "text", F.coalesce("known_lang", F.lit(ANY_LANGUAGE)).alias("lang"))
+        .join(lookup_side(vocabularies.select("lang", "common_words")), "lang", "left")
+        .select("doc_id", "lang", measures)
+    )
+
+
+def _with_reference(measured: DataFrame, references: DataFrame) -> DataFrame:
+    references = lookup_side(references.select("lang", "char_shares", "word_shares"))
+    known = references.select("lang", F.col("lang").alias("known_lang"))
+    return (
+        measured.join(known, "lang", "left")
+        .withColumn("lang", F.coalesce("known_lang", F.lit(ANY_LANGUAGE)))
         .join(references, "lang", "left")
     )
 
 
-def _character_references(texts: DataFrame, min_documents: int) -> DataFrame:
+def _character_references(counted: DataFrame, min_documents: int) -> DataFrame:
+    counts = F.col("char_counts")
     # In whole thousandths, an exact median needs at most 1,001 counters however many rows come.
-    thousandths = F.transform(_shares(F.col("counts")), lambda share: F.round(1000 * share))
+    thousandths = F.transform(_shares(counts), lambda share: F.round(1000 * share))
     languages = F.array_distinct(F.array_compact(F.array("lang", F.lit(ANY_LANGUAGE))))
     medians = [F.median(F.col("thousandths")[index]) / 1000 for index in range(CHARACTER_BINS)]
+    # An empty text has null shares, which neither a median nor this count takes in.
+    n_documents = F.count(F.col("thousandths")[0])
     return (
-        texts.where(F.col("text") != "")
-        .select("lang", _character_counts(F.col("text")).alias("counts"))
+        counted.select("lang", counts)
         .distinct()
         .select(F.explode(languages).alias("lang"), thousandths.alias("thousandths"))
         .groupBy("lang")
-        .agg(F.array(*medians).alias("char_shares"), F.count("*").alias("n_documents"))
+        .agg(F.array(*medians).alias("char_shares"), n_documents.alias("n_documents"))
         .where(F.col("n_documents") >= min_documents)
     )
 
 
-def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
+def _word_references(docs: DataFrame, common_words: int) -> DataFrame:
     # A null word stands for all words of a document, so the same counting gives the total.
     counted = (
-        texts.select("lang", _letter_runs(F.col("text")).alias("words"))
+        docs.select(F.col("lang").cast("string"), _letter_runs(text_of()).alias("words"))
+        .where(F.col("lang") != ANY_LANGUAGE)
         .select(
             "lang",
             F.size("words").alias("length"),
@@ -172,36 +194,36 @@ def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
 
 
 def _measures(text: Column, common_words: Column) -> Column:
-    def of_words(words: Column) -> Column:
+    def of_parts(words: Column, rest: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.length(F.array_join(matches(text, "[#*$%&|<>]+"), "")),
+            "n_symbols": F.length(F.array_join(matches(rest, "[#*$%&|<>]+"), "")),
             "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             "n_repeat_words": _words_in_repeated_windows(words),
         }
         return F.struct(
             *[count.cast("bigint").alias(name) for name, count in counts.items()],
-            _character_counts(text).alias("char_counts"),
+            _character_counts(text, rest).alias("char_counts"),
             _word_counts(text, common_words).alias("word_counts"),
         )
 
-    return let(matches(text, WORD), of_words)
+    return let(matches(text, WORD), lambda words: let(_rest(text), partial(of_parts, words)))
 
 
-def _character_counts(text: Column) -> Column:
-    """The two classes that make up most of a text are taken out before the others are counted."""
+def _rest(text: Column) -> Column:
+    """A text without the two classes that make up most of it, so the others are quick to count."""
+    return F.regexp_replace(text, "[a-z ]+", "")
 
-    def of_rest(rest: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        rarer = [F.length(F.regexp_replace(rest, f"[^{kind}]+", "")) for kind in RARER_CLASSES]
-        return F.concat(
-            _with_rest(F.array(spaces), F.length(text) - F.length(rest)),
-            _with_rest(F.array(*rarer), F.length(rest)),
-        )
 
-    return let(F.regexp_replace(text, "[a-z ]+", ""), of_rest)
+def _character_counts(text: Column, rest: Column) -> Column:
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rarer = [F.length(F.regexp_replace(rest, f"[^{kind}]+", "")) for kind in RARER_CLASSES]
+    return F.concat(
+        _with_rest(F.array(spaces), F.length(text) - F.length(rest)),
+        _with_rest(F.array(*rarer), F.length(rest)),
+    )
 
 
 def _word_counts(text: Column, common_words: Column) -> Column:
@@ -267,7 +289,8 @@ def _repeated(entries: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _letter_runs(text: Column) -> Column:
-    return matches(F.lower(text), r"[\p{L}\p{M}]+")
+    # Naming a to z first spares most characters the lookup of their Unicode category.
+    return matches(F.lower(text), r"[a-z\p{L}\p{M}]+")
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:

@@ -11,7 +11,7 @@ from slotcast.llm.contamination import find_contamination
 from slotcast.llm.corpus import read_table
 from slotcast.llm.licenses import scan_licenses
 from slotcast.llm.page_differencing import extract_main_text
-from slotcast.llm.quality import judge_quality, language_references
+from slotcast.llm.quality import judge_quality
 from slotcast.llm.repeated_passages import remove_repeats
 from slotcast.llm.secret_scan import BASE_RULES, find_secrets
 from slotcast.llm.sharding import plan_shards
@@ -24,8 +24,7 @@ SHARDS = 16
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    return judge_quality(docs, language_references(docs))
+    return judge_quality(read_table(spark, data_dir, "documents"))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

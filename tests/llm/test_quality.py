@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.llm import quality
-from tests.compare import physical_plan, rows
+from tests.compare import assert_same, physical_plan, rows
 from tests.llm.samples import COMMON, documents, odd_rows, ordered, prose, words
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -26,16 +26,13 @@ def plain_measures(text):
     return len(found), len("".join(found)), symbols, copied_lines, len(repeats), failed
 
 
-def judged(docs):
-    return quality.judge_quality(docs, quality.language_references(docs))
-
-
 def test_the_measures_equal_plain_counting(spark):
     random = Random(1)
     pieces, weights = ["a ", "b ", "a\n", "<é>\t", "\n"], [9, 3, 1, 1, 1]
     tangles = [(size, "".join(random.choices(pieces, weights, k=size))) for size in range(80)]
-    given = [*tangles, (100, "x " * 8), (101, "x " * 9), *odd_rows()]
-    verdicts = judged(documents(spark, given))
+    blanks = (102, "a\x0bb\x0cc\rd\x1ce\x1ff\x85g\xa0h\u2003i\u2028j\u3000k")
+    given = [*tangles, (100, "x " * 8), (101, "x " * 9), blanks, *odd_rows()]
+    verdicts = quality.judge_quality(documents(spark, given))
     assert ordered(rows(verdicts, "doc_id", *MEASURES)) == ordered(
         (doc_id, *plain_measures(text or "")) for doc_id, text in given
     )
@@ -57,13 +54,29 @@ def test_junk_diverges_from_its_language_and_prose_does_not(spark):
         (105, prose(random, 200), "rare"),
         (106, " ".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), "xx"),
     ]
-    verdicts = {row.doc_id: row for row in judged(documents(spark, given)).collect()}
+    verdicts = {row.doc_id: row for row in quality.judge_quality(documents(spark, given)).collect()}
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {100, 101, 102, 103}
     assert not any(row.base_failed for row in verdicts.values())
     assert verdicts[105].word_distance is None and verdicts[105].char_distance < 0.1
     assert verdicts[106].char_distance is None
 
 
+def test_a_corpus_is_its_own_reference_unless_another_is_given(spark):
+    random = Random(3)
+    clean = [(number, prose(random, 200), "xx") for number in range(20)]
+    blank = [(100 + number, "", "yy") for number in range(20)]
+    docs = documents(spark, [*clean, *blank, *odd_rows()])
+    references = quality.language_references(docs)
+    assert rows(references, "lang") == [("*",), ("xx",)]
+    verdicts = quality.judge_quality(docs, references)
+    assert_same(quality.judge_quality(docs), verdicts)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(references) + physical_plan(verdicts))
+
+    shouted = documents(spark, [(number, text.upper(), lang) for number, text, lang in clean])
+    assert set(rows(quality.judge_quality(shouted), "kept")) == {(True,)}
+    assert set(rows(quality.judge_quality(shouted, references), "kept")) == {(False,)}
+
+
 @pytest.mark.parametrize(
     ("first", "second", "distance"),
     [([1, 3], [2, 6], 0), ([1, 0], [0, 5], 1), ([1, 1], [1, 0], 0.557923), ([0, 0], [1, 1], None)],
