@@ -25,6 +25,7 @@ from slotcast.streaming.evolution import EvolvingBronze
 
 # When a job is replayed over the archive, it runs at these times unless others are given.
 RUN_TIMES = (AS_OF - timedelta(minutes=30), AS_OF)
+DAILY_RUN_TIMES = (AS_OF - timedelta(days=2), AS_OF - timedelta(days=1), AS_OF)
 
 _LINEAGE = ("source_file", "loaded_at", "is_broken", "ingested_at", "source")
 
@@ -82,13 +83,21 @@ def bronze_schema_evolution(
     run_times: Sequence[datetime] = (AS_OF - timedelta(hours=40), AS_OF),
 ) -> DataFrame:
     """Load the archive in several runs with inferred types, and report how each field evolved."""
-    root = new_folder(spark, "evolution")
-    area, sources = f"{root}/landing", (LINE_STATUS, WEATHER)
-    tables = [EvolvingBronze(spark, f"{root}/{source}", source) for source in sources]
-    for _ in _replay(spark, data_dir, area, run_times):
-        with landing.reading_small_files(spark):
-            side_by_side(spark, [partial(table.ingest, area) for table in tables])
-    return reduce(DataFrame.unionByName, [table.field_report() for table in tables])
+    return _evolved_fields(Inputs(spark, data_dir).landing_files(), run_times)
+
+
+def format_changes(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DAILY_RUN_TIMES
+) -> DataFrame:
+    """Load the drifting feeds daily, and list the columns that were added or widened on the way.
+
+    These are what a reader of the raw tables must adapt to. ``added`` marks a column that came
+    after its source's first load, and ``widened`` one whose type is no longer the one it came with.
+    """
+    fields = _evolved_fields(Inputs(spark, data_dir).drifting_files(), run_times)
+    return fields.withColumns(
+        {"added": F.col("first_load") > 1, "widened": F.col("data_type") != F.col("first_type")}
+    ).where("added OR widened")
 
 
 def medallion_refresh(
@@ -124,7 +133,7 @@ def hourly_forecast_run(
 ) -> DataFrame:
     """Run the hourly job at each run time; the forecasts, marking those in the last snapshot."""
     lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
-    for time in _replay(spark, data_dir, lake.landing, run_times):
+    for time in _replay(Inputs(spark, data_dir).landing_files(), lake.landing, run_times):
         run_hourly(lake, time, params)
     published = read_snapshot(spark, lake.snapshot_folder).select(
         F.col("id").alias("line_id"),
@@ -139,7 +148,7 @@ def hourly_forecast_run(
 
 def _refreshed_lake(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Lakehouse:
     lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
-    for _ in _replay(spark, data_dir, lake.landing, run_times):
+    for _ in _replay(Inputs(spark, data_dir).landing_files(), lake.landing, run_times):
         lake.refresh(full=True)
     return lake
 
@@ -153,11 +162,20 @@ def _bronze(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return table.read()
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, root: str, run_times: Sequence[datetime]
-) -> Iterator[datetime]:
+def _evolved_fields(archive: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    spark = archive.sparkSession
+    root = new_folder(spark, "evolution")
+    area, sources = f"{root}/landing", (LINE_STATUS, WEATHER)
+    tables = [EvolvingBronze(spark, f"{root}/{source}", source) for source in sources]
+    for _ in _replay(archive, area, run_times):
+        with landing.reading_small_files(spark):
+            side_by_side(spark, [partial(table.ingest, area) for table in tables])
+    return reduce(DataFrame.unionByName, [table.field_report() for table in tables])
+
+
+def _replay(archive: DataFrame, root: str, run_times: Sequence[datetime]) -> Iterator[datetime]:
     """Restore the landing area as it stood at each time, and in full for the last one."""
-    waiting = Inputs(spark, data_dir).landing_files()
+    waiting = archive
     for time in run_times:
         landed = F.lit(time == run_times[-1]) | (F.col("landed_at") <= time)
         landing.restore_files(waiting.where(landed), root)

@@ -16,6 +16,7 @@ FILE_STREAM_OPTIONS = {
 }
 
 _POLL = "poll_id bigint, ingested_at string, source string, landed_at timestamp"
+_FILE = "file_path string, source string, content string, landed_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,11 @@ class Datasets:
 
     def landing_files(self) -> DataFrame:
         """An archive of the landing area, with one row per file."""
-        schema = "file_path string, source string, content string, landed_at timestamp"
-        return self._read("landing_files", schema)
+        return self._read("landing_files", _FILE)
+
+    def drifting_files(self) -> DataFrame:
+        """A like archive of the feeds whose format changes over time."""
+        return self._read("drifting_files", _FILE)
 
     def forecasts(self) -> DataFrame:
         """The forecasts issued so far."""

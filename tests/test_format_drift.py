@@ -2,13 +2,16 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from slotcast.operators.json_columns import OTHER_KEYS
+from slotcast.plans.ingestion import DAILY_RUN_TIMES, format_changes
 from slotcast.sources.schemas import LINE_STATUS, WEATHER
 from slotcast.streaming.evolution import EvolvingBronze
 from tests.builders import land
-from tests.compare import records, run_sql
+from tests.compare import records, rows, run_sql
 
 RUNS = 3
 
@@ -52,3 +55,23 @@ def test_every_value_can_be_read_after_the_formats_changed(spark, sample_dir, tm
     assert sorted(row["source_file"] for row in stored) == sorted(objects)
     lost = [one for row in stored for one in lost_values(row["record"], sent[row["source_file"]])]
     assert not lost, {path: values for path, *values in lost}
+
+
+def test_only_added_and_widened_columns_are_listed(spark, tmp_path):
+    sent = [
+        {"code": 1, "rain": 0},
+        {"code": 2, "rain": 0.5, "gusts": 7},
+        {"code": 3, "rain": 1, "gusts": "calm", "sky": "grey"},
+    ]
+    files = {
+        "file_path": [f"weather/{time:%Y/%m/%d}/poll.json" for time in DAILY_RUN_TIMES],
+        "source": [WEATHER] * len(sent),
+        "content": list(map(json.dumps, sent)),
+        "landed_at": DAILY_RUN_TIMES,
+    }
+    pq.write_table(pa.table(files), tmp_path / "drifting_files.parquet")
+    assert rows(format_changes(spark, str(tmp_path))) == [
+        (WEATHER, "gusts", "string", 2, "bigint", 2, True, True),
+        (WEATHER, "rain", "double", 1, "bigint", 3, False, True),
+        (WEATHER, "sky", "string", 3, "string", 1, True, False),
+    ]
