@@ -6,6 +6,7 @@ Around the article, lines are aligned by their slot in the template as well as b
 adverts and menus change from page to page. Markup settles what no partner can: the furniture of a
 page that is alone on its host, and paragraphs of an article that other articles happen to have too.
 
+Copies on a host count as one page, at the first of their paths, and all get that page's partners.
 Only URLs and hashes of lines are sorted and paired, in ranges that split even the largest host.
 """
 
@@ -22,12 +23,11 @@ from slotcast.llm.alignment import aligned_places
 from slotcast.llm.batches import map_rows
 from slotcast.llm.corpus import stored, text_of
 from slotcast.llm.html_lines import HEADINGS, Element, Line, read_lines
+from slotcast.operators.joins import salted_join
 from slotcast.operators.ordering import with_position
 from slotcast.scratch import checkpointed
 
 PARTNERS = 2
-# Partners are sought among so many pages to either side in the order of paths.
-REACH = 2
 PROSE_TAGS = HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 
 _URL = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)(?::\d*)?([^#]*)"
@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text has one line per block, in page order. ``n_lines`` counts the page's lines, and
     ``n_shared`` those deleted as shared with its partners. Null html gives the empty text. A page
-    without a host, or with only copies of itself nearby, is judged by its markup alone. Ids and
+    without a host, or whose host has only copies of it, is judged by its markup alone. Ids and
     URLs may repeat or be null, and other columns are ignored.
     """
     keyed = pages.select(
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for page, host, path, html in rows:
             lines = read_lines(html)
             content = "\n".join(line.text for line in lines if not line.element.furniture)
-            yield page, host, path, _text_hash(content), outline(lines)
+            yield page, host, path, xxhash.xxh64_digest(content.encode()), outline(lines)
 
     def pack_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
         # Pages are shuffled once, to meet their partners. Spark's own codec saves little on prose.
@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     host, path = (F.regexp_extract("url", _URL, group) for group in (1, 2))
     located = keyed.select("page", F.lower(host), path, "html").where(host != "")
-    schema = "page bigint, host string, path string, content bigint, outline binary"
+    schema = "page bigint, host string, path string, content binary, outline binary"
     outlines = stored(map_rows(located, outline_pages, schema).dropDuplicates(["page"]))
     packed = map_rows(keyed, pack_pages, "page bigint, page_id bigint, url string, html binary")
     paired = packed.join(stored(_partner_outlines(outlines)), "page", "left")
@@ -103,15 +103,20 @@ def main_lines(lines: Sequence[Line], partners: Sequence[bytes]) -> tuple[list[s
 
 
 def _partner_outlines(outlines: DataFrame) -> DataFrame:
-    """Per ``page``, the outlines of its nearest ``partners`` that are not copies of it."""
-    ordered = checkpointed(
-        with_position(outlines.drop("outline"), ["path", "page"], ["host"], always_ranged=True)
+    """Per ``page``, the outlines of its nearest ``partners``: no copies of it or of each other."""
+    copies = ["host", "content"]
+    distinct = (
+        outlines.groupBy(copies)
+        .agg(F.min(F.struct("path", "page")).alias("first"), F.count("*").alias("count"))
+        .select(*copies, "count", "first.*")
     )
-    steps = [step for step in range(-REACH, REACH + 1) if step]
+    ordered = checkpointed(with_position(distinct, ["path", "page"], ["host"], always_ranged=True))
+    # Any neighbour can be a partner, and the nearest ones may all lie on one side.
+    steps = [step for step in range(-PARTNERS, PARTNERS + 1) if step]
     offers = ordered.withColumn("step", F.explode(F.lit(steps))).select(
         "host",
         (F.col("position") + F.col("step")).alias("position"),
-        F.struct("page", "path", "content", "step").alias("other"),
+        F.struct("page", "path", "step").alias("other"),
     )
     nearness = F.struct(
         -_common_folders(F.col("path"), F.col("other.path")),
@@ -120,16 +125,17 @@ def _partner_outlines(outlines: DataFrame) -> DataFrame:
         "other.page",
     )
     nearest = F.slice(F.sort_array(F.collect_list(nearness)), 1, PARTNERS)["page"]
-    return (
+    partners = stored(
         ordered.join(offers, ["host", "position"])
-        .where(F.col("content") != F.col("other.content"))
-        .groupBy("host", "position", "page")
+        .groupBy(*copies, "position", "count")
         .agg(nearest.alias("nearest"))
-        .select("page", F.explode("nearest").alias("partner"))
+        .select(*copies, "count", F.explode("nearest").alias("partner"))
         .join(outlines.select(F.col("page").alias("partner"), "outline"), "partner")
-        .groupBy("page")
+        .groupBy(*copies, "count")
         .agg(F.collect_list("outline").alias("partners"))
     )
+    pages = outlines.select("page", *copies)
+    return salted_join(pages, partners, copies).select("page", "partners")
 
 
 def _common_folders(path: Column, other_path: Column) -> Column:

@@ -85,3 +85,18 @@ def test_copies_common_paragraphs_and_odd_rows_keep_their_text(spark):
         (None, None, "Bare text", "Bare text"),
     ]
     assert extracted(spark, cases) == ordered((case[0], case[3]) for case in cases)
+
+
+def test_every_copy_in_a_run_loses_the_unmarked_template(spark):
+    random, given, expected = Random(2), [], []
+    top, bottom = prose(random, 60), prose(random, 60)
+    for name, copies in [("a", 7), ("b", 1), ("c", 7), ("d", 40), ("e", 1)]:
+        article = [prose(random, 20) for _ in range(3)]
+        html = f"<div class=x><p>{top}</div><div class=z>{paragraphs(article)}</div><p>{bottom}"
+        for copy in range(copies):
+            expected.append((len(given), "\n".join(article)))
+            given.append((len(given), f"https://a.example/{name}?ref={copy}", html))
+    # A copy on another host has no share in these partners.
+    given.append((99, "https://b.example/e", html))
+    expected.append((99, "\n".join([top, *article, bottom])))
+    assert extracted(spark, given) == ordered(expected)
