@@ -10,10 +10,12 @@ sample a short item. So lengths follow sizes:
   the document. It is looked up only in the partitions whose items the document is long enough for.
 
 As k exceeds the number of shingles that a match may lack, no match is lost. Candidates are then
-verified on the shingles themselves. Everything is a Spark expression.
+verified on the shingles themselves. An item of fewer words than a shingle is matched exactly, as
+one shingle of its own length. Everything is a Spark expression.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from slotcast.llm.corpus import (
     IDENTITY,
     among,
     join_on,
+    let,
     lookup_side,
     matches,
     text_key,
@@ -32,6 +35,12 @@ from slotcast.llm.corpus import (
 from slotcast.operators.joins import join_summary
 from slotcast.scratch import checkpointed
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = f"[{_LETTERS}]+"
+# A word, or one character of a script without blanks, where a quote may start or end anywhere.
+_UNIT = rf"[{_LETTERS}&&[^{_UNSPACED}]]+|[{_LETTERS}]\p{{M}}*"
+
 
 @dataclass(frozen=True)
 class ContainmentParams:
@@ -53,9 +62,10 @@ def find_contamination(
     """One row for each row of ``docs``: whether it is ``contaminated``, and by which ``item_ids``.
 
     ``containment`` is the greatest among those items, or null without any. Words are runs of
-    letters and digits in lower case. A null text has none, and a document or item of fewer words
-    than a shingle matches nothing. Ids may repeat or be null; an item without an id contaminates,
-    but is not listed. Other columns are ignored.
+    letters and digits in lower case. A null text has none, and a text without any matches nothing.
+    An item of fewer words than a shingle must occur whole, which in a script without blanks may be
+    inside a longer run. Ids may repeat or be null; an item without an id contaminates, but is not
+    listed. Other columns are ignored.
     """
     found = (
         _contained_items(docs, benchmark, params)
@@ -86,16 +96,17 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, params: ContainmentP
         raise ValueError("The threshold must be in (0, 1], and the other parameters positive.")
     # Items with the same words are searched for once.
     items = benchmark.select("item_id", "text", F.md5(F.array_join(_words(), " ")).alias("item"))
+    width = params.shingle_words
     item_shingles = checkpointed(
-        _shingles(items, [F.col("item")], params).select("item", "hash", "shingle").distinct()
+        _shingles(items, [F.col("item")], width).select("item", "hash", "shingle").distinct()
     )
     sizes = item_shingles.groupBy("item").agg(F.count("*").alias("size"))
     candidates = checkpointed(_candidates(docs, _signatures(item_shingles, sizes, params), params))
 
     identity = [F.col("doc_id"), text_key()]
     wanted = lookup_side(candidates.join(lookup_side(item_shingles.drop("hash")), "item"))
-    held = _shingles(among(docs, candidates), identity, params).select(*IDENTITY, "shingle")
-    return (
+    held = _shingles(among(docs, candidates), identity, width).select(*IDENTITY, "shingle")
+    found = (
         join_on(held, wanted, [*IDENTITY, "shingle"])
         .groupBy(*IDENTITY, "item", "size")
         .agg(F.count_distinct("shingle").alias("shared"))
@@ -103,6 +114,44 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, params: ContainmentP
         .join(lookup_side(items.select("item", "item_id").distinct()), "item")
         .select(*IDENTITY, "item_id", (F.col("shared") / F.col("size")).alias("containment"))
     )
+    short = items.where(F.size(_words()).between(1, width - 1))
+    return found if short.isEmpty() else found.unionByName(_quoted_items(docs, short, width))
+
+
+def _quoted_items(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Each document and ``item_id`` that it holds whole, and so with a ``containment`` of 1.
+
+    The first ``width`` units of an item show where it may start, and all are compared there.
+    """
+    units = _words(_UNIT)
+    phrases = checkpointed(
+        items.select(
+            "item_id",
+            F.array_join(units, " ").alias("phrase"),
+            F.array_join(F.slice(units, 1, width), " ").alias("shingle"),
+            F.size(units).alias("length"),
+        )
+    )
+    widths = phrases.agg(F.collect_set(F.least("length", F.lit(width)))).first()[0]
+    identity = [F.col("doc_id"), text_key()]
+    spans = (
+        reduce(DataFrame.union, [_shingles(docs, identity, each, _UNIT) for each in widths])
+        .join(lookup_side(phrases.select("shingle", "length").distinct()), "shingle")
+        .groupBy(IDENTITY)
+        .agg(F.collect_set(F.struct("place", "length")).alias("spans"))
+    )
+
+    def spanned(held: Column) -> Column:
+        return F.transform(
+            "spans", lambda at: F.array_join(F.slice(held, at["place"] + 1, at["length"]), " ")
+        )
+
+    return (
+        join_on(docs.select(*identity, "text"), lookup_side(spans), IDENTITY)
+        .select(*IDENTITY, F.explode(F.array_distinct(let(units, spanned))).alias("phrase"))
+        .join(lookup_side(phrases.select("phrase", "item_id").distinct()), "phrase")
+        .select(*IDENTITY, "item_id", F.lit(1.0).alias("containment"))
+    )
 
 
 def _signatures(item_shingles: DataFrame, sizes: DataFrame, params: ContainmentParams) -> DataFrame:
@@ -136,7 +185,7 @@ def _candidates(docs: DataFrame, signatures: DataFrame, params: ContainmentParam
     index = lookup_side(signatures)
     ceiling = index.agg(F.max("hash")).first()[0]
     return (
-        _shingles(docs, [F.col("doc_id"), text_key()], params)
+        _shingles(docs, [F.col("doc_id"), text_key()], params.shingle_words)
         .where(F.col("hash") <= F.lit(ceiling))
         .select(*IDENTITY, "hash", "doc_size")
         .join(index, "hash")
@@ -148,22 +197,22 @@ def _candidates(docs: DataFrame, signatures: DataFrame, params: ContainmentParam
     )
 
 
-def _shingles(texts: DataFrame, keys: list[Column], params: ContainmentParams) -> DataFrame:
-    """One row per place in a text, with its ``shingle``, its ``hash`` and the ``doc_size``."""
-    size = F.size("words") - params.shingle_words + 1
+def _shingles(texts: DataFrame, keys: list[Column], width: int, pattern: str = _WORD) -> DataFrame:
+    """One row per ``place`` in a text, with its ``shingle``, its ``hash`` and the ``doc_size``."""
+    size = F.size("words") - width + 1
     # An outer generator keeps the optimizer from splitting each text again in a filter before it.
     places = F.explode_outer(F.when(size > 0, F.sequence(F.lit(0), size - 1)))
-    words = [F.col("words")[F.col("place") + offset] for offset in range(params.shingle_words)]
+    words = [F.col("words")[F.col("place") + offset] for offset in range(width)]
     return (
-        texts.select(*keys, _words().alias("words"))
+        texts.select(*keys, _words(pattern).alias("words"))
         .withColumn("place", places)
         .where(F.col("place").isNotNull())
         .withColumns(
             {"shingle": F.concat_ws(" ", *words), "hash": F.xxhash64(*words), "doc_size": size}
         )
-        .drop("words", "place")
+        .drop("words")
     )
 
 
-def _words() -> Column:
-    return matches(F.lower(text_of()), r"[\p{L}\p{M}\p{N}]+")
+def _words(pattern: str = _WORD) -> Column:
+    return matches(F.lower(text_of()), pattern)

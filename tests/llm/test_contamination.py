@@ -10,15 +10,23 @@ from tests.compare import rows
 from tests.llm.samples import documents, odd_rows, ordered, prose, table, with_clashing_columns
 
 
-def shingles(text):
-    found = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(found[at : at + 5]) for at in range(len(found) - 4)}
+def words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, width):
+    found = words(text)
+    return {tuple(found[at : at + width]) for at in range(len(found) - width + 1)}
 
 
 def plain_search(given, items):
-    item_sets = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    item_sets = [
+        (item_id, shingles(text, min(len(words(text)), 5)))
+        for item_id, text in items
+        if words(text)
+    ]
     for doc_id, text in given:
-        own = shingles(text)
+        own = {shingle for width in range(1, 6) for shingle in shingles(text, width)}
         shares = [(item_id, len(item & own) / len(item)) for item_id, item in item_sets]
         found = {item_id: share for item_id, share in shares if share >= 0.8}
         yield doc_id, bool(found), sorted(found.keys() - {None}), max(found.values(), default=None)
@@ -54,6 +62,34 @@ def test_items_of_all_sizes_are_found_down_to_the_threshold(spark):
     )
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    # The questions and the documents that quote them are made up for the test.
+    texts = ["Osmosis", "Define entropy.", "Who wrote Hamlet?", "Who wrote Hamlet first?"]
+    texts += ["世界上最高的山是哪座？", "DNAとは何ですか", "Name the five great lakes", "?!", None]
+    items = [*enumerate(texts), (20, "define ENTROPY"), (None, "Spell rhythm")]
+    cases = [
+        (0, "osmosis", True, [0]),
+        (1, "Now DEFINE,\nentropy! Define entropy", True, [1, 20]),
+        (1, "Redefine entropy, define entropyx or entropy define?!", False, []),
+        *[(2, "Say who wrote Hamlet", True, [2])] * 2,
+        (None, "Who wrote Hamlet first? Nobody knows.", True, [2, 3]),
+        (3, "Who first wrote Hamlet?", False, []),
+        (4, "问题：世界上最高的山是哪座？", True, [4]),
+        (5, "请问世界上最高的山是哪座呢", True, [4]),
+        (6, "世界上最高的楼是哪座？", False, []),
+        (7, "ではDNAとは何ですかと聞いた", True, [5]),
+        (8, "Name the five great lakes, then osmosis.", True, [0, 6]),
+        (9, "Please spell rhythm.", True, []),
+        (10, None, False, []),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    assert ordered(rows(find_contamination(docs, benchmark(spark, items)))) == ordered(
+        (doc_id, leaked, ids, 1.0 if leaked else None) for doc_id, _, leaked, ids in cases
+    )
+    clean = rows(decontaminate(docs, benchmark(spark, items)), "doc_id", "text")
+    assert ordered(clean) == ordered(case[:2] for case in cases if not case[2])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     clean = decontaminate(documents(spark, odd_rows()), benchmark(spark, []))
     assert clean.count() == len(odd_rows())
