@@ -3,6 +3,8 @@
 The folder holds ``documents``, and for some queries ``labels``, ``benchmark`` or ``pages``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from slotcast.llm.licenses import scan_licenses
 from slotcast.llm.page_differencing import extract_main_text
 from slotcast.llm.quality import judge_quality
 from slotcast.llm.repeated_passages import remove_repeats
-from slotcast.llm.secret_scan import BASE_RULES, find_secrets
+from slotcast.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from slotcast.llm.sharding import plan_shards
 from slotcast.llm.similarity_join import similarity_classes
 from slotcast.llm.tokenization import encode
@@ -90,7 +92,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of each document's secrets, with counts and a digest of the three basic kinds."""
+    """The spans of each document's secrets, with counts and a digest of the three basic kinds.
+
+    The span of a basic kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -100,7 +105,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in RULES]
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -30,12 +30,14 @@ class Rule:
     """A kind of secret: the first group of a ``pattern``, or all of it if it has no group.
 
     Matches are leftmost, longest and do not overlap. A match whose secret has fewer than
-    ``min_length`` bytes uses up its text but is not reported.
+    ``min_length`` bytes uses up its text but is not reported. With ``whole_match`` the span covers
+    the entire match, such as the name that a secret is assigned to, and not the secret alone.
     """
 
     kind: str
     pattern: str
     min_length: int = 0
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -102,9 +104,10 @@ class Scanner:
                 while place > settled and alive[state_after[place - 1]] & bit:
                     place -= 1
                 while place <= last:
-                    place, start, end = _longest_match(self.anchored[number], data, place)
+                    origin = place
+                    place, start, end = _longest_match(self.anchored[number], data, origin)
                     if end - start >= max(rule.min_length, 1):
-                        yield start, number, end
+                        yield (origin, number, place) if rule.whole_match else (start, number, end)
                 settled = place
 
 

@@ -70,13 +70,25 @@ def test_removed_bytes_equal_brute_force(spark, sample_dir):
 def test_secrets_are_listed_and_counted(spark, larger_sample_dir):
     expected = []
     for doc_id, text in sample(larger_sample_dir, "documents", "doc_id", "text"):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_kinds=["assign"])
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, digest(listed.encode()), listed))
     assert rows(queries.secret_findings(spark, larger_sample_dir)) == expected
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f'é Token = "{"ab12" * 8}" AKIA{"EXAMPLE0" * 2}', "password=1234567", None]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), tmp_path / "documents.parquet")
+    listed = "assign:2:43,hex:11:43,access:45:65"
+    assert rows(queries.secret_findings(spark, str(tmp_path))) == [
+        (1, 1, 1, 1, digest(listed.encode()), listed),
+        (2, 0, 0, 0, digest(b""), ""),
+        (3, 0, 0, 0, digest(b""), ""),
+    ]
+
+
 def test_held_out_labels_are_predicted(spark, larger_sample_dir):
     labels = dict(sample(larger_sample_dir, "labels", "doc_id", "toxic"))
     held_out = queries.toxicity_scores(spark, larger_sample_dir).where("held_out")

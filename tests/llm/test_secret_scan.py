@@ -19,12 +19,13 @@ PIECES = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, whole_kinds=()):
     found = sorted(
-        (match.start(match.re.groups), number, match.end(match.re.groups))
+        (match.start(group), number, match.end(group))
         for number, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[match.re.groups]) >= rule.min_length
+        for group in [0 if rule.kind in whole_kinds else match.re.groups]
     )
     return [(RULES[number].kind, start, end) for start, number, end in found]
 
