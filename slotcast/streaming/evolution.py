@@ -39,8 +39,9 @@ class EvolvingBronze:
 
     def ingest(self, landing_root: str) -> None:
         """Load the files that have landed since the last run."""
+        manifest, loaded = f"{self._root}/manifest", self.table.read()
         with landing.reading_small_files(self._spark):
-            texts = landing.stream_texts(self._spark, landing_root, self._source)
+            texts = landing.stream_texts(self._spark, landing_root, self._source, manifest, loaded)
             drain(texts.writeStream.foreachBatch(self._absorb), f"{self._root}/checkpoint")
 
     def field_report(self) -> DataFrame:

@@ -98,6 +98,28 @@ def test_each_run_loads_only_new_files_however_old_they_look(spark, tmp_path):
     assert BronzeTable(spark, str(tmp_path / "raw"), LINE_STATUS).read().count() == 5
 
 
+@pytest.mark.parametrize("kind", [BronzeTable, EvolvingBronze])
+def test_the_stream_keeps_no_entry_per_landed_file(spark, tmp_path, kind):
+    files = {f"weather/2026/10/{20 + n % 3}/a b+%{n}.json": '{"rain": 1}' for n in range(600)}
+    hidden = ["weather/.draft", "weather/_staging/x.json", "weather/2026/x.json._COPYING_"]
+    land(tmp_path / "landing", files | dict.fromkeys(hidden, "{}"))
+    bronze = kind(spark, str(tmp_path / "raw"), WEATHER)
+    bronze.ingest(str(tmp_path / "landing"))
+    stored = getattr(bronze, "table", bronze).read()
+    assert rows(stored, "source_file", "raw_text") == sorted(files.items())
+    tracked = (tmp_path / "raw/checkpoint/sources/0/0").read_text().count('"path"')
+    assert 0 < tracked <= spark.sparkContext.defaultParallelism
+
+
+def test_files_listed_before_a_stop_are_loaded_once(spark, tmp_path):
+    area, bronze = tmp_path / "landing", BronzeTable(spark, str(tmp_path / "raw"), WEATHER)
+    land(area, {"weather/a/1.json": "{}", "weather/a/empty.json": ""})
+    landing.stream_texts(spark, str(area), WEATHER, f"{bronze.root}/manifest", bronze.read())
+    land(area, {"weather/a/2.json": "{}"})
+    assert [bronze.ingest(str(area)), bronze.ingest(str(area))] == [2, 0]
+    assert rows(bronze.read(), "source_file") == [("weather/a/1.json",), ("weather/a/2.json",)]
+
+
 def test_broken_files_keep_their_text_and_odd_values_spare_their_neighbours(spark, tmp_path):
     # Deliberately corrupted and odd files, made up for the test.
     files = {
