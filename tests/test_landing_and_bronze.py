@@ -1,5 +1,6 @@
 """Landing polls as JSON, and loading landed files into the raw tables."""
 
+import gzip
 import json
 import os
 
@@ -40,6 +41,19 @@ def test_polls_land_once_with_their_payloads_untouched(spark, tmp_path):
     assert landed_records(tmp_path) == distinct_envelopes(polls)
 
 
+def test_packed_polls_land_once_and_load_like_plain_ones(spark, tmp_path):
+    polls, area = awkward_tables()["status_polls"], tmp_path / "landing"
+    for delivered in (polls[::2], polls):
+        delivery = frame(spark, "status_polls", delivered)
+        landing.land_polls(delivery, str(area), LINE_STATUS, packed=True)
+    lines = b"".join(gzip.decompress(file.read_bytes()) for file in area.glob("**/*.jsonl.gz"))
+    found = sorted(map(json.loads, lines.splitlines()), key=lambda record: record["poll_id"])
+    assert found == distinct_envelopes(polls)
+    bronze = BronzeTable(spark, str(tmp_path / "raw"), LINE_STATUS)
+    assert bronze.ingest(str(area)) == len(found)
+    assert bronze.read().where("is_broken").isEmpty()
+
+
 def test_a_retry_after_a_stop_lands_no_poll_twice(spark, tmp_path):
     polls = awkward_tables()["status_polls"]
     # A file in the place of the last folder stops the run once the other days have landed.
