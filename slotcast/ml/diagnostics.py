@@ -57,7 +57,7 @@ def feature_importance(model: DisruptionModel, test: DataFrame) -> DataFrame:
     intact = quality.where(feature == _NOTHING).select(F.max("roc_auc")).scalar()
 
     groups = {name: group for group, names in FEATURE_GROUPS.items() for name in names}
-    gains = dict(zip(FEATURES, model.trees.featureImportances.toArray().tolist()))
+    gains = dict(zip(FEATURES, model.trees.gain_shares()))
     report = quality.where(feature != _NOTHING).select(
         feature,
         lookup(feature, groups).alias("feature_group"),
