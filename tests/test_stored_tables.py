@@ -158,3 +158,12 @@ def test_lines_keep_their_order_when_many_tasks_write_and_read_them(spark, tmp_p
         read_back = rows(read_snapshot(spark, str(tmp_path)), "position", "id")
     assert [entry["id"] for entry in document["lines"]] == names
     assert read_back == list(enumerate(names, start=1))
+
+
+def test_a_task_writes_weeks_of_days_as_they_come_without_sorting(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "time timestamp", "time", arranged=True)
+    latest_first = F.timestamp_seconds((40 - F.col("id")) * 86_400).alias("time")
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        table.append(spark.range(40, numPartitions=1).select(latest_first))
+    opened = [day.stat().st_mtime_ns for day in sorted(tmp_path.glob("data/*/_day=*"))]
+    assert len(opened) == 40 and opened == sorted(opened, reverse=True)
