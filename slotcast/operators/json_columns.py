@@ -68,8 +68,12 @@ class JsonColumn:
             return variant.try_cast(self.ddl())
         if self.type_name == "array":
             return F.transform(as_list, self.parts[0].read)
-        fields = [self._read_part(part, as_object).alias(part.name) for part in self.parts]
-        return F.when(as_object.isNotNull(), F.struct(fields))
+        # Spark would take the object apart again for every field, unless a lambda binds it.
+        return F.transform(F.array(as_object), self._read_object)[0]
+
+    def _read_object(self, entries: Column) -> Column:
+        fields = [self._read_part(part, entries).alias(part.name) for part in self.parts]
+        return F.when(entries.isNotNull(), F.struct(fields))
 
     def _read_part(self, part: Self, entries: Column) -> Column:
         if part.key is not None:

@@ -5,8 +5,9 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from slotcast.operators.json_columns import OTHER_KEYS
+from slotcast.operators.json_columns import OTHER_KEYS, JsonColumn
 from slotcast.plans.ingestion import DAILY_RUN_TIMES, format_changes
 from slotcast.sources.schemas import LINE_STATUS, WEATHER
 from slotcast.streaming.evolution import EvolvingBronze
@@ -75,3 +76,11 @@ def test_only_added_and_widened_columns_are_listed(spark, tmp_path):
         (WEATHER, "rain", "double", 1, "bigint", 3, False, True),
         (WEATHER, "sky", "string", 3, "string", 1, True, False),
     ]
+
+
+def test_an_object_is_taken_apart_once_for_all_its_fields(spark):
+    record = JsonColumn.for_documents({(key,): ["integer"] for key in ("a", "A", "b")})
+    column = record.read(F.parse_json(F.lit('{"a": 1, "A": 2}')))
+    assert str(column).upper().count("MAP<STRING") == 1
+    [row] = records(spark.range(1).select(column.alias("record")))
+    assert row["record"] == {"a": 1, "A__2": 2, "b": None}
