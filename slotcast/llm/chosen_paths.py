@@ -12,12 +12,11 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.llm.corpus import BROADCAST_BYTES, stored
+from slotcast.llm.corpus import lookup_side, stored
 from slotcast.llm.shingle_sets import SKETCH_BYTES, TOKEN_BYTES, TOKENS
-from slotcast.operators.joins import join_summary
 
 # A bucket whose sets have this share of the threshold as their mean similarity is split no
 # further, since its children together would hold as many pairs.
@@ -79,36 +78,43 @@ def leaf_buckets(sets: DataFrame, params: JoinParams) -> DataFrame:
         members = sets.select("node", "tokens", F.explode(roots).alias("bucket"))
         for depth in count(1):
             children = _shared_children(members, params)
-            leaves.append(children.where(F.col("count") <= params.bucket_rows))
-            large = children.where(F.col("count") > params.bucket_rows)
-            if large.isEmpty():
-                break
-            large = _with_density(large.join(sets.select("node", "tokens"), "node"))
-            is_final = F.col("density") >= DENSE_SHARE * params.threshold
+            is_final = F.col("count") <= params.bucket_rows
+            is_final |= F.col("density") >= DENSE_SHARE * params.threshold
             is_final |= F.lit(depth >= params.max_depth)
-            leaves.append(large.where(is_final).select(children.columns))
-            members = large.where(~is_final)
-            if members.isEmpty():
+            leaves.append(children.where(is_final).drop("density"))
+            unsettled = children.where(~is_final).select("node", "bucket")
+            if unsettled.isEmpty():
                 break
+            members = unsettled.join(sets.select("node", "tokens"), "node")
         deepest = max(deepest, depth)
         if params.run_miss(deepest, runs) + params.sketch_miss <= 1 - params.recall:
             return reduce(DataFrame.unionByName, leaves)
 
 
 def _shared_children(members: DataFrame, params: JoinParams) -> DataFrame:
-    """Split buckets, and keep the children with more than one set."""
+    """Split buckets, and keep the children with more than one set, each with their ``count``.
+
+    Only the few large children are looked up, with their ``density``. The others are counted in
+    place, by a window that holds ``bucket_rows`` sets at most.
+    """
     extra, sure = math.modf(1 / params.threshold)
     has_extra = F.pmod(F.xxhash64("bucket"), F.lit(2**20)) < extra * 2**20
     function = F.pmod(F.xxhash64("bucket", "branch"), F.lit(TOKENS)).cast("int")
     branches = F.sequence(F.lit(1), int(sure) + has_extra.cast("int"))
     child = F.xxhash64("bucket", "branch", _token(F.col("tokens"), function)).alias("bucket")
-    children = members.withColumn("branch", F.explode(branches)).select(child, "node")
-    sizes = children.groupBy("bucket").count().where("count > 1")
-    return stored(join_summary(children, sizes, ["bucket"], BROADCAST_BYTES))
+    children = members.withColumn("branch", F.explode(branches)).select(child, "node", "tokens")
+    large = lookup_side(_large_buckets(children, params.bucket_rows))
+    small = Window.partitionBy("bucket", F.when(F.isnotnull("count"), F.col("node")))
+    return stored(
+        children.drop("tokens")
+        .join(large, "bucket", "left")
+        .withColumn("count", F.coalesce("count", F.count("*").over(small)))
+        .where("count > 1")
+    )
 
 
-def _with_density(members: DataFrame) -> DataFrame:
-    """Add the bucket's ``density``: the mean similarity of a few pairs drawn from it by hash."""
+def _large_buckets(members: DataFrame, bucket_rows: int) -> DataFrame:
+    """Their ``count`` and ``density``: the mean similarity of a few pairs drawn by hash."""
 
     def drawn(seed: int) -> Column:
         return F.min_by("tokens", F.xxhash64("tokens", "bucket", F.lit(seed)))
@@ -118,11 +124,13 @@ def _with_density(members: DataFrame) -> DataFrame:
         return F.size(F.filter(functions, lambda i: _token(first, i) == _token(second, i)))
 
     pairs = [equal_tokens(drawn(2 * pair), drawn(2 * pair + 1)) for pair in range(SAMPLED_PAIRS)]
-    members = stored(members.drop("count"))
-    densities = members.groupBy("bucket").agg(
-        F.count("*").alias("count"), (sum(pairs) / (SAMPLED_PAIRS * TOKENS)).alias("density")
+    large = members.groupBy("bucket").count().where(F.col("count") > bucket_rows)
+    density = sum(pairs) / (SAMPLED_PAIRS * TOKENS)
+    return (
+        members.join(lookup_side(large), "bucket", "left_semi")
+        .groupBy("bucket")
+        .agg(F.count("*").alias("count"), density.alias("density"))
     )
-    return join_summary(members, densities, ["bucket"], BROADCAST_BYTES)
 
 
 def _token(tokens: Column, function: Column) -> Column:

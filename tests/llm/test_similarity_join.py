@@ -3,8 +3,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from slotcast.llm.chosen_paths import JoinParams
+from slotcast.llm.chosen_paths import JoinParams, leaf_buckets
 from slotcast.llm.similarity_join import drop_near_duplicates, similarity_classes
 from tests.compare import rows
 from tests.llm.samples import documents, odd_rows, ordered, prose, words
@@ -70,3 +71,15 @@ def test_deeper_paths_need_more_runs_for_the_same_recall():
     params = JoinParams()
     assert params.run_miss(depth=1, runs=1) == pytest.approx(0.16, abs=0.001)
     assert params.run_miss(1, 8) < params.run_miss(12, 24) < 0.01 < params.run_miss(12, 8)
+
+
+def test_only_large_buckets_are_looked_up_and_all_keep_their_members(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda side: sizes.append(side.count()) or broadcast(side))
+    group = F.expr("if(id < 100, 0, id DIV 2)").cast("string")
+    tokens = F.repeat(F.lpad(group, 4, "0"), 64).cast("binary")
+    sets = spark.range(501).select(F.col("id").alias("node"), tokens.alias("tokens"))
+    leaves = leaf_buckets(sets, JoinParams(bucket_rows=12))
+    expected = {(node, 100 if node < 100 else 2) for node in range(500)}
+    assert set(rows(leaves, "node", "count")) == expected
+    assert max(sizes) == len(rows(leaves.where("node = 0")))
