@@ -98,6 +98,12 @@ def test_every_training_row_is_an_example_and_all_trees_are_grown(model, split):
     assert (model.encoder.rows, model.trees.getNumTrees) == (split.train.count(), 3)
 
 
+def test_more_rows_make_more_partitions_and_not_larger_ones(split):
+    encoder = replace(RateEncoder.fit(split.train), rows=20_000_000)
+    partitions = training_examples(split.train, encoder, LABEL).rdd.getNumPartitions()
+    assert encoder.rows / partitions <= 250_000
+
+
 @pytest.mark.parametrize("disrupted", ["id % 2 = 0", "id >= 95000"], ids=["always", "only lately"])
 def test_two_kinds_of_equal_rows_are_told_apart(spark, disrupted):
     flag = F.expr(disrupted).cast("int")
