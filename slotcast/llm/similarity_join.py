@@ -3,11 +3,12 @@
 Equal texts are one *node*. Chosen paths put the nodes into buckets, where sketches are compared by
 brute force. A pair that passes is taken up by the first bucket that it shares and by no other, and
 is there compared exactly. Pairs never leave a task: it returns a count of links for each node, and
-just enough edges to connect what the links connect.
+just enough edges to connect what the links connect. A large group of near copies fills many
+buckets, so it is gathered into a *crowd*, whose pairs are settled once and by no bucket.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,12 +29,14 @@ from slotcast.llm.corpus import (
     text_of,
     without,
 )
+from slotcast.llm.crowds import bucket_cells, core_links, rim_cells, with_core, with_crowd
 from slotcast.llm.shingle_sets import agreements, overlaps, shingle_set, tokens_and_sketch
 from slotcast.operators.components import smallest_connected
 from slotcast.operators.joins import join_summary, salted_join
 
 # Two independent hashes, so that even among a trillion texts no two are mistaken for copies.
 _CONTENT = ["text_key", "second_key"]
+_LINKS = "node bigint, root bigint, linked_rows bigint, linked_texts bigint"
 
 
 def similarity_classes(docs: DataFrame, params: JoinParams = JoinParams()) -> DataFrame:
@@ -84,8 +87,12 @@ def _classified(docs: DataFrame, params: JoinParams) -> DataFrame:
         .agg(first.alias("first"), F.count("*").alias("count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    requests = stored(_requests(nodes, leaf_buckets(nodes, params), params))
+    placed = with_crowd(leaf_buckets(nodes, params), params)
+    requests = stored(_requests(nodes, placed, params))
     links = stored(_verified(docs, nodes, requests, params))
+    crowded = placed.where(F.isnotnull("crowd")).select("node", "crowd")
+    if not crowded.isEmpty():
+        links = links.unionByName(stored(_crowd_links(docs, nodes, crowded, params)))
 
     totals = links.groupBy("node").agg(
         *[F.sum(name).alias(name) for name in ("linked_rows", "linked_texts")]
@@ -113,8 +120,8 @@ def _sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_rows(texts, sketch, f"{keys}, size int, tokens binary, sketch binary")
 
 
-def _requests(nodes: DataFrame, leaves: DataFrame, params: JoinParams) -> DataFrame:
-    """The exact comparisons to make, in jobs of bounded size.
+def _requests(nodes: DataFrame, placed: DataFrame, params: JoinParams) -> DataFrame:
+    """The exact comparisons to make outside crowds, in jobs of bounded size.
 
     Each node of a ``job`` has a row, with its ``seat`` there and the seats of its ``partners``.
     """
@@ -122,32 +129,23 @@ def _requests(nodes: DataFrame, leaves: DataFrame, params: JoinParams) -> DataFr
 
     def compare_sketches(rows: Iterator[tuple]) -> Iterator[tuple]:
         for cell, members in groupby(rows, key=itemgetter(0)):
-            _, sides, names, sizes, sketches, earlier = zip(*sorted(members))
+            _, sides, names, sizes, sketches, crowds, earlier = zip(*sorted(members))
+            if len(set(crowds)) == 1:
+                continue
             left, right = _close_pairs(np.array(sides), sketches, min_agreement)
+            apart = np.take(crowds, left) != np.take(crowds, right)
+            left, right = left[apart], right[apart]
             if len(left) and any(earlier):
                 is_own = overlaps([np.array(own, np.int64) for own in earlier], left, right) == 0
                 left, right = left[is_own], right[is_own]
             for chunks, seat, partners in _in_chunks(left, right, sizes, params):
                 yield cell, chunks, names[seat], seat, partners
 
-    # A large bucket is cut into tiles, and a cell is a pair of them. Side 0 meets itself.
-    tiles = F.ceil(F.col("count") / params.bucket_rows)
-    own_tile, other_tile = F.pmod(F.xxhash64("sketch", "node"), tiles), F.col("other_tile")
-    cell = F.xxhash64("bucket", F.least(own_tile, other_tile), F.greatest(own_tile, other_tile))
-    members = (
-        leaves.groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "count")).alias("buckets"))
-        .join(nodes.select("node", "size", "sketch"), "node")
-        .select("*", F.inline("buckets"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            cell.alias("cell"),
-            F.signum(own_tile - other_tile).cast("int"),
-            "node",
-            "size",
-            "sketch",
-            F.filter("buckets.bucket", lambda other: other < F.col("bucket")),
-        )
+    sketched = placed.join(nodes.select("node", "size", "sketch"), "node")
+    members = bucket_cells(sketched, params).select(
+        *("cell", "side", "node", "size", "sketch"),
+        F.coalesce("crowd", "node"),
+        F.filter("buckets.bucket", lambda other: other < F.col("bucket")),
     )
     schema = "cell bigint, chunks bigint, node bigint, seat int, partners array<int>"
     return map_rows(clustered(members, "cell"), compare_sketches, schema).select(
@@ -193,28 +191,66 @@ def _verified(
         for _, members in groupby(rows, key=itemgetter(0)):
             _, seats, names, copies, partners, texts = zip(*sorted(members))
             sets = [shingle_set(text, params.shingle_words) for text in texts]
-            sizes, copies = np.array([len(own) for own in sets]), np.array(copies)
             left = np.repeat(np.arange(len(sets)), [len(own) for own in partners])
             right = np.searchsorted(seats, np.concatenate(partners))
-            shared = overlaps(sets, left, right)
-            similar = shared / (sizes[left] + sizes[right] - shared) >= params.threshold
-            ends = np.concatenate([left[similar], right[similar]])
-            others = np.concatenate([right[similar], left[similar]])
-            roots = _roots(np.array(names), ends, others)
-            linked_texts, linked_rows = np.bincount(ends), np.bincount(ends, copies[others])
-            for end in np.flatnonzero(linked_texts):
-                yield names[end], roots[end], int(linked_rows[end]), linked_texts[end]
-
-    wanted = nodes.join(requests.select("node").distinct(), "node").select(
-        "first.doc_id", "first.text_key", "node", "count"
-    )
+            yield from _links(names, copies, sets, left, right, params.threshold)
+
+    wanted = nodes.select("node", "first", "count").join(requests.select("node").distinct(), "node")
+    fetched = _with_texts(wanted, docs)
+    jobs = requests.join(fetched, "node").select("job", "seat", "node", "count", "partners", "text")
+    return map_rows(clustered(jobs, "job"), compare_sets, _LINKS)
+
+
+def _crowd_links(
+    docs: DataFrame, nodes: DataFrame, crowded: DataFrame, params: JoinParams
+) -> DataFrame:
+    """Like ``_verified``, for the pairs within each crowd. Every text is read once."""
+    min_agreement = params.min_agreement
+
+    def shingled(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *keys, text in rows:
+            yield *keys, shingle_set(text, params.shingle_words).view(np.int64)
+
+    def compare_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, members in groupby(rows, key=itemgetter(0)):
+            _, sides, names, copies, sketches, shingles = zip(*sorted(members))
+            left, right = _close_pairs(np.array(sides), sketches, min_agreement)
+            if len(left):
+                sets = [np.array(own, np.int64) for own in shingles]
+                yield from _links(names, copies, sets, left, right, params.threshold)
+
+    sketched = crowded.join(nodes.select("node", "first", "count", "sketch"), "node")
+    texts = _with_texts(sketched, docs).select("crowd", "node", "count", "sketch", "text")
+    schema = "crowd bigint, node bigint, copies bigint, sketch binary, shingles array<bigint>"
+    sets = stored(with_core(stored(map_rows(texts, shingled, schema)), params))
+    cells = rim_cells(sets, params).select("cell", "side", "node", "copies", "sketch", "shingles")
+    return core_links(sets).unionByName(map_rows(clustered(cells, "cell"), compare_sets, _LINKS))
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace the ``first`` document of each node by its ``text``."""
+    named = nodes.select("first.doc_id", "first.text_key", "*").drop("first")
     texts = docs.select("doc_id", text_key(), text_of().alias("text"))
-    fetched = join_on(texts, lookup_side(wanted), IDENTITY).select("node", "count", "text")
-    jobs = requests.join(fetched.dropDuplicates(["node"]), "node").select(
-        "job", "seat", "node", "count", "partners", "text"
-    )
-    schema = "node bigint, root bigint, linked_rows bigint, linked_texts bigint"
-    return map_rows(clustered(jobs, "job"), compare_sets, schema)
+    return join_on(texts, lookup_side(named), IDENTITY).drop(*IDENTITY).dropDuplicates(["node"])
+
+
+def _links(
+    names: Sequence[int],
+    copies: Sequence[int],
+    sets: Sequence[np.ndarray],
+    left: np.ndarray,
+    right: np.ndarray,
+    threshold: float,
+) -> Iterator[tuple]:
+    """Compare pairs of sets exactly, and give a row of ``_LINKS`` for each set that is linked."""
+    sizes, shared = np.array([len(own) for own in sets]), overlaps(sets, left, right)
+    similar = shared / (sizes[left] + sizes[right] - shared) >= threshold
+    ends = np.concatenate([left[similar], right[similar]])
+    others = np.concatenate([right[similar], left[similar]])
+    roots = _roots(np.array(names), ends, others)
+    linked_texts, linked_rows = np.bincount(ends), np.bincount(ends, np.array(copies)[others])
+    for end in np.flatnonzero(linked_texts):
+        yield names[end], roots[end], int(linked_rows[end]), linked_texts[end]
 
 
 def _roots(names: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:

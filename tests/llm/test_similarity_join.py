@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from slotcast.llm import similarity_join
 from slotcast.llm.chosen_paths import JoinParams, leaf_buckets
 from slotcast.llm.similarity_join import drop_near_duplicates, similarity_classes
 from tests.compare import rows
@@ -83,3 +84,44 @@ def test_only_large_buckets_are_looked_up_and_all_keep_their_members(spark, monk
     expected = {(node, 100 if node < 100 else 2) for node in range(500)}
     assert set(rows(leaves, "node", "count")) == expected
     assert max(sizes) == len(rows(leaves.where("node = 0")))
+
+
+def edited(original, places, mark):
+    return " ".join(f"{word}{mark}" if at in places else word for at, word in enumerate(original))
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The rows that each step deals to the tasks that compare them."""
+    counts, clustered = [], similarity_join.clustered
+
+    def counting(members, key):
+        counts.append(members.count())
+        return clustered(members, key)
+
+    monkeypatch.setattr(similarity_join, "clustered", counting)
+    return counts
+
+
+def test_close_copies_are_all_linked_without_comparing_their_sets(spark, compared):
+    original = words(Random(3), 200)
+    given = [(number, edited(original, {number % 200}, number)) for number in range(300)]
+    found = similarity_classes(documents(spark, given), JoinParams(bucket_rows=50, chunk_rows=25))
+    assert sorted(rows(found, "doc_id", "class_id", "n_links")) == [(n, 0, 299) for n in range(300)]
+    sketches, *sets = compared
+    assert sketches < len(given)
+    assert not any(sets)
+
+
+def test_loose_groups_that_share_texts_keep_every_link(spark):
+    random = Random(4)
+    original = words(random, 190)
+    starts = [0] * 90 + [40] * 90 + list(range(40))
+    texts = [
+        edited(original[start : start + 150], random.sample(range(150), random.randint(0, 4)), mark)
+        for mark, start in enumerate(starts)
+    ]
+    given = [*enumerate(texts), (None, texts[1]), (5, texts[100])]
+    params = JoinParams(recall=0.9999, bucket_rows=70, max_depth=1, chunk_shingles=3000)
+    found = similarity_classes(documents(spark, given), params)
+    assert ordered(rows(found, "doc_id", "class_id", "n_links")) == ordered(plain_join(given))
