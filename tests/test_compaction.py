@@ -71,6 +71,21 @@ def test_a_busy_day_gets_several_files_and_late_rows_leave_them_alone(table):
     assert table.read().count() == 80_002
 
 
+def test_each_merged_file_has_its_own_task_and_no_row_is_shuffled(table, monkeypatch):
+    for time in 2 * [TEN, TEN + DAY, None]:
+        append(table, time, count=10)
+    before, replace, writes = rows(table.read()), table.replace_folders, []
+
+    def note_and_replace(base, folders, merged):
+        writes.append((merged.rdd.getNumPartitions(), b"Shuffled" in merged.rdd.toDebugString()))
+        replace(base, folders, merged)
+
+    monkeypatch.setattr(table, "replace_folders", note_and_replace)
+    compact(table)
+    assert writes == [(3, False)]
+    assert len(table.read().inputFiles()) == 3 and rows(table.read()) == before
+
+
 def test_an_append_during_a_compaction_fails_it_and_is_kept(table, monkeypatch):
     append(table, TEN)
     append(table, TEN)
