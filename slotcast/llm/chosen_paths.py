@@ -77,25 +77,22 @@ def leaf_buckets(sets: DataFrame, params: JoinParams) -> DataFrame:
         roots = F.sequence(F.lit(runs - params.runs_at_once), F.lit(runs - 1))
         members = sets.select("node", "tokens", F.explode(roots).alias("bucket"))
         for depth in count(1):
-            children = _shared_children(members, params)
-            is_final = F.col("count") <= params.bucket_rows
-            is_final |= F.col("density") >= DENSE_SHARE * params.threshold
-            is_final |= F.lit(depth >= params.max_depth)
-            leaves.append(children.where(is_final).drop("density"))
-            unsettled = children.where(~is_final).select("node", "bucket")
-            if unsettled.isEmpty():
+            children = _shared_children(members, params, depth)
+            leaves.append(children.where(F.isnull("tokens")).drop("tokens"))
+            members = children.where(F.isnotnull("tokens")).drop("count")
+            if members.isEmpty():
                 break
-            members = unsettled.join(sets.select("node", "tokens"), "node")
         deepest = max(deepest, depth)
         if params.run_miss(deepest, runs) + params.sketch_miss <= 1 - params.recall:
             return reduce(DataFrame.unionByName, leaves)
 
 
-def _shared_children(members: DataFrame, params: JoinParams) -> DataFrame:
+def _shared_children(members: DataFrame, params: JoinParams, depth: int) -> DataFrame:
     """Split buckets, and keep the children with more than one set, each with their ``count``.
 
     Only the few large children are looked up, with their ``density``. The others are counted in
-    place, by a window that holds ``bucket_rows`` sets at most.
+    place, by a window that holds ``bucket_rows`` sets at most. Sets keep their ``tokens`` only in
+    children that must be split again, so a deeper level reads nothing but its own members.
     """
     extra, sure = math.modf(1 / params.threshold)
     has_extra = F.pmod(F.xxhash64("bucket"), F.lit(2**20)) < extra * 2**20
@@ -105,9 +102,10 @@ def _shared_children(members: DataFrame, params: JoinParams) -> DataFrame:
     children = members.withColumn("branch", F.explode(branches)).select(child, "node", "tokens")
     large = lookup_side(_large_buckets(children, params.bucket_rows))
     small = Window.partitionBy("bucket", F.when(F.isnotnull("count"), F.col("node")))
+    is_open = (F.col("density") < DENSE_SHARE * params.threshold) & F.lit(depth < params.max_depth)
     return stored(
-        children.drop("tokens")
-        .join(large, "bucket", "left")
+        children.join(large, "bucket", "left")
+        .select("bucket", "node", "count", F.when(is_open, F.col("tokens")).alias("tokens"))
         .withColumn("count", F.coalesce("count", F.count("*").over(small)))
         .where("count > 1")
     )

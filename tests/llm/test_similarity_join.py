@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.llm import similarity_join
+from slotcast.llm.batches import map_rows
 from slotcast.llm.chosen_paths import JoinParams, leaf_buckets
 from slotcast.llm.similarity_join import drop_near_duplicates, similarity_classes
 from tests.compare import rows
@@ -86,6 +87,22 @@ def test_only_large_buckets_are_looked_up_and_all_keep_their_members(spark, monk
     assert max(sizes) == len(rows(leaves.where("node = 0")))
 
 
+def test_deeper_splits_do_not_read_all_sets_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def half_alike(nodes):
+        for (node,) in nodes:
+            reads.add(1)
+            yield node, b"".join(Random(node).choices([b"aaaa", b"bbbb"], k=64))
+
+    sets = map_rows(spark.range(200, numPartitions=1), half_alike, "node bigint, tokens binary")
+    shallow = leaf_buckets(sets, JoinParams(recall=0.5, bucket_rows=12, max_depth=1))
+    first_level = reads.value
+    deep = leaf_buckets(sets, JoinParams(recall=0.5, bucket_rows=12, max_depth=3))
+    assert reads.value == 2 * first_level
+    assert min(rows(deep, "count")) < min(rows(shallow, "count"))
+
+
 def edited(original, places, mark):
     return " ".join(f"{word}{mark}" if at in places else word for at, word in enumerate(original))
 
