@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.levels import lookup
 from slotcast.ml.classifier import DisruptionModel
 from slotcast.ml.dataset import FEATURE_GROUPS, FEATURES, LABEL, NUMERIC, side_of
+from slotcast.ml.encoding import INPUTS
 from slotcast.operators.evaluation import score_counts, score_quality
 from slotcast.operators.ordering import running_totals
 from slotcast.operators.slots import SLOT_KEY
@@ -51,7 +52,7 @@ def feature_importance(model: DisruptionModel, test: DataFrame) -> DataFrame:
     ``gain_share`` is the feature's share of what the trees' splits gained in training. All the
     shuffled copies of the test rows are scored in one pass.
     """
-    scored = model.predict(_shuffled_copies(test))
+    scored = _shuffled_scores(model, test)
     quality = checkpointed(score_quality(score_counts(scored, ["feature"], LABEL), ["feature"]))
     feature = F.col("feature")
     intact = quality.where(feature == _NOTHING).select(F.max("roc_auc")).scalar()
@@ -68,22 +69,23 @@ def feature_importance(model: DisruptionModel, test: DataFrame) -> DataFrame:
     return report.withColumn("importance_rank", F.row_number().over(order))
 
 
-def _shuffled_copies(test: DataFrame) -> DataFrame:
-    """Each row as it is, and once per ``feature`` with that value taken from another row.
+def _shuffled_scores(model: DisruptionModel, test: DataFrame) -> DataFrame:
+    """Each row's chance as it is, and per ``feature`` with that value taken from another row.
 
     Rows are hashed into small groups, within which each passes its values on in a ring. That is a
-    permutation of all rows without a global sort.
+    permutation of all rows without a global sort. Rows multiply only once they are scored.
     """
     groups = max(math.ceil(test.count() / SHUFFLE_GROUP_ROWS), 1)
     scatter = F.xxhash64(*SLOT_KEY)
     ring = Window.partitionBy(F.pmod(scatter, groups)).orderBy(scatter)
-    own = F.struct(*FEATURES)
-    donor = F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
-    copies = test.withColumn("donor", donor).withColumn(
-        "feature", F.explode(F.lit([_NOTHING, *FEATURES]))
+    donor = F.coalesce(F.lead("own").over(ring), F.first("own").over(ring))
+    rows = model.encoder.encode(model.predict(test, "intact")).select(
+        *SLOT_KEY, LABEL, "intact", F.array(*INPUTS.values()).alias("own")
+    )
+    swapped = model.trees.swapped_probabilities("own", "donor", "intact")
+    return (
+        rows.withColumn("donor", donor)
+        .select(LABEL, F.concat(F.array("intact"), swapped).alias("chances"))
+        .select(LABEL, F.posexplode("chances").alias("place", "disruption_prob"))
+        .withColumn("feature", F.lit([_NOTHING, *FEATURES])[F.col("place")])
     )
-    swapped = [
-        F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
-        for name in FEATURES
-    ]
-    return copies.select("feature", LABEL, *swapped)
