@@ -3,7 +3,9 @@
 import gzip
 import json
 import os
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from slotcast.operators.json_fields import field_inventory
 from slotcast.plans import ingestion, ingestion_sql
 from slotcast.session import configured, shuffle_partitions
-from slotcast.sources import landing
+from slotcast.sources import landing, listing
 from slotcast.sources.schemas import LINE_STATUS, WEATHER
 from slotcast.streaming.bronze import BronzeTable
 from slotcast.streaming.evolution import EvolvingBronze
@@ -134,6 +136,22 @@ def test_files_listed_before_a_stop_are_loaded_once(spark, tmp_path):
     assert rows(bronze.read(), "source_file") == [("weather/a/1.json",), ("weather/a/2.json",)]
 
 
+def test_files_are_read_whole_and_only_packed_ones_through_a_stream(spark, tmp_path, monkeypatch):
+    # Made-up contents, one of them deliberately no UTF-8.
+    files = {"empty": b"", "odd": b"\xff\0\r\n", "long": b"x" * listing.BATCH_BYTES, "a.gz": b"{}"}
+    for name, content in (files | {"a.gz": gzip.compress(files["a.gz"])}).items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "manifest").mkdir()
+    # The function that tasks would run is run here, where its calls can be counted.
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda _rows, read, _schema: read)
+    monkeypatch.setattr(pa, "input_stream", Mock(wraps=pa.input_stream))
+    read = listing.stream_contents(spark, str(tmp_path), str(tmp_path / "manifest"), ".gz")
+    paths = [*files, "odd"]
+    contents = pa.Table.from_batches(read([pa.record_batch({"path": paths})]))
+    assert contents.to_pydict() == {"path": paths, "content": [files[path] for path in paths]}
+    assert pa.input_stream.call_count == 1
+
+
 def test_broken_files_keep_their_text_and_odd_values_spare_their_neighbours(spark, tmp_path):
     # Deliberately corrupted and odd files, made up for the test.
     files = {
