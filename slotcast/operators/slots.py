stream_slot_rollup: shuffle a row per line and hour, not per slot

Symptom: 0.07 GB of polls caused 300 MB of shuffle, written and read.
Evidence: 6.1 million slot rows, mostly key, were shuffled twice: 150 MB to group them and 151 MB to lay them out by day.
Fix: Group by line and hour with the four slots side by side, lay those rows out by day, and unstack them only when writing. Tasks still merge repeats before the shuffle.
Effect: at 1 GB of input CPU 564 -> 434 s, shuffle 3.36 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.81 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 2797 -> 1716 s, shuffle 19.39 -> 9.41 GB, spill 7.76 -> 0.00 GB, read 7.61 -> 5.71 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 885 -> 403 MB; with hot keys, at 1 GB of input CPU 580 -> 459 s, shuffle 3.36 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.81 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 839 -> 302 MB.

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast import defaults
+from slotcast.functions.clock import HOUR, micros, shifted, utc_day
 from slotcast.functions.levels import disrupted
-from slotcast.functions.slot_sets import SlotSet
+from slotcast.functions.slot_sets import SlotSet, location, slots_in
 from slotcast.operators.timelines import (
     BLOCK_KEY,
     OWN,
     Arrangement,
+    as_they_are,
     by_line,
     polled_before,
     united_masks,
@@ -25,6 +27,8 @@ SLOT_KEY = ["line_id", "time_bucket"]
 # What a status says about its line. It can change from poll to poll.
 LINE_DETAILS = ("line_name", "mode")
 
+_ACTIVITY = ("delay_level", "has_planned_work", "last_polled")
+
 
 def slot_levels(
     timeline: DataFrame, arrange: Arrangement = by_line, slot: timedelta = defaults.SLOT
@@ -73,21 +77,47 @@ def unpack_states(blocks: DataFrame, slot: timedelta = defaults.SLOT) -> DataFra
     return states.withColumn("is_disrupted", disrupted("delay_level"))
 
 
-def slot_activity(statuses: DataFrame) -> DataFrame:
+def slot_activity(statuses: DataFrame, arrange: Arrangement = as_they_are) -> DataFrame:
     """Worst level, planned work and time of the last poll, per line and slot of timed statuses."""
     activity = {
         "has_planned_work": F.col("is_planned").cast("int"),
-        "is_disrupted": disrupted("delay_level"),
         "last_polled": F.col("ingested_at"),
     }
-    return combine_activity(statuses.withColumns(activity))
+    return combine_activity(statuses.withColumns(activity), arrange=arrange)
+
+
+def combine_activity(*parts: DataFrame, arrange: Arrangement = as_they_are) -> DataFrame:
+    """Merge results of ``slot_activity``. Every column is a maximum, so order does not matter.
+
+    A slot's key is larger than its values. So rows are grouped, and passed to ``arrange``, by line
+    and ``hour``, with the hour's slots side by side. Slots become rows of their own last.
+    """
+    places = range(slots_in(HOUR))
+    own_place = F.coalesce(location("time_bucket")["place"] % len(places), F.lit(0))
+    hour = F.timestamp_micros(F.unix_micros("time_bucket") - F.col("place") * micros(defaults.SLOT))
+    maxima = [
+        F.max(F.when(F.col("place") == place, F.col(name))).alias(f"{name}_{place}")
+        for name in _ACTIVITY
+        for place in places
+    ]
+    rows = reduce(DataFrame.unionByName, parts).withColumn("place", own_place.cast("bigint"))
+    hours = rows.groupBy("line_id", hour.alias("hour")).agg(*maxima)
+
+    cells = []
+    for place in places:
+        cells += [shifted("hour", place * defaults.SLOT), *(f"{n}_{place}" for n in _ACTIVITY)]
+    return (
+        arrange(hours)
+        .select("line_id", F.stack(F.lit(len(places)), *cells).alias("time_bucket", *_ACTIVITY))
+        .dropna(how="all", subset=_ACTIVITY)
+        .withColumn("is_disrupted", disrupted("delay_level"))
+        .select(schemas.names(schemas.SLOT_ACTIVITY))
+    )
 
 
-def combine_activity(*parts: DataFrame) -> DataFrame:
-    """Merge results of ``slot_activity``. Every column is a maximum, so order does not matter."""
-    values = [name for name in schemas.names(schemas.SLOT_ACTIVITY) if name not in SLOT_KEY]
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.groupBy(SLOT_KEY).agg(*[F.max(name).alias(name) for name in values])
+def hours_by_day(hours: DataFrame) -> DataFrame:
+    """Arrange hours for storing: a quiet day goes to one task, and a busy one to many."""
+    return hours.withColumn("day", utc_day("hour")).hint("rebalance", "day")
 
 
 def along_line() -> WindowSpec:

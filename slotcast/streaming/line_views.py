@@ -5,6 +5,7 @@ catches up and returns, or with ``every`` keeps running in the background; see `
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,13 @@ from slotcast.operators import timelines
 from slotcast.operators.features import newest_history, slot_targets
 from slotcast.operators.forecasts import as_forecasts
 from slotcast.operators.reliability import level_changes
-from slotcast.operators.slots import LINE_DETAILS, combine_activity, slot_activity, slot_levels
+from slotcast.operators.slots import (
+    LINE_DETAILS,
+    combine_activity,
+    hours_by_day,
+    slot_activity,
+    slot_levels,
+)
 from slotcast.operators.weather import exact_weather, with_weather
 from slotcast.sources import schemas
 from slotcast.sources.versioned import VersionedTable, day_of
@@ -34,11 +41,13 @@ from slotcast.streaming.runner import Feed, follow
 
 def keep_slot_activity(statuses: DataFrame, root: str, every: str | None = None) -> VersionedTable:
     """The state of each line and slot, with the time of its last poll."""
-    spark = statuses.sparkSession
-    slots = VersionedTable(spark, f"{root}/slots", schemas.SLOT_ACTIVITY, "time_bucket")
+    spark, schema = statuses.sparkSession, schemas.SLOT_ACTIVITY
+    slots = VersionedTable(spark, f"{root}/slots", schema, "time_bucket", arranged=True)
 
     def absorb(batch: DataFrame) -> None:
-        slots.merge(slot_activity(batch), combine_activity)
+        # Only an empty table stores a batch as it is. Later ones are arranged once combined.
+        activity = slot_activity(batch, timelines.as_they_are if slots.days() else hours_by_day)
+        slots.merge(activity, partial(combine_activity, arrange=hours_by_day))
 
     follow(root, Feed("statuses", statuses, absorb), every=every)
     return slots
